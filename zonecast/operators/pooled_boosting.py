@@ -1,0 +1,203 @@
+"""One boosted model fitted on rows that stay spread over the cluster.
+
+The rows are binned once into blocks. Each pass over the blocks returns only histograms, whose size
+does not depend on the data. Trees are grown in a staggered way, each one level behind the one
+before, so that a round costs one pass instead of one per level. The upper splits of a tree thus
+see residuals that are a few rounds old; its last splits and its leaves see the current ones.
+
+Spark ML's ``GBTRegressor`` is not used because it neither shrinks its first tree, nor takes
+missing values, nor waits a given number of rounds for an improvement.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonecast.errors import DataQualityError
+from zonecast.functions.expressions import aggregate, project
+from zonecast.operators.regression import MODEL_SCHEMA, Regression
+from zonecast.operators.trees import BINS, Boosting, Tree, bin_codes, bin_edges, histogram
+from zonecast.storage.scratch import checkpoint_root
+
+CURVE_SCHEMA = (
+    "round_no int, round_limit int, train_rows bigint, val_rows bigint, train_rmse double, val_rmse double,"
+    " val_mae double, is_best boolean"
+)
+_BLOCK_ROWS = 50_000
+_ROUNDS_PER_UPDATE = 10
+_UPDATES_PER_CHECKPOINT = 10
+
+
+class _Block(NamedTuple):
+    """Binned rows, the training rows first."""
+
+    number: int
+    n_train: int
+    codes: np.ndarray
+    residuals: np.ndarray
+
+
+@dataclass(frozen=True)
+class PooledFit:
+    """The model (one row, cut at the best round) and its errors round by round."""
+
+    model: DataFrame
+    curve: DataFrame
+
+
+def fit_pooled(rows: DataFrame, task: Regression, settings: Boosting) -> PooledFit:
+    """Fit on the rows whose ``split_name`` is 'train', stopping early on the 'val' rows if there are any.
+
+    The result depends neither on the order of the rows nor on the size of the cluster.
+    """
+    spark = rows.sparkSession
+    n_train, n_val = aggregate(
+        rows, [], n_train="count_if(split_name = 'train')", n_val="count_if(split_name = 'val')"
+    ).first()
+    if not n_train:
+        raise DataQualityError("there are no training rows to fit a model on")
+    dealt = _deal(rows, task, math.ceil(n_train / _BLOCK_ROWS))
+    edges, base_score, unit = _calibrate(dealt, task)
+    limit = settings.max_rounds if n_val else settings.rounds_without_validation
+
+    checkpoint_root(spark)
+    trees, errors = _boost(_blocks(dealt, task, edges, base_score), settings, len(edges), unit, limit, n_val > 0)
+    best = _best_round(errors) if n_val else None
+    train_squares, val_squares, val_distances = np.transpose(errors)
+    rounds = np.arange(len(errors), dtype=np.int32)
+    curve = {
+        "round_no": rounds,
+        "round_limit": np.full_like(rounds, limit),
+        "train_rows": np.full(len(rounds), n_train),
+        "val_rows": np.full(len(rounds), n_val),
+        "train_rmse": np.sqrt(train_squares / n_train),
+        "val_rmse": np.sqrt(val_squares / n_val) if n_val else pa.nulls(len(rounds), pa.float64()),
+        "val_mae": val_distances / n_val if n_val else pa.nulls(len(rounds), pa.float64()),
+        "is_best": rounds == (len(rounds) - 1 if best is None else best),
+    }
+    return PooledFit(
+        spark.createDataFrame(task.model(base_score, trees, edges, best), MODEL_SCHEMA),
+        spark.createDataFrame(pa.table(curve), CURVE_SCHEMA),
+    )
+
+
+def _deal(rows: DataFrame, task: Regression, n_blocks: int) -> DataFrame:
+    """Deal the rows into partitions of bounded size by a hash of their values, in a fixed order."""
+    hashed = project(
+        rows.where("split_name IN ('train', 'val')"),
+        *task.columns,
+        _is_val="split_name = 'val'",
+        _hash=f"xxhash64(ts, {', '.join(task.columns)})",
+    )
+    numbered = hashed.withColumn("_block", F.expr(f"CAST(pmod(_hash, {n_blocks}) AS INT)"))
+    return numbered.repartitionById(n_blocks, "_block").sortWithinPartitions("_is_val", "_hash")
+
+
+def _calibrate(dealt: DataFrame, task: Regression) -> tuple[np.ndarray, float, float]:
+    """Bin edges, base score and the unit of residuals, from one block; each is a random part of all rows."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            values, residuals = task.arrays(pa.Table.from_batches(batches))
+            figures = {"edges": [bin_edges(values).ravel()], "mean": [residuals.mean()], "std": [residuals.std()]}
+            yield pa.RecordBatch.from_pydict(figures)
+
+    first_block = dealt.where("_block = 0 AND NOT _is_val")
+    (row,) = first_block.mapInArrow(measure, "edges array<double>, mean double, std double").collect()
+    return np.reshape(row.edges, (-1, BINS - 1)), row.mean, 2.0 ** (math.frexp(row.std)[1] - 18)
+
+
+def _blocks(dealt: DataFrame, task: Regression, edges: np.ndarray, base_score: float) -> RDD:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches)
+            values, residuals = task.arrays(rows)
+            block = _Block(
+                rows["_block"][0].as_py(),
+                rows.num_rows - pc.sum(rows["_is_val"]).as_py(),
+                bin_codes(values, edges).tobytes(),
+                (residuals - base_score).tobytes(),
+            )
+            yield pa.RecordBatch.from_pylist([block._asdict()])
+
+    def unpack(row) -> tuple:
+        codes = np.frombuffer(row.codes, np.uint8).reshape(len(edges), -1)
+        return row.number, row.n_train, codes, np.frombuffer(row.residuals)
+
+    return dealt.mapInArrow(pack, "number bigint, n_train bigint, codes binary, residuals binary").rdd.map(unpack)
+
+
+def _boost(
+    blocks: RDD, settings: Boosting, n_features: int, unit: float, limit: int, validated: bool
+) -> tuple[list[Tree], list[np.ndarray]]:
+    """The grown trees, and after each the error sums of :func:`_measure`."""
+    random = np.random.default_rng(settings.seed)
+    trees, growing, errors = [], [], []
+    applied, cached = 0, [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        while True:
+            if len(trees) + len(growing) < limit:
+                growing.append(Tree(settings, n_features, random))
+            measure = partial(_measure, grown=trees[applied:], growing=growing, round_no=len(trees), unit=unit)
+            error, *histograms = cached[-1].map(measure).treeReduce(_add)
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
+            if trees:
+                errors.append(error)
+                if len(errors) == limit or (validated and len(errors) - 1 - _best_round(errors) >= settings.patience):
+                    return trees, errors
+
+            for tree, totals in zip(growing, histograms, strict=True):
+                tree.split(totals)
+            if growing[0].is_grown:
+                trees.append(growing.pop(0))
+            if len(trees) - applied == _ROUNDS_PER_UPDATE:
+                updated = cached[-1].map(partial(_subtract, grown=trees[applied:]))
+                cached.append(updated.persist(StorageLevel.MEMORY_AND_DISK))
+                applied = len(trees)
+                if applied % (_ROUNDS_PER_UPDATE * _UPDATES_PER_CHECKPOINT) == 0 and applied < limit:
+                    updated.checkpoint()
+    finally:
+        for state in cached:
+            state.unpersist()
+
+
+def _best_round(errors: Sequence[np.ndarray]) -> int:
+    return int(np.argmin([val_squares for _, val_squares, _ in errors]))
+
+
+def _subtract(fields: tuple, grown: Sequence[Tree]) -> tuple:
+    block = _Block(*fields)
+    return tuple(block._replace(residuals=block.residuals - sum(tree.predict(block.codes) for tree in grown)))
+
+
+def _measure(
+    fields: tuple, grown: Sequence[Tree], growing: Sequence[Tree], round_no: int, unit: float
+) -> list[np.ndarray]:
+    """A block's error sums (train squares, val squares, val distances) and a histogram per growing tree."""
+    block = _Block(*_subtract(fields, grown))
+    train, val = np.split(block.residuals, [block.n_train])
+    results = [np.array([np.square(train).sum(), np.square(val).sum(), np.abs(val).sum()])]
+    # Multiples of a power of two add up exactly, so no split depends on the order in which blocks arrive.
+    residuals = np.round(train / unit) * unit
+    for tree_no, tree in enumerate(growing, round_no):
+        random = np.random.default_rng([tree.settings.seed, tree_no, block.number])
+        drawn = np.flatnonzero(random.random(block.n_train) < tree.settings.row_share)
+        codes = block.codes.take(drawn, axis=1)
+        results.append(histogram(codes[tree.candidates], tree.route(codes), residuals.take(drawn), 2**tree.levels))
+    return results
+
+
+def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+    return [a + b for a, b in zip(left, right, strict=True)]
