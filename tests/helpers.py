@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -31,6 +32,16 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def from_pandas(table):
+    """A pandas frame as dictionaries, with None for what is missing."""
+    return pa.Table.from_pandas(table, preserve_index=False).to_pylist()
+
+
+def to_pandas(rows):
+    """A DataFrame or dictionaries as a pandas frame in order of zone and time."""
+    return pd.DataFrame(records(rows)).sort_values(["zone_id", "ts"], ignore_index=True)
+
+
 def write_tables(folder, **tables):
     """A table folder with the given rows; the other tables are empty."""
     folder.mkdir(exist_ok=True)
@@ -77,9 +88,9 @@ def _plain(value):
 
 
 def _sort_key(row):
-    exact = [(name, value) for name, value in sorted(row.items()) if not isinstance(value, float | list | dict | None)]
-    rounded = [(name, round(value, 4)) for name, value in sorted(row.items()) if isinstance(value, float)]
-    return exact, rounded
+    fields = sorted(row.items())
+    exact = [(name, value) for name, value in fields if not isinstance(value, float | list | dict | None)]
+    return exact, [(name, round(value, 4)) for name, value in fields if isinstance(value, float)]
 
 
 def _close(got, wanted, tolerance):

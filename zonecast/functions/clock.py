@@ -63,6 +63,11 @@ def hours_between(earlier: str, later: str) -> str:
     return f"((unix_micros({later}) - unix_micros({earlier})) / {HOUR_MICROS}L)"
 
 
+def utc_hour(ts: str) -> str:
+    """The UTC hour of the day, from 0 to 23."""
+    return f"CAST(pmod({hour_number(ts)}, 24) AS INT)"
+
+
 def utc_day(ts: str) -> str:
     """The UTC date."""
     return f"date_from_unix_date({day_number(ts)})"
@@ -78,19 +83,14 @@ def day_start(day: str) -> str:
     return hour_start(f"unix_date({day}) * 24L")
 
 
-def utc_clock(ts: str) -> str:
-    """What a UTC wall clock shows."""
-    return f"timestampadd(MICROSECOND, unix_micros({ts}), {EPOCH_CLOCK})"
-
-
 def local_clock(ts: str) -> str:
-    """What a wall clock in the grid's time zone shows, daylight saving included."""
-    return utc_clock(f"from_utc_timestamp({ts}, '{LOCAL_TIME_ZONE}')")
+    """The instant whose UTC reading is what a clock in the grid's time zone shows at ``ts``."""
+    return f"from_utc_timestamp({ts}, '{LOCAL_TIME_ZONE}')"
 
 
 def local_day(ts: str) -> str:
     """The date in the grid's time zone."""
-    return f"CAST({local_clock(ts)} AS DATE)"
+    return utc_day(local_clock(ts))
 
 
 def local_day_hours(day: str) -> str:
@@ -103,4 +103,5 @@ def local_day_hours(day: str) -> str:
 
 def iso_text(ts: str) -> str:
     """ISO 8601 text with an explicit UTC offset."""
-    return f"concat(replace(CAST({utc_clock(ts)} AS STRING), ' ', 'T'), '+00:00')"
+    clock = f"timestampadd(MICROSECOND, unix_micros({ts}), {EPOCH_CLOCK})"
+    return f"concat(replace(CAST({clock} AS STRING), ' ', 'T'), '+00:00')"

@@ -30,8 +30,8 @@ def readable_time(column: str) -> str:
         f"IF({has_offset}, IF(substr({column}, -6, 1) = '-', -1, 1)"
         f" * (try_cast(substr({column}, -5, 2) AS INT) * 60 + try_cast(substr({column}, -2) AS INT)), 0)"
     )
-    clock_micros = f"timestampdiff(MICROSECOND, {EPOCH_CLOCK}, try_cast({clock} AS TIMESTAMP_NTZ))"
-    moment = f"timestamp_micros({clock_micros} - {offset_minutes} * 60000000L)"
+    seconds = f"CAST(try_cast({clock} AS TIMESTAMP_NTZ) - {EPOCH_CLOCK} AS DECIMAL(18, 6))"
+    moment = f"timestamp_micros(unix_micros(timestamp_seconds({seconds})) - {offset_minutes} * 60000000L)"
     return f"IF({column} RLIKE r'{_TIME}', {moment}, NULL)"
 
 

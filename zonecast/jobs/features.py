@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Observation
 
 from zonecast.functions.clock import iso_text
 from zonecast.functions.expressions import named
-from zonecast.jobs.parallel import concurrently
 from zonecast.operators.checks import require_columns
 from zonecast.operators.series import Series
+from zonecast.parallel import concurrently
 from zonecast.plans import frames as plans
 from zonecast.plans.frames import History, ModelFrames
 from zonecast.plans.history_quality import price_profile
@@ -58,7 +58,9 @@ Frames = History | StoredFrames
 
 def write_demand_training(workspace: Workspace, history: History) -> DataFrame:
     """Write the day-ahead demand training frame, as Parquet and as CSV."""
-    frame = _write(workspace, "demand_training", history.hours, lambda h: plans.demand_training_frame(h, history.series))
+    frame = _write(
+        workspace, "demand_training", history.hours, lambda h: plans.demand_training_frame(h, history.series)
+    )
     concurrently(
         workspace.spark,
         lambda: workspace.save("frames/demand_training_csv", frame, "csv"),
@@ -74,13 +76,17 @@ def write_calendar_features(workspace: Workspace, frames: Frames) -> DataFrame:
 
 def write_demand_features(workspace: Workspace, frames: Frames) -> DataFrame:
     """Write the demand model frame: calendar features, lags and rolling statistics."""
-    return _write(workspace, "demand_model", frames.calendar, lambda rows: plans.demand_model_frame(rows, frames.series))
+    return _write(
+        workspace, "demand_model", frames.calendar, lambda rows: plans.demand_model_frame(rows, frames.series)
+    )
 
 
 def write_price_training(workspace: Workspace, frames: Frames) -> DataFrame:
     """Write the next-hour price training frame."""
     return _write(
-        workspace, "price_training", frames.demand_training, lambda rows: plans.price_training_frame(rows, frames.series)
+        workspace, "price_training", frames.demand_training, lambda rows: plans.price_training_frame(
+            rows, frames.series
+        )
     )
 
 

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 
 from zonecast.functions.clock import LOCAL_TIME_ZONE, as_utc, instant, local_day
 from zonecast.functions.expressions import aggregate, derive
-from zonecast.jobs.parallel import concurrently
 from zonecast.operators.upsert import MergeRule, keep_known
+from zonecast.parallel import concurrently
 from zonecast.plans import feed_batches
 from zonecast.plans.feed_batches import Days, day_range
 from zonecast.plans.hourly import finite_values
-from zonecast.sources import load_feed, weather_feed
+from zonecast.sources import jdbc, load_feed, weather_feed
 from zonecast.sources.tables import LOAD_MEASURES, WEATHER_MEASURES, Tables
 from zonecast.storage.keyed_table import KeyedTable, TableLayout, Upserted
 from zonecast.storage.workspace import Workspace
@@ -61,6 +61,13 @@ def stored_table(workspace: Workspace, tables: Tables, layout: TableLayout) -> K
     return table
 
 
+def adopt_database(workspace: Workspace, url: str, first_day: date, last_day: date) -> None:
+    """Start the stored tables from the load and weather tables of a database, read over JDBC."""
+    for layout in (GRID_LOAD, WEATHER):
+        rows = jdbc.read_hourly_table(workspace.spark, jdbc.jdbc_options(url, layout.name, first_day, last_day))
+        stored_table(workspace, {layout.name: rows}, layout)
+
+
 def load_history(
     workspace: Workspace, tables: Tables, start: datetime | None = None, end: datetime | None = None
 ) -> Upserted:
@@ -156,7 +163,11 @@ def merge_known_values(workspace: Workspace, tables: Tables) -> DataFrame:
         done = step.upsert(batch, dict.fromkeys([*LOAD_MEASURES, "region_name"], keep_known))
         workspace.report_figures(
             "merge_outcomes",
-            {"inserted": done.inserted, "merged": done.attempted - done.inserted, "kept": done.table_rows - done.attempted},
+            {
+                "inserted": done.inserted,
+                "merged": done.attempted - done.inserted,
+                "kept": done.table_rows - done.attempted,
+            },
         )
         return workspace.table(GRID_LOAD).read_outcomes(done)
 

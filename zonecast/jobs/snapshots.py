@@ -11,8 +11,8 @@ from zonecast.errors import DataQualityError
 from zonecast.functions.clock import iso_text
 from zonecast.functions.expressions import project
 from zonecast.jobs import ingest
-from zonecast.jobs.parallel import concurrently
 from zonecast.operators.series import Series
+from zonecast.parallel import concurrently
 from zonecast.plans import hourly, snapshot_gates
 from zonecast.plans.feed_batches import day_range
 from zonecast.sources import snapshot_csv

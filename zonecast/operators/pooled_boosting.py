@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from zonecast.errors import DataQualityError
 from zonecast.functions.expressions import aggregate, project
 from zonecast.operators.regression import MODEL_SCHEMA, Regression
-from zonecast.operators.trees import BINS, Boosting, Tree, bin_codes, bin_edges, histogram
+from zonecast.operators.trees import BINS, Boosting, Sample, Tree, bin_codes, bin_edges, gather
 from zonecast.storage.scratch import checkpoint_root
 
 CURVE_SCHEMA = (
@@ -189,13 +189,15 @@ def _measure(
     block = _Block(*_subtract(fields, grown))
     train, val = np.split(block.residuals, [block.n_train])
     results = [np.array([np.square(train).sum(), np.square(val).sum(), np.abs(val).sum()])]
-    # Multiples of a power of two add up exactly, so no split depends on the order in which blocks arrive.
-    residuals = np.round(train / unit) * unit
     for tree_no, tree in enumerate(growing, round_no):
         random = np.random.default_rng([tree.settings.seed, tree_no, block.number])
         drawn = np.flatnonzero(random.random(block.n_train) < tree.settings.row_share)
-        codes = block.codes.take(drawn, axis=1)
-        results.append(histogram(codes[tree.candidates], tree.route(codes), residuals.take(drawn), 2**tree.levels))
+        codes = gather(block.codes, drawn, axis=1)
+        sample = Sample(codes[tree.candidates], gather(train, drawn), tree.settings.depth)
+        totals = sample.histogram(tree.route(codes), 2**tree.levels)
+        # Multiples of a power of two add up exactly, so no split depends on the order in which blocks arrive.
+        totals[0] = np.rint(totals[0] / unit) * unit
+        results.append(totals)
     return results
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.functions.clock import day_number
 from zonecast.functions.expressions import aggregate, derive, project
 from zonecast.operators.sizing import max_group_rows, oversized_groups
-from zonecast.operators.windows import Step
+from zonecast.operators.windows import Step, lag
 from zonecast.storage.scratch import materialize
 
 ZONE = ("zone_id",)
@@ -40,6 +40,13 @@ class Series:
         """The layout of a panel of which the caller knows whether a series is too long for one task."""
         return cls(tuple(keys), max(1, max_group_rows(spark) // 4) if oversized else None)
 
+    @classmethod
+    def of_distinct(cls, rows: DataFrame, keys: Sequence[str] = ZONE) -> tuple[DataFrame, Series]:
+        """The :meth:`distinct` rows and their layout. A series that is long only by its repeats stays whole."""
+        stored = cls.of(rows, keys)
+        distinct = stored.distinct(rows)
+        return distinct, cls.of(distinct, keys) if stored.is_split else stored
+
     @property
     def is_split(self) -> bool:
         """Whether some series is too long for one task."""
@@ -51,7 +58,10 @@ class Series:
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """One row per series and instant, for rows whose repeats are exact copies."""
-        return self.gather(rows).dropDuplicates([*self.keys, "ts"])
+        if self.is_split:
+            return rows.dropDuplicates([*self.keys, "ts"])
+        # Uses the sort that the windows after it need anyway.
+        return self.derive(rows, {"previous_ts": lag("ts")}).where("NOT ts <=> previous_ts").drop("previous_ts")
 
     def derive(self, rows: DataFrame, *steps: Step) -> DataFrame:
         """Add window features to rows that are unique per series and instant.

@@ -25,13 +25,11 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], bound: int) -> DataFr
     return rows.groupBy(*keys).count().where(f"count > {bound}").drop("count")
 
 
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of rows that are costly to parse but small on disk.
 
-    Nothing is shuffled if the scan (``like``, by default ``rows``) keeps half the cores busy already.
+    Nothing is shuffled if the ``scan`` behind them, by default ``rows``, keeps half the cores busy already.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scan = rows if like is None else like
-    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else rows
+    tasks = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *keys) if 2 * tasks < cores else rows

@@ -11,6 +11,8 @@ import pyarrow as pa
 BINS = 32
 NO_SPLIT = BINS - 1
 _CELLS_PER_STEP = 16_000
+# Multiplied with a histogram, these give the totals to the left and to the right of every cut.
+_SIDES = np.array([np.tri(BINS).T, 1 - np.tri(BINS).T])
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,11 @@ class Boosting:
     rounds_without_validation: int = 500
 
 
+def gather(values: np.ndarray, positions: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The values at positions known to be valid; this mode is twice as fast as the checked one."""
+    return values.take(positions, axis, mode="wrap")
+
+
 def bin_edges(values: np.ndarray) -> np.ndarray:
     """Equal-frequency bin edges for each row of a (features, rows) array, padded with infinity."""
     edges = np.full((len(values), BINS - 1), np.inf)
@@ -46,15 +53,23 @@ def bin_codes(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.array([np.searchsorted(cuts, column, side="right") for cuts, column in pairs], dtype=np.uint8)
 
 
-def histogram(codes: np.ndarray, nodes: np.ndarray, residuals: np.ndarray, n_nodes: int) -> np.ndarray:
-    """Residual sums and row counts, shaped (2, nodes, features, bins). Histograms of parts add up."""
-    width = len(codes) * BINS
-    index_type = np.min_scalar_type(n_nodes * width)
-    offsets = np.arange(0, width, BINS, dtype=index_type)[:, None] + (nodes * width).astype(index_type)
-    cells = (offsets + codes).ravel().astype(np.intp)
-    sums = np.bincount(cells, np.tile(residuals, len(codes)), n_nodes * width)
-    counts = np.bincount(cells, None, n_nodes * width)
-    return np.array([sums, counts], dtype=float).reshape(2, n_nodes, len(codes), BINS)
+class Sample:
+    """The rows and features drawn for one tree, laid out for taking a histogram per level."""
+
+    def __init__(self, codes: np.ndarray, residuals: np.ndarray, depth: int):
+        self._width = len(codes) * BINS
+        self._cells = codes + np.arange(0, self._width, BINS, np.min_scalar_type(self._width << depth))[:, None]
+        # Each row weighs 1 plus a fraction so small that all fractions together stay below a half.
+        # One weighted count then yields both the rows and the residuals of a bin.
+        self._scale = 4 * np.abs(residuals).sum() or 1.0
+        self._weights = np.tile(1 + residuals / self._scale, len(codes))
+
+    def histogram(self, nodes: np.ndarray, n_nodes: int) -> np.ndarray:
+        """Residual sums and row counts, shaped (2, nodes * features, bins). Histograms of parts add up."""
+        cells = self._cells + (nodes * self._width).astype(self._cells.dtype)
+        weights = np.bincount(cells.ravel(), self._weights, n_nodes * self._width)
+        counts = np.rint(weights)
+        return np.concatenate([(weights - counts) * self._scale, counts]).reshape(2, -1, BINS)
 
 
 class Tree:
@@ -78,28 +93,31 @@ class Tree:
 
     def split(self, totals: np.ndarray) -> None:
         """Give each node of the next level its best split, from the level's histogram of the candidates."""
-        settings, nodes = self.settings, np.arange(2**self.levels)
-        left = totals.cumsum(axis=3)
-        right = left[:, :, :, -1:] - left
-        score = left[0] ** 2 / (left[1] + settings.l2_penalty) + right[0] ** 2 / (right[1] + settings.l2_penalty)
-        unsplit = score[:, 0, -1].copy()
-        score *= np.minimum(left[1], right[1]) >= settings.min_leaf_rows
-        candidate, cut = np.divmod(score.reshape(len(nodes), -1).argmax(axis=1), BINS)
-        gain = score[nodes, candidate, cut] - unsplit
-        cut[(gain <= 0) | (self.last_left_bin[(nodes + len(nodes)) // 2] == NO_SPLIT)] = NO_SPLIT
-
-        level = slice(len(nodes), 2 * len(nodes))
-        self.feature[level], self.last_left_bin[level], self.gain[level] = self.candidates[candidate], cut, gain
+        settings, n_nodes = self.settings, 2**self.levels
+        sums, counts = (totals[:, None] @ _SIDES).reshape(2, 2, n_nodes, -1)
+        explained = sums * sums / (counts + settings.l2_penalty)
+        score = explained[0] + explained[1]
+        unsplit = explained[0, :, NO_SPLIT]
+        if settings.min_leaf_rows > 1:
+            score *= counts.min(axis=0) >= settings.min_leaf_rows
+        nodes, best = np.arange(n_nodes), score.argmax(axis=1)
+        gain = score[nodes, best] - unsplit
+        best[(gain <= 0) | (self.last_left_bin[(nodes + n_nodes) // 2] == NO_SPLIT)] = NO_SPLIT
+
+        level = slice(n_nodes, 2 * n_nodes)
+        self.feature[level] = self.candidates[best // BINS]
+        self.last_left_bin[level] = best % BINS
+        self.gain[level] = gain
         self.levels += 1
         if self.is_grown:
-            sums, counts = np.stack([left[:, nodes, candidate, cut], right[:, nodes, candidate, cut]], axis=2)
-            self.leaves = (settings.learning_rate * sums / (counts + settings.l2_penalty)).ravel()
+            means = sums[:, nodes, best] / (counts[:, nodes, best] + settings.l2_penalty)
+            self.leaves = settings.learning_rate * means.T.ravel()
 
     def descend(self, codes: np.ndarray, nodes: np.ndarray, level: int) -> np.ndarray:
         """Move every row from its node of ``level`` to a child; nodes are counted within their level."""
         span, n_rows = slice(2**level, 2 ** (level + 1)), codes.shape[1]
-        tested = codes.take((self.feature[span] * n_rows).take(nodes) + np.arange(n_rows))
-        return 2 * nodes + (tested > self.last_left_bin[span].take(nodes))
+        tested = gather(codes, gather(self.feature[span] * n_rows, nodes) + np.arange(n_rows))
+        return 2 * nodes + (tested > gather(self.last_left_bin[span], nodes))
 
     def route(self, codes: np.ndarray) -> np.ndarray:
         """The node that each row reaches below the levels split so far."""
@@ -110,7 +128,7 @@ class Tree:
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
         """What the grown tree adds to each row's prediction."""
-        return self.leaves.take(self.route(codes))
+        return gather(self.leaves, self.route(codes))
 
 
 def stored_trees(trees: Sequence[Tree], edges: np.ndarray) -> pa.ListArray:
@@ -159,7 +177,7 @@ def sum_of_leaves(trees: pa.ListArray, values: np.ndarray) -> np.ndarray:
     for start in range(0, n_rows, chunk):
         rows = np.arange(start, min(start + chunk, n_rows))[:, None]
         at = np.tile(roots, (len(rows), 1))
-        while is_split.take(at).any():
-            at = children.take(2 * at + (values.take(feature_start.take(at) + rows) < threshold.take(at)))
-        totals[start : start + chunk] = leaf.take(at).sum(axis=1)
+        while gather(is_split, at).any():
+            at = gather(children, 2 * at + (gather(values, gather(feature_start, at) + rows) < gather(threshold, at)))
+        totals[start : start + chunk] = gather(leaf, at).sum(axis=1)
     return totals

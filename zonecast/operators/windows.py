@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from zonecast.functions.numbers import snap_to_zero
 
@@ -33,41 +35,43 @@ def lead(column: str, rows: int = 1) -> Windowed:
     return Windowed(f"lead({column}, {rows}) OVER ({{series}})", after=rows)
 
 
-def trailing(aggregate: str, width: int, skip: int = 0) -> Windowed:
-    """An aggregate over up to ``width`` rows that end ``skip`` rows before the current one."""
-    reach = width - 1 + skip
-    frame = f"ROWS BETWEEN {reach} PRECEDING AND {skip} PRECEDING"
-    return Windowed(f"{aggregate} OVER ({{series}} {frame})", before=reach)
+def trailing(aggregate: str, width: int) -> Windowed:
+    """An aggregate over the last ``width`` rows, or over as many as there are."""
+    return Windowed(f"{aggregate} OVER ({{series}} ROWS {width - 1} PRECEDING)", before=width - 1)
 
 
-def rolling(function: str, column: str, width: int, skip: int = 0) -> Windowed:
-    """Like :func:`trailing`, but null unless all ``width`` rows exist and have a value."""
-    known = trailing(f"count({column})", width, skip)
-    value = trailing(f"{function}({column})", width, skip)
-    return Windowed(f"IF({known.template} = {width}, {value.template}, NULL)", before=value.before)
+def rolling_moments(column: str, widths: Sequence[int]) -> list[Step]:
+    """Steps after which :func:`rolling_mean` and :func:`rolling_std` are available for each width.
 
-
-def pooled_moments(narrow: tuple[str, str], width: int, wide: tuple[str, str], tiles: int) -> list[Step]:
-    """Steps that widen a rolling (mean, deviation) pair from ``width`` to ``tiles * width`` rows.
-
-    Spark aggregates a sliding frame afresh for every row. Pooling the moments of adjacent narrow
-    windows gives the same figures from a few lags, and equal values still deviate by exactly 0.
+    Each width must be a multiple of the one before. Spark aggregates a sliding frame afresh for
+    every row; pooling a window from a few lagged narrower ones is several times faster, as
+    accurate, and leaves equal values with a deviation of exactly 0.
     """
-    mean, deviation = narrow
-    earlier = range(1, tiles)
-    lags = {f"_mean_{tile}": lag(mean, tile * width) for tile in earlier}
-    lags |= {f"_deviation_{tile}": lag(deviation, tile * width) for tile in earlier}
-
-    shifts = [f"(_mean_{tile} - {mean})" for tile in earlier]
-    total_shift = f"({' + '.join(shifts)})"
-    between = f"{_sum_of_squares(shifts)} - {total_shift} * {total_shift} / {tiles}"
-    within = _sum_of_squares([deviation, *(f"_deviation_{tile}" for tile in earlier)])
-    pooled = (
-        snap_to_zero(f"{mean} + {total_shift} / {tiles}", 1e-12),
-        f"sqrt(({width - 1} * ({within}) + {width} * ({between})) / {tiles * width - 1})",
-    )
-    return [lags, {name: Windowed(sql) for name, sql in zip(wide, pooled, strict=True)}]
-
-
-def _sum_of_squares(terms: list[str]) -> str:
-    return " + ".join(f"{term} * {term}" for term in terms)
+    steps = []
+    for narrow, wide in pairwise([1, *widths]):
+        if wide <= narrow or wide % narrow:
+            raise ValueError(f"a window of {wide} rows cannot be pooled from windows of {narrow}")
+        mean, scatter, tiles = f"_mean_{narrow}" if narrow > 1 else column, f"_scatter_{narrow}", wide // narrow
+        means = {f"_mean_{narrow}_{tile}": lag(mean, tile * narrow) for tile in range(1, tiles)}
+        scatters = {f"{scatter}_{tile}": lag(scatter, tile * narrow) for tile in range(1, tiles) if narrow > 1}
+
+        shifts = [f"({earlier} - {mean})" for earlier in means]
+        total = f"({' + '.join(shifts)})"
+        between = f"{' + '.join(f'{shift} * {shift}' for shift in shifts)} - {total} * {total} / {tiles}"
+        within = " + ".join([scatter, *scatters]) if scatters else "0"
+        pooled = {
+            f"_mean_{wide}": f"{mean} + {total} / {tiles}",
+            f"_scatter_{wide}": f"{within} + {narrow} * ({between})",
+        }
+        steps += [means | scatters, {name: Windowed(sql) for name, sql in pooled.items()}]
+    return steps
+
+
+def rolling_mean(width: int, tolerance: float = 1e-12) -> Windowed:
+    """The mean of the last ``width`` rows, if all exist and have a value; 0 within ``tolerance`` of it."""
+    return Windowed(snap_to_zero(f"_mean_{width}", tolerance))
+
+
+def rolling_std(width: int) -> Windowed:
+    """The sample standard deviation of the last ``width`` rows, if all exist and have a value."""
+    return Windowed(f"sqrt(_scatter_{width} / {width - 1})")

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from zonecast.functions.clock import hour_number, instant, plus_hours
+from zonecast.functions.clock import instant, plus_hours, utc_hour
 from zonecast.functions.expressions import aggregate, derive, project, record, text, unfold
 from zonecast.functions.numbers import error_measures, improvement_pct, snap_to_zero
 from zonecast.functions.parsing import finite
@@ -50,7 +50,7 @@ def error_breakdown(predictions: DataFrame) -> DataFrame:
     buckets = unfold(
         record(section_name="'overall'", bucket_name="'all'"),
         record(section_name="'regime'", bucket_name=price_regime("y_true")),
-        record(section_name="'hour'", bucket_name=f"lpad(CAST(pmod({hour_number('ts')}, 24) AS STRING), 2, '0')"),
+        record(section_name="'hour'", bucket_name=f"lpad(CAST({utc_hour('ts')} AS STRING), 2, '0')"),
     )
     keys = ["zone_id", "section_name", "bucket_name"]
     summary = exact_percentiles(

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from zonecast.functions.clock import plus_hours
-from zonecast.functions.expressions import aggregate, array_of, derive, project, text
+from zonecast.functions.expressions import aggregate, array_of, derive, project, record, text
 from zonecast.functions.signals import MIN_HISTORY_ROWS
-from zonecast.operators.ranking import latest_rows, top_rows
+from zonecast.operators.ranking import top_rows
 from zonecast.operators.scoring import score
 from zonecast.operators.series import ZONE, Series
+from zonecast.plans.digests import recent_rows
 from zonecast.plans.splits import CUTOFFS, Cutoffs
 from zonecast.plans.targets import DEMAND, Target
 
@@ -30,10 +29,10 @@ def accepted_models(saved_models: DataFrame, target: Target) -> DataFrame:
     return current_models(saved_models, target).where("array_size(unknown_features) = 0")
 
 
-def forecast(frame: DataFrame, saved_models: DataFrame, target: Target) -> DataFrame:
-    """Forecasts from each zone's latest rows; ``frame`` need hold no others. See :func:`scoring_status`."""
+def forecast(digest: DataFrame, saved_models: DataFrame, target: Target) -> DataFrame:
+    """Forecasts from each zone's latest rows. :func:`readiness` tells why a zone has none."""
     scored = score(
-        project(latest_rows(frame, target.horizon), "zone_id", "ts", *target.task.features),
+        recent_rows(digest, target.horizon),
         accepted_models(saved_models, target),
         Series(),
         keep=["ts", "model_id"],
@@ -49,52 +48,45 @@ def forecast(frame: DataFrame, saved_models: DataFrame, target: Target) -> DataF
     )
 
 
-def scoring_status(zone_ids: DataFrame, frame: DataFrame, saved_models: DataFrame, target: Target) -> DataFrame:
-    """For each zone, 'ready' or the first thing that blocks its forecast, with the offending features."""
-    nulls = _names_where((name, f"bool_or({name} IS NULL)") for name in target.task.features)
-    scored = aggregate(latest_rows(frame, target.horizon), ZONE, nulls=nulls)
-    zones = zone_ids.join(current_models(saved_models, target), "zone_id", "left").join(scored, "zone_id", "left")
-    status = """CASE
+def forecast_list(target: Target) -> str:
+    """An aggregate: a zone's few forecasts as an array in time order."""
+    return f"sort_array(collect_list({record('feature_ts', 'forecast_ts', target.forecast_column)}))"
+
+
+def readiness(zone_ids: DataFrame, digest: DataFrame, saved_models: DataFrame, target: Target) -> DataFrame:
+    """For each zone, 'ready' or the first thing that blocks it, with the offending features.
+
+    A zone with a 'short_history' can be forecast, but has no thresholds to assess the forecast by.
+    """
+    zones = zone_ids.join(current_models(saved_models, target), "zone_id", "left").join(digest, "zone_id", "left")
+    nulls_of_row = array_of(f"IF(r.{name} IS NULL, {text(name)}, NULL)" for name in target.task.features)
+    nulls = f"array_compact(flatten(transform(slice(recent, 1, {target.horizon}), r -> {nulls_of_row})))"
+    status = f"""CASE
         WHEN model_id IS NULL THEN 'no_model'
         WHEN feature_names IS NULL THEN 'no_feature_list'
         WHEN array_size(unknown_features) > 0 THEN 'unknown_features'
-        WHEN nulls IS NULL THEN 'no_rows'
+        WHEN history_rows IS NULL THEN 'no_rows'
         WHEN array_size(null_features) > 0 THEN 'null_features'
+        WHEN history_rows < {MIN_HISTORY_ROWS} THEN 'short_history'
         ELSE 'ready' END"""
     return project(
-        derive(zones, null_features="coalesce(array_intersect(feature_names, nulls), array())"),
+        derive(zones, null_features=f"coalesce(array_intersect(feature_names, {nulls}), array())"),
         "zone_id",
         target_name=text(target.name),
         model_id="model_id",
+        history_rows="coalesce(history_rows, 0)",
         status=status,
         bad_features="array_sort(IF(array_size(unknown_features) > 0, unknown_features, null_features))",
     )
 
 
-def _names_where(conditions: Iterable[tuple[str, str]]) -> str:
-    return f"array_compact({array_of(f'IF({condition}, {text(name)}, NULL)' for name, condition in conditions)})"
-
-
-def readiness(zone_ids: DataFrame, frame: DataFrame, saved_models: DataFrame, target: Target) -> DataFrame:
-    """Like :func:`scoring_status`, but a zone whose history is too short for thresholds is not ready."""
-    lengths = aggregate(frame, ZONE, history_rows="count(*)")
-    zones = scoring_status(zone_ids, frame, saved_models, target).join(lengths, "zone_id", "left")
-    return project(
-        zones.fillna({"history_rows": 0}),
-        "zone_id",
-        "target_name",
-        "model_id",
-        "history_rows",
-        status=f"IF(status = 'ready' AND history_rows < {MIN_HISTORY_ROWS}, 'short_history', status)",
-        bad_features="bad_features",
-    )
-
-
 def holdout_predictions(
     frame: DataFrame, series: Series, saved_models: DataFrame, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Every held-out hour of the demand frame, scored with its zone's frozen model."""
-    rows = project(cutoffs.held_out(frame), "zone_id", "ts", "split_name", *DEMAND.task.features, y_true=DEMAND.task.label)
+    rows = project(
+        cutoffs.held_out(frame), "zone_id", "ts", "split_name", *DEMAND.task.features, y_true=DEMAND.task.label
+    )
     scored = score(rows, accepted_models(saved_models, DEMAND), series, keep=["ts", "split_name", "y_true"])
     return derive(scored, resid="y_true - y_pred")
 

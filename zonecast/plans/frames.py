@@ -9,17 +9,18 @@ across gaps. :func:`clock_aligned_frame` is the alternative that counts elapsed
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from zonecast.functions.expressions import derive, project
-from zonecast.functions.numbers import snap_to_zero
+from zonecast.functions.expressions import array_of, project
 from zonecast.functions.parsing import finite
 from zonecast.operators.grid import hourly_grid
 from zonecast.operators.series import Series
-from zonecast.operators.windows import Windowed, lag, lead, pooled_moments, rolling
+from zonecast.operators.windows import Windowed, lag, lead, rolling_mean, rolling_moments, rolling_std
 from zonecast.plans.hourly import with_local_calendar
 from zonecast.sources.tables import MEASURES
 
@@ -33,19 +34,20 @@ CALENDAR_FEATURES = ("hour_sin", "hour_cos", "dow_sin", "dow_cos", "is_weekend",
 KNOWN_DEMAND = f"IF(demand_mw != 0, {finite('demand_mw')}, NULL)"
 
 _DEMAND_LAGS = {f"demand_lag_{k}": lag("demand_mw", k) for k in (1, 24, 48, 168)}
-_DEMAND_DAY = {
-    "demand_roll_mean_24": rolling("avg", "demand_mw", 24),
-    "demand_roll_std_24": rolling("stddev_samp", "demand_mw", 24),
+_DEMAND_ROLLING = {
+    "demand_roll_mean_24": rolling_mean(24),
+    "demand_roll_std_24": rolling_std(24),
+    "demand_roll_mean_168": rolling_mean(168),
+    "demand_roll_std_168": rolling_std(168),
 }
-_DEMAND_WEEK = ("demand_roll_mean_168", "demand_roll_std_168")
-DEMAND_HISTORY_FEATURES = (*_DEMAND_LAGS, *_DEMAND_DAY, *_DEMAND_WEEK)
+DEMAND_HISTORY_FEATURES = (*_DEMAND_LAGS, *_DEMAND_ROLLING)
 DEMAND_HISTORY_ROWS = 168
 # These two cover all rows that the other features use; testing only them lets Spark prune the rest.
 HAS_DEMAND_HISTORY = "demand_lag_168 IS NOT NULL AND demand_roll_mean_168 IS NOT NULL"
 
 _PRICE_LAGS = {f"price_lag_{k}": lag("price_per_mwh", k) for k in (1, 2, 3, 6, 24)}
-_PRICE_MEANS = {f"price_roll_mean_{w}": rolling("avg", "price_per_mwh", w) for w in (3, 6, 24)}
-_PRICE_STDS = {f"price_roll_std_{w}": rolling("stddev_samp", "price_per_mwh", w) for w in (6, 24)}
+_PRICE_MEANS = {f"price_roll_mean_{w}": rolling_mean(w, tolerance=1e-9) for w in (3, 6, 24)}
+_PRICE_STDS = {f"price_roll_std_{w}": rolling_std(w) for w in (6, 24)}
 PRICE_HISTORY_FEATURES = (*_PRICE_LAGS, *_PRICE_MEANS, *_PRICE_STDS)
 PRICE_HISTORY_ROWS = 24
 
@@ -58,26 +60,33 @@ def known_values(snapshot: DataFrame) -> DataFrame:
 
 def demand_training_frame(hours: DataFrame, series: Series) -> DataFrame:
     """The rows whose demand 24 rows later is known, with that demand as the target."""
-    return series.derive(hours, {DEMAND_TARGET: lead("demand_mw", DEMAND_HORIZON)}).where(f"{DEMAND_TARGET} IS NOT NULL")
+    return series.derive(
+        hours, {DEMAND_TARGET: lead("demand_mw", DEMAND_HORIZON)}
+    ).where(f"{DEMAND_TARGET} IS NOT NULL")
 
 
 def calendar_frame(training: DataFrame) -> DataFrame:
     """Target and demand with the local hour, weekday and month as points on a circle, and a weekend flag."""
-    angles = {"hour": "local_hour / 24", "dow": "local_dayofweek / 7", "month": "local_month / 12"}
+    cycles = {"hour": ("local_hour", 24), "dow": ("local_dayofweek", 7), "month": ("local_month", 12)}
     features = {
-        f"{name}_{function}": snap_to_zero(f"{function}(2 * pi() * {turn})", 1e-12)
-        for name, turn in angles.items()
-        for function in ("sin", "cos")
+        f"{name}_{function.__name__}": f"{_circle(function, length)}[{position}]"
+        for name, (position, length) in cycles.items()
+        for function in (math.sin, math.cos)
     }
     features["is_weekend"] = "CAST(local_dayofweek >= 5 AS INT)"
     ordered = {name: features[name] for name in CALENDAR_FEATURES}
     return project(with_local_calendar(training), "zone_id", "ts", DEMAND_TARGET, "demand_mw", **ordered)
 
 
+def _circle(function: Callable[[float], float], length: int) -> str:
+    """A lookup array of the function at every step of a full turn, with its zeros exact."""
+    values = (function(2 * math.pi * step / length) for step in range(length + 1))
+    return array_of(f"{value if abs(value) > 1e-12 else 0.0!r}D" for value in values)
+
+
 def with_demand_history(rows: DataFrame, series: Series, **further: Windowed) -> DataFrame:
     """Add demand lags, and the mean and deviation of the last 24 and 168 rows where all are known."""
-    week = pooled_moments(tuple(_DEMAND_DAY), 24, _DEMAND_WEEK, 7)
-    return series.derive(rows, further | _DEMAND_LAGS | _DEMAND_DAY, *week)
+    return series.derive(rows, further | _DEMAND_LAGS, *rolling_moments("demand_mw", (6, 24, 168)), _DEMAND_ROLLING)
 
 
 def demand_model_frame(calendar: DataFrame, series: Series) -> DataFrame:
@@ -93,9 +102,8 @@ def price_training_frame(training: DataFrame, series: Series) -> DataFrame:
 
 def price_model_frame(priced: DataFrame, series: Series) -> DataFrame:
     """Add price lags, means and deviations to rows that all have a price; a series loses its first 24."""
-    rows = series.derive(priced, _PRICE_LAGS | _PRICE_MEANS | _PRICE_STDS)
-    rows = rows.where(f"price_lag_{PRICE_HISTORY_ROWS} IS NOT NULL")
-    return derive(rows, **{name: snap_to_zero(name) for name in _PRICE_MEANS})
+    rows = series.derive(priced, _PRICE_LAGS, *rolling_moments("price_per_mwh", (3, 6, 24)), _PRICE_MEANS | _PRICE_STDS)
+    return rows.where(f"price_lag_{PRICE_HISTORY_ROWS} IS NOT NULL")
 
 
 def clock_aligned_frame(snapshot: DataFrame) -> DataFrame:
@@ -118,7 +126,7 @@ class History:
 
     def __init__(self, snapshot: DataFrame):
         self.snapshot = snapshot
-        self.series = Series.of(snapshot)
+        self._distinct, self.series = Series.of_distinct(snapshot)
 
     @cached_property
     def zone_ids(self) -> DataFrame:
@@ -128,7 +136,7 @@ class History:
     @cached_property
     def hours(self) -> DataFrame:
         """Each row once, with only its known values."""
-        return known_values(self.series.distinct(self.snapshot))
+        return known_values(self._distinct)
 
     @cached_property
     def demand_training(self) -> DataFrame:

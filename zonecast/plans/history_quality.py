@@ -29,14 +29,14 @@ MAX_MISSING_PCT = 1
 MAX_TAIL = 200
 
 
-def missing_shares(snapshot: DataFrame) -> DataFrame:
-    """Per zone and measure, the share of stored rows without a finite value, ranked worst first."""
+def missing_shares(rows: DataFrame, key: str = "zone_id") -> DataFrame:
+    """Per ``key`` and measure, the share of stored rows without a finite value, ranked worst first."""
     counts = aggregate(
-        snapshot, ZONE, n_rows="count(*)", **{measure: f"count_if({finite(measure)} IS NULL)" for measure in MEASURES}
+        rows, [key], n_rows="count(*)", **{name: f"count_if({finite(name)} IS NULL)" for name in MEASURES}
     )
     by_column = unfold(*(record(column_name=text(name), n_rows="n_rows", n_missing=name) for name in MEASURES))
-    shares = derive(project(counts, "zone_id", by_column), missing_pct=exact_percentage("n_missing", "n_rows", 3))
-    return ranked(shares, ZONE, "n_missing DESC, column_name", "missing_rank")
+    shares = derive(project(counts, key, by_column), missing_pct=exact_percentage("n_missing", "n_rows", 3))
+    return ranked(shares, [key], "n_missing DESC, column_name", "missing_rank")
 
 
 def repeated_hours(rows: DataFrame, series_name: str, values: Sequence[str]) -> DataFrame:
@@ -55,7 +55,10 @@ def step_breaks(hours: DataFrame, series: Series) -> DataFrame:
 def price_profile(training: DataFrame, series: Series) -> DataFrame:
     """Per zone: the distribution of prices, spikes, gaps, the rows a next-hour target would lose, and flags."""
     rows = series.derive(
-        project(training, "zone_id", "ts", price="price_per_mwh"), {"previous_ts": lag("ts"), "next_price": lead("price")}
+        project(training, "zone_id", "ts", price="price_per_mwh"), {
+            "previous_ts": lag("ts"),
+            "next_price": lead("price"),
+        }
     )
     distribution = {
         "n_rows": "count(*)",

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zonecast.functions.clock import local_clock, local_day
+from zonecast.functions.clock import local_clock, local_day, utc_day, utc_hour
 from zonecast.functions.expressions import aggregate, derive, project, record
 from zonecast.functions.parsing import finite
 from zonecast.operators.series import Series
-from zonecast.operators.windows import lag, rolling
+from zonecast.operators.windows import lag, rolling_mean, rolling_moments
 from zonecast.sources.tables import LOAD_MEASURES, MEASURES, WEATHER_MEASURES
 
 REPORTING_LAGS = (1, 2, 24, 48, 168)
@@ -27,7 +27,9 @@ def base_frame(grid_load: DataFrame, weather: DataFrame, zones: DataFrame) -> Da
     joined = (
         project(grid_load, "zone_id", "ts", *LOAD_MEASURES)
         .join(project(zones, "zone_id", "weather_zone_id"), "zone_id", "left")
-        .join(project(weather, "zone_id AS weather_zone_id", "ts", *WEATHER_MEASURES), ["weather_zone_id", "ts"], "left")
+        .join(
+            project(weather, "zone_id AS weather_zone_id", "ts", *WEATHER_MEASURES), ["weather_zone_id", "ts"], "left"
+        )
     )
     return project(joined, "zone_id", "ts", **{measure: finite(measure) for measure in MEASURES})
 
@@ -36,17 +38,20 @@ def with_local_calendar(rows: DataFrame) -> DataFrame:
     """Add the local hour, weekday (Monday is 0) and month."""
     return derive(
         derive(rows, _clock=local_clock("ts")),
-        local_hour="hour(_clock)",
-        local_dayofweek="weekday(_clock)",
-        local_month="month(_clock)",
+        local_hour=utc_hour("_clock"),
+        local_dayofweek=f"weekday({utc_day('_clock')})",
+        local_month=f"month({utc_day('_clock')})",
     ).drop("_clock")
 
 
 def reporting_features(frame: DataFrame, series: Series) -> DataFrame:
     """Calendar parts, demand lags and means of earlier rows, for the rows that have a day of history."""
-    features = {f"demand_lag_{k}": lag("demand_mw", k) for k in REPORTING_LAGS}
-    features |= {f"demand_rollmean_{w}": rolling("avg", "demand_mw", w, skip=1) for w in REPORTING_MEANS}
-    rows = series.derive(with_local_calendar(frame), features)
+    rows = series.derive(
+        with_local_calendar(frame),
+        {f"demand_lag_{k}": lag("demand_mw", k) for k in REPORTING_LAGS},
+        *rolling_moments("demand_lag_1", REPORTING_MEANS),
+        {f"demand_rollmean_{w}": rolling_mean(w) for w in REPORTING_MEANS},
+    )
     return rows.where("demand_lag_24 IS NOT NULL AND demand_rollmean_24 IS NOT NULL")
 
 

@@ -1,4 +1,4 @@
-"""Judging forecasts against each zone's own history: demand peaks, price regimes and volatility."""
+"""Assessing forecasts against each zone's own history: demand peaks, price regimes and volatility."""
 
 from __future__ import annotations
 
@@ -18,13 +18,15 @@ from zonecast.functions.signals import (
     price_regime,
 )
 from zonecast.operators.joins import as_of_join, attach
-from zonecast.operators.percentiles import exact_percentiles, sketched_percentiles
+from zonecast.operators.percentiles import sketched_percentiles
 from zonecast.operators.ranking import latest_rows
 from zonecast.operators.series import ZONE, Series
 from zonecast.operators.windows import trailing
 from zonecast.plans.diagnostics import usable
+from zonecast.plans.digests import history_levels
+from zonecast.plans.forecasts import forecast_list
 from zonecast.plans.frames import History, ModelFrames, known_values
-from zonecast.plans.targets import PRICE
+from zonecast.plans.targets import DEMAND, PRICE
 
 PEAK_LEVELS = ("p90", "p95")
 TOP_PEAKS = 3
@@ -32,29 +34,16 @@ TOP_PEAKS = 3
 _ENOUGH_HISTORY = f"demand_rows >= {MIN_HISTORY_ROWS} AND price_rows >= {MIN_HISTORY_ROWS}"
 
 
-def thresholds(frames: ModelFrames, zone_ids: DataFrame | None = None, vol_k: float = VOLATILITY_FACTOR) -> DataFrame:
-    """Exact demand and price percentiles per zone; null where either history is too short.
+def thresholds(
+    demand: DataFrame, price: DataFrame, zone_ids: DataFrame | None = None, vol_k: float = VOLATILITY_FACTOR
+) -> DataFrame:
+    """Both targets' history levels side by side; null where either history is too short.
 
-    There is a row for each of ``zone_ids``, by default for each zone in either frame.
+    There is a row for each of ``zone_ids``, by default for each zone that has either history.
     """
-    large = frames.series.is_split
-    demand = exact_percentiles(
-        frames.demand.select("zone_id", "demand_lag_1"),
-        ZONE,
-        "demand_lag_1",
-        DEMAND_LEVELS,
-        large_groups=large,
-        demand_rows="count(*)",
-    )
-    price = exact_percentiles(
-        frames.price.select("zone_id", "price_per_mwh"),
-        ZONE,
-        "price_per_mwh",
-        PRICE_LEVELS,
-        large_groups=large,
-        price_rows="count(*)",
+    zones = project(demand, "zone_id", *DEMAND_LEVELS, demand_rows="history_rows").join(
+        project(price, "zone_id", *PRICE_LEVELS, price_rows="history_rows"), "zone_id", "full"
     )
-    zones = demand.join(price, "zone_id", "full")
     if zone_ids is not None:
         zones = zone_ids.join(zones, "zone_id", "left")
     return project(
@@ -68,6 +57,14 @@ def thresholds(frames: ModelFrames, zone_ids: DataFrame | None = None, vol_k: fl
     )
 
 
+def frame_thresholds(frames: ModelFrames, zone_ids: DataFrame | None = None) -> DataFrame:
+    """The :func:`thresholds` straight from the model frames."""
+    demand, price = history_levels(
+        frames.demand, frames.series, DEMAND
+    ), history_levels(frames.price, frames.series, PRICE)
+    return thresholds(demand, price, zone_ids)
+
+
 def sketched_thresholds(snapshot: DataFrame) -> DataFrame:
     """The thresholds estimated from the raw history with a bounded rank error, without sorting any zone."""
     sketches = aggregate(
@@ -87,20 +84,23 @@ def sketched_thresholds(snapshot: DataFrame) -> DataFrame:
 
 
 def demand_insights(forecasts: DataFrame, limits: DataFrame, peak_levels: Sequence[str] = PEAK_LEVELS) -> DataFrame:
-    """Per zone and level, the forecast hours at or above the threshold, and the three highest hours."""
+    """Per zone and level, the forecast hours at or above the threshold, and the three highest hours.
+
+    ``demand_forecast`` lists the forecasts that were assessed.
+    """
     if not peak_levels or set(peak_levels) - set(PEAK_LEVELS):
         raise ValueError(f"peak levels must be among {PEAK_LEVELS}, not {tuple(peak_levels)}")
-    point = record(rank="-yhat_demand_mw", ts="forecast_ts", yhat_demand_mw="yhat_demand_mw")
-    highest_first = aggregate(forecasts, ZONE, points=f"sort_array(collect_list({point}))")
+    listed = aggregate(forecasts, ZONE, demand_forecast=forecast_list(DEMAND))
     levels = unfold(*(record(peak_level=text(level), threshold_mw=f"demand_{level}") for level in peak_levels))
-    peak = record(ts="p.ts", yhat_demand_mw="p.yhat_demand_mw")
+    ranked_peak = record(rank="-p.yhat_demand_mw", peak=record(ts="p.forecast_ts", yhat_demand_mw="p.yhat_demand_mw"))
     return project(
-        project(highest_first.join(limits.where("enough_history"), "zone_id"), "zone_id", "points", levels),
+        project(listed.join(limits.where("enough_history"), "zone_id"), "zone_id", "demand_forecast", levels),
         "zone_id",
+        "demand_forecast",
         "peak_level",
         "threshold_mw",
-        peak_hours="sort_array(filter(points, p -> p.yhat_demand_mw >= threshold_mw).ts)",
-        top_peaks=f"transform(slice(points, 1, {TOP_PEAKS}), p -> {peak})",
+        peak_hours="filter(demand_forecast, p -> p.yhat_demand_mw >= threshold_mw).forecast_ts",
+        top_peaks=f"slice(sort_array(transform(demand_forecast, p -> {ranked_peak})).peak, 1, {TOP_PEAKS})",
         explanation=(
             "format_string('An hour counts as a peak when its forecast reaches the %s of past demand, %s MW.',"
             " peak_level, format_number(threshold_mw, 0))"
@@ -112,12 +112,13 @@ def price_insights(forecasts: DataFrame, prices: DataFrame, limits: DataFrame) -
     """Per zone, the regime of its one price forecast, and whether the move to it is unusually large.
 
     Where the latest row of ``prices`` lacks ``price_roll_std_24``, the deviation is taken from the
-    last 24 prices instead, if at least 12 of them are known.
+    last 24 prices instead, if at least 12 of them are known. ``price_forecast`` lists what was assessed.
     """
     complaint = "concat('expected one price forecast for zone ', zone_id, ', found ', count(*))"
     single = aggregate(
         forecasts,
         ZONE,
+        price_forecast=forecast_list(PRICE),
         forecast_ts="max(forecast_ts)",
         predicted_price=f"IF(count(*) = 1, max(yhat_price_per_mwh), raise_error({complaint}))",
     )
@@ -130,7 +131,7 @@ def price_insights(forecasts: DataFrame, prices: DataFrame, limits: DataFrame) -
         last_observed_price="max_by(price_per_mwh, ts)",
         std_24=f"coalesce({stored_deviation}, {own_deviation})",
     )
-    judged = derive(
+    assessed = derive(
         single.join(limits.where("enough_history"), "zone_id").join(observed, "zone_id"),
         regime=price_regime("predicted_price"),
         volatility_flag=is_volatile("predicted_price", "last_observed_price", "std_24", "vol_k"),
@@ -144,8 +145,9 @@ def price_insights(forecasts: DataFrame, prices: DataFrame, limits: DataFrame) -
             vol_k * std_24, vol_k, std_24),
         'The volatility check is unavailable: recent prices are too few or do not vary.')"""
     return project(
-        judged,
+        assessed,
         "zone_id",
+        "price_forecast",
         "forecast_ts",
         "predicted_price",
         "regime",
@@ -173,7 +175,7 @@ def signal_replay(predictions: DataFrame, history: History) -> DataFrame:
     recent = project(
         recent, "zone_id", "ts", "last_price", deviation=f"IF(n_prices >= {MIN_VOLATILITY_PRICES}, deviation, NULL)"
     )
-    limits = thresholds(history.model_frames).where("enough_history").select("zone_id", *PRICE_LEVELS)
+    limits = frame_thresholds(history.model_frames).where("enough_history").select("zone_id", *PRICE_LEVELS)
     rows = attach(as_of_join(predicted.distinct(), recent, series), limits, ZONE, large_groups=series.is_split)
     return aggregate(
         derive(rows, predicted_regime=price_regime("y_pred"), actual_regime=price_regime("y_true")),

@@ -70,7 +70,9 @@ def priced_days(quotes: DataFrame) -> DataFrame:
     """Every local day in each zone's range of zonal prices, as 'complete', 'partial' or 'missing'."""
     priced = derive(price_feed.zonal_totals(quotes).where("n_prices > 0"), local_day=local_day("ts"))
     days = aggregate(priced, ["zone_id", "local_day"], hours=f"array_size(collect_set({floor_hour('ts')}))")
-    days = derive(days, days_to_next="datediff(lead(local_day) OVER (PARTITION BY zone_id ORDER BY local_day), local_day)")
+    days = derive(
+        days, days_to_next="datediff(lead(local_day) OVER (PARTITION BY zone_id ORDER BY local_day), local_day)"
+    )
     filled = derive(days, later="explode(sequence(0, coalesce(days_to_next, 1) - 1))")
     filled = derive(filled, local_day="date_add(local_day, later)", priced_hours="IF(later = 0, hours, 0)")
     return project(

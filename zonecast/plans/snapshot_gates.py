@@ -52,7 +52,7 @@ class _Gate:
 def gate_results(files: SnapshotFiles, expected_rows: tuple[int, int] = EXPECTED_ROWS) -> DataFrame:
     """Per file and gate: the number of offenders, examples, and whether the file passed all fatal gates.
 
-    A file that lacks columns is judged on that alone.
+    A file that lacks columns is assessed on that alone.
     """
     low, high = expected_rows
     columns_gate = _Gate("missing_columns", "fatal", "array_size(missing_columns)", "array(header)")
@@ -61,7 +61,12 @@ def gate_results(files: SnapshotFiles, expected_rows: tuple[int, int] = EXPECTED
         _Gate.counted("bad_timestamps", "fatal"),
         _Gate.counted("duplicate_timestamps", "fatal"),
         _Gate.counted("irregular_steps", "fatal"),
-        _Gate("zone_count", "fatal", "IF(low_zone.zone_id = high_zone.zone_id, 0, 1)", "array(low_zone.line, high_zone.line)"),
+        _Gate(
+            "zone_count",
+            "fatal",
+            "IF(low_zone.zone_id = high_zone.zone_id, 0, 1)",
+            "array(low_zone.line, high_zone.line)",
+        ),
         _Gate.counted("negative_demand", "fatal"),
         _Gate.counted("temp_range", "fatal"),
         _Gate.counted("humidity_range", "fatal"),

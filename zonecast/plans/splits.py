@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from zonecast.functions.clock import instant
+from zonecast.functions.clock import instant, plus_hours
 from zonecast.functions.expressions import derive, project
 from zonecast.operators.series import Series
 from zonecast.operators.windows import lead
@@ -19,10 +19,15 @@ VAL_ROWS = f"CAST(bround((series_rows - {TEST_ROWS}) / 10) AS BIGINT)"
 
 @dataclass(frozen=True)
 class Cutoffs:
-    """The last instants of the training and of the validation period."""
+    """The last instants of the training and of the validation period.
+
+    The rows of the last ``embargo_hours`` before each cutoff are left out. Set to the forecast
+    horizon, that keeps the labels of one period from lying in the next.
+    """
 
     train_end: datetime = datetime(2025, 6, 30, 23, tzinfo=UTC)
     val_end: datetime = datetime(2025, 9, 30, 23, tzinfo=UTC)
+    embargo_hours: int = 0
 
     def __post_init__(self):
         if self.val_end <= self.train_end:
@@ -37,11 +42,14 @@ class Cutoffs:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``split_name``."""
-        return derive(rows, split_name=self.split_name())
+        assigned = derive(rows, split_name=self.split_name())
+        if not self.embargo_hours:
+            return assigned
+        return assigned.where(f"split_name = {self.split_name(plus_hours('ts', self.embargo_hours))}")
 
     def training(self, rows: DataFrame) -> DataFrame:
         """The rows of the training period."""
-        return rows.where(f"ts <= {instant(self.train_end)}")
+        return rows.where(f"ts <= {plus_hours(instant(self.train_end), -self.embargo_hours)}")
 
     def held_out(self, rows: DataFrame) -> DataFrame:
         """The rows after the training period, with ``split_name``."""

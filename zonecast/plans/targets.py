@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from zonecast.functions.signals import DEMAND_LEVELS, PRICE_LEVELS
 from zonecast.operators.regression import Regression
 from zonecast.operators.trees import Boosting
 from zonecast.plans import frames
@@ -12,13 +14,18 @@ from zonecast.sources.tables import MEASURES
 
 @dataclass(frozen=True)
 class Target:
-    """A forecast of ``measure`` that lies ``horizon`` hours ahead, made for each of that many latest rows."""
+    """A forecast of ``measure`` that lies ``horizon`` hours ahead, made for each of that many latest rows.
+
+    It is assessed against the percentiles ``levels`` of the feature ``history``.
+    """
 
     name: str
     measure: str
     horizon: int
     task: Regression
     boosting: Boosting
+    history: str
+    levels: Mapping[str, float]
 
     @property
     def forecast_column(self) -> str:
@@ -32,6 +39,8 @@ DEMAND = Target(
     horizon=frames.DEMAND_HORIZON,
     task=Regression(frames.DEMAND_TARGET, frames.CALENDAR_FEATURES + frames.DEMAND_HISTORY_FEATURES, "demand_lag_1"),
     boosting=Boosting(depth=6, max_rounds=5000, patience=200),
+    history="demand_lag_1",
+    levels=DEMAND_LEVELS,
 )
 
 PRICE = Target(
@@ -40,4 +49,6 @@ PRICE = Target(
     horizon=1,
     task=Regression(frames.PRICE_TARGET, MEASURES + frames.PRICE_HISTORY_FEATURES, "price_per_mwh"),
     boosting=Boosting(depth=4, max_rounds=3000, patience=75, min_leaf_rows=5),
+    history="price_per_mwh",
+    levels=PRICE_LEVELS,
 )

@@ -4,3 +4,25 @@ Each binds a plan or job to the standard dates. Those that write do so in a fres
 checkpoint folder, so the tables in ``data_dir`` never change. A module's ``*_sql`` neighbour states
 the same results in DuckDB SQL, which the tests compare the queries with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(function, eval_str=True).return_annotation is DataFrame
+    }

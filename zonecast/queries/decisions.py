@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.jobs import publishing
-from zonecast.plans import documents, insights, locations, recommendations
-from zonecast.plans.forecasts import forecast, readiness
-from zonecast.plans.targets import DEMAND, PRICE
+from zonecast.plans import dashboard, documents, insights, locations, recommendations
 from zonecast.queries.features import read_history
 from zonecast.sources.tables import read_table
 from zonecast.storage.workspace import Workspace
@@ -17,6 +15,10 @@ def _saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_models")
 
 
+def _outlook(spark: SparkSession, data_dir: str) -> publishing.Outlook:
+    return publishing.Outlook.prepare(read_history(spark, data_dir).model_frames, _saved_models(spark, data_dir))
+
+
 def forecast_demand_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 24 hours of demand per zone."""
     history, models = read_history(spark, data_dir), _saved_models(spark, data_dir)
@@ -30,18 +32,14 @@ def forecast_price_1h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every configured zone and target, whether it can be scored and judged, or what blocks it."""
-    history, models = read_history(spark, data_dir), _saved_models(spark, data_dir)
-    zone_ids = read_table(spark, data_dir, "zones").select("zone_id")
-    return readiness(zone_ids, history.demand_model, models, DEMAND).unionByName(
-        readiness(zone_ids, history.price_model, models, PRICE)
-    )
+    """For every configured zone and target, whether it can be scored and assessed, or what blocks it."""
+    return _outlook(spark, data_dir).readiness(read_table(spark, data_dir, "zones").select("zone_id"))
 
 
 def insight_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's demand-peak and price-regime thresholds."""
     history = read_history(spark, data_dir)
-    return insights.thresholds(history.model_frames, history.zone_ids)
+    return insights.frame_thresholds(history.model_frames, history.zone_ids)
 
 
 def approx_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,24 +49,19 @@ def approx_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_peak_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast hours that reach each peak level, and each zone's three highest hours."""
-    frames = read_history(spark, data_dir).model_frames
-    demand = forecast(frames.demand, _saved_models(spark, data_dir), DEMAND)
-    return insights.demand_insights(demand, insights.thresholds(frames))
+    return _outlook(spark, data_dir).demand_insights().drop("demand_forecast")
 
 
 def price_regime_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's next-hour price as normal, high or spike, with unusually large moves flagged."""
-    frames = read_history(spark, data_dir).model_frames
-    price = forecast(frames.price, _saved_models(spark, data_dir), PRICE)
-    return insights.price_insights(price, frames.price, insights.thresholds(frames))
+    return _outlook(spark, data_dir).price_insights().drop("price_forecast")
 
 
 def zone_recommendations(
     spark: SparkSession, data_dir: str, peak_level: str = "p95", normal_notes: bool = True
 ) -> DataFrame:
     """Rule-based recommendations per zone, with severity, reason and evidence."""
-    outlook = publishing.Outlook.prepare(read_history(spark, data_dir), _saved_models(spark, data_dir))
-    return recommendations.recommendation_rows(outlook.advice(peak_level, normal_notes))
+    return recommendations.recommendation_rows(_outlook(spark, data_dir).advice(peak_level, normal_notes))
 
 
 def forecast_only_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +77,14 @@ def decision_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.key_figures(publishing.publish_decisions(Workspace.scratch(spark), history, models).rows)
 
 
+def published_decision_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the dashboard shows right after a decision run, read from the documents that it published."""
+    workspace = Workspace.scratch(spark)
+    publishing.publish_decisions(workspace, read_history(spark, data_dir), _saved_models(spark, data_dir))
+    figures = dashboard.zone_figures(publishing.published_bundles(workspace))
+    return figures.drop("file_name", "modified_at", "last_updated")
+
+
 def snapshot_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's verdicts after training both models afresh and publishing bundles with them."""
     published = publishing.snapshot_to_decisions(Workspace.scratch(spark), read_history(spark, data_dir))

@@ -56,7 +56,8 @@ latest_demand AS (
     FROM price_forecasts JOIN latest_price USING (zone_id) JOIN thresholds USING (zone_id) WHERE enough_history
 ), advice AS (
     SELECT zone_id, 1 AS rec_no, IF(len(peak_hours) > 0, 'demand_peak', 'demand_normal') AS rec_type,
-        IF(len(peak_hours) > 0, 'high', 'info') AS severity, threshold_mw, CAST(len(peak_hours) AS INTEGER) AS n_peak_hours
+        IF(len(peak_hours) > 0, 'high', 'info') AS severity, threshold_mw,
+        CAST(len(peak_hours) AS INTEGER) AS n_peak_hours
     FROM peaks SEMI JOIN regimes USING (zone_id) WHERE peak_level = 'p95'
     UNION ALL BY NAME
     SELECT zone_id, 2 AS rec_no, 'price_' || regime AS rec_type,
@@ -88,9 +89,15 @@ SELECT zone_id, points[-1].feature_ts AS demand_as_of, last_observed_ts AS price
     demand_p90, demand_p95, price_p95, price_p99, points AS demand_24h, peak_hours, predicted_price, regime,
     volatility_flag, rec_types
 FROM (SELECT zone_id, list(rec_type ORDER BY rec_no) AS rec_types FROM advice GROUP BY ALL)
-JOIN demand_lists USING (zone_id) JOIN thresholds USING (zone_id) JOIN peaks USING (zone_id) JOIN regimes USING (zone_id)
+JOIN demand_lists USING (zone_id) JOIN thresholds USING (zone_id)
+JOIN peaks USING (zone_id) JOIN regimes USING (zone_id)
 WHERE peak_level = 'p95'"""
 
+PUBLISHED_DECISION_VIEW_FIGURES = f"""
+SELECT zone_id, price_forecast_ts, predicted_price / 1000 AS price_per_kwh, list_max(demands) AS peak_demand_mw,
+    list_avg(demands) AS avg_demand_mw, CAST(len(peak_hours) AS INTEGER) AS n_peak_hours
+FROM (SELECT *, list_transform(demand_24h, lambda p: p.yhat_demand_mw) AS demands FROM ({DECISION_BUNDLE_FIGURES}))"""
+
 
 def _readiness(target: str, frame: str, latest: str, features: tuple[str, ...]) -> str:
     return f"""

@@ -34,7 +34,9 @@ def error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_price_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's 20 worst price predictions beside what persistence would have said."""
-    return diagnostics.worst_errors(read_table(spark, data_dir, "predictions"), read_history(spark, data_dir).price_model)
+    return diagnostics.worst_errors(
+        read_table(spark, data_dir, "predictions"), read_history(spark, data_dir).price_model
+    )
 
 
 def demand_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

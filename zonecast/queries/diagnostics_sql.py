@@ -62,7 +62,8 @@ FROM (SELECT *, unnest(range(bins)) AS bin_no FROM ranges) LEFT JOIN counts USIN
 WORST_PRICE_ERRORS = f"""WITH {FRAMES}, {PREDICTIONS}
 SELECT zone_id,
     CAST(row_number() OVER (PARTITION BY zone_id ORDER BY abs_err DESC, ts, y_pred, y_true) AS INTEGER) AS error_rank,
-    ts, y_true, y_pred, err, abs_err, price_per_mwh AS pred_persistence, abs(price_per_mwh - y_true) AS abs_err_persistence
+    ts, y_true, y_pred, err, abs_err, price_per_mwh AS pred_persistence,
+    abs(price_per_mwh - y_true) AS abs_err_persistence
 FROM (SELECT DISTINCT * FROM saved_prices) LEFT JOIN price_model USING (zone_id, ts) QUALIFY error_rank <= 20"""
 
 DEMAND_HOLDOUT_PREDICTIONS = f"""WITH {FRAMES}, {CURRENT_MODELS}, held_out AS (

@@ -33,7 +33,11 @@ pages AS (
             {time("written")} AS ts, {each(number("{0}") + " AS {0}", WEATHER)}
         FROM (
             SELECT page_id, feed_key, fetched_at, unnest(range(len(times))) AS entry_no, unnest(times) AS written,
-                {", ".join(f"unnest(body ->> '$.hourly.{field}[*]') AS {name}" for name, field in _WEATHER_LISTS.items())}
+                {
+                    ", ".join(
+                        f"unnest(body ->> '$.hourly.{field}[*]') AS {name}" for name, field in _WEATHER_LISTS.items()
+                    )
+                }
             FROM (SELECT *, body ->> '$.hourly.time[*]' AS times FROM pages WHERE feed = 'weather')
             WHERE {
     each(

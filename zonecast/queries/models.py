@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.jobs import evaluation, training
-from zonecast.jobs.parallel import concurrently
+from zonecast.parallel import concurrently
 from zonecast.plans import backtests, baselines, linear_models
 from zonecast.plans.frames import CALENDAR_FEATURES
 from zonecast.plans.splits import CUTOFFS
@@ -67,7 +67,9 @@ def boosted_demand_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_price_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test predictions of freshly trained price trees, beside persistence."""
     predictions = training.train_price(Workspace.scratch(spark), read_history(spark, data_dir))
-    return predictions.selectExpr("zone_id", "ts", "y_true", "y_baseline AS pred_persistence", "y_pred", "best_iteration")
+    return predictions.selectExpr(
+        "zone_id", "ts", "y_true", "y_baseline AS pred_persistence", "y_pred", "best_iteration"
+    )
 
 
 def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ NAIVE_DEMAND_BY_SPLIT = f"""WITH {FRAMES}
 SELECT zone_id, {split_name()} AS split_name, {_NAIVE} FROM demand_training GROUP BY zone_id, split_name"""
 
 NAIVE_DEMAND_BACKTEST = f"""WITH {FRAMES}, windows AS (
-    SELECT {_BOUNDS} FROM generate_series(TIMESTAMP '2024-07-01', TIMESTAMP '2025-11-01', INTERVAL 1 MONTH) m(test_start)
+    SELECT {_BOUNDS}
+    FROM generate_series(TIMESTAMP '2024-07-01', TIMESTAMP '2025-11-01', INTERVAL 1 MONTH) m(test_start)
 )
 SELECT zone_id, test_start, test_end, train_end, count(*) FILTER (ts <= train_end) AS train_rows,
     count(*) FILTER (tested) AS test_rows, count(error) AS eval_rows, test_rows - eval_rows AS dropped_eval_rows,

@@ -26,7 +26,9 @@ def duplicate_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     snapshot = history_quality.repeated_hours(tables["hourly_snapshot"], "'snapshot'", MEASURES)
     series_name = "concat('predictions/', target_name)"
-    return snapshot.unionByName(history_quality.repeated_hours(tables["predictions"], series_name, ["y_true", "y_pred"]))
+    return snapshot.unionByName(
+        history_quality.repeated_hours(tables["predictions"], series_name, ["y_true", "y_pred"])
+    )
 
 
 def hourly_step_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,16 +19,24 @@ FROM (
     FROM steps GROUP BY zone_id
 )"""
 
-MISSING_VALUE_SHARES = f"""WITH counts AS (
-    UNPIVOT (
-        SELECT zone_id, count(*) AS n_rows, {each("count(*) - count(" + finite("{0}") + ") AS {0}", LOAD + WEATHER)}
-        FROM hourly_snapshot GROUP BY zone_id
-    ) ON {each("{0}", LOAD + WEATHER)} INTO NAME column_name VALUE n_missing
-)
-SELECT zone_id, column_name, n_rows, n_missing,
+
+def missing_shares(table: str, key: str) -> str:
+    """The ranked shares of missing measures per key, rounded half to even in integers."""
+    return f"""
+SELECT {key}, column_name, n_rows, n_missing,
     (whole + CASE WHEN 2 * rest > n_rows THEN 1 WHEN 2 * rest = n_rows THEN whole % 2 ELSE 0 END) / 1000 AS missing_pct,
-    CAST(row_number() OVER (PARTITION BY zone_id ORDER BY n_missing DESC, column_name) AS INTEGER) AS missing_rank
-FROM (SELECT *, 100000 * n_missing // n_rows AS whole, 100000 * n_missing % n_rows AS rest FROM counts)"""
+    CAST(row_number() OVER (PARTITION BY {key} ORDER BY n_missing DESC, column_name) AS INTEGER) AS missing_rank
+FROM (
+    SELECT *, 100000 * n_missing // n_rows AS whole, 100000 * n_missing % n_rows AS rest FROM (
+        UNPIVOT (
+            SELECT {key}, count(*) AS n_rows, {each("count(*) - count(" + finite("{0}") + ") AS {0}", LOAD + WEATHER)}
+            FROM {table} GROUP BY {key}
+        ) ON {each("{0}", LOAD + WEATHER)} INTO NAME column_name VALUE n_missing
+    )
+)"""
+
+
+MISSING_VALUE_SHARES = missing_shares("hourly_snapshot", "zone_id")
 
 DUPLICATE_HOURS = f"""WITH {PREDICTIONS}
 SELECT series_name, zone_id, ts, count(*) AS n_copies, count(DISTINCT version) AS n_versions FROM (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.jobs import snapshots
+from zonecast.plans.history_quality import missing_shares
 from zonecast.queries.ingestion import HISTORY_DAYS
 from zonecast.sources.snapshot_csv import SnapshotFiles
 from zonecast.sources.tables import TableFolder, read_table
@@ -34,7 +35,9 @@ def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every quality gate for every snapshot file."""
-    return snapshots.validate_snapshots(Workspace.scratch(spark), _files(spark, data_dir), strict=False).drop("examples")
+    return snapshots.validate_snapshots(
+        Workspace.scratch(spark), _files(spark, data_dir), strict=False
+    ).drop("examples")
 
 
 def snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,11 @@ def snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.write_manifest(Workspace.scratch(spark), _files(spark, data_dir))
 
 
+def snapshot_missing_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of lines without a readable value, per accepted snapshot file and measure."""
+    return missing_shares(_files(spark, data_dir).lines().where("accepted"), "file_name")
+
+
 def feeds_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's verdict after upserting all feeds, exporting the snapshot and validating it."""
     return snapshots.feeds_to_snapshot(Workspace.scratch(spark), TableFolder(spark, data_dir), *HISTORY_DAYS)

@@ -10,6 +10,7 @@ from zonecast.queries.ingestion_sql import (
     with_prices,
     with_weather,
 )
+from zonecast.queries.quality_sql import missing_shares
 
 
 def base_frame(load: str, weather: str) -> str:
@@ -60,7 +61,8 @@ files AS (
     FROM (
         SELECT *, {each('''nullif(string_split(line, ',')[list_position(names, '{0}')], '') AS "{0}"''', _NINE)}
         FROM (
-            SELECT file_name, names, missing_columns, unnest(all_lines) AS line, unnest(range(len(all_lines))) AS line_no
+            SELECT file_name, names, missing_columns,
+                unnest(all_lines) AS line, unnest(range(len(all_lines))) AS line_no
             FROM files
         ) WHERE line_no > 0
     )
@@ -88,7 +90,8 @@ VALIDATE_SNAPSHOT = f"""WITH {_FILES}, counts AS (
     ON COLUMNS(* EXCLUDE (file_name, refused)) INTO NAME gate VALUE n_bad
 )
 SELECT *, bool_and(severity = 'warn' OR n_bad = 0) OVER (PARTITION BY file_name) AS file_passed FROM (
-    SELECT file_name, gate, IF(gate IN ('extra_columns', 'row_count', 'zero_demand'), 'warn', 'fatal') AS severity, n_bad
+    SELECT file_name, gate,
+        IF(gate IN ('extra_columns', 'row_count', 'zero_demand'), 'warn', 'fatal') AS severity, n_bad
     FROM gates WHERE gate = 'missing_columns' OR NOT refused
 )"""
 
@@ -100,3 +103,5 @@ FROM files LEFT JOIN (
     SELECT *, lag(ts IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no) AS previous_ts FROM lines
 ) USING (file_name)
 GROUP BY file_name, sha256"""
+
+SNAPSHOT_MISSING_SHARES = f"WITH {_FILES} {missing_shares('(FROM lines WHERE missing_columns = 0)', 'file_name')}"

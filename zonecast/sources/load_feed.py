@@ -28,7 +28,7 @@ def records(pages: DataFrame) -> DataFrame:
 
     ``value_mw`` is null where that value is no number.
     """
-    listed = spread(pages.where("feed = 'load'")).selectExpr(
+    listed = pages.where("feed = 'load'").selectExpr(
         "feed_key AS respondent", "fetched_at", "page_id", f"posexplode({_RECORDS}) AS (position, entry)"
     )
     return project(
@@ -53,7 +53,7 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
 def download_hours(pages: DataFrame) -> DataFrame:
     """One row per download and hour, with demand and forecast side by side."""
     hours = aggregate(
-        records(pages.where("feed = 'load'").distinct()),
+        records(spread(pages, ["page_id"]).distinct()),
         ["respondent", "fetched_at", "ts"],
         demand=_winning_reading("D"),
         forecast=_winning_reading("DF"),
@@ -72,7 +72,7 @@ def download_hours(pages: DataFrame) -> DataFrame:
 def latest_hours(pages: DataFrame) -> DataFrame:
     """Per respondent and hour, the values of the latest download, and the readings behind them."""
     readings = aggregate(
-        records(pages),
+        records(spread(pages, ["page_id"])),
         ["respondent", "ts"],
         demand_reading=_winning_reading("D"),
         forecast_reading=_winning_reading("DF"),

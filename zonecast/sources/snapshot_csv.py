@@ -39,7 +39,7 @@ class SnapshotFiles:
     @classmethod
     def from_table(cls, files: DataFrame) -> SnapshotFiles:
         """Files that were landed whole, as rows of ``file_name`` and ``csv_text``."""
-        split = derive(files, lines=r"array_remove(split(csv_text, r'\r?\n'), '')")
+        split = derive(files, lines=evaluated_once(r"array_remove(split(replace(csv_text, '\r\n', '\n'), '\n'), '')"))
         split = derive(split, header="get(lines, 0)")
         lines = derive(split, field_numbers=_FIELD_NUMBERS).selectExpr(
             "file_name", "field_numbers", "posexplode_outer(lines) AS (line_no, line)"
@@ -51,7 +51,8 @@ class SnapshotFiles:
             "line",
             position=record(split_start="0L", line_no="CAST(line_no AS BIGINT)"),
         )
-        return cls(project(split, "file_name", "header", sha256="sha2(csv_text, 256)"), spread(lines, like=files))
+        headers = project(split, "file_name", "header", sha256="sha2(csv_text, 256)")
+        return cls(headers, spread(lines, ["file_name", "position"], scan=files))
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, pattern: str = "*.csv") -> SnapshotFiles:

@@ -34,7 +34,7 @@ def entries(pages: DataFrame) -> DataFrame:
     entry = ", ".join(f"{name}: string" for name in ("time", *FEED_FIELDS))
     zipped = f"CAST(arrays_zip(lists.time, {measures}) AS array<struct<{entry}>>)"
     listed = (
-        _opened(spread(pages))
+        _opened(pages)
         .where(f"{_DEFECT} IS NULL")
         .selectExpr("page_id", "feed_key", "fetched_at", f"posexplode({zipped}) AS (entry_no, entry)")
     )
@@ -59,15 +59,15 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
 def page_hours(pages: DataFrame) -> DataFrame:
     """The entries of every distinct page; ``superseded`` marks those whose hour it lists again later."""
     return derive(
-        entries(pages.where("feed = 'weather'").distinct()),
+        entries(spread(pages, ["page_id"]).distinct()),
         superseded="entry_no < max(entry_no) OVER (PARTITION BY page_id, ts)",
     )
 
 
 def latest_hours(pages: DataFrame) -> DataFrame:
     """Per weather zone and hour, the entry that was delivered last."""
-    latest = last_per_key(entries(pages), ["weather_zone_id", "ts"], REVISION_ORDER, list(FEED_FIELDS))
-    return latest.withColumnRenamed("weather_zone_id", "zone_id")
+    delivered = entries(spread(pages, ["page_id"])).withColumnRenamed("weather_zone_id", "zone_id")
+    return last_per_key(delivered, ["zone_id", "ts"], REVISION_ORDER, list(FEED_FIELDS))
 
 
 def _opened(pages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from zonecast.functions.expressions import derive, project
 from zonecast.operators.upsert import OUTCOME, MergeRule, upsert
 from zonecast.storage.folders import Folder
 from zonecast.storage.formats import read_rows, write_rows
-from zonecast.storage.scratch import temporary_folder
+from zonecast.storage.scratch import staged
 from zonecast.storage.versions import Version, Versions
 
 _EMPTY = {"slices": {}, "rows": 0, "batch_id": -1}
@@ -92,13 +92,11 @@ class KeyedTable:
         ``batch_id`` is published together with the rows, for :meth:`has_applied`.
         """
         base = self._versions.current()
-        with temporary_folder(self._spark) as staging:
-            touched = write_rows(batch, staging.path, slices=f"collect_set({self.layout.slice_by})")["slices"]
-            if not touched:
+        with staged(batch, slices=f"collect_set({self.layout.slice_by})") as (incoming, touched):
+            if not touched["slices"]:
                 return Upserted(0, 0, _manifest(base)["rows"], None)
-            staged = read_rows(self._spark, [staging.path], batch.schema)
-            stored = project(self._read_slices(base, touched), *self.layout.columns)
-            return self._commit(base, upsert(stored, staged, self.layout.keys, rules), batch_id)
+            stored = project(self._read_slices(base, touched["slices"]), *self.layout.columns)
+            return self._commit(base, upsert(stored, incoming, self.layout.keys, rules), batch_id)
 
     def obsolete_folders(self) -> list[str]:
         """Older folders that the current table no longer reads, for a retention policy to clear."""

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,14 @@ def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
+@contextmanager
+def staged(rows: DataFrame, /, **figures: str) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """``rows`` computed once for the length of a block, and the aggregates ``figures`` over them."""
+    with temporary_folder(rows.sparkSession) as folder:
+        measured = write_rows(rows, folder.path, **figures)
+        yield read_rows(rows.sparkSession, [folder.path], rows.schema), measured
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them out and reading them back."""
     folder = scratch_folder(rows.sparkSession)

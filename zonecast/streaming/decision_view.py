@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.plans import dashboard
+from zonecast.sources.bundles import bundle_files
 from zonecast.storage.keyed_table import TableLayout
 from zonecast.storage.workspace import Workspace
 from zonecast.streaming.runtime import read_landing, start
@@ -29,7 +30,7 @@ def maintain_view(workspace: Workspace, bundles_folder: str, every: str | None =
     def process(files: DataFrame, _: int) -> None:
         workspace.table(VIEW).upsert(dashboard.zone_figures(files), dict.fromkeys(VIEW.columns, _newer_file))
 
-    files = read_landing(workspace.spark, bundles_folder, "bundles")
+    files = bundle_files(read_landing(workspace.spark, bundles_folder, "bundles"))
     return start(files.writeStream.foreachBatch(process), workspace, "decision_view", every)
 
 

@@ -15,9 +15,8 @@ from zonecast.functions.expressions import aggregate, derive, project
 from zonecast.operators.series import Series
 from zonecast.operators.sizing import max_group_rows
 from zonecast.plans import frames
-from zonecast.storage.formats import read_rows, write_rows
 from zonecast.storage.keyed_table import TableLayout
-from zonecast.storage.scratch import temporary_folder
+from zonecast.storage.scratch import staged
 from zonecast.storage.workspace import Workspace
 from zonecast.streaming.runtime import read_landing, start
 
@@ -42,14 +41,11 @@ def maintain_features(workspace: Workspace, hours_folder: str, every: str | None
 def absorb_hours(workspace: Workspace, arrived: DataFrame) -> None:
     """Add hours to the feature table and correct the rows that they affect; doing so twice is harmless."""
     table, index = workspace.table(FEATURES), workspace.table(DAY_INDEX)
-    with temporary_folder(workspace.spark) as folder:
-        needed = _needed_days(_dated(arrived), index.read())
-        extent = write_rows(needed, folder.path, days="collect_set(day)", longest="coalesce(max(zone_rows), 0)")
-        days = read_rows(workspace.spark, [folder.path], needed.schema).drop("zone_rows")
-
+    needed = _needed_days(_dated(arrived), index.read())
+    with staged(needed, days="collect_set(day)", longest="coalesce(max(zone_rows), 0)") as (days, extent):
         stored = _dated(table.read(extent["days"]).select(*arrived.columns))
         series = Series.sized(workspace.spark, extent["longest"] > max_group_rows(workspace.spark))
-        rows = series.distinct(stored.unionByName(_dated(arrived)).join(days, _DAY))
+        rows = series.distinct(stored.unionByName(_dated(arrived)).join(days.drop("zone_rows"), _DAY))
         done = table.upsert(frames.with_demand_history(rows, series).where("affected").select(*FEATURES.columns))
     # Written last: if it lags behind after a stop, the replayed batch only reads more days than it must.
     index.upsert(aggregate(_dated(table.written_by(done)), _DAY, n_rows="count(*)"))

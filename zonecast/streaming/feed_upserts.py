@@ -8,20 +8,22 @@ columns, so a workspace should be fed by either this stream or them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.expressions import project, record
-from zonecast.jobs import ingest
-from zonecast.jobs.ingest import LOAD_FEED, PRICE_FEED, WEATHER_FEED, Feed
-from zonecast.jobs.parallel import concurrently
+from zonecast.functions.expressions import derive, named, project, record
+from zonecast.jobs.ingest import GRID_LOAD, LOAD_FEED, PRICE_FEED, WEATHER, WEATHER_FEED, Feed, stored_table
 from zonecast.operators.upsert import MergeRule, greatest
+from zonecast.parallel import concurrently
 from zonecast.plans.feed_batches import for_zones
 from zonecast.sources import load_feed, price_feed, weather_feed
 from zonecast.sources.tables import WEATHER_MEASURES, Tables
+from zonecast.storage.keyed_table import KeyedTable, TableLayout
+from zonecast.storage.scratch import staged
 from zonecast.storage.workspace import Workspace
 from zonecast.streaming.runtime import read_landing, start
 
@@ -46,6 +48,10 @@ def _merged_totals(stored: str, incoming: str) -> str:
     return f"IF({stored}.fetched_at = {incoming}.fetched_at, {summed}, {greatest(stored, incoming)})"
 
 
+def _if_from(feed: str, value: str) -> MergeRule:
+    return lambda stored, _: f"IF(incoming.from_{feed}, {value}, {stored})"
+
+
 _DEMAND = greatest("stored.demand_reading", "incoming.demand_reading")
 _FORECAST = greatest("stored.forecast_reading", "incoming.forecast_reading")
 _TOTALS = _merged_totals("stored.price_totals", "incoming.price_totals")
@@ -54,12 +60,11 @@ _WEATHER_RULES = dict.fromkeys([*WEATHER_MEASURES, "revision"], _newer_revision)
 _LOAD_RULES = {
     "demand_reading": greatest,
     "forecast_reading": greatest,
-    "demand_mw": lambda *_: load_feed.current_value(_DEMAND, _FORECAST),
-    "demand_forecast_mw": lambda *_: load_feed.current_value(_FORECAST, _DEMAND),
-}
-_PRICE_RULES = {
     "price_totals": _merged_totals,
-    "price_per_mwh": lambda *_: price_feed.mean_price(f"{_TOTALS}.lmp_sum", f"{_TOTALS}.n_prices"),
+    "region_name": _if_from("load", "incoming.region_name"),
+    "demand_mw": _if_from("load", load_feed.current_value(_DEMAND, _FORECAST)),
+    "demand_forecast_mw": _if_from("load", load_feed.current_value(_FORECAST, _DEMAND)),
+    "price_per_mwh": _if_from("prices", price_feed.mean_price(f"{_TOTALS}.lmp_sum", f"{_TOTALS}.n_prices")),
 }
 
 
@@ -68,38 +73,18 @@ def upsert_feeds(
 ) -> StreamingQuery:
     """Upsert landing feed pages and price quotes into the stored tables, accepting any lateness."""
     spark = workspace.spark
-    for layout in (ingest.WEATHER, ingest.GRID_LOAD):
-        ingest.stored_table(workspace, tables, layout)
+    concurrently(spark, *(partial(stored_table, workspace, tables, layout) for layout in (WEATHER, GRID_LOAD)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        pages, quotes = batch.where("feed IS NOT NULL"), batch.where("zone_id IS NOT NULL")
-
-        def weather() -> None:
-            hours = weather_feed.latest_hours(pages)
-            rows = project(hours, "zone_id", "ts", *WEATHER_MEASURES, revision=record(*weather_feed.REVISION_ORDER))
-            _apply(workspace, WEATHER_FEED, rows, _WEATHER_RULES, batch_id)
-
-        def load_then_prices() -> None:
-            if workspace.table(ingest.GRID_LOAD).has_applied(batch_id):
-                return
-            # Merging readings twice is harmless, adding totals twice is not: the prices carry the batch id.
-            _apply(workspace, LOAD_FEED, for_zones(load_feed.latest_hours(pages), tables["zones"]), _LOAD_RULES, None)
-            totals = record("fetched_at", "n_prices", lmp_sum="coalesce(lmp_sum, 0)")
-            prices = project(
-                price_feed.latest_hours(quotes),
-                "zone_id",
-                "ts",
-                "price_per_mwh",
-                price_totals=totals,
-                source_name="'price_feed'",
-            )
-            _apply(workspace, PRICE_FEED, prices, _PRICE_RULES, batch_id)
-
-        def report() -> None:
+        quotes = batch.where("zone_id IS NOT NULL")
+        with staged(batch.where("feed IS NOT NULL")) as (pages, _):
             rejected = load_feed.rejected_pages(pages).unionByName(weather_feed.rejected_pages(pages))
-            workspace.report(f"rejected_pages/batch_{batch_id}", rejected)
-
-        concurrently(spark, weather, load_then_prices, report)
+            concurrently(
+                spark,
+                lambda: _upsert_load_and_prices(workspace, pages, quotes, tables["zones"], batch_id),
+                lambda: _upsert_weather(workspace, pages),
+                lambda: workspace.report(f"rejected_pages/batch_{batch_id}", rejected),
+            )
 
     # One query reads both folders, so that the load table has a single writer.
     landed = read_landing(spark, pages_folder, "feed_pages").unionByName(
@@ -108,10 +93,43 @@ def upsert_feeds(
     return start(landed.writeStream.foreachBatch(process), workspace, "feed_upserts", every)
 
 
-def _apply(
-    workspace: Workspace, feed: Feed, rows: DataFrame, rules: Mapping[str, MergeRule], batch_id: int | None
+def _upsert_weather(workspace: Workspace, pages: DataFrame) -> None:
+    revision = record(*weather_feed.REVISION_ORDER)
+    hours = project(weather_feed.latest_hours(pages), "zone_id", "ts", *WEATHER_MEASURES, revision=revision)
+    with _logged(workspace, WEATHER_FEED) as entry:
+        entry.update(_with_origins(workspace, WEATHER).upsert(hours, _WEATHER_RULES).summary())
+
+
+def _upsert_load_and_prices(
+    workspace: Workspace, pages: DataFrame, quotes: DataFrame, zones: DataFrame, batch_id: int
 ) -> None:
-    layout = replace(feed.layout, columns={**feed.layout.columns, **_ORIGINS[feed.layout.name]})
-    with workspace.run_log.step("feed_stream", feed.step_name, feed.step_no) as entry:
-        done = workspace.table(layout).upsert(rows, rules, batch_id)
-        entry.update(done.summary())
+    table = _with_origins(workspace, GRID_LOAD)
+    # Unlike the other merges, adding up price totals must not happen twice.
+    if table.has_applied(batch_id):
+        return
+    load = derive(for_zones(load_feed.latest_hours(pages), zones), from_load="true")
+    prices = project(
+        price_feed.latest_hours(quotes),
+        "zone_id",
+        "ts",
+        "price_per_mwh",
+        price_totals=record("fetched_at", "n_prices", lmp_sum="coalesce(lmp_sum, 0)"),
+        from_prices="true",
+    )
+    hours = derive(
+        load.join(prices, ["zone_id", "ts"], "full"), source_name="IF(from_prices, 'price_feed', source_name)"
+    )
+    counts = Observation()
+    with _logged(workspace, LOAD_FEED) as load_entry, _logged(workspace, PRICE_FEED) as price_entry:
+        counted = hours.observe(counts, *named(load="count(from_load)", prices="count(from_prices)"))
+        done = table.upsert(counted, _LOAD_RULES, batch_id)
+        for entry, feed in ((load_entry, "load"), (price_entry, "prices")):
+            entry.update(attempted=counts.get[feed], table_rows=done.table_rows, message=f"batch {batch_id}")
+
+
+def _with_origins(workspace: Workspace, layout: TableLayout) -> KeyedTable:
+    return workspace.table(replace(layout, columns={**layout.columns, **_ORIGINS[layout.name]}))
+
+
+def _logged(workspace: Workspace, feed: Feed) -> AbstractContextManager[dict]:
+    return workspace.run_log.step("feed_stream", feed.step_name, feed.step_no)

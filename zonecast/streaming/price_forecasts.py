@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from zonecast.functions.clock import plus_hours
 from zonecast.functions.expressions import aggregate, derive, project
 from zonecast.functions.signals import is_volatile
-from zonecast.jobs.parallel import concurrently
 from zonecast.operators.ranking import latest_rows
 from zonecast.operators.scoring import score
 from zonecast.operators.series import ZONE, Series
+from zonecast.parallel import concurrently
 from zonecast.plans import frames
 from zonecast.plans.forecasts import accepted_models
 from zonecast.plans.targets import PRICE

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.expressions import derive, project
+from zonecast.functions.expressions import project
+from zonecast.parallel import concurrently
+from zonecast.storage.formats import write_rows
 from zonecast.storage.scratch import temporary_folder
 
 DELIVERIES = 3
@@ -24,18 +28,19 @@ def replay(
     ``job`` is called with one landing folder per table. Deliveries follow the timestamp column
     ``order_by``, or else hold arbitrary rows.
     """
-    with temporary_folder(tables[0].sparkSession) as root:
-        waiting = [root / f"waiting-{number}" for number in range(len(tables))]
-        landing = [(root / f"landing-{number}").create() for number in range(len(tables))]
-        for rows, folder in zip(tables, waiting, strict=True):
-            numbered = derive(rows, delivery=_delivery_number(rows, order_by, deliveries))
-            numbered.write.partitionBy("delivery").parquet(folder.path)
+    spark = tables[0].sparkSession
+    with temporary_folder(spark) as root:
+        landings = [(root / f"table-{index}").create() for index in range(len(tables))]
+        numbers = [_delivery_number(rows, order_by, deliveries) for rows in tables]
 
+        def prepare(index: int, delivery: int) -> None:
+            write_rows(tables[index].where(f"{numbers[index]} = {delivery}"), (root / f"due-{index}-{delivery}").path)
+
+        concurrently(spark, *(partial(prepare, *part) for part in product(range(len(tables)), range(deliveries))))
         for delivery in range(deliveries):
-            for source, target in zip(waiting, landing, strict=True):
-                if (due := source / f"delivery={delivery}").exists():
-                    due.move_to(target / f"delivery-{delivery}")
-            job(*(folder.path for folder in landing)).awaitTermination()
+            for index, landing in enumerate(landings):
+                (root / f"due-{index}-{delivery}").move_to(landing / f"delivery-{delivery}")
+            job(*(landing.path for landing in landings)).awaitTermination()
 
 
 def _delivery_number(rows: DataFrame, order_by: str | None, deliveries: int) -> str:
