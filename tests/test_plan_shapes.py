@@ -7,6 +7,8 @@ import pytest
 from tests.helpers import at
 from zonecast.plans import backtests, baselines, diagnostics, feed_batches, insights
 from zonecast.plans.frames import History
+from zonecast.plans.linear_models import holdout_errors
+from zonecast.plans.targets import DEMAND
 from zonecast.sources.tables import TableFolder
 
 
@@ -50,6 +52,14 @@ def test_baselines_and_backtests_read_three_columns_and_reuse_the_shuffle(histor
         assert count(text, "Exchange") == 1
 
 
+def test_ridge_fits_and_scores_from_one_computation_of_the_features(history, plan):
+    frame, series = history.demand_model, history.series
+    for errors in (backtests.ridge_backtest(frame, series, DEMAND.task.features), holdout_errors(frame, series)):
+        errors.collect()
+        assert count(plan(errors), "ReusedExchange") == 1
+        assert len(re.findall(r" Window \(", plan(errors).split("Initial Plan")[0])) == 5
+
+
 def test_thresholds_compute_no_deviations(history, plan):
     assert "_scatter_" not in plan(insights.frame_thresholds(history.model_frames))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from zonecast.functions.clock import EPOCH_CLOCK, ISO_FORMAT
 
 _TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d(?::\d\d(?::\d\d(?:\.\d{1,6})?)?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+_CASTABLE_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)\z"
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
@@ -21,7 +22,7 @@ def readable_number(column: str) -> str:
 def readable_time(column: str) -> str:
     """``yyyy-MM-dd[ T]HH[:mm[:ss[.ffffff]]]`` followed by ``Z``, ``+HH:mm``, ``-HH:mm`` or nothing (UTC).
 
-    The offset is applied by arithmetic: a plain cast refuses offsets on times without seconds
+    Only the most common spelling is cast directly: a cast refuses offsets on times without seconds,
     and reads times without an offset in the session's zone.
     """
     has_offset = f"(substr({column}, -3, 1) = ':' AND substr({column}, -6, 1) IN ('+', '-'))"
@@ -32,7 +33,10 @@ def readable_time(column: str) -> str:
     )
     seconds = f"CAST(try_cast({clock} AS TIMESTAMP_NTZ) - {EPOCH_CLOCK} AS DECIMAL(18, 6))"
     moment = f"timestamp_micros(unix_micros(timestamp_seconds({seconds})) - {offset_minutes} * 60000000L)"
-    return f"IF({column} RLIKE r'{_TIME}', {moment}, NULL)"
+    return (
+        f"CASE WHEN octet_length({column}) > 19 AND {column} RLIKE r'{_CASTABLE_TIME}'"
+        f" THEN try_cast({column} AS TIMESTAMP) WHEN {column} RLIKE r'{_TIME}' THEN {moment} END"
+    )
 
 
 def json_document(column: str, schema: str = "variant") -> str:

@@ -12,7 +12,7 @@ missing values, nor waits a given number of rounds for an improvement.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -21,11 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from zonecast.errors import DataQualityError
-from zonecast.functions.expressions import aggregate, project
+from zonecast.functions.expressions import aggregate, derive, project
 from zonecast.operators.regression import MODEL_SCHEMA, Regression
 from zonecast.operators.trees import BINS, Boosting, Sample, Tree, bin_codes, bin_edges, gather
 from zonecast.storage.scratch import checkpoint_root
@@ -34,7 +33,8 @@ CURVE_SCHEMA = (
     "round_no int, round_limit int, train_rows bigint, val_rows bigint, train_rmse double, val_rmse double,"
     " val_mae double, is_best boolean"
 )
-_BLOCK_ROWS = 50_000
+_BLOCK_ROWS = 20_000
+_BLOCKS_PER_TASK = 100
 _ROUNDS_PER_UPDATE = 10
 _UPDATES_PER_CHECKPOINT = 10
 
@@ -67,12 +67,14 @@ def fit_pooled(rows: DataFrame, task: Regression, settings: Boosting) -> PooledF
     ).first()
     if not n_train:
         raise DataQualityError("there are no training rows to fit a model on")
-    dealt = _deal(rows, task, math.ceil(n_train / _BLOCK_ROWS))
+    n_blocks = math.ceil(n_train / _BLOCK_ROWS)
+    dealt = _deal(rows, task, n_blocks)
     edges, base_score, unit = _calibrate(dealt, task)
     limit = settings.max_rounds if n_val else settings.rounds_without_validation
 
     checkpoint_root(spark)
-    trees, errors = _boost(_blocks(dealt, task, edges, base_score), settings, len(edges), unit, limit, n_val > 0)
+    blocks = _blocks(dealt, n_blocks, task, edges, base_score)
+    trees, errors = _boost(blocks, settings, len(edges), unit, limit, n_val > 0)
     best = _best_round(errors) if n_val else None
     train_squares, val_squares, val_distances = np.transpose(errors)
     rounds = np.arange(len(errors), dtype=np.int32)
@@ -93,49 +95,54 @@ def fit_pooled(rows: DataFrame, task: Regression, settings: Boosting) -> PooledF
 
 
 def _deal(rows: DataFrame, task: Regression, n_blocks: int) -> DataFrame:
-    """Deal the rows into partitions of bounded size by a hash of their values, in a fixed order."""
+    """Deal the rows into blocks of bounded size by a hash of their values."""
     hashed = project(
         rows.where("split_name IN ('train', 'val')"),
         *task.columns,
         _is_val="split_name = 'val'",
         _hash=f"xxhash64(ts, {', '.join(task.columns)})",
     )
-    numbered = hashed.withColumn("_block", F.expr(f"CAST(pmod(_hash, {n_blocks}) AS INT)"))
-    return numbered.repartitionById(n_blocks, "_block").sortWithinPartitions("_is_val", "_hash")
+    return derive(hashed, _block=f"CAST(pmod(_hash, {n_blocks}) AS INT)")
+
+
+def _in_fixed_order(block: pa.Table) -> pa.Table:
+    return block.sort_by([("_is_val", "ascending"), ("_hash", "ascending")])
 
 
 def _calibrate(dealt: DataFrame, task: Regression) -> tuple[np.ndarray, float, float]:
     """Bin edges, base score and the unit of residuals, from one block; each is a random part of all rows."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            values, residuals = task.arrays(pa.Table.from_batches(batches))
-            figures = {"edges": [bin_edges(values).ravel()], "mean": [residuals.mean()], "std": [residuals.std()]}
-            yield pa.RecordBatch.from_pydict(figures)
+    def measure(block: pa.Table) -> pa.Table:
+        values, residuals = task.arrays(_in_fixed_order(block))
+        return pa.table({"edges": [bin_edges(values).ravel()], "mean": [residuals.mean()], "std": [residuals.std()]})
 
-    first_block = dealt.where("_block = 0 AND NOT _is_val")
-    (row,) = first_block.mapInArrow(measure, "edges array<double>, mean double, std double").collect()
+    first_block = dealt.where("_block = 0 AND NOT _is_val").groupBy("_block")
+    (row,) = first_block.applyInArrow(measure, "edges array<double>, mean double, std double").collect()
     return np.reshape(row.edges, (-1, BINS - 1)), row.mean, 2.0 ** (math.frexp(row.std)[1] - 18)
 
 
-def _blocks(dealt: DataFrame, task: Regression, edges: np.ndarray, base_score: float) -> RDD:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            rows = pa.Table.from_batches(batches)
-            values, residuals = task.arrays(rows)
-            block = _Block(
-                rows["_block"][0].as_py(),
-                rows.num_rows - pc.sum(rows["_is_val"]).as_py(),
-                bin_codes(values, edges).tobytes(),
-                (residuals - base_score).tobytes(),
-            )
-            yield pa.RecordBatch.from_pylist([block._asdict()])
-
-    def unpack(row) -> tuple:
+def _blocks(dealt: DataFrame, n_blocks: int, task: Regression, edges: np.ndarray, base_score: float) -> RDD:
+    """The binned blocks as an RDD, which keeps arrays between passes without a query plan for each."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        values, residuals = task.arrays(_in_fixed_order(block))
+        return pa.table(
+            {
+                "number": [block["_block"][0].as_py()],
+                "n_train": [block.num_rows - pc.sum(block["_is_val"]).as_py()],
+                "codes": [bin_codes(values, edges).tobytes()],
+                "residuals": [(residuals - base_score).tobytes()],
+            }
+        )
+
+    def unpack(row: Row) -> tuple:
         codes = np.frombuffer(row.codes, np.uint8).reshape(len(edges), -1)
         return row.number, row.n_train, codes, np.frombuffer(row.residuals)
 
-    return dealt.mapInArrow(pack, "number bigint, n_train bigint, codes binary, residuals binary").rdd.map(unpack)
+    cores = dealt.sparkSession.sparkContext.defaultParallelism
+    tasks = min(n_blocks, max(cores, math.ceil(n_blocks / _BLOCKS_PER_TASK)))
+    blocks = dealt.repartitionById(tasks, "_block").groupBy("_block")
+    return blocks.applyInArrow(pack, "number bigint, n_train bigint, codes binary, residuals binary").rdd.map(unpack)
 
 
 def _boost(

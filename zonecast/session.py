@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this type carries the statistics that time filters prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every lag of a feature frame is a generated class; the default cache of 100 would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -27,7 +29,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 def small_data_options(cores: int) -> dict[str, str]:
     """Options that keep one machine's cores busy on megabytes, where Spark's defaults expect gigabytes."""
     return {
-        "spark.sql.shuffle.partitions": str(2 * cores),
+        "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
