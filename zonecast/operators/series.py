@@ -79,19 +79,18 @@ class Series:
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``row_no``, counted from 1 in time order, and ``series_rows``, the length of the series."""
-        keys = ", ".join(self.keys)
-        if not self.is_split:
-            order = f"PARTITION BY {keys} ORDER BY ts"
-            return derive(
-                rows,
-                row_no=f"CAST(row_number() OVER ({order}) AS BIGINT)",
-                series_rows=f"count(*) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-            )
+        partition, offset, length = self.keys, "0L", "NULL"
+        located = rows
+        if self.is_split:
+            partition, offset, length = (*self.keys, "_rows_before"), "_rows_before", "_series_rows"
+            located = self._located(rows)
+        order = f"PARTITION BY {', '.join(partition)} ORDER BY ts"
+        whole = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         return project(
-            self._located(rows),
+            located,
             *rows.columns,
-            row_no=f"_rows_before + row_number() OVER (PARTITION BY {keys}, _day ORDER BY ts)",
-            series_rows="_series_rows",
+            row_no=f"{offset} + row_number() OVER ({order})",
+            series_rows=f"coalesce({length}, count(*) OVER ({whole}))",
         )
 
     def bounded_groups(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -102,7 +101,7 @@ class Series:
         return blocks, [*self.keys, "_block"]
 
     def _located(self, rows: DataFrame) -> DataFrame:
-        """Tell each row where its day lies in its series, from one count per series and day."""
+        """Tell each row of a long series where its day lies in it; a short series counts as a single day."""
         dated = derive(materialize(rows), _day=f"coalesce({day_number('ts')}, {-(2**31)})")
         series = f"PARTITION BY {', '.join(self.keys)}"
         days = derive(
@@ -111,14 +110,16 @@ class Series:
             _series_rows=f"sum(_day_rows) OVER ({series})",
             _fullest_day=f"max(_day_rows) OVER ({series})",
         )
-        return dated.join(days, [*self.keys, "_day"])
+        located = dated.join(days.where(f"_series_rows > {self.block_rows}"), [*self.keys, "_day"], "left")
+        return located.fillna(0, ["_rows_before", "_day_rows", "_fullest_day"])
 
     def _overlapping_blocks(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """Copy each row to every block that may need it; its home is the block where its day begins."""
         home = f"_rows_before DIV {self.block_rows}"
         # A block's last day may overhang its nominal end by up to a day's rows.
         first = f"greatest(_rows_before - _fullest_day - {after}, 0) DIV {self.block_rows}" if after else home
-        last = f"(_rows_before + _day_rows + {before} - 1) DIV {self.block_rows}" if before else home
+        reach = f"least(_rows_before + _day_rows + {before}, coalesce(_series_rows, 1)) - 1"
+        last = f"({reach}) DIV {self.block_rows}" if before else home
         return project(
             self._located(rows), *rows.columns, _home=home, _block=f"explode(sequence({first}, {last}))"
         )

@@ -11,8 +11,8 @@ MAX_FIT_ROWS = "spark.zonecast.maxFitRows"
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task may sort or buffer: eleven years of hours."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
+    """The most rows of one key that a single task may sort or buffer: over twenty years of hours."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
 
 
 def max_fit_rows(spark: SparkSession) -> int:

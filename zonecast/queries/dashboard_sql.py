@@ -90,8 +90,9 @@ SELECT question_id, coalesce(regexp_matches(lower(question), 'price|spike'), fal
     CASE WHEN wants_price THEN doc ->> '$.insights.price.regime' END AS regime,
     CASE WHEN wants_demand THEN {number("(doc ->> '$.insights.demand.threshold_mw')")} END AS threshold_mw,
     list_transform((doc -> '$.recommendations[*]')[:2], lambda r: r ->> 'type') AS rec_types
-FROM questions q LEFT JOIN files f ON f.zone_id = q.zone_id AND modified_at <= {utc("asked_at")}
-QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY modified_at DESC, file_name DESC) = 1"""
+FROM (SELECT DISTINCT * FROM questions) q ASOF LEFT JOIN (
+    FROM files QUALIFY file_name = max(file_name) OVER (PARTITION BY zone_id, modified_at)
+) f ON f.zone_id = q.zone_id AND {utc("asked_at")} >= modified_at"""
 
 COMPACT_BUNDLE_CONTEXT_FIGURES = f"""WITH {_BUNDLES}
 SELECT zone_id, file_name, CAST(coalesce(len(listed), 0) AS INTEGER) AS demand_24h_len,
