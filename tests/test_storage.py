@@ -76,7 +76,7 @@ def test_the_last_row_of_a_key_wins_even_with_nulls(spark):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_outputs_read_back_unchanged(spark, workspace, file_format):
-    odd = [(' a,"é" ', at("2025-10-05 02:00:00.000001"), 1e-17, None), ("", at("2025-04-05 16:00"), -0.1, 1e300)]
+    odd = [(' a,"é"\n\\ ', at("2025-10-05 02:00:00.000001"), 1e-17, None), ("", at("2025-04-05 16:00"), -0.1, 1e300)]
     rows = frame(spark, SCHEMA, [*odd, (None, DAY_1, None, 1.0)])
     workspace.save("output", rows.limit(1), file_format)
     workspace.save("output", rows, file_format, top="max(b)")

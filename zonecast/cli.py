@@ -17,14 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from zonecast import queries
 from zonecast.errors import ZonecastError
 from zonecast.functions.clock import as_utc
-from zonecast.jobs import evaluation, features, ingest, publishing, snapshots, training
-from zonecast.plans import dashboard, monitoring
+from zonecast.jobs import dashboard, evaluation, features, ingest, publishing, snapshots, training
+from zonecast.plans import monitoring
 from zonecast.plans.backtests import MONTHS, Months
 from zonecast.plans.frames import History
 from zonecast.plans.splits import Cutoffs
 from zonecast.plans.targets import PRICE
 from zonecast.session import build_session
-from zonecast.sources.bundles import read_bundle_folder
 from zonecast.sources.snapshot_csv import SnapshotFiles
 from zonecast.sources.tables import TableFolder, Tables
 from zonecast.storage.workspace import Output, Workspace
@@ -51,26 +50,10 @@ def _predictions(workspace: Workspace, tables: Tables, trained: bool = False) ->
     return workspace.load(f"predictions/{PRICE.name}").rows if trained else tables["predictions"]
 
 
-def _bundles(workspace: Workspace, bundle_folder: str | None = None, pattern: str = "bundle_*.json") -> DataFrame:
-    if bundle_folder is None:
-        return publishing.published_bundles(workspace)
-    return read_bundle_folder(workspace.spark, bundle_folder, pattern)
-
-
 def _months(first_month: date = MONTHS.first, last_month: date = MONTHS.last) -> Months:
     return Months(first_month, last_month)
 
 
-def newest_bundles(workspace: Workspace, bundles: DataFrame) -> DataFrame:
-    """Report each zone's newest bundle and the times that it speaks about."""
-    return workspace.report("newest_bundles", dashboard.newest_bundle_times(bundles)).rows
-
-
-def dashboard_view(workspace: Workspace, bundles: DataFrame) -> DataFrame:
-    """Report the dashboard's figures from each zone's newest bundle."""
-    return workspace.report("dashboard", dashboard.zone_figures(bundles)).rows
-
-
 def run_log_health(workspace: Workspace) -> DataFrame:
     """Show each step's latest outcome in the workspace's own run log."""
     return monitoring.step_health(workspace.run_log.read())
@@ -92,7 +75,6 @@ _MAKERS: dict[str, Callable[..., Any]] = {
     "frames": features.StoredFrames,
     "saved_models": _saved_models,
     "predictions": _predictions,
-    "bundles": _bundles,
     "files": SnapshotFiles.from_path,
     "cutoffs": Cutoffs,
     "months": _months,
@@ -140,8 +122,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "publish-forecasts": publishing.publish_forecasts,
     "publish-decisions": publishing.publish_decisions,
     "snapshot-to-decisions": publishing.snapshot_to_decisions,
-    "newest-bundles": newest_bundles,
-    "dashboard": dashboard_view,
+    "newest-bundles": dashboard.report_newest_bundles,
+    "dashboard": dashboard.report_zone_figures,
     "stream-feeds": feed_upserts.upsert_feeds,
     "stream-hourly-prices": hourly_prices.roll_up_prices,
     "stream-readings": readings.deduplicate_readings,

@@ -114,7 +114,9 @@ def _write(workspace: Workspace, name: str, source: DataFrame, build: Callable[[
         last_ts=iso_text("max(ts)"),
         **{f"null_{column}": f"count(*) - count({column})" for column in frame.columns},
     )
-    rows_before, rows_after = before.get["rows"], output.figures["rows_written"]
+    rows_after = output.figures["rows_written"]
+    # Spark may drop an observation together with a branch that turned out empty.
+    rows_before = before.get["rows"] if rows_after else source.count()
     counts = {"rows_before": rows_before, "rows_after": rows_after, "rows_dropped": rows_before - rows_after}
     workspace.report_figures(f"frames/{name}", counts | output.figures)
     return output.rows

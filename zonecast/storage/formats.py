@@ -21,15 +21,22 @@ _WRITE_OPTIONS = {
         "header": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
-        # Keeps every file small enough to be checksummed by one task.
+        # Keeps every file small enough to be read back or checksummed by one task.
         "maxRecordsPerFile": 1_000_000,
     },
 }
 _READ_OPTIONS = {
     "parquet": {},
     "json": _UTC_TIMES,
-    # An empty field is null, but a quoted empty text stays what it was.
-    "csv": {**_UTC_TIMES, "header": True, "enforceSchema": False, "nullValue": "\0", "mode": "FAILFAST"},
+    "csv": {
+        **_UTC_TIMES,
+        "header": True,
+        "enforceSchema": False,
+        "multiLine": True,
+        "mode": "FAILFAST",
+        # An empty field is null, but a quoted empty text stays what it was.
+        "nullValue": "\0",
+    },
 }
 
 
