@@ -35,6 +35,7 @@ CURVE_SCHEMA = (
 )
 _BLOCK_ROWS = 20_000
 _BLOCKS_PER_TASK = 100
+_MERGE_FAN_IN = 64
 _ROUNDS_PER_UPDATE = 10
 _UPDATES_PER_CHECKPOINT = 10
 
@@ -150,6 +151,7 @@ def _boost(
 ) -> tuple[list[Tree], list[np.ndarray]]:
     """The grown trees, and after each the error sums of :func:`_measure`."""
     random = np.random.default_rng(settings.seed)
+    merge_levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), _MERGE_FAN_IN)))
     trees, growing, errors = [], [], []
     applied, cached = 0, [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
@@ -157,7 +159,7 @@ def _boost(
             if len(trees) + len(growing) < limit:
                 growing.append(Tree(settings, n_features, random))
             measure = partial(_measure, grown=trees[applied:], growing=growing, round_no=len(trees), unit=unit)
-            error, *histograms = cached[-1].map(measure).treeReduce(_add)
+            error, *histograms = cached[-1].map(measure).treeReduce(_add, merge_levels)
             while len(cached) > 1:
                 cached.pop(0).unpersist()
             if trees:

@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 
 from zonecast.operators.arrays import matrix
-from zonecast.operators.trees import Tree, stored_trees
-from zonecast.sources.tables import TREES
+from zonecast.operators.trees import TREES_SCHEMA, Tree, stored_trees
 
-MODEL_SCHEMA = f"feature_names array<string>, base_feature string, base_score double, best_iteration int, trees {TREES}"
+MODEL_SCHEMA = (
+    f"feature_names array<string>, base_feature string, base_score double, best_iteration int, trees {TREES_SCHEMA}"
+)
 
 
 @dataclass(frozen=True)

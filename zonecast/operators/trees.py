@@ -8,6 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# A saved tree is a list of nodes, the root first. A leaf has only its value; a split leads to its
+# left child if the feature lies below the threshold.
+TREES_SCHEMA = (
+    "array<array<struct<feature_index: int, threshold: double, left_child: int, right_child: int,"
+    " gain: double, leaf_value: double>>>"
+)
+
 BINS = 32
 NO_SPLIT = BINS - 1
 _CELLS_PER_STEP = 16_000

@@ -1 +1,4 @@
-"""The forecasting logic as lazy DataFrame transformations. Nothing here publishes an output."""
+"""The forecasting logic, from DataFrames to DataFrames.
+
+A plan may check a size or store an intermediate result, but it never publishes an output.
+"""

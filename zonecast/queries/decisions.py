@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.jobs import publishing
 from zonecast.plans import dashboard, documents, insights, locations, recommendations
+from zonecast.plans.outlook import Outlook
 from zonecast.queries.features import read_history
 from zonecast.sources.tables import read_table
 from zonecast.storage.workspace import Workspace
@@ -15,8 +16,8 @@ def _saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_models")
 
 
-def _outlook(spark: SparkSession, data_dir: str) -> publishing.Outlook:
-    return publishing.Outlook.prepare(read_history(spark, data_dir).model_frames, _saved_models(spark, data_dir))
+def _outlook(spark: SparkSession, data_dir: str) -> Outlook:
+    return Outlook.prepare(read_history(spark, data_dir).model_frames, _saved_models(spark, data_dir))
 
 
 def forecast_demand_24h(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,3 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("zonecast").config(map={**DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def small_data_options(cores: int) -> dict[str, str]:
-    """Options that keep one machine's cores busy on megabytes, where Spark's defaults expect gigabytes."""
-    return {
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    }

@@ -7,17 +7,13 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.errors import MissingInput
+from zonecast.operators.trees import TREES_SCHEMA
 from zonecast.storage.folders import Folder
 
 LOAD_MEASURES = ("demand_mw", "demand_forecast_mw", "price_per_mwh")
 WEATHER_MEASURES = ("temp_c", "humidity", "wind_speed", "precipitation")
 MEASURES = LOAD_MEASURES + WEATHER_MEASURES
 
-TREES = (
-    "array<array<struct<feature_index: int, threshold: double, left_child: int, right_child: int,"
-    " gain: double, leaf_value: double>>>"
-)
-
 
 def doubles(names: tuple[str, ...]) -> str:
     """Schema text for columns of type double."""
@@ -41,7 +37,7 @@ SCHEMAS = {
     "hourly_snapshot": f"zone_id string, ts timestamp, {doubles(MEASURES)}",
     "saved_models": (
         "model_id bigint, zone_id string, target_name string, saved_at timestamp, feature_names array<string>,"
-        f" base_feature string, base_score double, best_iteration int, trees {TREES}"
+        f" base_feature string, base_score double, best_iteration int, trees {TREES_SCHEMA}"
     ),
     "predictions": "zone_id string, target_name string, ts timestamp, y_true double, y_pred double",
     "bundles": "zone_id string, file_name string, modified_at timestamp, body string",

@@ -91,12 +91,22 @@ class KeyedTable:
 
         ``batch_id`` is published together with the rows, for :meth:`has_applied`.
         """
-        base = self._versions.current()
         with staged(batch, slices=f"collect_set({self.layout.slice_by})") as (incoming, touched):
-            if not touched["slices"]:
-                return Upserted(0, 0, _manifest(base)["rows"], None)
-            stored = project(self._read_slices(base, touched["slices"]), *self.layout.columns)
-            return self._commit(base, upsert(stored, incoming, self.layout.keys, rules), batch_id)
+            return self.upsert_within(touched["slices"], incoming, rules, batch_id)
+
+    def upsert_within(
+        self,
+        slices: Collection[int],
+        batch: DataFrame,
+        rules: Mapping[str, MergeRule] | None = None,
+        batch_id: int | None = None,
+    ) -> Upserted:
+        """Like :meth:`upsert` in a single pass, for a caller who knows the slices that the batch lies in."""
+        base = self._versions.current()
+        if not slices:
+            return Upserted(0, 0, _manifest(base)["rows"], None)
+        stored = project(self._read_slices(base, slices), *self.layout.columns)
+        return self._commit(base, upsert(stored, batch, self.layout.keys, rules), batch_id)
 
     def obsolete_folders(self) -> list[str]:
         """Older folders that the current table no longer reads, for a retention policy to clear."""

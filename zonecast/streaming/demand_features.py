@@ -42,11 +42,17 @@ def absorb_hours(workspace: Workspace, arrived: DataFrame) -> None:
     """Add hours to the feature table and correct the rows that they affect; doing so twice is harmless."""
     table, index = workspace.table(FEATURES), workspace.table(DAY_INDEX)
     needed = _needed_days(_dated(arrived), index.read())
-    with staged(needed, days="collect_set(day)", longest="coalesce(max(zone_rows), 0)") as (days, extent):
+    figures = {
+        "days": "collect_set(day)",
+        "affected_days": "collect_set(IF(affected, day, NULL))",
+        "longest": "coalesce(max(zone_rows), 0)",
+    }
+    with staged(needed, **figures) as (days, extent):
         stored = _dated(table.read(extent["days"]).select(*arrived.columns))
         series = Series.sized(workspace.spark, extent["longest"] > max_group_rows(workspace.spark))
         rows = series.distinct(stored.unionByName(_dated(arrived)).join(days.drop("zone_rows"), _DAY))
-        done = table.upsert(frames.with_demand_history(rows, series).where("affected").select(*FEATURES.columns))
+        corrected = frames.with_demand_history(rows, series).where("affected").select(*FEATURES.columns)
+        done = table.upsert_within(extent["affected_days"], corrected)
     # Written last: if it lags behind after a stop, the replayed batch only reads more days than it must.
     index.upsert(aggregate(_dated(table.written_by(done)), _DAY, n_rows="count(*)"))
 

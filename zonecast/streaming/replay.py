@@ -1,10 +1,9 @@
-"""Reprocessing a stored table through a streaming job, in deliveries of bounded size."""
+"""Reprocessing a stored table through a streaming job, a part at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -33,14 +32,20 @@ def replay(
         landings = [(root / f"table-{index}").create() for index in range(len(tables))]
         numbers = [_delivery_number(rows, order_by, deliveries) for rows in tables]
 
-        def prepare(index: int, delivery: int) -> None:
-            write_rows(tables[index].where(f"{numbers[index]} = {delivery}"), (root / f"due-{index}-{delivery}").path)
+        def prepare(delivery: int, index: int) -> None:
+            write_rows(tables[index].where(f"{numbers[index]} = {delivery}"), (root / f"due-{index}").path)
 
-        concurrently(spark, *(partial(prepare, *part) for part in product(range(len(tables)), range(deliveries))))
+        def preparations(delivery: int) -> list[Callable[[], None]]:
+            return [partial(prepare, delivery, index) for index in range(len(tables)) if delivery < deliveries]
+
+        def run_job() -> None:
+            job(*(landing.path for landing in landings)).awaitTermination()
+
+        concurrently(spark, *preparations(0))
         for delivery in range(deliveries):
             for index, landing in enumerate(landings):
-                (root / f"due-{index}-{delivery}").move_to(landing / f"delivery-{delivery}")
-            job(*(landing.path for landing in landings)).awaitTermination()
+                (root / f"due-{index}").move_to(landing / f"delivery-{delivery}")
+            concurrently(spark, run_job, *preparations(delivery + 1))
 
 
 def _delivery_number(rows: DataFrame, order_by: str | None, deliveries: int) -> str:
