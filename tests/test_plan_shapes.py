@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.helpers import at
+from zonecast.operators.sizing import MAX_GROUP_ROWS
 from zonecast.plans import backtests, baselines, diagnostics, feed_batches, insights
 from zonecast.plans.frames import History
 from zonecast.plans.linear_models import holdout_errors
@@ -42,6 +43,13 @@ def test_a_model_frame_takes_one_shuffle_one_sort_and_no_python(history, plan, n
     assert "Python" not in text and "Arrow" not in text
 
 
+def test_a_long_series_leaves_the_short_ones_in_one_chain(tables, plan, setting):
+    setting(MAX_GROUP_ROWS, 1000)
+    history = History(tables["hourly_snapshot"])
+    text = plan(history.price_model.where(f"NOT ({history.series.too_long})"))
+    assert (count(text, "Exchange"), count(text, "Sort"), count(text, "Scan")) == (1, 1, 1)
+
+
 def test_baselines_and_backtests_read_three_columns_and_reuse_the_shuffle(history, plan):
     for rows in (
         baselines.naive_demand_errors(history.demand_training),

@@ -63,15 +63,22 @@ def test_row_numbers_equal_pandas(spark, panel, either_layout):
 def test_no_group_of_a_split_series_is_much_larger_than_a_block(spark, panel, setting):
     setting(MAX_GROUP_ROWS, 400)
     rows = shuffled(spark, panel)
-    blocks, keys = Series.of(rows).bounded_groups(rows)
-    sizes = [size for (size,) in tuples(blocks.groupBy(*keys).count(), "count")]
-    assert sum(sizes) == len(panel) and max(sizes) < 200
+    sizes = [size for (size,) in tuples(Series.of(rows).blocks(rows).groupBy("zone_id", "_block").count(), "count")]
+    assert sum(sizes) == 900 and max(sizes) < 200
+
+
+def test_all_series_are_split_when_too_many_are_long_to_list(spark, panel, setting, monkeypatch):
+    setting(MAX_GROUP_ROWS, 20)
+    monkeypatch.setattr("zonecast.operators.series.MAX_LISTED_SERIES", 1)
+    rows, features = shuffled(spark, panel), {"before": lag("x", 3), "after": lead("x")}
+    assert Series.of(rows).too_long == "true"
+    assert_same(Series.of(rows).derive(rows, features), Series().derive(rows, features))
 
 
 def test_copies_of_one_row_do_not_split_a_series(spark, setting):
     setting(MAX_GROUP_ROWS, 40)
     rows, series = Series.of_distinct(frame(spark, SCHEMA, [("a", at("2024-01-01"), 1.0)] * 500))
-    assert not series.is_split and rows.count() == 1
+    assert series.too_long is None and rows.count() == 1
 
 
 def test_equal_values_deviate_by_exactly_zero_even_after_a_spike(spark):
@@ -88,24 +95,26 @@ def test_widths_must_tile():
         rolling_moments("x", (5, 24))
 
 
-@pytest.mark.parametrize("large_groups", [False, True])
-def test_percentiles_equal_numpy(spark, large_groups):
+def test_percentiles_equal_numpy(spark, either_layout):
     random = np.random.default_rng(3)
     groups = {
         "heavy tail": random.standard_cauchy(6000),
         "ties": random.integers(0, 4, 2000).astype(float),
+        "narrow": 1000 + random.random(3000) * 1e-6,
         "constant": np.full(900, 0.1),
         "pair": np.array([1.0, 2.0]),
     }
     levels = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-    values = [(name, float(x)) for name, group in groups.items() for x in group] + [("ties", None), ("empty", None)]
+    values = [
+        (name, float(x)) for name, group in groups.items() for x in group
+    ] + [("ties", None), ("empty", None)] * 50
     rows = frame(spark, "zone_id string, x double", values)
     expected = [
         {"zone_id": name, "top": float(group.max()), **{p: float(np.quantile(group, q)) for p, q in levels.items()}}
         for name, group in groups.items()
     ]
     expected.append({"zone_id": "empty", "top": None, **dict.fromkeys(levels)})
-    assert_same(exact_percentiles(rows, ZONE, "x", levels, large_groups=large_groups, top="max(x)"), expected)
+    assert_same(exact_percentiles(rows, Series.of(rows), ZONE, "x", levels, top="max(x)"), expected, 1e-13)
 
 
 def test_as_of_join_equals_pandas(spark, panel, either_layout):
@@ -118,9 +127,9 @@ def test_as_of_join_equals_pandas(spark, panel, either_layout):
     assert_same(as_of_join(left, right, Series.of(left)), from_pandas(expected))
 
 
-def test_a_salted_join_keeps_every_row_once(spark, panel):
+def test_a_salted_join_keeps_every_row_once(spark, panel, either_layout):
     rows, limits = shuffled(spark, panel), frame(spark, "zone_id string, limit int", [("hot", 1)])
-    assert_same(attach(rows, limits, ZONE, large_groups=True, how="left"), rows.join(limits, "zone_id", "left"))
+    assert_same(attach(rows, limits, Series.of(rows), ZONE, "left"), rows.join(limits, "zone_id", "left"))
 
 
 def test_the_grid_holds_every_whole_hour_in_range(spark, either_layout):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from zonecast.functions.clock import floor_hour, hour_number, hour_start
 from zonecast.functions.expressions import aggregate, project
 from zonecast.operators.series import Series
-from zonecast.operators.sizing import max_group_rows
+from zonecast.operators.sizing import max_group_rows, shuffle_partitions
 
 _STRETCH_HOURS = 1024
 
@@ -28,7 +28,7 @@ def hourly_grid(rows: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Se
         n_rows="count(*)",
     ).where("first_hour <= last_hour")
     too_long = spans.where(f"greatest(n_rows, last_hour - first_hour) > {max_group_rows(rows.sparkSession)}")
-    series = Series.sized(rows.sparkSession, not too_long.isEmpty())
+    series = Series.listing(too_long)
 
     observed = project(rows.where(f"ts = {floor_hour('ts')}"), "zone_id", "ts", *measures, observed="true")
     grid = aggregate(
@@ -44,7 +44,7 @@ def _empty_hours(spans: DataFrame) -> DataFrame:
     """Expand the spans in two steps, so that a long one is generated by many tasks."""
     stretches = project(
         spans, "zone_id", "last_hour", start=f"explode(sequence(first_hour, last_hour, {_STRETCH_HOURS}))"
-    ).repartition(int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")), "zone_id", "start")
+    ).repartition(shuffle_partitions(spans.sparkSession), "zone_id", "start")
     hours = project(
         stretches, "zone_id", hour=f"explode(sequence(start, least(start + {_STRETCH_HOURS - 1}, last_hour)))"
     )

@@ -3,30 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from zonecast.functions.clock import hour_number
 from zonecast.functions.expressions import aggregate, derive, project, record
 from zonecast.operators.series import Series
-from zonecast.storage.scratch import materialize
+from zonecast.operators.sizing import shuffle_partitions
 
-_SALTS = 64
 
+def attach(rows: DataFrame, per_group: DataFrame, series: Series, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join each row with the single row that ``per_group`` has for its ``keys``, which include the series key.
 
-def attach(
-    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], *, large_groups: bool, how: str = "inner"
-) -> DataFrame:
-    """Join each row with the single row that ``per_group`` has for its key.
-
-    With ``large_groups`` the join is salted. That spreads a hot key, and leaves adaptive execution
-    free to split it further, since no later step can rely on the join's partitioning.
+    For long series the join is salted. That spreads their rows, and leaves adaptive execution free
+    to split them further, since no later step can rely on the join's partitioning.
     """
-    if not large_groups:
-        return rows.join(per_group, list(keys), how)
-    salted = derive(rows, _salt=f"pmod(hash({', '.join(rows.columns)}), {_SALTS})")
-    copies = derive(per_group, _salt=f"explode(sequence(0, {_SALTS - 1}))")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    def salted(long: DataFrame, groups: DataFrame) -> DataFrame:
+        salts = shuffle_partitions(rows.sparkSession)
+        spread = derive(long, _salt=f"pmod(hash({', '.join(rows.columns)}), {salts})")
+        copies = derive(groups, _salt=f"explode(sequence(0, {salts - 1}))")
+        return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    return series.by_length(lambda short, groups: short.join(groups, list(keys), how), salted, rows, per_group)
 
 
 def as_of_join(events: DataFrame, states: DataFrame, series: Series) -> DataFrame:
@@ -35,8 +35,10 @@ def as_of_join(events: DataFrame, states: DataFrame, series: Series) -> DataFram
     ``states`` must be unique per series and ``ts``, and ``series`` must have been measured on both
     sides together. Events and states are merged in time order, so no pairs are ever formed.
     """
-    if series.is_split:
-        return _as_of_join_by_hour(materialize(events), materialize(states), series.keys)
+    return series.by_length(partial(_merge_in_order, series), partial(_match_by_hour, series), events, states)
+
+
+def _merge_in_order(series: Series, events: DataFrame, states: DataFrame) -> DataFrame:
     payload = [column for column in states.columns if column not in (*series.keys, "ts")]
     timeline = events.unionByName(
         project(states, *series.keys, "ts", _state=record(*payload)), allowMissingColumns=True
@@ -46,8 +48,9 @@ def as_of_join(events: DataFrame, states: DataFrame, series: Series) -> DataFram
     return carried.where("_state IS NULL").select(*events.columns, "_current.*")
 
 
-def _as_of_join_by_hour(events: DataFrame, states: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def _match_by_hour(series: Series, events: DataFrame, states: DataFrame) -> DataFrame:
     """Match the distinct instants hour by hour, then fetch the states with ordinary equi-joins."""
+    keys, events, states = series.keys, series.stored(events), series.stored(states)
     instants = aggregate(
         events.select(*keys, "ts").unionByName(
             project(states, *keys, "ts", _state_ts="ts"), allowMissingColumns=True

@@ -7,65 +7,67 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from zonecast.functions.expressions import aggregate, array_of, derive
-from zonecast.operators.joins import attach
-from zonecast.storage.scratch import materialize
+from zonecast.operators.series import Series
+from zonecast.operators.sizing import max_group_rows, oversized_groups
 
 SKETCH_ACCURACY = 10_000
 
+# Buckets per unit of the logarithm in successive passes; the last leaves only neighbouring doubles together.
+_RESOLUTIONS = (2**12, 2**24, 2**36, 2**48)
+
 
 def exact_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    levels: Mapping[str, float],
-    *,
-    large_groups: bool,
-    **aggregates: str,
+    rows: DataFrame, series: Series, keys: Sequence[str], value: str, levels: Mapping[str, float], **aggregates: str
 ) -> DataFrame:
     """Per group, ``aggregates`` and the named percentiles of ``value``, interpolated at rank q*(n-1).
 
-    Spark's exact percentile holds a group's distinct values in one task. With ``large_groups``,
-    values far from every wanted rank are first collapsed, which leaves the answer unchanged.
+    ``keys`` must include the series key. Spark's exact percentile holds a group's distinct values
+    in one task, so those of a long series are counted first, and thinned out until they fit.
     """
-    ranked_value = value
-    if large_groups:
-        rows, ranked_value = _collapse_distant_values(materialize(rows), keys, value, sorted(levels.values()))
-    percentiles = f"percentile({ranked_value}, {_levels(levels.values())})"
-    return _name_levels(aggregate(rows, keys, **aggregates, _percentiles=percentiles), levels)
+    percentiles = _array(levels.values())
+
+    def at_once(short: DataFrame) -> DataFrame:
+        return aggregate(short, keys, **aggregates, _percentiles=f"percentile({value}, {percentiles})")
+
+    def from_counts(long: DataFrame) -> DataFrame:
+        counts = series.stored(aggregate(long, [*keys, value], _n=f"count({value})"))
+        for resolution in _RESOLUTIONS:
+            if oversized_groups(counts, keys, max_group_rows(rows.sparkSession)).isEmpty():
+                break
+            counts = series.stored(_merge_distant_values(counts, keys, value, levels.values(), resolution))
+        found = aggregate(counts, keys, _percentiles=f"percentile({value}, {percentiles}, _n)")
+        return aggregate(long, keys, **aggregates).join(found, list(keys)) if aggregates else found
+
+    named = {name: f"_percentiles[{index}]" for index, name in enumerate(levels)}
+    return derive(series.by_length(at_once, from_counts, rows), **named).drop("_percentiles")
 
 
-def sketched_percentiles(value: str, levels: Sequence[float], accuracy: int = SKETCH_ACCURACY) -> str:
+def sketched_percentiles(value: str, levels: Iterable[float], accuracy: int = SKETCH_ACCURACY) -> str:
     """An aggregate: the array of percentiles, each off by at most ``n / accuracy`` ranks."""
-    return f"percentile_approx({value}, {_levels(levels)}, {accuracy})"
+    return f"percentile_approx({value}, {_array(levels)}, {accuracy})"
 
 
-def _collapse_distant_values(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Sequence[float]
-) -> tuple[DataFrame, str]:
-    """Bracket each wanted rank with a sketch, and move the values outside onto the brackets' edges.
+def _merge_distant_values(
+    counts: DataFrame, keys: Sequence[str], value: str, levels: Iterable[float], resolution: int
+) -> DataFrame:
+    """Keep the values in the buckets that hold a wanted rank, and merge each stretch between them into one.
 
-    The move keeps the order of the values and those at the wanted ranks. With an accuracy of
-    sqrt(n), both the sketch and the distinct values that remain grow only with sqrt(n).
+    Neither the order of the values changes nor those at the wanted ranks, so the percentiles stay exact.
     """
-    accuracy = max(int(rows.count() ** 0.5), 10)
-    margin = 2 / accuracy
-    edges = [min(max(level + side * margin, 0.0), 1.0) for level in levels for side in (-1, 1)]
-    brackets = aggregate(rows, keys, _edges=sketched_percentiles(value, edges, accuracy), _n=f"count({value})")
-    # In smaller groups the margin could miss one of the two ranks that are interpolated between.
-    brackets = brackets.where(f"_n > {4 * accuracy}").drop("_n")
-
-    cases = " ".join(
-        f"WHEN {value} >= _edges[{2 * index}] THEN least({value}, _edges[{2 * index + 1}])"
-        for index in reversed(range(len(levels)))
+    bucketed = derive(counts, _bucket=f"floor(signum({value}) * log1p(abs({value})) * {resolution})")
+    group = f"PARTITION BY {', '.join(keys)}"
+    buckets = derive(
+        aggregate(bucketed, [*keys, "_bucket"], _n="sum(_n)", _least=f"min({value})"),
+        _end=f"sum(_n) OVER ({group} ORDER BY _bucket)",
+        _last_rank=f"sum(_n) OVER ({group}) - 1",
     )
-    collapsed = f"CASE {cases} WHEN {value} < _edges[0] THEN _edges[0] ELSE {value} END"
-    return attach(rows, brackets, keys, large_groups=True, how="left"), collapsed
+    holds_rank = (f"(_end - _n <= ceil({q!r}D * _last_rank) AND floor({q!r}D * _last_rank) < _end)" for q in levels)
+    buckets = derive(buckets, _wanted=f"_n > 0 AND ({' OR '.join(holds_rank)})")
+    stretches = derive(buckets, _stretch=f"count_if(_wanted) OVER ({group} ORDER BY _bucket)").where("NOT _wanted")
+    merged = aggregate(stretches, [*keys, "_stretch"], _n="sum(_n)", **{value: "min(_least)"})
+    kept = bucketed.join(buckets.where("_wanted"), [*keys, "_bucket"], "left_semi")
+    return kept.select(*counts.columns).union(merged.select(*counts.columns))
 
 
-def _levels(levels: Iterable[float]) -> str:
+def _array(levels: Iterable[float]) -> str:
     return array_of(f"{level!r}D" for level in levels)
-
-
-def _name_levels(rows: DataFrame, levels: Mapping[str, float]) -> DataFrame:
-    columns = {name: f"_percentiles[{index}]" for index, name in enumerate(levels)}
-    return derive(rows, **columns).drop("_percentiles")

@@ -27,7 +27,6 @@ def score(
 
     Rows and model meet as the two sides of a group, so the trees are never copied onto each row.
     """
-    rows, group = series.bounded_groups(rows)
     from_model = [name for name in keep if name not in rows.columns]
     models = project(
         models,
@@ -38,8 +37,6 @@ def score(
         base_feature="base_feature" if "base_feature" in models.columns else "CAST(NULL AS STRING)",
         trees="slice(trees, 1, greatest(coalesce(best_iteration + 1, array_size(trees)), 0))",
     )
-    if series.is_split:
-        models = models.join(project(rows, **{name: name for name in group}).distinct(), list(series.keys))
     kept = [*series.keys, *keep]
     fields = [(models if name in from_model else rows).schema[name] for name in kept]
     schema = StructType([*fields, StructField("y_pred", DoubleType())])
@@ -53,7 +50,15 @@ def score(
         columns = [pa.repeat(model[name][0], scored.num_rows) if name in from_model else scored[name] for name in kept]
         return pa.table([*columns, predictions(scored, model)], schema=arrow_schema)
 
-    return rows.groupBy(*group).cogroup(models.groupBy(*group)).applyInArrow(apply_model, schema)
+    def in_groups(scored: DataFrame, their_models: DataFrame, group: Sequence[str] = series.keys) -> DataFrame:
+        return scored.groupBy(*group).cogroup(their_models.groupBy(*group)).applyInArrow(apply_model, schema)
+
+    def in_blocks(long: DataFrame, their_models: DataFrame) -> DataFrame:
+        blocks, group = series.blocks(long), [*series.keys, "_block"]
+        names = project(blocks, **{name: name for name in group}).distinct()
+        return in_groups(blocks, their_models.join(names, list(series.keys)), group)
+
+    return series.by_length(in_groups, in_blocks, rows, models)
 
 
 def predictions(rows: pa.Table, model: pa.Table) -> pa.Array:

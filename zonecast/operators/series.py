@@ -1,17 +1,17 @@
 """Ordered work on a panel of time series, however unevenly the rows are spread over them.
 
-A panel is measured once. While every series fits one task, windows are partitioned by the series
-key, and a whole chain of them shares a single shuffle and sort. Otherwise series are cut into
-blocks of whole days. Each block also gets copies of the neighbouring days that its windows reach
-into, and drops them afterwards, so both layouts give the same rows.
+A panel is measured once. Series that fit one task are partitioned by their key, so that a whole
+chain of windows shares a single shuffle and sort. Longer ones are cut into blocks of whole days.
+Each block also gets copies of the neighbouring days that its windows reach into, and drops them
+afterwards, so both ways give the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from zonecast.functions.clock import day_number
 from zonecast.functions.expressions import aggregate, derive, project
@@ -21,47 +21,71 @@ from zonecast.storage.scratch import materialize
 
 ZONE = ("zone_id",)
 
+# With more long series than this, they are no longer listed, and all series are treated as long.
+MAX_LISTED_SERIES = 10_000
+_BLOCKS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Series:
-    """The key of a panel ordered by ``ts``, and the block size if its series must be split."""
+    """The key of a panel ordered by ``ts``, and the condition that selects its too long series, if any."""
 
     keys: tuple[str, ...] = ZONE
-    block_rows: int | None = None
+    too_long: str | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ZONE) -> Series:
         """Measure ``rows``. The result also holds for every frame made from them without adding rows."""
-        spark = rows.sparkSession
-        return cls.sized(spark, not oversized_groups(rows, keys, max_group_rows(spark)).isEmpty(), keys)
+        return cls.listing(oversized_groups(rows, keys, max_group_rows(rows.sparkSession)), keys)
 
     @classmethod
-    def sized(cls, spark: SparkSession, oversized: bool, keys: Sequence[str] = ZONE) -> Series:
-        """The layout of a panel of which the caller knows whether a series is too long for one task."""
-        return cls(tuple(keys), max(1, max_group_rows(spark) // 4) if oversized else None)
+    def listing(cls, long_series: DataFrame, keys: Sequence[str] = ZONE) -> Series:
+        """The layout of a panel whose too long series are known."""
+        fingerprint = f"xxhash64({', '.join(keys)})"
+        listed = long_series.selectExpr(fingerprint).take(MAX_LISTED_SERIES + 1)
+        if len(listed) > MAX_LISTED_SERIES:
+            return cls(tuple(keys), "true")
+        return cls(tuple(keys), f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in listed)})" if listed else None)
 
     @classmethod
     def of_distinct(cls, rows: DataFrame, keys: Sequence[str] = ZONE) -> tuple[DataFrame, Series]:
         """The :meth:`distinct` rows and their layout. A series that is long only by its repeats stays whole."""
-        stored = cls.of(rows, keys)
-        distinct = stored.distinct(rows)
-        return distinct, cls.of(distinct, keys) if stored.is_split else stored
+        series = cls.of(rows, keys)
+        if series.too_long:
+            rows = series.by_length(lambda short: short, series._drop_repeats, rows)
+            series = cls.of(rows.where(series.too_long), keys)
+        return series.distinct(rows), series
+
+    def by_length(
+        self, whole: Callable[..., DataFrame], split: Callable[..., DataFrame], *inputs: DataFrame
+    ) -> DataFrame:
+        """Apply ``whole`` to the inputs' rows of the series that fit a task, and ``split`` to the others.
+
+        When such steps follow each other, Catalyst sees that the two conditions exclude each other,
+        and leaves the short series in one unbroken chain.
+        """
+        if not self.too_long:
+            return whole(*inputs)
+        short = whole(*(rows.where(f"NOT ({self.too_long})") for rows in inputs))
+        return short.unionByName(split(*(rows.where(self.too_long) for rows in inputs)))
 
-    @property
-    def is_split(self) -> bool:
-        """Whether some series is too long for one task."""
-        return self.block_rows is not None
+    def stored(self, long_rows: DataFrame) -> DataFrame:
+        """Compute rows of long series once, without Catalyst losing sight of which series they are."""
+        return materialize(long_rows).where(self.too_long)
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each series together if it fits a task, so that later steps need no shuffle."""
-        return rows if self.is_split else rows.repartition(*self.keys)
+        """Bring each series together if all fit a task, so that later steps need no shuffle."""
+        return rows if self.too_long else rows.repartition(*self.keys)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """One row per series and instant, for rows whose repeats are exact copies."""
-        if self.is_split:
-            return rows.dropDuplicates([*self.keys, "ts"])
-        # Uses the sort that the windows after it need anyway.
-        return self.derive(rows, {"previous_ts": lag("ts")}).where("NOT ts <=> previous_ts").drop("previous_ts")
+
+        def by_sorting(short: DataFrame) -> DataFrame:
+            # Uses the sort that the windows after it need anyway.
+            ordered = _apply(short, self.keys, [{"_previous": lag("ts")}])
+            return ordered.where("NOT ts <=> _previous").drop("_previous")
+
+        return self.by_length(by_sorting, self._drop_repeats, rows)
 
     def derive(self, rows: DataFrame, *steps: Step) -> DataFrame:
         """Add window features to rows that are unique per series and instant.
@@ -69,40 +93,41 @@ class Series:
         A step may use the columns of earlier steps. Those named with a leading underscore are
         intermediate and left out of the result.
         """
-        intermediate = [name for step in steps for name in step if name.startswith("_")]
-        if not self.is_split:
-            return _apply(rows, self.keys, steps).drop(*intermediate)
-        before = sum(max(feature.before for feature in step.values()) for step in steps)
-        after = sum(max(feature.after for feature in step.values()) for step in steps)
-        blocks = _apply(self._overlapping_blocks(rows, before, after), (*self.keys, "_block"), steps)
-        return blocks.where("_block = _home").drop("_block", "_home", *intermediate)
+
+        def in_blocks(long: DataFrame) -> DataFrame:
+            before = sum(max(feature.before for feature in step.values()) for step in steps)
+            after = sum(max(feature.after for feature in step.values()) for step in steps)
+            blocks = _apply(self._overlapping_blocks(long, before, after), (*self.keys, "_block"), steps)
+            return blocks.where("_block = _home").drop("_block", "_home")
+
+        derived = self.by_length(lambda short: _apply(short, self.keys, steps), in_blocks, rows)
+        return derived.drop(*(name for step in steps for name in step if name.startswith("_")))
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``row_no``, counted from 1 in time order, and ``series_rows``, the length of the series."""
-        partition, offset, length = self.keys, "0L", "NULL"
-        located = rows
-        if self.is_split:
-            partition, offset, length = (*self.keys, "_rows_before"), "_rows_before", "_series_rows"
-            located = self._located(rows)
-        order = f"PARTITION BY {', '.join(partition)} ORDER BY ts"
-        whole = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        return project(
-            located,
-            *rows.columns,
-            row_no=f"{offset} + row_number() OVER ({order})",
-            series_rows=f"coalesce({length}, count(*) OVER ({whole}))",
-        )
+        series = f"PARTITION BY {', '.join(self.keys)}"
+
+        def at_once(short: DataFrame) -> DataFrame:
+            everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+            row_no = f"CAST(row_number() OVER ({series} ORDER BY ts) AS BIGINT)"
+            return derive(short, row_no=row_no, series_rows=f"count(*) OVER ({series} ORDER BY ts {everything})")
+
+        def day_by_day(long: DataFrame) -> DataFrame:
+            row_no = f"_rows_before + row_number() OVER ({series}, _day ORDER BY ts)"
+            return project(self._located(long), *rows.columns, row_no=row_no, series_rows="_series_rows")
 
-    def bounded_groups(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows, and columns that group them into parts of one series that each fit a task."""
-        if not self.is_split:
-            return rows, list(self.keys)
-        blocks = project(self._located(rows), *rows.columns, _block=f"_rows_before DIV {self.block_rows}")
-        return blocks, [*self.keys, "_block"]
+        return self.by_length(at_once, day_by_day, rows)
+
+    def blocks(self, long_rows: DataFrame) -> DataFrame:
+        """Add ``_block``, which cuts long series into parts that each fit a task."""
+        return self._overlapping_blocks(long_rows, 0, 0).drop("_home")
+
+    def _drop_repeats(self, rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates([*self.keys, "ts"])
 
     def _located(self, rows: DataFrame) -> DataFrame:
-        """Tell each row of a long series where its day lies in it; a short series counts as a single day."""
-        dated = derive(materialize(rows), _day=f"coalesce({day_number('ts')}, {-(2**31)})")
+        """Tell each row where its day lies in its series, from one count per series and day."""
+        dated = derive(self.stored(rows), _day=f"coalesce({day_number('ts')}, {-(2**31)})")
         series = f"PARTITION BY {', '.join(self.keys)}"
         days = derive(
             aggregate(dated, [*self.keys, "_day"], _day_rows="count(*)"),
@@ -110,19 +135,17 @@ class Series:
             _series_rows=f"sum(_day_rows) OVER ({series})",
             _fullest_day=f"max(_day_rows) OVER ({series})",
         )
-        located = dated.join(days.where(f"_series_rows > {self.block_rows}"), [*self.keys, "_day"], "left")
-        return located.fillna(0, ["_rows_before", "_day_rows", "_fullest_day"])
+        # As an outer join, it can never broadcast the rows and stream the few days through one task.
+        return dated.join(days, [*self.keys, "_day"], "left")
 
     def _overlapping_blocks(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """Copy each row to every block that may need it; its home is the block where its day begins."""
-        home = f"_rows_before DIV {self.block_rows}"
+        size = max(1, max_group_rows(rows.sparkSession) // _BLOCKS_PER_TASK)
+        home = f"_rows_before DIV {size}"
         # A block's last day may overhang its nominal end by up to a day's rows.
-        first = f"greatest(_rows_before - _fullest_day - {after}, 0) DIV {self.block_rows}" if after else home
-        reach = f"least(_rows_before + _day_rows + {before}, coalesce(_series_rows, 1)) - 1"
-        last = f"({reach}) DIV {self.block_rows}" if before else home
-        return project(
-            self._located(rows), *rows.columns, _home=home, _block=f"explode(sequence({first}, {last}))"
-        )
+        first = f"greatest(_rows_before - _fullest_day - {after}, 0) DIV {size}" if after else home
+        last = f"(_rows_before + _day_rows + {before} - 1) DIV {size}" if before else home
+        return project(self._located(rows), *rows.columns, _home=home, _block=f"explode(sequence({first}, {last}))")
 
 
 def _apply(rows: DataFrame, partition: Sequence[str], steps: Sequence[Step]) -> DataFrame:

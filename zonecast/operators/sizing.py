@@ -20,6 +20,11 @@ def max_fit_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_FIT_ROWS, "1000000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def oversized_groups(rows: DataFrame, keys: Sequence[str], bound: int) -> DataFrame:
     """The keys with more than ``bound`` rows. Only the key columns are read, and counted map-side."""
     return rows.groupBy(*keys).count().where(f"count > {bound}").drop("count")

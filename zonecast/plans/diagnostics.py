@@ -45,8 +45,8 @@ def error_breakdown(predictions: DataFrame) -> DataFrame:
     """Price errors per zone: overall, by the regime of the true price, and by UTC hour of day."""
     errors = _price_errors(predictions)
     series = Series.of(errors)
-    errors, large = series.gather(errors), series.is_split
-    limits = exact_percentiles(errors, ZONE, "y_true", PRICE_LEVELS, large_groups=large)
+    errors = series.gather(errors)
+    limits = exact_percentiles(errors, series, ZONE, "y_true", PRICE_LEVELS)
     buckets = unfold(
         record(section_name="'overall'", bucket_name="'all'"),
         record(section_name="'regime'", bucket_name=price_regime("y_true")),
@@ -54,11 +54,11 @@ def error_breakdown(predictions: DataFrame) -> DataFrame:
     )
     keys = ["zone_id", "section_name", "bucket_name"]
     summary = exact_percentiles(
-        project(attach(errors, limits, ZONE, large_groups=large), "zone_id", "abs_err", *PRICE_LEVELS, buckets),
+        project(attach(errors, limits, series, ZONE), "zone_id", "abs_err", *PRICE_LEVELS, buckets),
+        series,
         keys,
         "abs_err",
         {"median_abs_err": 0.5},
-        large_groups=large,
         n_rows="count(*)",
         **error_measures("abs_err"),
         p95="max(price_p95)",
@@ -70,13 +70,14 @@ def error_breakdown(predictions: DataFrame) -> DataFrame:
 def residual_summary(predictions: DataFrame) -> DataFrame:
     """Per zone, the distribution of true prices, predictions, errors and absolute errors."""
     errors = _price_errors(predictions)
+    series = Series.of(errors)
     measures = unfold(*(record(measure_name=text(name), value=name) for name in ("y_true", "y_pred", "err", "abs_err")))
     summary = exact_percentiles(
-        project(errors, "zone_id", measures),
+        project(series.gather(errors), "zone_id", measures),
+        series,
         ["zone_id", "measure_name"],
         "value",
         {"p25": 0.25, "p50": 0.5, "p75": 0.75},
-        large_groups=Series.of(errors).is_split,
         n_rows="count(*)",
         mean_value="avg(value)",
         std_value="stddev_samp(value)",
@@ -105,7 +106,7 @@ def error_histograms(predictions: DataFrame, cutoffs: Cutoffs = CUTOFFS) -> Data
     padding = "IF(min(value) = max(value), 0.5D, 0D)"
     ranges = aggregate(values, keys, low=f"min(value) - {padding}", high=f"max(value) + {padding}")
     binned = derive(
-        attach(values, ranges, keys, large_groups=series.is_split),
+        attach(values, ranges, series, keys),
         bin_no="CAST(least(floor(try_divide(value - low, high - low) * bins), bins - 1) AS INT)",
     )
     counts = aggregate(binned, [*keys, "low", "high", "bins", "bin_no"], n="count(*)")

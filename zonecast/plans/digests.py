@@ -33,6 +33,4 @@ def recent_rows(digest: DataFrame, k: int) -> DataFrame:
 
 
 def _summarise(rows: DataFrame, series: Series, target: Target, **further: str) -> DataFrame:
-    return exact_percentiles(
-        rows, ZONE, target.history, target.levels, large_groups=series.is_split, history_rows="count(*)", **further
-    )
+    return exact_percentiles(rows, series, ZONE, target.history, target.levels, history_rows="count(*)", **further)

@@ -79,10 +79,10 @@ def price_profile(training: DataFrame, series: Series) -> DataFrame:
     }
     profile = exact_percentiles(
         derive(rows, step=hours_between("previous_ts", "ts")),
+        series,
         ZONE,
         "price",
         PROFILE_LEVELS,
-        large_groups=series.is_split,
         **distribution,
         **defects,
     )

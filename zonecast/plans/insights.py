@@ -72,8 +72,8 @@ def sketched_thresholds(snapshot: DataFrame) -> DataFrame:
         ZONE,
         demand_rows="count(demand_mw)",
         price_rows="count(price_per_mwh)",
-        demand=sketched_percentiles("demand_mw", list(DEMAND_LEVELS.values())),
-        price=sketched_percentiles("price_per_mwh", list(PRICE_LEVELS.values())),
+        demand=sketched_percentiles("demand_mw", DEMAND_LEVELS.values()),
+        price=sketched_percentiles("price_per_mwh", PRICE_LEVELS.values()),
     )
     estimates = {
         name: f"IF({_ENOUGH_HISTORY}, {sketch}[{index}], NULL)"
@@ -163,7 +163,7 @@ def price_insights(forecasts: DataFrame, prices: DataFrame, limits: DataFrame) -
 def signal_replay(predictions: DataFrame, history: History) -> DataFrame:
     """How often the regime and volatility rules fire on saved price predictions, and how often they are right."""
     predicted = usable(predictions, PRICE).select("zone_id", "ts", "y_true", "y_pred")
-    series = history.series if history.series.is_split else Series.of(predicted)
+    series = Series.of(predicted.select("zone_id").union(history.snapshot.select("zone_id")))
     recent = history.series.derive(
         history.hours.select("zone_id", "ts", "price_per_mwh"),
         {
@@ -176,7 +176,7 @@ def signal_replay(predictions: DataFrame, history: History) -> DataFrame:
         recent, "zone_id", "ts", "last_price", deviation=f"IF(n_prices >= {MIN_VOLATILITY_PRICES}, deviation, NULL)"
     )
     limits = frame_thresholds(history.model_frames).where("enough_history").select("zone_id", *PRICE_LEVELS)
-    rows = attach(as_of_join(predicted.distinct(), recent, series), limits, ZONE, large_groups=series.is_split)
+    rows = attach(as_of_join(predicted.distinct(), recent, series), limits, series, ZONE)
     return aggregate(
         derive(rows, predicted_regime=price_regime("y_pred"), actual_regime=price_regime("y_true")),
         ["zone_id", "predicted_regime", "actual_regime"],

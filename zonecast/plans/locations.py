@@ -29,10 +29,10 @@ def price_features(quotes: DataFrame) -> DataFrame:
 def regime_counts(quotes: DataFrame) -> DataFrame:
     """Each location's normal, high and spike hours, measured against all prices of its zone."""
     prices = materialize(location_prices(quotes)[0].drop("ts"))
-    large = Series.of(prices).is_split
-    limits = exact_percentiles(prices, ZONE, "price_per_mwh", PRICE_LEVELS, large_groups=large, n="count(*)")
+    zones = Series.of(prices)
+    limits = exact_percentiles(prices, zones, ZONE, "price_per_mwh", PRICE_LEVELS, n="count(*)")
     limits = limits.where(f"n >= {MIN_HISTORY_ROWS}").drop("n")
-    classed = derive(attach(prices, limits, ZONE, large_groups=large, how="left"), regime=price_regime("price_per_mwh"))
+    classed = derive(attach(prices, limits, zones, ZONE, "left"), regime=price_regime("price_per_mwh"))
     return aggregate(
         classed,
         LOCATION,
@@ -53,6 +53,6 @@ def quote_profile(quotes: DataFrame) -> DataFrame:
         lmp_min="min(lmp)",
         lmp_max="max(lmp)",
         lmp_mean="avg(lmp)",
-        sketch=sketched_percentiles("lmp", list(PROFILE_LEVELS.values()), _PROFILE_ACCURACY),
+        sketch=sketched_percentiles("lmp", PROFILE_LEVELS.values(), _PROFILE_ACCURACY),
     )
     return derive(scopes, **{name: f"sketch[{index}]" for index, name in enumerate(PROFILE_LEVELS)}).drop("sketch")

@@ -43,7 +43,7 @@ def step_health(runs: DataFrame) -> DataFrame:
     ordered = derive(runs, run=record("run_ts", "run_id"), succeeded="lower(trim(status)) = 'success'")
     successes = aggregate(ordered.where("succeeded"), keys, last_success="max(run)")
     return aggregate(
-        attach(ordered, successes, keys, large_groups=Series.of(runs, keys).is_split, how="left"),
+        attach(ordered, successes, Series.of(runs, keys), keys, "left"),
         keys,
         n_runs="count(*)",
         n_failed="count_if(NOT succeeded)",

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.clock import day_number
 from zonecast.functions.expressions import aggregate, derive, project
-from zonecast.operators.series import Series
+from zonecast.operators.series import ZONE, Series
 from zonecast.operators.sizing import max_group_rows
 from zonecast.plans import frames
 from zonecast.storage.keyed_table import TableLayout
@@ -42,17 +42,13 @@ def absorb_hours(workspace: Workspace, arrived: DataFrame) -> None:
     """Add hours to the feature table and correct the rows that they affect; doing so twice is harmless."""
     table, index = workspace.table(FEATURES), workspace.table(DAY_INDEX)
     needed = _needed_days(_dated(arrived), index.read())
-    figures = {
-        "days": "collect_set(day)",
-        "affected_days": "collect_set(IF(affected, day, NULL))",
-        "longest": "coalesce(max(zone_rows), 0)",
-    }
-    with staged(needed, **figures) as (days, extent):
+    with staged(needed, days="collect_set(day)", affected="collect_set(IF(affected, day, NULL))") as (days, extent):
         stored = _dated(table.read(extent["days"]).select(*arrived.columns))
-        series = Series.sized(workspace.spark, extent["longest"] > max_group_rows(workspace.spark))
-        rows = series.distinct(stored.unionByName(_dated(arrived)).join(days.drop("zone_rows"), _DAY))
+        sizes = aggregate(days, ZONE, n_rows="sum(n_rows)")
+        series = Series.listing(sizes.where(f"n_rows > {max_group_rows(workspace.spark)}"))
+        rows = series.distinct(stored.unionByName(_dated(arrived)).join(days.drop("n_rows"), _DAY))
         corrected = frames.with_demand_history(rows, series).where("affected").select(*FEATURES.columns)
-        done = table.upsert_within(extent["affected_days"], corrected)
+        done = table.upsert_within(extent["affected"], corrected)
     # Written last: if it lags behind after a stop, the replayed batch only reads more days than it must.
     index.upsert(aggregate(_dated(table.written_by(done)), _DAY, n_rows="count(*)"))
 
@@ -75,8 +71,7 @@ def _needed_days(arrived: DataFrame, index: DataFrame) -> DataFrame:
     rows_until = f"min(IF(n_arrived > 0, rows_through - n_rows, NULL)) OVER ({backwards}) - rows_through"
     reach = frames.DEMAND_HISTORY_ROWS
     days = derive(days, affected=f"coalesce({rows_since} < {reach}, false)", precedes=f"{rows_until} < {reach}")
-    zone_rows = "sum(n_rows + n_arrived) OVER (PARTITION BY zone_id)"
-    return project(days.where("affected OR precedes"), *_DAY, "affected", zone_rows=zone_rows)
+    return project(days.where("affected OR precedes"), *_DAY, "affected", n_rows="n_rows + n_arrived")
 
 
 def stored_features(workspace: Workspace) -> DataFrame:
