@@ -18,8 +18,10 @@ DAY_1, DAY_2, DAY_3 = at("1969-12-31"), at("2025-01-02"), at("2025-01-03")
 SEED = [("z", DAY_1, 1.0, 10.0), ("other", DAY_2, 5.0, 50.0), ("z", DAY_2, 2.0, 20.0)]
 
 
-@pytest.fixture
-def table(spark, workspace):
+@pytest.fixture(params=["few rows", "many rows"])
+def table(spark, workspace, request, monkeypatch):
+    if request.param == "many rows":
+        monkeypatch.setattr("zonecast.storage.keyed_table.PARTITIONED_ROWS", 3)
     stored = workspace.table(LAYOUT)
     stored.seed(frame(spark, SCHEMA, SEED))
     return stored
@@ -32,7 +34,8 @@ def test_an_upsert_overwrites_its_own_columns_and_rewrites_only_its_days(spark,
     assert tuples(table.read()) == [*SEED[:2], ("z", DAY_2, None, 20.0), ("z", DAY_3, 3.0, None)]
     assert tuples(table.written_by(done), "ts", "inserted") == [(DAY_2, False), (DAY_3, True)]
     assert sorted(tuples(table.read_outcomes(done), "outcome")) == [("inserted",), ("kept",), ("kept",), ("merged",)]
-    assert {Path(file).parent.name for file in table.read([-1]).inputFiles()} == {"00000001"}
+    untouched = table.read([-1])
+    assert tuples(untouched) == SEED[:1] and all("/00000001/" in file for file in untouched.inputFiles())
 
 
 def test_rules_decide_per_column(spark, table):

@@ -58,9 +58,7 @@ Frames = History | StoredFrames
 
 def write_demand_training(workspace: Workspace, history: History) -> DataFrame:
     """Write the day-ahead demand training frame, as Parquet and as CSV."""
-    frame = _write(
-        workspace, "demand_training", history.hours, lambda h: plans.demand_training_frame(h, history.series)
-    )
+    frame = _write(workspace, "demand_training", plans.demand_training_frame, history.hours, history.series)
     concurrently(
         workspace.spark,
         lambda: workspace.save("frames/demand_training_csv", frame, "csv"),
@@ -71,30 +69,24 @@ def write_demand_training(workspace: Workspace, history: History) -> DataFrame:
 
 def write_calendar_features(workspace: Workspace, frames: Frames) -> DataFrame:
     """Write the demand training frame's cyclical calendar features."""
-    return _write(workspace, "calendar", frames.demand_training, plans.calendar_frame)
+    return _write(
+        workspace, "calendar", lambda rows, _: plans.calendar_frame(rows), frames.demand_training, frames.series
+    )
 
 
 def write_demand_features(workspace: Workspace, frames: Frames) -> DataFrame:
     """Write the demand model frame: calendar features, lags and rolling statistics."""
-    return _write(
-        workspace, "demand_model", frames.calendar, lambda rows: plans.demand_model_frame(rows, frames.series)
-    )
+    return _write(workspace, "demand_model", plans.demand_model_frame, frames.calendar, frames.series)
 
 
 def write_price_training(workspace: Workspace, frames: Frames) -> DataFrame:
     """Write the next-hour price training frame."""
-    return _write(
-        workspace, "price_training", frames.demand_training, lambda rows: plans.price_training_frame(
-            rows, frames.series
-        )
-    )
+    return _write(workspace, "price_training", plans.price_training_frame, frames.demand_training, frames.series)
 
 
 def write_price_features(workspace: Workspace, frames: Frames) -> DataFrame:
     """Write the price model frame: price lags, means and deviations beside demand and weather."""
-    return _write(
-        workspace, "price_model", frames.price_training, lambda rows: plans.price_model_frame(rows, frames.series)
-    )
+    return _write(workspace, "price_model", plans.price_model_frame, frames.price_training, frames.series)
 
 
 def validate_prices(workspace: Workspace, frames: Frames) -> DataFrame:
@@ -103,10 +95,14 @@ def validate_prices(workspace: Workspace, frames: Frames) -> DataFrame:
     return workspace.report("price_validation", price_profile(frames.demand_training, frames.series), "csv").rows
 
 
-def _write(workspace: Workspace, name: str, source: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace a frame, and report its row counts, time range and nulls without a further pass."""
-    before = Observation()
-    frame = build(source.observe(before, *named(rows="count(*)")))
+def _write(
+    workspace: Workspace, name: str, build: Callable[[DataFrame, Series], DataFrame], source: DataFrame, series: Series
+) -> DataFrame:
+    """Replace a frame, and report its rows before and after, its time range and its nulls."""
+    # An observation counts the source in passing. It would stand in the way of taking long series
+    # apart, though, and Spark may drop it together with a branch that turns out empty.
+    before = None if series.too_long else Observation()
+    frame = build(source.observe(before, *named(rows="count(*)")) if before else source, series)
     output = workspace.save(
         f"frames/{name}",
         frame,
@@ -115,8 +111,7 @@ def _write(workspace: Workspace, name: str, source: DataFrame, build: Callable[[
         **{f"null_{column}": f"count(*) - count({column})" for column in frame.columns},
     )
     rows_after = output.figures["rows_written"]
-    # Spark may drop an observation together with a branch that turned out empty.
-    rows_before = before.get["rows"] if rows_after else source.count()
+    rows_before = before.get["rows"] if before and rows_after else source.count()
     counts = {"rows_before": rows_before, "rows_after": rows_after, "rows_dropped": rows_before - rows_after}
     workspace.report_figures(f"frames/{name}", counts | output.figures)
     return output.rows

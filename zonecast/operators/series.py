@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from zonecast.functions.clock import day_number
 from zonecast.functions.expressions import aggregate, derive, project
-from zonecast.operators.sizing import max_group_rows, oversized_groups
+from zonecast.operators.sizing import max_group_rows, oversized_groups, shuffle_partitions
 from zonecast.operators.windows import Step, lag
 from zonecast.storage.scratch import materialize
 
@@ -23,7 +23,7 @@ ZONE = ("zone_id",)
 
 # With more long series than this, they are no longer listed, and all series are treated as long.
 MAX_LISTED_SERIES = 10_000
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -145,7 +145,9 @@ class Series:
         # A block's last day may overhang its nominal end by up to a day's rows.
         first = f"greatest(_rows_before - _fullest_day - {after}, 0) DIV {size}" if after else home
         last = f"(_rows_before + _day_rows + {before} - 1) DIV {size}" if before else home
-        return project(self._located(rows), *rows.columns, _home=home, _block=f"explode(sequence({first}, {last}))")
+        copies = project(self._located(rows), *rows.columns, _home=home, _block=f"explode(sequence({first}, {last}))")
+        # A stated number keeps adaptive execution from packing the blocks together again by their bytes.
+        return copies.repartition(shuffle_partitions(rows.sparkSession), *self.keys, "_block")
 
 
 def _apply(rows: DataFrame, partition: Sequence[str], steps: Sequence[Step]) -> DataFrame:

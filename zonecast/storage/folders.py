@@ -39,7 +39,11 @@ class Folder:
         """The folder's entries in ascending order; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path))
+        # Joined in the JVM, as asking for each entry would take a round trip per version of a table.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def create(self) -> Folder:
         """Make the folder and its parents."""

@@ -40,11 +40,13 @@ _READ_OPTIONS = {
 }
 
 
-def write_rows(rows: DataFrame, path: str, file_format: str = "parquet", **figures: str) -> dict[str, Any]:
+def write_rows(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **figures: str
+) -> dict[str, Any]:
     """Write to a new folder, and return the aggregates ``figures``, taken in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *named(**figures)) if figures else rows
-    observed.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+    observed.write.save(path, file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])
     return observation.get if figures else {}
 
 

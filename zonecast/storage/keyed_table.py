@@ -21,6 +21,9 @@ from zonecast.storage.formats import read_rows, write_rows
 from zonecast.storage.scratch import staged
 from zonecast.storage.versions import Version, Versions
 
+# From this size on, a version gets a subfolder per slice. Below it, those would hold only tiny files.
+PARTITIONED_ROWS = 50_000_000
+
 _EMPTY = {"slices": {}, "rows": 0, "batch_id": -1}
 
 
@@ -54,7 +57,7 @@ class KeyedTable:
 
     def __init__(self, folder: Folder, layout: TableLayout):
         self.layout = layout
-        self._spark = folder.spark
+        self._root = folder
         self._versions = Versions(folder)
 
     def exists(self) -> bool:
@@ -76,13 +79,13 @@ class KeyedTable:
 
     def written_by(self, *upserts: Upserted) -> DataFrame:
         """The rows that upserts wrote, as they left them; ``inserted`` marks the new keys."""
-        rows = self._read_versions([done.version for done in upserts if done.version is not None])
+        rows = self._scan({Versions.name(done.version) for done in upserts if done.version is not None})
         return project(rows.where(f"{OUTCOME} != 'kept'"), *self.layout.columns, inserted=f"{OUTCOME} = 'inserted'")
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from rows that are unique by key. An existing table is left as it is."""
         if not self.exists():
-            self._commit(None, project(rows, *self.layout.columns, **{OUTCOME: "'inserted'"}), None)
+            self._commit(None, project(rows, *self.layout.columns, **{OUTCOME: "'inserted'"}), rows.count(), None)
 
     def upsert(
         self, batch: DataFrame, rules: Mapping[str, MergeRule] | None = None, batch_id: int | None = None
@@ -91,46 +94,55 @@ class KeyedTable:
 
         ``batch_id`` is published together with the rows, for :meth:`has_applied`.
         """
-        with staged(batch, slices=f"collect_set({self.layout.slice_by})") as (incoming, touched):
-            return self.upsert_within(touched["slices"], incoming, rules, batch_id)
+        with staged(batch, slices=f"collect_set({self.layout.slice_by})", size="count(*)") as (incoming, extent):
+            return self.upsert_measured(incoming, extent["slices"], extent["size"], rules, batch_id)
 
-    def upsert_within(
+    def upsert_measured(
         self,
-        slices: Collection[int],
         batch: DataFrame,
+        slices: Collection[int],
+        size: int,
         rules: Mapping[str, MergeRule] | None = None,
         batch_id: int | None = None,
     ) -> Upserted:
-        """Like :meth:`upsert` in a single pass, for a caller who knows the slices that the batch lies in."""
+        """Like :meth:`upsert` in a single pass, for a caller who knows the batch's slices and rough size."""
         base = self._versions.current()
+        state = _manifest(base)
         if not slices:
-            return Upserted(0, 0, _manifest(base)["rows"], None)
+            return Upserted(0, 0, state["rows"], None)
         stored = project(self._read_slices(base, slices), *self.layout.columns)
-        return self._commit(base, upsert(stored, batch, self.layout.keys, rules), batch_id)
+        stored_size = state["rows"] * len(slices) // max(len(slices), len(state["slices"]))
+        return self._commit(base, upsert(stored, batch, self.layout.keys, rules), size + stored_size, batch_id)
 
     def obsolete_folders(self) -> list[str]:
-        """Older folders that the current table no longer reads, for a retention policy to clear."""
+        """Older versions that the current table no longer reads, for a retention policy to clear."""
         current = self._versions.current()
         if current is None:
             return []
+        needed = {place["version"] for place in current.manifest["slices"].values()}
         older = (number for number in self._versions.numbers() if number < current.number)
-        return [self._versions.folder(n).path for n in older if str(n) not in current.manifest["slices"]]
+        return [self._versions.folder(number).path for number in older if number not in needed]
 
-    def _commit(self, base: Version | None, rows: DataFrame, batch_id: int | None) -> Upserted:
+    def _commit(self, base: Version | None, rows: DataFrame, size: int, batch_id: int | None) -> Upserted:
         before, number = _manifest(base), self._versions.next_number()
-        sliced = derive(rows, _slice=f"CAST({self.layout.slice_by} AS INT)", _version=str(number))
+        name, partitioned = Versions.name(number), size >= PARTITIONED_ROWS
+        rows = derive(rows, _slice=f"CAST({self.layout.slice_by} AS INT)", _version=str(number))
+        if partitioned:
+            rows = derive(rows, slice="_slice").hint("rebalance", "slice")
         figures = write_rows(
-            sliced.sortWithinPartitions("_slice", *self.layout.keys),
-            self._versions.folder(number).path,
+            rows.sortWithinPartitions("slice" if partitioned else "_slice", *self.layout.keys),
+            (self._root / name).path,
+            partition_by=["slice"] if partitioned else [],
             slices="collect_set(_slice)",
             attempted=f"count_if({OUTCOME} != 'kept')",
             inserted=f"count_if({OUTCOME} = 'inserted')",
         )
-        rewritten = set(figures["slices"])
-        holders = {version: set(held) - rewritten for version, held in before["slices"].items()}
-        holders[str(number)] = rewritten
+        written = {
+            str(slice_no): {"version": number, "folder": f"{name}/slice={slice_no}" if partitioned else name}
+            for slice_no in figures["slices"]
+        }
         manifest = {
-            "slices": {version: sorted(held) for version, held in holders.items() if held},
+            "slices": before["slices"] | written,
             "rows": before["rows"] + figures["inserted"],
             "batch_id": before["batch_id"] if batch_id is None else batch_id,
         }
@@ -138,22 +150,21 @@ class KeyedTable:
         return Upserted(figures["attempted"], figures["inserted"], manifest["rows"], number)
 
     def _read_slices(self, state: Version | None, slices: Collection[int] | None) -> DataFrame:
-        holder = {slice_no: int(version) for version, held in _manifest(state)["slices"].items() for slice_no in held}
+        places = {int(slice_no): place for slice_no, place in _manifest(state)["slices"].items()}
         if slices is not None:
-            holder = {slice_no: holder[slice_no] for slice_no in slices if slice_no in holder}
-        rows = self._read_versions(set(holder.values()))
-        if holder:
-            # The range prunes row groups; the list leaves out slices that a later version rewrote.
-            live = ", ".join(f"{(version << 32) + slice_no}L" for slice_no, version in holder.items())
-            rows = rows.where(
-                f"_slice BETWEEN {min(holder)} AND {max(holder)} AND _version * {1 << 32}L + _slice IN ({live})"
-            )
-        return rows
-
-    def _read_versions(self, numbers: Collection[int]) -> DataFrame:
+            places = {slice_no: places[slice_no] for slice_no in slices if slice_no in places}
+        rows = self._scan({place["folder"] for place in places.values()})
+        if not places:
+            return rows
+        # The first list reaches the Parquet reader; the second leaves out what a later version rewrote.
+        wanted = ", ".join(map(str, places))
+        live = ", ".join(f"{(place['version'] << 32) + slice_no}L" for slice_no, place in places.items())
+        return rows.where(f"_slice IN ({wanted}) AND _version * {1 << 32}L + _slice IN ({live})")
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         columns = {**self.layout.columns, OUTCOME: "string", "_slice": "int", "_version": "int"}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        return read_rows(self._spark, [self._versions.folder(number).path for number in sorted(numbers)], schema)
+        return read_rows(self._root.spark, [(self._root / folder).path for folder in sorted(folders)], schema)
 
 
 def _manifest(version: Version | None) -> dict[str, Any]:

@@ -32,9 +32,14 @@ class Versions:
 
     root: Folder
 
+    @staticmethod
+    def name(number: int) -> str:
+        """What a version's folder is called."""
+        return f"{number:08d}"
+
     def folder(self, number: int) -> Folder:
         """Where a version lies."""
-        return self.root / f"{number:08d}"
+        return self.root / self.name(number)
 
     def numbers(self) -> list[int]:
         """All folders, also those of writes that never finished."""

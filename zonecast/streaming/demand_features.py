@@ -42,13 +42,14 @@ def absorb_hours(workspace: Workspace, arrived: DataFrame) -> None:
     """Add hours to the feature table and correct the rows that they affect; doing so twice is harmless."""
     table, index = workspace.table(FEATURES), workspace.table(DAY_INDEX)
     needed = _needed_days(_dated(arrived), index.read())
-    with staged(needed, days="collect_set(day)", affected="collect_set(IF(affected, day, NULL))") as (days, extent):
+    figures = {"days": "collect_set(day)", "affected": "collect_set(IF(affected, day, NULL))", "size": "sum(n_rows)"}
+    with staged(needed, **figures) as (days, extent):
         stored = _dated(table.read(extent["days"]).select(*arrived.columns))
         sizes = aggregate(days, ZONE, n_rows="sum(n_rows)")
         series = Series.listing(sizes.where(f"n_rows > {max_group_rows(workspace.spark)}"))
         rows = series.distinct(stored.unionByName(_dated(arrived)).join(days.drop("n_rows"), _DAY))
         corrected = frames.with_demand_history(rows, series).where("affected").select(*FEATURES.columns)
-        done = table.upsert_within(extent["affected"], corrected)
+        done = table.upsert_measured(corrected, extent["affected"], extent["size"])
     # Written last: if it lags behind after a stop, the replayed batch only reads more days than it must.
     index.upsert(aggregate(_dated(table.written_by(done)), _DAY, n_rows="count(*)"))
 
