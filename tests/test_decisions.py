@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import at, frame, records, tuples
+from tests.helpers import at, frame, records, tuples, write_tables
 from tests.samples import history, model, stump
 from zonecast.errors import MissingInput
-from zonecast.jobs import publishing
+from zonecast.jobs import publishing, training
 from zonecast.jobs.features import StoredFrames
-from zonecast.plans import diagnostics, insights, recommendations
+from zonecast.plans import diagnostics, documents, insights, recommendations
 from zonecast.plans.frames import History
+from zonecast.queries import decisions
+from zonecast.sources.tables import read_table
 
 NOW = "2025-12-14 22:00"
 LIMITS = (
@@ -176,3 +178,29 @@ def test_publishing_needs_the_stored_frames(workspace, frozen):
         publishing.publish_forecasts(workspace, StoredFrames(workspace), frozen[1])
     with pytest.raises(MissingInput, match="no bundles"):
         publishing.published_bundles(workspace)
+
+
+def test_a_stopped_run_from_snapshot_to_decisions_ends_like_an_unbroken_one(spark, workspace, tmp_path, monkeypatch):
+    rows = history("trained", "2025-05-20", 1400) + history("late", "2025-10-01", 1300, seed=1)
+    data_dir = write_tables(tmp_path / "tables", hourly_snapshot=rows + rows[:30])
+    source = History(read_table(spark, data_dir, "hourly_snapshot"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(training, "train_price", lambda *_: 1 / 0)
+        publishing.snapshot_to_decisions(workspace, source)
+    (resumed,) = records(documents.key_figures(publishing.snapshot_to_decisions(workspace, source).rows))
+
+    assert [workspace.load(name).version.number for name in ("frames/price_model", "models/demand_24h")] == [1, 1]
+    assert tuples(workspace.load("reports/skipped_zones/bundles").rows, "zone_id", "status") == [("late", "no_model")]
+    errors = workspace.load("reports/model_errors/price_1h").figures
+    assert errors["mae"] < errors["baseline_mae"]
+
+    # The frames end a day before the snapshot does, so what was forecast is known.
+    seen = {ts: (demand, price) for zone_id, ts, demand, _, price, *_ in rows if zone_id == "trained"}
+    for point in resumed["demand_24h"]:
+        assert point["yhat_demand_mw"] == pytest.approx(seen[point["forecast_ts"]][0], rel=0.05)
+    assert resumed["predicted_price"] == pytest.approx(seen[resumed["price_forecast_ts"]][1], rel=0.05)
+
+    (unbroken,) = records(decisions.snapshot_to_decisions(spark, data_dir))
+    assert unbroken["predicted_price"] == resumed["predicted_price"]
+    assert unbroken["peak_forecast_mw"] == max(point["yhat_demand_mw"] for point in resumed["demand_24h"])
+    assert (unbroken["demand_rec"] == "demand_peak") == (unbroken["peak_forecast_mw"] >= unbroken["demand_p95"])

@@ -5,13 +5,34 @@ import math
 
 import pytest
 
-from tests.helpers import assert_same, records, run_sql
+from tests.helpers import assert_same, at, records, run_sql, write_tables
+from tests.odd_tables import write_odd_copy
+from tests.samples import history, quote
 from zonecast.operators.sizing import MAX_GROUP_ROWS
 from zonecast.queries import catalog, decisions, quality
 
 QUERIES = catalog()
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_root, tmp_path_factory):
+    return write_odd_copy(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module", params=["given tables", "built rows"])
+def sketched_dir(spark, request, data_root, tmp_path_factory):
+    if request.param == "given tables":
+        return data_root / "sf0.01"
+    hours = history("just enough", "2025-01-01", 1000) * 2 + history("one short", "2025-01-01", 999)
+    hours += [("one short", at("2024-01-01"), 0.0, None, 1.0), ("blank", at("2024-01-01"), math.nan, None, math.inf)]
+    quotes = [quote("2025-12-18", None, float(n % 97), n % 300) for n in range(3000)]
+    quotes += [
+        quote("2025-12-18", "", -1.0, None, zone_id="single"),
+        quote("2025-12-18", "", math.nan, zone_id="blank"),
+    ]
+    return write_tables(tmp_path_factory.mktemp("sketched"), hourly_snapshot=hours, price_quotes=quotes)
+
+
 def stated(name):
     """A query's SQL, if it has any, and whether that leaves out some columns."""
     statements = vars(importlib.import_module(f"{QUERIES[name].__module__}_sql"))
@@ -27,8 +48,8 @@ def check(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if stated(name)[0]])
-def test_query_equals_its_sql(spark, data_root, name):
-    check(spark, data_root / "sf0.001", name)
+def test_query_equals_its_sql(spark, odd_dir, name):
+    check(spark, odd_dir, name)
 
 
 @pytest.mark.parametrize(
@@ -57,14 +78,13 @@ def assert_within_rank_error(estimate, level, values):
     assert values[low - 1] <= estimate <= values[high - 1]
 
 
-def test_sketched_thresholds_keep_their_rank_error(spark, data_root):
-    data_dir = data_root / "sf0.01"
+def test_sketched_thresholds_keep_their_rank_error(spark, sketched_dir):
     sql = """SELECT zone_id,
         coalesce(list(demand_mw ORDER BY demand_mw) FILTER (isfinite(demand_mw) AND demand_mw != 0), []) AS demand,
         coalesce(list(price_per_mwh ORDER BY price_per_mwh) FILTER (isfinite(price_per_mwh)), []) AS price
         FROM (SELECT DISTINCT * FROM hourly_snapshot) GROUP BY zone_id"""
-    exact = {row["zone_id"]: row for row in run_sql(data_dir, sql)}
-    estimates = records(decisions.approx_thresholds(spark, str(data_dir)))
+    exact = {row["zone_id"]: row for row in run_sql(sketched_dir, sql)}
+    estimates = records(decisions.approx_thresholds(spark, str(sketched_dir)))
 
     assert {row["zone_id"] for row in estimates} == set(exact)
     for row in estimates:
@@ -77,12 +97,11 @@ def test_sketched_thresholds_keep_their_rank_error(spark, data_root):
                 assert_within_rank_error(row[f"{measure}_p{percent}"], percent / 100, zone[measure])
 
 
-def test_the_quote_profile_keeps_its_bounds(spark, data_root):
-    data_dir = data_root / "sf0.01"
+def test_the_quote_profile_keeps_its_bounds(spark, sketched_dir):
     sql = """SELECT coalesce('zone/' || zone_id, 'all') AS scope_name, list(lmp ORDER BY lmp) AS prices,
         count(DISTINCT location_id) AS n_locations FROM price_quotes WHERE isfinite(lmp) GROUP BY ROLLUP (zone_id)"""
-    exact = {row["scope_name"]: row for row in run_sql(data_dir, sql)}
-    estimates = records(quality.approx_quote_profile(spark, str(data_dir)))
+    exact = {row["scope_name"]: row for row in run_sql(sketched_dir, sql)}
+    estimates = records(quality.approx_quote_profile(spark, str(sketched_dir)))
 
     assert {row["scope_name"] for row in estimates} == set(exact)
     for row in estimates:
