@@ -33,6 +33,11 @@ def finite(value: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
+def snapped(value: str, tolerance: str = "1e-9") -> str:
+    """Zero for floating-point residue."""
+    return f"CASE WHEN abs({value}) <= {tolerance} THEN 0 ELSE {value} END"
+
+
 def number(text: str) -> str:
     """A readable number, or null."""
     pattern = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
@@ -50,7 +55,7 @@ def time(text: str) -> str:
 def rolling(function: str, column: str, width: int, window: str = "series") -> str:
     """An aggregate of the last rows, if all of them have a value."""
     frame = f"OVER ({window} ROWS {width - 1} PRECEDING)"
-    return f"CASE WHEN count({column}) {frame} = {width} THEN {function}({column}) {frame} END"
+    return f"CASE WHEN count({column}) {frame} = {width} THEN {snapped(f'{function}({column}) {frame}')} END"
 
 
 def errors(error: str) -> str:
@@ -76,6 +81,10 @@ def select_list(columns: dict[str, str]) -> str:
     return ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
 
 
+def _on_circle(name: str, turn: str) -> str:
+    return select_list({f"{name}_{f}": snapped(f"{f}(2 * pi() * {turn})", "1e-12") for f in ("sin", "cos")})
+
+
 BY_ZONE = "WINDOW series AS (PARTITION BY zone_id ORDER BY ts)"
 
 DEMAND_HISTORY = {f"demand_lag_{k}": f"lag(demand_mw, {k}) OVER series" for k in (1, 24, 48, 168)} | {
@@ -101,10 +110,8 @@ hours AS (
     FROM hours {BY_ZONE} QUALIFY target_demand_mw_t_plus_24h IS NOT NULL
 ), calendar AS (
     SELECT zone_id, ts, target_demand_mw_t_plus_24h, demand_mw,
-        sin(2 * pi() * hour(clock) / 24) AS hour_sin, cos(2 * pi() * hour(clock) / 24) AS hour_cos,
-        sin(2 * pi() * (isodow(clock) - 1) / 7) AS dow_sin, cos(2 * pi() * (isodow(clock) - 1) / 7) AS dow_cos,
-        CAST(isodow(clock) >= 6 AS INTEGER) AS is_weekend,
-        sin(2 * pi() * month(clock) / 12) AS month_sin, cos(2 * pi() * month(clock) / 12) AS month_cos
+        {_on_circle("hour", "hour(clock) / 24")}, {_on_circle("dow", "(isodow(clock) - 1) / 7")},
+        CAST(isodow(clock) >= 6 AS INTEGER) AS is_weekend, {_on_circle("month", "month(clock) / 12")}
     FROM (SELECT *, {local("ts")} AS clock FROM demand_training)
 ), demand_model AS (
     SELECT *, {select_list(DEMAND_HISTORY)}
