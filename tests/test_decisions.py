@@ -146,9 +146,11 @@ def test_bundles_are_published_for_ready_zones_and_the_others_are_reported(works
     assert bundle["limitations"]["frozen_snapshot"] is True and bundle["generated_at_utc"].endswith("+00:00")
     assert bundle["forecasts"]["price_1h"][0]["yhat_price_per_mwh"] == 501.25
     assert len(bundle["forecasts"]["demand_24h"]) == 24
-    assert [
-        advice["type"] for advice in bundle["recommendations"]
-    ] == ["demand_peak", "price_spike", "price_volatility"]
+    assert [advice["type"] for advice in bundle["recommendations"]] == [
+        "demand_peak",
+        "price_spike",
+        "price_volatility",
+    ]
     assert bundle["recommendations"][0]["evidence"]["peak_hours_utc"] == bundle["insights"]["demand"]["peak_hours"]
 
     skipped = records(workspace.load("reports/skipped_zones/bundles").rows)
@@ -167,9 +169,10 @@ def test_bundles_are_published_for_ready_zones_and_the_others_are_reported(works
 
 def test_a_short_history_does_not_block_a_forecast(workspace, frozen):
     forecasts = publishing.forecast_price(workspace, *frozen)
-    assert tuples(
-        forecasts, "zone_id", "model_id", "yhat_price_per_mwh"
-    ) == [("ready", 2, 501.25), ("short", 7, 507.25)]
+    assert tuples(forecasts, "zone_id", "model_id", "yhat_price_per_mwh") == [
+        ("ready", 2, 501.25),
+        ("short", 7, 507.25),
+    ]
     assert tuples(workspace.load("reports/refused_zones/price_1h").rows, "zone_id") == [("blind",), ("new",)]
 
 

@@ -63,9 +63,10 @@ def test_absent_weather_lists_lose_no_rows_but_misaligned_ones_lose_the_page(spa
         (2, None, None, False),
     ]
     assert tuples(weather_feed.latest_hours(pages), "ts", "temp_c") == [(at(H1), None)]
-    assert tuples(
-        weather_feed.rejected_pages(pages), "page_id", "reason"
-    ) == [(2, "unequal_lists"), (3, "no_time_list")]
+    assert tuples(weather_feed.rejected_pages(pages), "page_id", "reason") == [
+        (2, "unequal_lists"),
+        (3, "no_time_list"),
+    ]
 
 
 def test_spellings_of_an_instant_fall_together_and_the_autumn_hour_stays_double(spark):

@@ -42,9 +42,14 @@ def test_a_cycle_can_be_repeated_and_logs_every_step(workspace, tables):
         ("twin", at("2025-12-17T03"), None, 1.0, None, None, "load_feed"),
     }
     assert tuples(workspace.table(ingest.GRID_LOAD).read()) == stored
-    assert [
-        (done.attempted, done.inserted) for done in first + second
-    ] == [(1, 1), (4, 3), (1, 0), (1, 0), (4, 0), (1, 0)]
+    assert [(done.attempted, done.inserted) for done in first + second] == [
+        (1, 1),
+        (4, 3),
+        (1, 0),
+        (1, 0),
+        (4, 0),
+        (1, 0),
+    ]
     assert tuples(monitoring.step_health(workspace.run_log.read()), "n_runs", "n_failed") == [(2, 0)] * 3
     assert tuples(workspace.load("reports/rejected_pages/weather").rows, "page_id", "reason") == [(4, "invalid_json")]
 
@@ -103,9 +108,10 @@ def test_a_stopped_snapshot_run_goes_on_after_its_last_step(workspace, tables, m
         snapshots.feeds_to_snapshot(workspace, tables, "2025-12-19", "2025-12-19")
     zones = snapshots.feeds_to_snapshot(workspace, tables, "2025-12-19", "2025-12-19")
 
-    assert tuples(
-        zones, "zone_id", "avg_demand_mw", "temp_rows", "passed"
-    ) == [("north", 600.0, 1, True), ("twin", 600.0, 1, True)]
+    assert tuples(zones, "zone_id", "avg_demand_mw", "temp_rows", "passed") == [
+        ("north", 600.0, 1, True),
+        ("twin", 600.0, 1, True),
+    ]
     log = sorted(records(workspace.run_log.read()), key=lambda entry: entry["run_id"])
     assert [entry["step_name"] for entry in log] == ["weather", "grid", "price", "export", "export", "validate"]
     assert [entry["status"] for entry in log].count("failure") == 1

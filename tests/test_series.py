@@ -105,9 +105,8 @@ def test_percentiles_equal_numpy(spark, either_layout):
         "pair": np.array([1.0, 2.0]),
     }
     levels = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-    values = [
-        (name, float(x)) for name, group in groups.items() for x in group
-    ] + [("ties", None), ("empty", None)] * 50
+    values = [(name, float(x)) for name, group in groups.items() for x in group]
+    values += [("ties", None), ("empty", None)] * 50
     rows = frame(spark, "zone_id string, x double", values)
     expected = [
         {"zone_id": name, "top": float(group.max()), **{p: float(np.quantile(group, q)) for p, q in levels.items()}}

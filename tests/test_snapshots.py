@@ -87,9 +87,10 @@ def test_import_types_the_rows_and_reports_the_rest(workspace, files):
         ("reordered.csv", "z", at("2025-01-01"), 7.0, 99.0, 20.5, 5.0, 50.0, 3.0, 0.0)
     ]
     assert rows.count() == 8
-    assert tuples(
-        workspace.load("reports/refused_snapshot_files").rows, "file_name"
-    ) == [("empty.csv",), ("narrow.csv",)]
+    assert tuples(workspace.load("reports/refused_snapshot_files").rows, "file_name") == [
+        ("empty.csv",),
+        ("narrow.csv",),
+    ]
     assert tuples(workspace.load("reports/undated_snapshot_lines").rows) == [("bad.csv", "soon,z,-2")]
 
 

@@ -76,11 +76,17 @@ def import_snapshots(workspace: Workspace, files: SnapshotFiles) -> DataFrame:
     return imported.rows
 
 
-def validate_snapshots(workspace: Workspace, files: SnapshotFiles, strict: bool = True) -> DataFrame:
+def validate_snapshots(
+    workspace: Workspace,
+    files: SnapshotFiles,
+    strict: bool = True,
+    min_rows: int = snapshot_gates.EXPECTED_ROWS[0],
+    max_rows: int = snapshot_gates.EXPECTED_ROWS[1],
+) -> DataFrame:
     """Write the validation report of snapshot files; if strict, then fail if any offends a fatal gate."""
     report = workspace.report(
         "snapshot_validation",
-        snapshot_gates.gate_results(files),
+        snapshot_gates.gate_results(files, (min_rows, max_rows)),
         failed_gates="count_if(severity = 'fatal' AND n_bad > 0)",
         warnings="count_if(severity = 'warn' AND n_bad > 0)",
     )

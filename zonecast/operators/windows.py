@@ -47,24 +47,28 @@ def rolling_moments(column: str, widths: Sequence[int]) -> list[Step]:
     every row; pooling a window from a few lagged narrower ones is several times faster, as
     accurate, and leaves equal values with a deviation of exactly 0.
     """
-    steps = []
-    for narrow, wide in pairwise([1, *widths]):
-        if wide <= narrow or wide % narrow:
-            raise ValueError(f"a window of {wide} rows cannot be pooled from windows of {narrow}")
-        mean, scatter, tiles = f"_mean_{narrow}" if narrow > 1 else column, f"_scatter_{narrow}", wide // narrow
-        means = {f"_mean_{narrow}_{tile}": lag(mean, tile * narrow) for tile in range(1, tiles)}
-        scatters = {f"{scatter}_{tile}": lag(scatter, tile * narrow) for tile in range(1, tiles) if narrow > 1}
-
-        shifts = [f"({earlier} - {mean})" for earlier in means]
-        total = f"({' + '.join(shifts)})"
-        between = f"{' + '.join(f'{shift} * {shift}' for shift in shifts)} - {total} * {total} / {tiles}"
-        within = " + ".join([scatter, *scatters]) if scatters else "0"
-        pooled = {
-            f"_mean_{wide}": f"{mean} + {total} / {tiles}",
-            f"_scatter_{wide}": f"{within} + {narrow} * ({between})",
-        }
-        steps += [means | scatters, {name: Windowed(sql) for name, sql in pooled.items()}]
-    return steps
+    return [step for narrow, wide in pairwise([1, *widths]) for step in _widen(column, narrow, wide)]
+
+
+def _widen(column: str, narrow: int, wide: int) -> list[Step]:
+    """The mean and scatter (the sum of squared distances from it) of a window, from those of its tiles."""
+    tiles, rest = divmod(wide, narrow)
+    if tiles < 2 or rest:
+        raise ValueError(f"a window of {wide} rows cannot be pooled from windows of {narrow}")
+    mean, scatter = (f"_mean_{narrow}", f"_scatter_{narrow}") if narrow > 1 else (column, "0")
+    means = {f"_mean_{narrow}_{tile}": lag(mean, tile * narrow) for tile in range(1, tiles)}
+    scatters = {f"_scatter_{narrow}_{tile}": lag(scatter, tile * narrow) for tile in range(1, tiles) if narrow > 1}
+
+    # Distances are taken from the current tile's mean, so that large levels do not cancel.
+    shifts = [f"({earlier} - {mean})" for earlier in means]
+    total = f"({' + '.join(shifts)})"
+    between = f"{' + '.join(f'{shift} * {shift}' for shift in shifts)} - {total} * {total} / {tiles}"
+    within = " + ".join([scatter, *scatters])
+    pooled = {
+        f"_mean_{wide}": Windowed(f"{mean} + {total} / {tiles}"),
+        f"_scatter_{wide}": Windowed(f"{within} + {narrow} * ({between})"),
+    }
+    return [means | scatters, pooled]
 
 
 def rolling_mean(width: int, tolerance: float = 1e-12) -> Windowed:

@@ -59,9 +59,8 @@ def thresholds(
 
 def frame_thresholds(frames: ModelFrames, zone_ids: DataFrame | None = None) -> DataFrame:
     """The :func:`thresholds` straight from the model frames."""
-    demand, price = history_levels(
-        frames.demand, frames.series, DEMAND
-    ), history_levels(frames.price, frames.series, PRICE)
+    demand = history_levels(frames.demand, frames.series, DEMAND)
+    price = history_levels(frames.price, frames.series, PRICE)
     return thresholds(demand, price, zone_ids)
 
 

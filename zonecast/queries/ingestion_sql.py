@@ -1,8 +1,17 @@
 """The results of :mod:`zonecast.queries.ingestion` in DuckDB SQL."""
 
-from zonecast.queries.common_sql import LOAD, QUOTES, WEATHER, each, finite, local, number, time, utc
+from zonecast.queries.common_sql import LOAD, QUOTES, WEATHER, each, finite, local, number, select_list, time, utc
 
-_WEATHER_LISTS = dict(zip(WEATHER, ("temperature_2m", "relative_humidity_2m", "wind_speed_10m", "precipitation")))
+_WEATHER_LISTS = ("temperature_2m", "relative_humidity_2m", "wind_speed_10m", "precipitation")
+_WEATHER_VALUES = select_list(
+    {name: f"unnest(body ->> '$.hourly.{field}[*]')" for name, field in zip(WEATHER, _WEATHER_LISTS, strict=True)}
+)
+_LISTS_ALIGN = each(
+    "(json_type(body, '$.hourly.{0}') IS DISTINCT FROM 'ARRAY'"
+    " OR json_array_length(body, '$.hourly.{0}') = len(times))",
+    _WEATHER_LISTS,
+    " AND ",
+)
 
 FEEDS = f"""{QUOTES},
 pages AS (
@@ -33,20 +42,9 @@ pages AS (
             {time("written")} AS ts, {each(number("{0}") + " AS {0}", WEATHER)}
         FROM (
             SELECT page_id, feed_key, fetched_at, unnest(range(len(times))) AS entry_no, unnest(times) AS written,
-                {
-                    ", ".join(
-                        f"unnest(body ->> '$.hourly.{field}[*]') AS {name}" for name, field in _WEATHER_LISTS.items()
-                    )
-                }
+                {_WEATHER_VALUES}
             FROM (SELECT *, body ->> '$.hourly.time[*]' AS times FROM pages WHERE feed = 'weather')
-            WHERE {
-    each(
-        "(json_type(body, '$.hourly.{0}') IS DISTINCT FROM 'ARRAY'"
-        " OR json_array_length(body, '$.hourly.{0}') = len(times))",
-        _WEATHER_LISTS.values(),
-        " AND ",
-    )
-}
+            WHERE {_LISTS_ALIGN}
         )
     ) WHERE ts IS NOT NULL
 ), stored_load AS (

@@ -29,7 +29,7 @@ class FileSet:
         """One row per file, with ``modified_at`` and the bytes as ``content``."""
         files = project(self._files, uri="_metadata.file_path", modified_at="modificationTime", content="content")
         empty = self._empty_files(files)
-        files = files.unionByName(empty) if empty else files
+        files = files if empty is None else files.unionByName(empty)
         return project(files, "modified_at", "content", file_name=self._relative("uri"))
 
     def lines(self) -> DataFrame:

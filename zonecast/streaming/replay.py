@@ -36,7 +36,7 @@ def replay(
             write_rows(tables[index].where(f"{numbers[index]} = {delivery}"), (root / f"due-{index}").path)
 
         def preparations(delivery: int) -> list[Callable[[], None]]:
-            return [partial(prepare, delivery, index) for index in range(len(tables)) if delivery < deliveries]
+            return [partial(prepare, delivery, index) for index in range(len(tables))] if delivery < deliveries else []
 
         def run_job() -> None:
             job(*(landing.path for landing in landings)).awaitTermination()
