@@ -1,4 +1,4 @@
-"""Scalar expressions: reading text, clock arithmetic and rounding."""
+"""Scalar expressions: reading text, clock arithmetic and rounding. The bad texts are made up."""
 
 from datetime import date
 
