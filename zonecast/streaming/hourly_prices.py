@@ -7,11 +7,11 @@ live in the stored table, so open hours can be read at once and the query holds
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.clock import day_number, floor_hour, plus_hours
-from zonecast.functions.expressions import aggregate, derive, named, project
+from zonecast.functions.expressions import aggregate, derive, project
 from zonecast.operators.upsert import add, greatest, least
 from zonecast.sources import price_feed
 from zonecast.storage.keyed_table import TableLayout
@@ -35,6 +35,11 @@ HOURLY_PRICES = TableLayout(
     slice_by=day_number("hour_start"),
 )
 _RULES = {"n_quotes": add, "lmp_sum": add, "min_lmp": least, "max_lmp": greatest, "last_fetched_at": greatest}
+_BATCH_FIGURES = {
+    "days": f"collect_set(IF(n_quotes > 0, {HOURLY_PRICES.slice_by}, NULL))",
+    "size": "count(n_quotes)",
+    "late": "coalesce(sum(n_late), 0)",
+}
 
 
 def roll_up_prices(
@@ -46,12 +51,15 @@ def roll_up_prices(
     def process(quotes: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
             return
-        late = Observation()
-        hours = _hour_totals(quotes, lateness_hours).observe(late, *named(late_quotes="coalesce(sum(n_late), 0)"))
-        with workspace.run_log.step("price_stream", "hourly_prices", 1) as entry:
-            done = table.upsert(hours.where("n_quotes > 0").drop("n_late"), _RULES, batch_id)
-            workspace.report_figures(f"late_quotes/batch_{batch_id}", late.get)
-            entry.update(done.summary(), message=f"{late.get['late_quotes']} late quotes left out")
+        with (
+            workspace.run_log.step("price_stream", "hourly_prices", 1) as entry,
+            staged(_hour_totals(quotes, lateness_hours), **_BATCH_FIGURES) as (hours, found),
+        ):
+            # Reported first, since a batch that has been applied is skipped after a restart.
+            workspace.report_figures(f"late_quotes/batch_{batch_id}", {"late_quotes": found["late"]})
+            timely = hours.where("n_quotes > 0").drop("n_late")
+            done = table.upsert_measured(timely, found["days"], found["size"], _RULES, batch_id)
+            entry.update(done.summary(), message=f"{found['late']} late quotes left out")
 
     quotes = read_landing(workspace.spark, quotes_folder, "price_quotes")
     return start(quotes.writeStream.foreachBatch(process), workspace, "hourly_prices", every)
