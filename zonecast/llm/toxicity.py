@@ -63,7 +63,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
     lists = table["totals"].combine_chunks()
     totals = Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
     law = ExtremeValueLaw.fit(totals.values[~toxic[totals.owners]], int(n_tokens[~toxic].sum()))
-    evidence = _evidence(Ragged(law.surprise(totals.values, n_tokens[totals.owners]), totals.offsets))
+    evidence = _evidence(_surprises(law, totals, n_tokens))
     return ToxicityModel(lexicon, law, *fit_logistic(np.log1p(evidence), toxic))
 
 
@@ -140,6 +140,11 @@ def _scan_examples(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
     return rows.mapInArrow(scan, "doc_id bigint, toxic boolean, n_tokens bigint, totals array<double>")
 
 
+def _surprises(law: ExtremeValueLaw, totals: Ragged, n_tokens: np.ndarray) -> Ragged:
+    """However seldom clean texts have a segment at all, none counts for more than its own log-odds."""
+    return Ragged(np.minimum(law.surprise(totals.values, n_tokens[totals.owners]), totals.values), totals.offsets)
+
+
 def _evidence(surprises: Ragged) -> np.ndarray:
     """Per text, the summed surprise of its significant segments, or failing those that of its best."""
     best = np.zeros(len(surprises))
@@ -155,7 +160,7 @@ def _scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[pa.StringArr
         spans = words(texts)
         scores = score_tokens(spans, np.zeros(len(texts), int))
         totals, firsts, lasts = maximal_segments(scores)
-        surprises = Ragged(law.surprise(totals.values, scores.lengths[totals.owners]), totals.offsets)
+        surprises = _surprises(law, totals, scores.lengths)
         evidence = _evidence(surprises)
 
         significant = surprises.values >= -np.log(SIGNIFICANCE)
