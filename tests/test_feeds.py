@@ -40,7 +40,7 @@ def test_unreadable_pages_give_no_rows_and_are_reported_once(spark):
     broken = [(number, "load", "RN", at(EARLY), body) for number, body in enumerate(bodies, 2)]
     pages = frame(spark, "feed_pages", [good, load_page(9, EARLY, []), *broken, *broken])
     assert tuples(load_feed.records(pages), "page_id") == [(1,)]
-    assert tuples(load_feed.rejected_pages(pages), "page_id", "reason") == [
+    assert tuples(load_feed.PAGES.rejected(pages), "page_id", "reason") == [
         (2, "invalid_json"),
         (3, "invalid_json"),
         (4, "invalid_json"),
@@ -63,7 +63,7 @@ def test_absent_weather_lists_lose_no_rows_but_misaligned_ones_lose_the_page(spa
         (2, None, None, False),
     ]
     assert tuples(weather_feed.latest_hours(pages), "ts", "temp_c") == [(at(H1), None)]
-    assert tuples(weather_feed.rejected_pages(pages), "page_id", "reason") == [
+    assert tuples(weather_feed.PAGES.rejected(pages), "page_id", "reason") == [
         (2, "unequal_lists"),
         (3, "no_time_list"),
     ]
@@ -128,3 +128,16 @@ def test_bad_day_ranges_are_refused(days):
 def test_a_database_read_uses_at_most_one_connection_per_day():
     options = jdbc_options("jdbc:example", "hourly", date(2025, 1, 1), date(2025, 1, 3))
     assert (options["numPartitions"], options["upperBound"]) == ("3", "2025-01-03 23:59:59")
+
+
+@pytest.mark.parametrize(
+    ("feed", "page"),
+    [(load_feed, load_page(1, EARLY, [(H1, "D", 5)])), (weather_feed, weather_page(1, EARLY, [H1]))],
+    ids=["load", "weather"],
+)
+def test_a_page_with_a_tail_is_rejected_and_one_with_a_repeated_key_is_not(spark, feed, page):
+    bodies = [page[4] + ',"x":1', page[4] + "}] <html>", '{"response": 0, "hourly": 0, ' + page[4][1:]]
+    rows = [(n, page[1], f"key{n}", page[3], body) for n, body in enumerate(bodies)]
+    pages = frame(spark.newSession(), "feed_pages", rows)
+    assert [row[:2] for row in tuples(feed.latest_hours(pages))] == [("key2", at(H1))]
+    assert tuples(feed.PAGES.rejected(pages), "page_id", "reason") == [(0, "invalid_json"), (1, "invalid_json")]

@@ -5,6 +5,7 @@ from datetime import date
 from tests.helpers import at, frame, tuples
 from zonecast.functions import clock, numbers, parsing, signals
 from zonecast.functions.expressions import project, text
+from zonecast.sources.json_bodies import parse_bodies
 
 
 def evaluate(spark, kind, sql, inputs):
@@ -61,11 +62,13 @@ def test_only_finite_values_stay(spark):
     assert evaluate(spark, "double", parsing.finite("x"), values) == [1.5, 0.0, None, None, None, None]
 
 
-def test_json_must_be_valid_to_its_end(spark):
+def test_json_must_be_exactly_one_value(spark):
     # The broken bodies are made up for the test.
     broken = [None, "", '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}', "{'a': 1}", "<html>"]
-    sql = parsing.json_field(parsing.json_document("x"), "a")
-    check(spark, "string", sql, {' {"a": 1}\n': "1", '{"b": [], "a": "é"}': "é"} | dict.fromkeys(broken))
+    broken += ['{"a": 1},"x":1', '{"a": 1}}] <html>', '{"a": 1}] <html>', '{"a": 1},"x"]', '{"a": 1},{"a": 2}']
+    expected = {' {"a": 1}\n': "1", '{"b": [], "a": "é"}': "é", '{"a": 1, "a": 2}': "2"} | dict.fromkeys(broken)
+    bodies = frame(spark.newSession(), "given string, body string", [(body, body) for body in expected])
+    assert dict(parse_bodies(bodies).selectExpr("given", parsing.json_field("document", "a")).collect()) == expected
 
 
 def test_local_days_follow_daylight_saving(spark):

@@ -8,6 +8,7 @@ from tests.helpers import at, frame, records, tuples
 from tests.samples import ZONES, load_page, quote, weather_page
 from zonecast.jobs import ingest, snapshots
 from zonecast.plans import monitoring
+from zonecast.storage.keyed_table import KeyedTable
 
 AS_OF = at("2025-12-19 03:10")
 HOUR = "2025-12-19T01"
@@ -54,6 +55,43 @@ def test_a_cycle_can_be_repeated_and_logs_every_step(workspace, tables):
     assert tuples(workspace.load("reports/rejected_pages/weather").rows, "page_id", "reason") == [(4, "invalid_json")]
 
 
+def test_a_refresh_opens_only_new_pages_but_uses_old_ones_that_reach_its_range(spark, workspace, tables):
+    def refresh(pages, as_of):
+        ingest.refresh_weather(workspace, {"feed_pages": frame(spark, "feed_pages", pages)}, as_of)
+        return tuples(workspace.table(ingest.WEATHER).read(), "temp_c")
+
+    old = weather_page(7, "2025-01-01 00:00", ["2025-01-01T00", "2025-12-20T00"], temperature_2m=[1, 2])
+    assert refresh([old], AS_OF) == []
+
+    # If the old page were opened again, this made-up body would get it rejected.
+    straggler = weather_page(3, "2024-06-01 00:00", [HOUR], temperature_2m=[3])
+    assert refresh([(*old[:4], "<gone>"), straggler], AS_OF + timedelta(days=1)) == [(2.0,), (3.0,)]
+    assert workspace.load("reports/rejected_pages/weather").rows.isEmpty()
+
+
+def test_a_download_with_a_repeated_hour_is_refused_and_the_others_are_accounted_for(spark, workspace):
+    hours = [f"2025-12-19T0{hour}" for hour in range(3)]
+    pages = [
+        *[weather_page(1, "2025-12-19 05:00", hours[:2], temperature_2m=[None, 5])] * 2,
+        weather_page(2, "2025-12-19 06:00", hours[1:], temperature_2m=[9, 9]),
+        weather_page(3, "2025-12-19 06:00", hours[2:], temperature_2m=[9]),
+        weather_page(4, "2025-12-19 07:00", []),
+        weather_page(5, "2025-12-19 08:00", hours, temperature_2m=[1, 5, 2]),
+    ]
+    stored = frame(spark, "weather", [("WX", at(hours[0]), float("nan"))])
+    tables = {"feed_pages": frame(spark, "feed_pages", pages), "weather": stored}
+
+    assert [row[2:] for row in tuples(ingest.apply_weather_downloads(workspace, tables))] == [
+        ("applied", 2, 0, 1, 0, 1, 2),
+        ("refused", 3, 1, 0, 0, 0, 2),
+        ("empty", 0, 0, 0, 0, 0, 2),
+        ("applied", 3, 0, 1, 1, 1, 3),
+    ]
+    assert tuples(workspace.load("reports/refused_downloads").rows, "ts") == [(at(hours[2]),)]
+    ingest.apply_weather_downloads(workspace, tables)
+    assert [temp for _, temp in tuples(workspace.table(ingest.WEATHER).read(), "ts", "temp_c")] == [1.0, 5.0, 2.0]
+
+
 def test_a_failed_step_is_logged_and_ends_the_cycle(workspace, tables):
     del tables["zones"]
     with pytest.raises(KeyError):
@@ -82,21 +120,21 @@ def test_a_price_backfill_reports_its_rows_per_local_day(workspace, tables):
 
 
 def test_a_stopped_weather_backfill_keeps_its_finished_chunks(workspace, tables, monkeypatch):
-    upsert_range, ranges = ingest.weather_history, []
+    upsert, commits = KeyedTable.upsert_measured, []
 
-    def stop_once_at_the_second(workspace, tables, first_day, last_day):
-        ranges.append(str(first_day))
-        if len(ranges) == 2:
+    def stop_once_at_the_second(table, batch, *extent):
+        commits.append(tuples(batch, "temp_c"))
+        if len(commits) == 2:
             raise InterruptedError
-        return upsert_range(workspace, tables, first_day, last_day)
+        return upsert(table, batch, *extent)
 
-    monkeypatch.setattr(ingest, "weather_history", stop_once_at_the_second)
+    monkeypatch.setattr(KeyedTable, "upsert_measured", stop_once_at_the_second)
     with pytest.raises(InterruptedError):
-        ingest.backfill_weather(workspace, tables, "2025-10-01", "2025-11-20", chunks_per_commit=1)
+        ingest.backfill_weather(workspace, tables, "2025-10-01", "2025-11-20")
     assert tuples(workspace.table(ingest.WEATHER).read(), "temp_c") == [(5.0,)]
 
-    account = ingest.backfill_weather(workspace, tables, "2025-10-01", "2025-11-20", chunks_per_commit=1)
-    assert ranges == ["2025-10-01", "2025-11-01", "2025-11-01"]
+    account = ingest.backfill_weather(workspace, tables, "2025-10-01", "2025-11-20")
+    assert commits == [[(5.0,)], [(6.0,)], [(6.0,)]]
     assert sorted(tuples(account, "weather_zone_id", "attempted", "inserted", "stored_rows")) == (
         [("WS", 0, 0, 0)] * 2 + [("WX", 1, 1, 1)] * 2
     )

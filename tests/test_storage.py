@@ -1,12 +1,14 @@
 """Keyed tables, versioned outputs and the run log."""
 
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.helpers import assert_same, at, frame, tuples
-from zonecast.errors import MissingInput, WriteConflict
+from zonecast.errors import DataQualityError, MissingInput, WriteConflict
 from zonecast.operators.upsert import add, keep_known, last_per_key
 from zonecast.storage.keyed_table import TableLayout
 from zonecast.storage.scratch import materialize, staged
@@ -93,6 +95,31 @@ def test_an_output_that_was_never_written_is_missing(workspace):
         workspace.load("frames/calendar")
 
 
+def test_a_batch_with_a_repeated_key_is_refused_and_changes_nothing(spark, table):
+    with pytest.raises(DataQualityError, match="2025-01-03.*more than once"):
+        table.upsert(frame(spark, SCHEMA, [("z", DAY_2, 7.0), *[("z", DAY_3, 1.0)] * 2]))
+    assert set(tuples(table.read())) == set(SEED)
+
+
+def test_a_stopped_run_is_resumed_only_by_the_very_next_run_with_its_inputs(workspace):
+    done = []
+    for inputs in "aaba":
+        with pytest.raises(InterruptedError), workspace.resumable("job", inputs) as progress:
+            progress.once("first", partial(done.append, inputs))
+            raise InterruptedError
+    assert done == ["a", "b", "a"]
+
+
+def test_compacting_the_run_log_keeps_its_rows(workspace):
+    for number in range(3):
+        with workspace.run_log.step("flow", "step", number):
+            pass
+    before = tuples(workspace.run_log.read())
+    for _ in range(2):
+        workspace.run_log.compact(before=date.max)
+    assert tuples(workspace.run_log.read()) == before and len(workspace.run_log.read().inputFiles()) == 1
+
+
 def test_a_stopped_run_resumes_and_a_finished_one_starts_afresh(workspace):
     done = []
 

@@ -1,5 +1,7 @@
 """Streaming jobs across batch borders, late arrivals and restarts in the middle of a batch."""
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import pytest
 
 from tests.helpers import arrow_table, assert_same, at, frame, run_sql, tuples, write_tables
 from tests.samples import ZONES, history, load_page, model, quote, stump, weather_page
+from zonecast.jobs import ingest
 from zonecast.jobs.ingest import GRID_LOAD, WEATHER
 from zonecast.queries import streams_sql
 from zonecast.streaming import decision_view, demand_features, feed_upserts, hourly_prices, price_forecasts, readings
@@ -16,7 +19,10 @@ EARLY, LATE, HOUR = "2025-12-18 10:10", "2025-12-18 11:10", "2025-12-18T01"
 
 
 class Stream:
-    """Lands rows for a job and runs it, each time as a fresh query on the same checkpoint."""
+    """Lands rows for a job and runs it, each time as a fresh query on the same checkpoint.
+
+    Each delivery's files are 30 days older than those before, like a backfill that was copied in with its times.
+    """
 
     def __init__(self, workspace, job, *tables):
         self._root, self._job, self._landed = Path(workspace.root.path), job, 0
@@ -27,7 +33,9 @@ class Stream:
     def deliver(self, **tables):
         self._landed += 1
         for table, rows in tables.items():
-            pq.write_table(arrow_table(table, rows), self._folders[table] / f"{self._landed}.parquet")
+            file = self._folders[table] / f"{self._landed}.parquet"
+            pq.write_table(arrow_table(table, rows), file)
+            os.utime(file, (time.time() - (self._landed - 1) * 30 * 86_400,) * 2)
         query = self._job(*map(str, self._folders.values()))
         query.awaitTermination()
         return query
@@ -75,6 +83,25 @@ def test_feeds_merge_by_download_whatever_the_order_of_arrival(spark, workspace)
     assert tuples(workspace.run_log.read().where("step_name = 'price'"), "attempted") == [(0,), (1,), (1,)]
 
 
+def test_batch_jobs_and_the_stream_keep_each_other_s_revisions(spark, workspace):
+    def downloads(page_id, fetched_at, hours, value):
+        pages = [
+            weather_page(page_id, fetched_at, hours, temperature_2m=[value] * len(hours)),
+            load_page(page_id + 1, fetched_at, [(hour, "D", value) for hour in hours]),
+        ]
+        return {"feed_pages": pages, "price_quotes": [quote(fetched_at, hour, value) for hour in hours]}
+
+    other_hour, tables = "2025-12-18T02", {"zones": frame(spark, "zones", ZONES[:1])}
+    stream = Stream(workspace, partial(feed_upserts.upsert_feeds, workspace, tables), "feed_pages", "price_quotes")
+    stream.deliver(**downloads(10, LATE, [HOUR], 20.0))
+    landed = {name: frame(spark, name, rows) for name, rows in downloads(20, LATE, [other_hour], 20.0).items()}
+    ingest.hourly_cycle(workspace, tables | landed, at(LATE))
+    stream.deliver(**downloads(1, EARLY, [HOUR, other_hour], 10.0))
+
+    assert tuples(workspace.table(WEATHER).read(), "temp_c") == [(20.0,)] * 2
+    assert tuples(workspace.table(GRID_LOAD).read(), "demand_mw", "price_per_mwh") == [(20.0, 20.0)] * 2
+
+
 def test_only_quotes_fetched_more_than_48_hours_late_are_left_out(workspace):
     stream = Stream(workspace, partial(hourly_prices.roll_up_prices, workspace), "price_quotes")
     stream.deliver(price_quotes=[quote(EARLY, HOUR, 10.0), quote(EARLY, "2026-06-01T00", 1.0)])
@@ -126,14 +153,15 @@ def test_a_new_hour_rewrites_only_its_own_day(spark, workspace):
     assert tuples(rewritten, "ts", "demand_lag_168") == [(rows[-1][1], rows[-169][2])]
 
 
-def test_price_forecasts_do_not_depend_on_batch_borders(spark, workspace, tmp_path):
+def test_price_forecasts_do_not_depend_on_batch_borders(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(price_forecasts, "MERGED_AT_ONCE", 2)
     rows = history("a", "2025-01-01", 70)
     rows[40] = (*rows[40][:4], float("nan"))
     rows[50] = (*rows[50][:2], 0.0, *rows[50][3:])
     saved = [model(1, "a", "price_1h", ["price_roll_mean_24", "demand_mw"], [stump(0, 40.0, 35.0, 90.0)])]
     job = partial(price_forecasts.forecast_prices, workspace, frame(spark, "saved_models", saved))
     stream = Stream(workspace, job, "hourly_snapshot")
-    for batch in (rows[:10], rows[9:45], rows[44:]):
+    for batch in (rows[:10], rows[9:45], rows[44:] + rows[:1]):
         stream.deliver(hourly_snapshot=batch)
     stream.repeat_last_batch()
 
@@ -141,6 +169,8 @@ def test_price_forecasts_do_not_depend_on_batch_borders(spark, workspace, tmp_pa
     expected = run_sql(data_dir, streams_sql.STREAM_PRICE_FORECASTS)
     assert len(expected) == 70 - 24 - 2
     assert_same(price_forecasts.stored_forecasts(workspace), expected)
+    assert len({Path(file).parent for file in price_forecasts.stored_forecasts(workspace).inputFiles()}) == 2
+    assert [tuples(report.rows) for report in workspace.outputs("reports/late_hours")] == [[], [], [rows[0][:2]]]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])

@@ -39,16 +39,6 @@ def readable_time(column: str) -> str:
     )
 
 
-def json_document(column: str, schema: str = "variant") -> str:
-    """JSON text read into ``schema``: null if the text is invalid, null fields where a shape differs.
-
-    The parser stops after the first value, so the text is nested in a wrapper that trailing
-    garbage makes invalid.
-    """
-    wrapped = f"""try_parse_json(concat('[{{"document":', {column}, '}}]'))"""
-    return f"try_variant_get({wrapped}, '$[0].document', '{schema}')"
-
-
 def json_field(document: str, path: str, schema: str = "string") -> str:
     """A part of a parsed document; null if it is absent or has another shape."""
     return f"try_variant_get({document}, '$.{path}', '{schema}')"

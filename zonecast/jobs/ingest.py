@@ -6,32 +6,44 @@ run log. A workspace that has no stored table yet starts from the input table of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
-from zonecast.functions.clock import LOCAL_TIME_ZONE, as_utc, instant, local_day
-from zonecast.functions.expressions import aggregate, derive
+from zonecast.functions.clock import LOCAL_TIME_ZONE, as_utc, day_number, instant, local_day, utc_day
+from zonecast.functions.expressions import aggregate, derive, project
+from zonecast.operators.sizing import spread
 from zonecast.operators.upsert import MergeRule, keep_known
 from zonecast.parallel import concurrently
-from zonecast.plans import feed_batches
+from zonecast.plans import feed_batches, ledger
 from zonecast.plans.feed_batches import Days, day_range
 from zonecast.plans.hourly import finite_values
-from zonecast.sources import jdbc, load_feed, weather_feed
+from zonecast.sources import jdbc, load_feed, price_feed, weather_feed
+from zonecast.sources.json_bodies import PageFormat
 from zonecast.sources.tables import LOAD_MEASURES, WEATHER_MEASURES, Tables
 from zonecast.storage.keyed_table import KeyedTable, TableLayout, Upserted
+from zonecast.storage.page_store import PageStore
+from zonecast.storage.scratch import staged
 from zonecast.storage.workspace import Workspace
 
 _KEY = {"zone_id": "string", "ts": "timestamp"}
 GRID_LOAD = TableLayout(
-    "grid_load", {**_KEY, "region_name": "string", **dict.fromkeys(LOAD_MEASURES, "double"), "source_name": "string"}
+    "grid_load",
+    {**_KEY, "region_name": "string", **dict.fromkeys(LOAD_MEASURES, "double"), "source_name": "string"},
+    origins={
+        "demand_reading": load_feed.READING_SCHEMA,
+        "forecast_reading": load_feed.READING_SCHEMA,
+        "price_totals": price_feed.TOTALS_SCHEMA,
+    },
+)
+WEATHER = TableLayout(
+    "weather", {**_KEY, **dict.fromkeys(WEATHER_MEASURES, "double")}, origins={"revision": weather_feed.REVISION_SCHEMA}
 )
-WEATHER = TableLayout("weather", {**_KEY, **dict.fromkeys(WEATHER_MEASURES, "double")})
 
 DEFAULT_HISTORY = timedelta(days=180)
 HOURLY_WORKFLOW = "hourly_refresh"
@@ -39,16 +51,16 @@ HOURLY_WORKFLOW = "hourly_refresh"
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's step in the run log, the table that it writes, and how its unreadable pages are found."""
+    """A feed's step in the run log, the table that it writes, and the format of its pages if it lands any."""
 
     step_name: str
     step_no: int
     layout: TableLayout
-    rejected_pages: Callable[[DataFrame], DataFrame] | None = None
+    pages: PageFormat | None = None
 
 
-WEATHER_FEED = Feed("weather", 1, WEATHER, weather_feed.rejected_pages)
-LOAD_FEED = Feed("grid", 2, GRID_LOAD, load_feed.rejected_pages)
+WEATHER_FEED = Feed("weather", 1, WEATHER, weather_feed.PAGES)
+LOAD_FEED = Feed("grid", 2, GRID_LOAD, load_feed.PAGES)
 PRICE_FEED = Feed("price", 3, GRID_LOAD)
 
 
@@ -77,7 +89,7 @@ def load_history(
     if end < start:
         raise ValueError(f"the end {end} lies before the start {start}")
     with _step(workspace, tables, LOAD_FEED, "load_history") as step:
-        return step.upsert(feed_batches.load_batch(step.landed("feed_pages"), tables["zones"], start, end))
+        return step.upsert(feed_batches.load_batch(step.all_pages(), tables["zones"], start, end))
 
 
 def refresh_load(
@@ -88,7 +100,7 @@ def refresh_load(
     end = _floor_hour(as_of)
     start = end - timedelta(hours=lookback_hours)
     with _step(workspace, tables, LOAD_FEED, HOURLY_WORKFLOW, as_of) as step:
-        return step.upsert(feed_batches.load_batch(step.landed("feed_pages"), tables["zones"], start, end))
+        return step.upsert(feed_batches.load_batch(step.pages_covering(start, end), tables["zones"], start, end))
 
 
 def backfill_prices(workspace: Workspace, tables: Tables, first_day: date, last_day: date) -> Upserted:
@@ -114,7 +126,7 @@ def weather_history(workspace: Workspace, tables: Tables, first_day: date, last_
     """Upsert the weather of a range of UTC days."""
     days = day_range(first_day, last_day)
     with _step(workspace, tables, WEATHER_FEED, "weather_history") as step:
-        return step.upsert(feed_batches.weather_batch(step.landed("feed_pages"), days))
+        return step.upsert(feed_batches.weather_batch(step.all_pages(), days))
 
 
 def refresh_weather(workspace: Workspace, tables: Tables, as_of: datetime | None = None) -> Upserted:
@@ -122,35 +134,61 @@ def refresh_weather(workspace: Workspace, tables: Tables, as_of: datetime | None
     as_of = _moment(as_of)
     days = (as_of.date() - timedelta(days=2), as_of.date())
     with _step(workspace, tables, WEATHER_FEED, HOURLY_WORKFLOW, as_of) as step:
-        return step.upsert(feed_batches.weather_batch(step.landed("feed_pages"), days))
+        pages = step.pages_covering(datetime.combine(days[0], time.min), datetime.combine(days[1], time.max))
+        return step.upsert(feed_batches.weather_batch(pages, days))
 
 
-def backfill_weather(
-    workspace: Workspace, tables: Tables, first_day: date, last_day: date, chunks_per_commit: int = 12
-) -> DataFrame:
+def backfill_weather(workspace: Workspace, tables: Tables, first_day: date, last_day: date) -> DataFrame:
     """Upsert a long range of weather in month-sized chunks, and give an account of every chunk.
 
-    Each commit covers whole chunks and costs one pass over the pages. Run again with the same
-    arguments, a stopped backfill goes on after its last commit.
+    The pages are read once, and each chunk is a commit of its own. Run again with the same days, a
+    stopped backfill goes on after its last chunk.
     """
-    first_day, last_day = day_range(first_day, last_day)
-    chunks = feed_batches.month_chunks((first_day, last_day))
-
-    def commit(group: list[Days]) -> dict:
-        return asdict(weather_history(workspace, tables, group[0][0], group[-1][1]))
-
-    with workspace.resumable(f"weather_backfill_{first_day}_{last_day}") as run:
-        groups = (chunks[start : start + chunks_per_commit] for start in range(0, len(chunks), chunks_per_commit))
-        commits = [Upserted(**run.stage(f"{group[0][0]}_{group[-1][1]}", partial(commit, group))) for group in groups]
-        table = workspace.table(WEATHER)
+    days = day_range(first_day, last_day)
+    chunks, table = feed_batches.month_chunks(days), stored_table(workspace, tables, WEATHER)
+    members = {str(chunk[0]): feed_batches.within(utc_day("ts"), chunk) for chunk in chunks}
+    touched = {name: f"collect_set(IF({member}, {day_number('ts')}, NULL))" for name, member in members.items()}
+    with (
+        workspace.resumable(f"weather_backfill_{days[0]}_{days[1]}") as run,
+        _step(workspace, tables, WEATHER_FEED, "weather_backfill") as step,
+    ):
+        hours = derive(feed_batches.weather_batch(step.all_pages(), days), day=utc_day("ts"))
+        hours = hours.sortWithinPartitions("day")
+        hours, extent = step.cleanup.enter_context(staged(hours, size="count(*)", **touched))
+
+        def commit(chunk: Days) -> dict:
+            batch = hours.where(feed_batches.within("day", chunk)).drop("day")
+            return asdict(table.upsert_measured(batch, extent[str(chunk[0])], extent["size"] // len(chunks)))
+
+        commits = [Upserted(**run.stage(str(chunk[0]), partial(commit, chunk))) for chunk in chunks]
+        attempted, inserted = (sum(getattr(done, name) for done in commits) for name in ("attempted", "inserted"))
+        step.log_entry.update(Upserted(attempted, inserted, commits[-1].table_rows, None).summary())
+        step.report_rejected_pages()
         account = feed_batches.chunk_account(tables["zones"], chunks, table.written_by(*commits), table.read())
         return workspace.report("weather_backfill", account, "csv").rows
 
 
+def apply_weather_downloads(workspace: Workspace, tables: Tables) -> DataFrame:
+    """Apply each weather download whole or not at all, and give an account of what each changed.
+
+    A download that holds an hour twice is refused and reported with those hours. The effects of all
+    others follow from their order, so they are worked out side by side and written in one commit.
+    """
+    with _step(workspace, tables, WEATHER_FEED, "weather_downloads") as step:
+        pages, before = step.all_pages(), stored_table(workspace, tables, WEATHER).read()
+        with staged(ledger.download_hours(pages)) as (hours, _):
+            repeated = project(hours.where("n_rows > 1"), *ledger.DOWNLOAD, "ts", "n_rows")
+            step.upsert(ledger.final_rows(hours))
+            workspace.report("refused_downloads", repeated)
+            return workspace.report("download_ledger", ledger.account(pages, hours, before)).rows
+
+
 def hourly_cycle(workspace: Workspace, tables: Tables, as_of: datetime | None = None) -> list[Upserted]:
     """Refresh weather, demand and prices in that order; a failed step ends the cycle."""
     as_of = _moment(as_of)
-    return [refresh(workspace, tables, as_of) for refresh in (refresh_weather, refresh_load, refresh_prices)]
+    done = [refresh(workspace, tables, as_of) for refresh in (refresh_weather, refresh_load, refresh_prices)]
+    workspace.run_log.compact(before=datetime.now(UTC).date() - timedelta(days=1))
+    return done
 
 
 def merge_known_values(workspace: Workspace, tables: Tables) -> DataFrame:
@@ -159,7 +197,7 @@ def merge_known_values(workspace: Workspace, tables: Tables) -> DataFrame:
     Returns the table afterwards, with each row's ``outcome``: 'inserted', 'merged' or 'kept'.
     """
     with _step(workspace, tables, LOAD_FEED, "merge_known_values") as step:
-        batch = feed_batches.known_values_batch(tables["feed_pages"], tables["price_quotes"], tables["zones"])
+        batch = feed_batches.known_values_batch(step.all_pages(), tables["price_quotes"], tables["zones"])
         done = step.upsert(batch, dict.fromkeys([*LOAD_MEASURES, "region_name"], keep_known))
         workspace.report_figures(
             "merge_outcomes",
@@ -172,7 +210,7 @@ def merge_known_values(workspace: Workspace, tables: Tables) -> DataFrame:
         return workspace.table(GRID_LOAD).read_outcomes(done)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Step:
     """One feed's step of a job while it runs."""
 
@@ -181,11 +219,26 @@ class _Step:
     feed: Feed
     as_of: datetime | None
     log_entry: dict
+    cleanup: ExitStack
+    rejected: DataFrame | None = None
 
     def landed(self, name: str) -> DataFrame:
         """What had been fetched when the step was due."""
-        rows = self.tables[name]
-        return rows.where(f"fetched_at <= {instant(self.as_of)}") if self.as_of else rows
+        return self._due(self.tables[name])
+
+    def all_pages(self) -> DataFrame:
+        """The feed's landed pages, opened once for the length of the step."""
+        landed = spread(self.landed("feed_pages"), ["page_id"])
+        pages, _ = self.cleanup.enter_context(staged(self.feed.pages.open(landed)))
+        self.rejected = self.feed.pages.rejected(pages)
+        return pages
+
+    def pages_covering(self, start: datetime, end: datetime) -> DataFrame:
+        """The feed's landed pages that reach into a range. Only those that no earlier refresh has seen are opened."""
+        store = PageStore(self.workspace, self.feed.pages)
+        store.absorb(self.landed("feed_pages"))
+        self.rejected = self.feed.pages.rejected(self._due(store.undated()))
+        return self._due(store.covering(start, end))
 
     def upsert(self, batch: DataFrame, rules: Mapping[str, MergeRule] | None = None) -> Upserted:
         """Write the batch, and meanwhile report the pages that could not be read."""
@@ -193,22 +246,25 @@ class _Step:
         def write() -> Upserted:
             return stored_table(self.workspace, self.tables, self.feed.layout).upsert(batch, rules)
 
-        done, _ = concurrently(self.workspace.spark, write, self._report_rejected_pages)
+        done, _ = concurrently(self.workspace.spark, write, self.report_rejected_pages)
         self.log_entry.update(done.summary())
         return done
 
-    def _report_rejected_pages(self) -> None:
-        if self.feed.rejected_pages:
-            rejected = self.feed.rejected_pages(self.landed("feed_pages"))
-            self.workspace.report(f"rejected_pages/{self.feed.step_name}", rejected)
+    def report_rejected_pages(self) -> None:
+        """Replace the feed's report of unreadable pages, if the step has read any pages."""
+        if self.rejected is not None:
+            self.workspace.report(f"rejected_pages/{self.feed.step_name}", self.rejected)
+
+    def _due(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"fetched_at <= {instant(self.as_of)}") if self.as_of else rows
 
 
 @contextmanager
 def _step(
     workspace: Workspace, tables: Tables, feed: Feed, workflow: str, as_of: datetime | None = None
 ) -> Iterator[_Step]:
-    with workspace.run_log.step(workflow, feed.step_name, feed.step_no, as_of) as log_entry:
-        yield _Step(workspace, tables, feed, as_of, log_entry)
+    with workspace.run_log.step(workflow, feed.step_name, feed.step_no, as_of) as log_entry, ExitStack() as cleanup:
+        yield _Step(workspace, tables, feed, as_of, log_entry, cleanup)
 
 
 def _moment(as_of: datetime | None) -> datetime:

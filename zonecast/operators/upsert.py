@@ -42,18 +42,19 @@ def add(stored: str, incoming: str) -> str:
 def upsert(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], rules: Mapping[str, MergeRule] | None = None
 ) -> DataFrame:
-    """Merge ``batch`` into ``stored``; both are unique by key.
+    """Merge ``batch`` into ``stored``, which is unique by key.
 
     The batch's columns overwrite the stored ones unless ``rules`` says otherwise. Columns that the
     batch lacks keep their value, and are null for new keys. ``outcome`` is 'inserted' for a new
     key, 'merged' for a key on both sides, and 'kept' for a row that the batch does not mention.
+    It is 'repeated' for the further rows of a key that the batch holds more than once; a result
+    with such rows must not be stored.
     A rule that needs other columns finds them in the relations ``stored`` and ``incoming``.
     """
-    both = (
-        project(stored, "*", _stored="true")
-        .alias("stored")
-        .join(project(batch, "*", _incoming="true").alias("incoming"), list(keys), "full")
-    )
+    # Numbering the batch's rows uses the shuffle and the sort that the join needs anyway.
+    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {keys[-1]})"
+    incoming = project(batch, "*", _incoming="true", _number=number).alias("incoming")
+    both = project(stored, "*", _stored="true").alias("stored").join(incoming, list(keys), "full")
 
     def merged(column: str) -> str:
         if column in keys:
@@ -63,7 +64,8 @@ def upsert(
         rule = (rules or {}).get(column, overwrite)
         return f"IF(_incoming, {rule(f'stored.{column}', f'incoming.{column}')}, stored.{column})"
 
-    outcome = "CASE WHEN _stored IS NULL THEN 'inserted' WHEN _incoming THEN 'merged' ELSE 'kept' END"
+    outcome = """CASE WHEN _number > 1 THEN 'repeated' WHEN _stored IS NULL THEN 'inserted'
+        WHEN _incoming THEN 'merged' ELSE 'kept' END"""
     return project(both, **{column: merged(column) for column in stored.columns}, **{OUTCOME: outcome})
 
 

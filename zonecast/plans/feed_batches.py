@@ -16,6 +16,8 @@ from zonecast.sources.tables import LOAD_MEASURES, WEATHER_MEASURES
 Days = tuple[date, date]
 """A first and a last day, both included."""
 
+PRICE_TOTALS = record("fetched_at", "n_prices", lmp_sum="coalesce(lmp_sum, 0)")
+
 
 def day_range(first: date | str, last: date | str) -> Days:
     """Check a range of days that may be given as ``yyyy-MM-dd`` text."""
@@ -42,16 +44,15 @@ def within(day: str, days: Days) -> str:
     return f"{day} BETWEEN {calendar_day(days[0])} AND {calendar_day(days[1])}"
 
 
-def weather_batch(pages: DataFrame, days: Days) -> DataFrame:
-    """The latest weather of every hour on the given UTC days."""
-    hours = weather_feed.latest_hours(pages).where(within(utc_day("ts"), days))
-    return project(hours, "zone_id", "ts", *WEATHER_MEASURES)
+def weather_batch(pages: DataFrame, days: Days | None = None) -> DataFrame:
+    """The latest weather of every hour, or of those on the given UTC days, and the ``revision`` that brought it."""
+    hours = weather_feed.latest_hours(pages).where(within(utc_day("ts"), days) if days else "true")
+    return project(hours, "zone_id", "ts", *WEATHER_MEASURES, revision=record(*weather_feed.REVISION_ORDER))
 
 
 def load_batch(pages: DataFrame, zones: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The latest demand and forecast of every hour from ``start`` through ``end``."""
-    hours = load_feed.latest_hours(pages).where(f"ts BETWEEN {instant(start)} AND {instant(end)}")
-    return for_zones(hours.drop("demand_reading", "forecast_reading"), zones)
+    """The latest demand and forecast of every hour from ``start`` through ``end``, and the readings behind them."""
+    return for_zones(load_feed.latest_hours(pages).where(f"ts BETWEEN {instant(start)} AND {instant(end)}"), zones)
 
 
 def for_zones(load_hours: DataFrame, zones: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def price_batch(quotes: DataFrame, days: Days) -> DataFrame:
     earliest, latest = days[0] - timedelta(days=2), days[1] + timedelta(days=3)
     nearby = quotes.where(f"quote_time >= '{earliest}' AND quote_time < '{latest}'")
     hours = price_feed.latest_hours(nearby).where(within(local_day("ts"), days))
-    return project(hours, "zone_id", "ts", "price_per_mwh", source_name="'price_feed'")
+    return project(hours, "zone_id", "ts", "price_per_mwh", source_name="'price_feed'", price_totals=PRICE_TOTALS)
 
 
 def known_values_batch(pages: DataFrame, quotes: DataFrame, zones: DataFrame) -> DataFrame:

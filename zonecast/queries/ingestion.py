@@ -87,6 +87,11 @@ def hourly_ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.run_log.read().drop("run_id")
 
 
+def upsert_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each weather download inserted, updated and left unchanged, or that it was refused for a repeated hour."""
+    return ingest.apply_weather_downloads(Workspace.scratch(spark), TableFolder(spark, data_dir))
+
+
 def upsert_keep_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load table after merging both feeds so that no null replaces a known value."""
     merged = ingest.merge_known_values(Workspace.scratch(spark), TableFolder(spark, data_dir))

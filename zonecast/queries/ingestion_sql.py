@@ -89,7 +89,7 @@ LOAD_RANGE = "ts BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2025-12-21'"
 PRICE_RANGE = f"CAST({local('ts')} AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2025-12-20'"
 WEATHER_RANGE = "CAST(ts AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2025-12-20'"
 
-_AS_OF = "TIMESTAMP '2025-12-19 03:10:00'"
+AS_OF = "TIMESTAMP '2025-12-19 03:10:00'"
 
 
 def _load_due(as_of: str) -> str:
@@ -105,6 +105,9 @@ def _weather_due(as_of: str) -> str:
     return f"fetched_at <= {as_of} AND CAST({as_of} AS DATE) - CAST(ts AS DATE) IN (0, 1, 2)"
 
 
+REFRESHED_LOAD = with_prices(with_load("stored_load", _load_due(AS_OF)), _prices_due(AS_OF))
+REFRESHED_WEATHER = with_weather(_weather_due(AS_OF))
+
 _WHOLE = f"WITH {FEEDS} SELECT * EXCLUDE (written, inserted) FROM"
 _WRITTEN = f"WITH {FEEDS} SELECT * EXCLUDE (written) FROM"
 
@@ -120,9 +123,9 @@ INGEST_LOAD_HISTORY = f"{_WHOLE} {with_load('stored_load', LOAD_RANGE)}"
 INGEST_PRICE_BACKFILL = f"{_WHOLE} {with_prices('stored_load', PRICE_RANGE)}"
 INGEST_WEATHER_HISTORY = f"{_WHOLE} {with_weather(WEATHER_RANGE)}"
 
-INGEST_LOAD_LATEST = f"{_WRITTEN} {with_load('stored_load', _load_due(_AS_OF))} WHERE written"
-INGEST_PRICE_LATEST = f"{_WRITTEN} {with_prices('stored_load', _prices_due(_AS_OF))} WHERE written"
-INGEST_WEATHER_LATEST = f"{_WRITTEN} {with_weather(_weather_due(_AS_OF))} WHERE written"
+INGEST_LOAD_LATEST = f"{_WRITTEN} {with_load('stored_load', _load_due(AS_OF))} WHERE written"
+INGEST_PRICE_LATEST = f"{_WRITTEN} {with_prices('stored_load', _prices_due(AS_OF))} WHERE written"
+INGEST_WEATHER_LATEST = f"{_WRITTEN} {with_weather(_weather_due(AS_OF))} WHERE written"
 
 INGEST_WEATHER_BACKFILL = f"""WITH {FEEDS}, chunks AS (
     SELECT DISTINCT weather_zone_id, CAST(month AS DATE) AS chunk_start,
@@ -136,7 +139,7 @@ FROM chunks LEFT JOIN {with_weather(WEATHER_RANGE)} w
 GROUP BY ALL"""
 
 HOURLY_INGEST_CYCLE = f"""WITH {FEEDS}, steps AS (
-    SELECT {_AS_OF} + to_hours(cycle) AS run_ts, step_name, step_no, target, 3 * cycle + step_no AS turn
+    SELECT {AS_OF} + to_hours(cycle) AS run_ts, step_name, step_no, target, 3 * cycle + step_no AS turn
     FROM range(3) cycles(cycle),
         (VALUES ('weather', 1, 'weather'), ('grid', 2, 'load'), ('price', 3, 'load')) s(step_name, step_no, target)
 ), writes AS (
@@ -164,3 +167,29 @@ UPSERT_KEEP_KNOWN_VALUES = f"""WITH {FEEDS}, incoming AS (
 SELECT zone_id, ts, {each("coalesce(i.{0}, s.{0}) AS {0}", LOAD)},
     CASE WHEN s.ts IS NULL THEN 'inserted' WHEN i.ts IS NULL THEN 'kept' ELSE 'merged' END AS outcome
 FROM stored_load s FULL JOIN incoming i USING (zone_id, ts)"""
+
+UPSERT_BATCH_LEDGER = f"""WITH {FEEDS}, batches AS (
+    SELECT weather_zone_id, fetched_at, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows,
+        count(*) FILTER (n > 1) AS n_duplicate_keys,
+        CASE WHEN n_rows = 0 THEN 'empty' WHEN n_duplicate_keys > 0 THEN 'refused' ELSE 'applied' END AS status
+    FROM (SELECT DISTINCT feed_key AS weather_zone_id, fetched_at FROM pages WHERE feed = 'weather')
+    LEFT JOIN (SELECT weather_zone_id, fetched_at, ts, count(*) AS n FROM weather_entries GROUP BY ALL)
+        USING (weather_zone_id, fetched_at)
+    GROUP BY weather_zone_id, fetched_at
+), versions AS (
+    SELECT weather_zone_id, fetched_at, ts, [{each("{0}", WEATHER)}] AS measures
+    FROM weather_entries JOIN batches USING (weather_zone_id, fetched_at) WHERE status = 'applied'
+    UNION ALL
+    SELECT zone_id, TIMESTAMP '0001-01-01', ts, [{each("{0}", WEATHER)}] FROM stored_weather
+), changes AS (
+    SELECT v.weather_zone_id, v.fetched_at, count(*) - count(earlier.ts) AS inserted,
+        count(earlier.ts) FILTER (earlier.measures IS DISTINCT FROM v.measures) AS updated,
+        count(earlier.ts) FILTER (earlier.measures IS NOT DISTINCT FROM v.measures) AS unchanged
+    FROM versions v ASOF LEFT JOIN versions earlier
+        ON earlier.weather_zone_id = v.weather_zone_id AND earlier.ts = v.ts AND earlier.fetched_at < v.fetched_at
+    GROUP BY ALL
+)
+SELECT b.*, {each("coalesce({0}, 0) AS {0}", ("inserted", "updated", "unchanged"))},
+    (SELECT count(DISTINCT ts) FROM versions WHERE weather_zone_id = b.weather_zone_id AND fetched_at <= b.fetched_at)
+        AS stored_rows
+FROM batches b LEFT JOIN changes USING (weather_zone_id, fetched_at)"""

@@ -9,16 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from zonecast.functions.expressions import aggregate, derive, evaluated_once, project, record
-from zonecast.functions.parsing import json_document, readable_number, readable_time
+from zonecast.functions.parsing import readable_number, readable_time
 from zonecast.operators.sizing import spread
+from zonecast.sources.json_bodies import PageFormat
 
 # Every hourly poll asks for this many past hours again.
 LOOKBACK_HOURS = 48
 
-PAGE_SCHEMA = "struct<response: struct<data: array<struct<period: string, type: string, value: string>>>>"
+PAGES = PageFormat(
+    feed="load",
+    path="response.data",
+    schema="array<struct<period: string, type: string, value: string>>",
+    times="content.period",
+    defect="IF(content IS NULL, 'no_record_list', NULL)",
+)
 READING_SCHEMA = "struct<fetched_at: timestamp, page_order: bigint, record_order: int, value_mw: double>"
 
-_RECORDS = f"{json_document('body', PAGE_SCHEMA)}.response.data"
 # Sorts last for the latest download and, within it, for the earliest page and position.
 _READING = record("fetched_at", page_order="~page_id", record_order="~position", value_mw="value_mw")
 
@@ -28,8 +34,8 @@ def records(pages: DataFrame) -> DataFrame:
 
     ``value_mw`` is null where that value is no number.
     """
-    listed = pages.where("feed = 'load'").selectExpr(
-        "feed_key AS respondent", "fetched_at", "page_id", f"posexplode({_RECORDS}) AS (position, entry)"
+    listed = PAGES.open(pages).selectExpr(
+        "feed_key AS respondent", "fetched_at", "page_id", "posexplode(content) AS (position, entry)"
     )
     return project(
         listed.where("entry.type IN ('D', 'DF') AND entry.value IS NOT NULL"),
@@ -43,13 +49,6 @@ def records(pages: DataFrame) -> DataFrame:
     ).where("ts IS NOT NULL")
 
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """The pages that hold no list of records, with the reason."""
-    reason = f"IF({json_document('body')} IS NULL, 'invalid_json', 'no_record_list')"
-    rejected = pages.where(f"feed = 'load' AND {_RECORDS} IS NULL")
-    return project(rejected, "page_id", "feed", "feed_key", "fetched_at", reason=reason).distinct()
-
-
 def download_hours(pages: DataFrame) -> DataFrame:
     """One row per download and hour, with demand and forecast side by side."""
     hours = aggregate(

@@ -11,6 +11,7 @@ from zonecast.operators.series import Series
 from zonecast.operators.upsert import last_per_key
 
 LOCATION = ("zone_id", "location_id")
+TOTALS_SCHEMA = "struct<fetched_at: timestamp, n_prices: bigint, lmp_sum: double>"
 
 
 def zonal_totals(quotes: DataFrame) -> DataFrame:

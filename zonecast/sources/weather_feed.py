@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from zonecast.functions.expressions import derive, evaluated_once, project
-from zonecast.functions.parsing import json_document, readable_number, readable_time
+from zonecast.functions.parsing import readable_number, readable_time
 from zonecast.operators.sizing import spread
 from zonecast.operators.upsert import last_per_key
+from zonecast.sources.json_bodies import PageFormat
 
 # The feed's name for each stored measure.
 FEED_FIELDS = {
@@ -17,11 +18,16 @@ FEED_FIELDS = {
     "precipitation": "precipitation",
 }
 _LISTS = ", ".join(f"{field}: array<string>" for field in ("time", *FEED_FIELDS.values()))
-PAGE_SCHEMA = f"struct<hourly: struct<{_LISTS}>>"
+_MISALIGNED = " OR ".join(f"array_size(content.{field}) != array_size(content.time)" for field in FEED_FIELDS.values())
+PAGES = PageFormat(
+    feed="weather",
+    path="hourly",
+    schema=f"struct<{_LISTS}>",
+    times="content.time",
+    defect=f"CASE WHEN content.time IS NULL THEN 'no_time_list' WHEN {_MISALIGNED} THEN 'unequal_lists' END",
+)
 REVISION_ORDER = ("fetched_at", "page_id", "entry_no")
-
-_MISALIGNED = " OR ".join(f"array_size(lists.{field}) != array_size(lists.time)" for field in FEED_FIELDS.values())
-_DEFECT = f"CASE WHEN lists.time IS NULL THEN 'no_time_list' WHEN {_MISALIGNED} THEN 'unequal_lists' END"
+REVISION_SCHEMA = "struct<fetched_at: timestamp, page_id: bigint, entry_no: int>"
 
 
 def entries(pages: DataFrame) -> DataFrame:
@@ -30,12 +36,12 @@ def entries(pages: DataFrame) -> DataFrame:
     A page whose lists differ in length is left out whole, as its values cannot be dated.
     """
     # A single null list would make the zip null and lose the whole page.
-    measures = ", ".join(f"coalesce(lists.{field}, array())" for field in FEED_FIELDS.values())
+    measures = ", ".join(f"coalesce(content.{field}, array())" for field in FEED_FIELDS.values())
     entry = ", ".join(f"{name}: string" for name in ("time", *FEED_FIELDS))
-    zipped = f"CAST(arrays_zip(lists.time, {measures}) AS array<struct<{entry}>>)"
+    zipped = f"CAST(arrays_zip(content.time, {measures}) AS array<struct<{entry}>>)"
     listed = (
-        _opened(pages)
-        .where(f"{_DEFECT} IS NULL")
+        PAGES.open(pages)
+        .where("reason IS NULL")
         .selectExpr("page_id", "feed_key", "fetched_at", f"posexplode({zipped}) AS (entry_no, entry)")
     )
     return project(
@@ -49,13 +55,6 @@ def entries(pages: DataFrame) -> DataFrame:
     ).where("ts IS NOT NULL")
 
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """The pages that give no rows because of their form, with the reason."""
-    reason = f"IF({json_document('body')} IS NULL, 'invalid_json', {_DEFECT})"
-    rejected = _opened(pages).where(f"{_DEFECT} IS NOT NULL")
-    return project(rejected, "page_id", "feed", "feed_key", "fetched_at", reason=reason).distinct()
-
-
 def page_hours(pages: DataFrame) -> DataFrame:
     """The entries of every distinct page; ``superseded`` marks those whose hour it lists again later."""
     return derive(
@@ -68,8 +67,3 @@ def latest_hours(pages: DataFrame) -> DataFrame:
     """Per weather zone and hour, the entry that was delivered last."""
     delivered = entries(spread(pages, ["page_id"])).withColumnRenamed("weather_zone_id", "zone_id")
     return last_per_key(delivered, ["zone_id", "ts"], REVISION_ORDER, list(FEED_FIELDS))
-
-
-def _opened(pages: DataFrame) -> DataFrame:
-    lists = evaluated_once(f"{json_document('body', PAGE_SCHEMA)}.hourly")
-    return derive(pages.where("feed = 'weather'"), lists=lists)

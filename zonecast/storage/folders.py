@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -37,13 +38,24 @@ class Folder:
 
     def names(self) -> list[str]:
         """The folder's entries in ascending order; none if it does not exist."""
-        if not self.exists():
-            return []
+        return self._relative(self.file_system.listStatus(self.hadoop_path), 1) if self.exists() else []
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below the folder that fit a glob pattern, relative to it and in ascending order."""
+        escaped = Folder(self.spark, re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path))
+        found = self.file_system.globStatus((escaped / pattern).hadoop_path)
+        return self._relative(found, pattern.count("/") + 1) if found else []
+
+    def _relative(self, statuses, depth: int) -> list[str]:
         # Joined in the JVM, as asking for each entry would take a round trip per version of a table.
         jvm = self.spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
+
+    def uri_for_tasks(self) -> str:
+        """An existing path as ``pyarrow.fs`` names it, with mount tables and the default file system resolved."""
+        return re.sub("^s3a:", "s3:", self.file_system.resolvePath(self.hadoop_path).toUri().toASCIIString())
 
     def create(self) -> Folder:
         """Make the folder and its parents."""

@@ -8,13 +8,15 @@ each slice, so the cost of a refresh does not grow with the history kept.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from zonecast.errors import DataQualityError
 from zonecast.functions.clock import day_number
-from zonecast.functions.expressions import derive, project
+from zonecast.functions.expressions import derive, project, record
+from zonecast.functions.parsing import json_text
 from zonecast.operators.upsert import OUTCOME, MergeRule, upsert
 from zonecast.storage.folders import Folder
 from zonecast.storage.formats import read_rows, write_rows
@@ -29,12 +31,17 @@ _EMPTY = {"slices": {}, "rows": 0, "batch_id": -1}
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A table's name, column types and key, and the integer expression of the key that slices it."""
+    """A table's name, column types and key, and the integer expression of the key that slices it.
+
+    ``origins`` are further columns that tell where a row's values came from. Every writer merges
+    them like the others, but readers do not see them.
+    """
 
     name: str
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ("zone_id", "ts")
     slice_by: str = day_number("ts")
+    origins: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -68,6 +75,10 @@ class KeyedTable:
         """Whether a stream's micro-batch is part of the table already."""
         return batch_id <= _manifest(self._versions.current())["batch_id"]
 
+    def slices(self) -> list[int]:
+        """The slices that hold any row."""
+        return list(map(int, _manifest(self._versions.current())["slices"]))
+
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all slices or only the given ones."""
         return project(self._read_slices(self._versions.current(), slices), *self.layout.columns)
@@ -90,8 +101,9 @@ class KeyedTable:
     def upsert(
         self, batch: DataFrame, rules: Mapping[str, MergeRule] | None = None, batch_id: int | None = None
     ) -> Upserted:
-        """Merge a batch that is unique by key, all or nothing; see :func:`~zonecast.operators.upsert.upsert`.
+        """Merge a batch, all or nothing; see :func:`~zonecast.operators.upsert.upsert`.
 
+        A batch that holds a key twice raises :class:`~zonecast.errors.DataQualityError` and changes nothing.
         ``batch_id`` is published together with the rows, for :meth:`has_applied`.
         """
         with staged(batch, slices=f"collect_set({self.layout.slice_by})", size="count(*)") as (incoming, extent):
@@ -110,7 +122,7 @@ class KeyedTable:
         state = _manifest(base)
         if not slices:
             return Upserted(0, 0, state["rows"], None)
-        stored = project(self._read_slices(base, slices), *self.layout.columns)
+        stored = project(self._read_slices(base, slices), *self.layout.columns, *self.layout.origins)
         stored_size = state["rows"] * len(slices) // max(len(slices), len(state["slices"]))
         return self._commit(base, upsert(stored, batch, self.layout.keys, rules), size + stored_size, batch_id)
 
@@ -136,7 +148,10 @@ class KeyedTable:
             slices="collect_set(_slice)",
             attempted=f"count_if({OUTCOME} != 'kept')",
             inserted=f"count_if({OUTCOME} = 'inserted')",
+            repeated_key=f"min(IF({OUTCOME} = 'repeated', {json_text(record(*self.layout.keys))}, NULL))",
         )
+        if figures["repeated_key"]:
+            raise DataQualityError(f"a batch for {self.layout.name} holds {figures['repeated_key']} more than once")
         written = {
             str(slice_no): {"version": number, "folder": f"{name}/slice={slice_no}" if partitioned else name}
             for slice_no in figures["slices"]
@@ -162,7 +177,7 @@ class KeyedTable:
         return rows.where(f"_slice IN ({wanted}) AND _version * {1 << 32}L + _slice IN ({live})")
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
-        columns = {**self.layout.columns, OUTCOME: "string", "_slice": "int", "_version": "int"}
+        columns = {**self.layout.columns, **self.layout.origins, OUTCOME: "string", "_slice": "int", "_version": "int"}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         return read_rows(self._root.spark, [(self._root / folder).path for folder in sorted(folders)], schema)
 

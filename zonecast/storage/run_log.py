@@ -6,13 +6,14 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from zonecast.storage.folders import Folder
-from zonecast.storage.formats import read_rows
+from zonecast.storage.formats import read_rows, write_rows
+from zonecast.storage.versions import Versions
 
 SCHEMA = (
     "run_ts timestamp, step_name string, step_no int, workflow_name string, status string, message string,"
@@ -23,10 +24,13 @@ _logger = logging.getLogger(__name__)
 
 
 class RunLog:
-    """Rows are written without a Spark job, so that a failure is logged even when jobs cannot run."""
+    """Rows are written without a Spark job, so that a failure is logged even when jobs cannot run.
+
+    That takes a small file per row, in a folder per day. :meth:`compact` spares readers those of past days.
+    """
 
     def __init__(self, folder: Folder):
-        self._folder = folder
+        self._days, self._compacted = folder / "days", Versions(folder / "compacted")
 
     @contextmanager
     def step(self, workflow: str, name: str, number: int, run_ts: datetime | None = None) -> Iterator[dict[str, Any]]:
@@ -46,10 +50,30 @@ class RunLog:
             entry.update(status="failure", error_text=f"{type(error).__name__}: {error}")
             raise
         finally:
-            self._folder.write_json(f"{entry['run_id']}-{uuid.uuid4().hex[:8]}.json", entry)
+            today = self._days / datetime.now(UTC).date().isoformat()
+            today.write_json(f"{entry['run_id']}-{uuid.uuid4().hex[:8]}.json", entry)
             _logger.info("%s/%s: %s %s", workflow, name, entry["status"], entry.get("message", ""))
 
     def read(self) -> DataFrame:
         """All logged steps."""
-        paths = [self._folder.path] if self._folder.exists() else []
-        return read_rows(self._folder.spark, paths, SCHEMA, "json")
+        versions, days = self._parts()
+        folders = [self._compacted.folder(number).path for number in versions]
+        return self._entries(days).unionByName(read_rows(self._days.spark, folders, SCHEMA))
+
+    def compact(self, before: date) -> None:
+        """Gather the rows of the days ``before`` this one, on which nothing may be logged any more, as Parquet."""
+        base, (versions, days) = self._compacted.current(), self._parts()
+        due = [day for day in days if day < before.isoformat()]
+        if due:
+            number = self._compacted.next_number()
+            write_rows(self._entries(due).hint("rebalance"), self._compacted.folder(number).path)
+            self._compacted.publish_after(base, number, {"versions": [*versions, number], "through": due[-1]})
+
+    def _parts(self) -> tuple[list[int], list[str]]:
+        """The compacted versions, and the days that none of them covers."""
+        current = self._compacted.current()
+        state = current.manifest if current else {"versions": [], "through": ""}
+        return state["versions"], [day for day in self._days.names() if day > state["through"]]
+
+    def _entries(self, days: list[str]) -> DataFrame:
+        return read_rows(self._days.spark, [(self._days / day).path for day in days], SCHEMA, "json")

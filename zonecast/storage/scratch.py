@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -51,8 +51,15 @@ def staged(rows: DataFrame, /, **figures: str) -> Iterator[tuple[DataFrame, dict
         yield read_rows(rows.sparkSession, [folder.path], rows.schema), measured
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them out and reading them back."""
-    folder = scratch_folder(rows.sparkSession)
+    folder = folder or scratch_folder(rows.sparkSession)
     write_rows(rows, folder.path)
     return read_rows(rows.sparkSession, [folder.path], rows.schema)
+
+
+@contextmanager
+def materializing(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` whose results are removed at the end of the block, for jobs that save their outcome."""
+    with temporary_folder(spark) as folder:
+        yield lambda rows: materialize(rows, folder / uuid.uuid4().hex)

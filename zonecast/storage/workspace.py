@@ -18,7 +18,9 @@ from zonecast.storage.formats import read_rows, write_rows
 from zonecast.storage.keyed_table import KeyedTable, TableLayout
 from zonecast.storage.run_log import RunLog
 from zonecast.storage.scratch import scratch_folder
-from zonecast.storage.versions import Version, Versions
+from zonecast.storage.versions import MANIFEST, Version, Versions
+
+_INPUTS = "_inputs.json"
 
 _logger = logging.getLogger(__name__)
 
@@ -29,6 +31,17 @@ class Output:
 
     version: Version
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Output:
+        """The output at a path, which may name one version or the folder of all, of which the current one counts."""
+        folder = Folder(spark, str(path).rstrip("/"))
+        name, manifest = folder.path.rpartition("/")[2], folder.read_json(MANIFEST)
+        number = int(name) if name.isdigit() else 0
+        version = Version(number, folder, manifest) if manifest else Versions(folder).current()
+        if version is None:
+            raise MissingInput(f"nothing has been saved at {path}")
+        return cls(version)
+
     @property
     def path(self) -> str:
         """The folder that holds its files."""
@@ -116,12 +129,21 @@ class Workspace:
         versions = (Versions(self.root / group / name).current() for name in (self.root / group).names())
         return [Output(version) for version in versions if version]
 
+    def output_paths(self, group: str) -> list[str]:
+        """The folders of :meth:`outputs`, found by one search and without opening any manifest."""
+        found = (path.split("/") for path in (self.root / group).matches(f"*/*/{MANIFEST}"))
+        current = {name: number for name, number, _ in found}
+        return [(self.root / group / name / number).path for name, number in current.items()]
+
     @contextmanager
-    def resumable(self, name: str) -> Iterator[Run]:
-        """Go on with the last run of this name if it was stopped, or else start a new one."""
+    def resumable(self, name: str, inputs: str = "") -> Iterator[Run]:
+        """Go on with the last run of this name if it was stopped and had the same ``inputs``, or else start afresh."""
         runs = Versions(self.root / "runs" / name)
-        finished = runs.current()
-        number = finished.number + 1 if finished else 1
+        number = runs.next_number() - 1
+        last = runs.folder(number)
+        if last.read_json(_INPUTS) != inputs or (last / MANIFEST).exists():
+            number += 1
+            runs.folder(number).write_json(_INPUTS, inputs)
         yield Run(runs.folder(number))
         runs.publish(number, {})
 

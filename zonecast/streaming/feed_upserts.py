@@ -2,14 +2,13 @@
 
 Beside its measures, each stored row remembers the download that they came from. A merge compares
 these, so an older download that lands late changes nothing, a download may be spread over
-batches, and the query itself holds no state that could grow. The batch jobs do not keep these
-columns, so a workspace should be fed by either this stream or them.
+batches, and the query itself holds no state that could grow. The batch jobs keep the same
+columns, so they may take turns with this stream.
 """
 
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -19,23 +18,13 @@ from zonecast.functions.expressions import derive, named, project, record
 from zonecast.jobs.ingest import GRID_LOAD, LOAD_FEED, PRICE_FEED, WEATHER, WEATHER_FEED, Feed, stored_table
 from zonecast.operators.upsert import MergeRule, greatest
 from zonecast.parallel import concurrently
-from zonecast.plans.feed_batches import for_zones
+from zonecast.plans.feed_batches import PRICE_TOTALS, for_zones, weather_batch
 from zonecast.sources import load_feed, price_feed, weather_feed
 from zonecast.sources.tables import WEATHER_MEASURES, Tables
-from zonecast.storage.keyed_table import KeyedTable, TableLayout
 from zonecast.storage.scratch import staged
 from zonecast.storage.workspace import Workspace
 from zonecast.streaming.runtime import read_landing, start
 
-_ORIGINS = {
-    "weather": {"revision": "struct<fetched_at: timestamp, page_id: bigint, entry_no: int>"},
-    "grid_load": {
-        "demand_reading": load_feed.READING_SCHEMA,
-        "forecast_reading": load_feed.READING_SCHEMA,
-        "price_totals": "struct<fetched_at: timestamp, n_prices: bigint, lmp_sum: double>",
-    },
-}
-
 
 def _newer_revision(stored: str, incoming: str) -> str:
     return f"IF(stored.revision > incoming.revision, {stored}, {incoming})"
@@ -77,12 +66,15 @@ def upsert_feeds(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         quotes = batch.where("zone_id IS NOT NULL")
-        with staged(batch.where("feed IS NOT NULL")) as (pages, _):
-            rejected = load_feed.rejected_pages(pages).unionByName(weather_feed.rejected_pages(pages))
+        with (
+            staged(load_feed.PAGES.open(batch)) as (load, _),
+            staged(weather_feed.PAGES.open(batch)) as (weather, _),
+        ):
+            rejected = load_feed.PAGES.rejected(load).unionByName(weather_feed.PAGES.rejected(weather))
             concurrently(
                 spark,
-                lambda: _upsert_load_and_prices(workspace, pages, quotes, tables["zones"], batch_id),
-                lambda: _upsert_weather(workspace, pages),
+                lambda: _upsert_load_and_prices(workspace, load, quotes, tables["zones"], batch_id),
+                lambda: _upsert_weather(workspace, weather),
                 lambda: workspace.report(f"rejected_pages/batch_{batch_id}", rejected),
             )
 
@@ -94,27 +86,20 @@ def upsert_feeds(
 
 
 def _upsert_weather(workspace: Workspace, pages: DataFrame) -> None:
-    revision = record(*weather_feed.REVISION_ORDER)
-    hours = project(weather_feed.latest_hours(pages), "zone_id", "ts", *WEATHER_MEASURES, revision=revision)
     with _logged(workspace, WEATHER_FEED) as entry:
-        entry.update(_with_origins(workspace, WEATHER).upsert(hours, _WEATHER_RULES).summary())
+        entry.update(workspace.table(WEATHER).upsert(weather_batch(pages), _WEATHER_RULES).summary())
 
 
 def _upsert_load_and_prices(
     workspace: Workspace, pages: DataFrame, quotes: DataFrame, zones: DataFrame, batch_id: int
 ) -> None:
-    table = _with_origins(workspace, GRID_LOAD)
+    table = workspace.table(GRID_LOAD)
     # Unlike the other merges, adding up price totals must not happen twice.
     if table.has_applied(batch_id):
         return
     load = derive(for_zones(load_feed.latest_hours(pages), zones), from_load="true")
     prices = project(
-        price_feed.latest_hours(quotes),
-        "zone_id",
-        "ts",
-        "price_per_mwh",
-        price_totals=record("fetched_at", "n_prices", lmp_sum="coalesce(lmp_sum, 0)"),
-        from_prices="true",
+        price_feed.latest_hours(quotes), "zone_id", "ts", "price_per_mwh", price_totals=PRICE_TOTALS, from_prices="true"
     )
     hours = derive(
         load.join(prices, ["zone_id", "ts"], "full"), source_name="IF(from_prices, 'price_feed', source_name)"
@@ -127,9 +112,5 @@ def _upsert_load_and_prices(
             entry.update(attempted=counts.get[feed], table_rows=done.table_rows, message=f"batch {batch_id}")
 
 
-def _with_origins(workspace: Workspace, layout: TableLayout) -> KeyedTable:
-    return workspace.table(replace(layout, columns={**layout.columns, **_ORIGINS[layout.name]}))
-
-
 def _logged(workspace: Workspace, feed: Feed) -> AbstractContextManager[dict]:
     return workspace.run_log.step("feed_stream", feed.step_name, feed.step_no)

@@ -29,12 +29,18 @@ SCHEMA = (
     " volatility_flag boolean"
 )
 _CARRIED = "zone_id string, ts timestamp, price_per_mwh double"
+# This many folders of equally many batches are merged into one, so their number grows only logarithmically.
+MERGED_AT_ONCE = 16
 
 
 def forecast_prices(
     workspace: Workspace, saved_models: DataFrame, hours_folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append a next-hour price forecast for each hour that lands; hours must land in time order."""
+    """Append a next-hour price forecast for each hour that lands; hours must land in time order.
+
+    An hour that is not newer than its zone's last gets no forecast. It is reported, unless it repeats
+    one of the last 24.
+    """
     batches = _batches(workspace)
 
     def process(arrived: DataFrame, batch_id: int) -> None:
@@ -42,8 +48,9 @@ def forecast_prices(
         if last and last.manifest["batch_id"] >= batch_id:
             return
         carried = read_rows(workspace.spark, [(last.folder / "carried").path] if last else [], _CARRIED)
-        unseen = arrived.join(aggregate(carried, ZONE, seen_until="max(ts)"), "zone_id", "left")
-        unseen = derive(unseen.where("seen_until IS NULL OR ts > seen_until").drop("seen_until"), is_new="true")
+        dated = arrived.join(aggregate(carried, ZONE, seen_until="max(ts)"), "zone_id", "left")
+        unseen = derive(dated.where("seen_until IS NULL OR ts > seen_until").drop("seen_until"), is_new="true")
+        late = dated.where("ts <= seen_until").select("zone_id", "ts").subtract(carried.select("zone_id", "ts"))
         series = Series.of(arrived)
         rows = series.distinct(unseen.unionByName(carried, allowMissingColumns=True))
 
@@ -54,10 +61,12 @@ def forecast_prices(
             workspace.spark,
             lambda: write_rows(_forecasts(rows, series, saved_models), (folder / "forecasts").path),
             lambda: write_rows(to_carry, (folder / "carried").path),
+            lambda: workspace.report(f"late_hours/batch_{batch_id}", late),
         )
-        batches.publish_after(last, number, {"batch_id": batch_id})
+        parts = _appended(workspace, last.manifest["parts"] if last else [], number)
+        batches.publish_after(last, number, {"batch_id": batch_id, "parts": parts})
 
-    hours = frames.known_values(read_landing(workspace.spark, hours_folder, "hourly_snapshot"))
+    hours = frames.known_values(read_landing(workspace.spark, hours_folder, "hourly_snapshot", in_order=True))
     writer = hours.where("price_per_mwh IS NOT NULL").writeStream.foreachBatch(process)
     return start(writer, workspace, "price_forecasts", every)
 
@@ -85,7 +94,23 @@ def _batches(workspace: Workspace) -> Versions:
     return Versions(workspace.root / "tables" / "price_forecasts")
 
 
+def _appended(workspace: Workspace, parts: list[dict], number: int) -> list[dict]:
+    """The folders that hold all forecasts once those of version ``number`` are added, compacted if that is due."""
+    parts = [*parts, {"folder": f"{Versions.name(number)}/forecasts", "batches": 1}]
+    while len(parts) >= MERGED_AT_ONCE and parts[-MERGED_AT_ONCE]["batches"] == parts[-1]["batches"]:
+        size = MERGED_AT_ONCE * parts[-1]["batches"]
+        merged = {"folder": f"{Versions.name(number)}/last_{size}", "batches": size}
+        rows = _read(workspace, parts[-MERGED_AT_ONCE:]).hint("rebalance")
+        write_rows(rows, (_batches(workspace).root / merged["folder"]).path)
+        parts[-MERGED_AT_ONCE:] = [merged]
+    return parts
+
+
+def _read(workspace: Workspace, parts: list[dict]) -> DataFrame:
+    return read_rows(workspace.spark, [(_batches(workspace).root / part["folder"]).path for part in parts], SCHEMA)
+
+
 def stored_forecasts(workspace: Workspace) -> DataFrame:
     """All forecasts appended so far."""
-    folders = [(batch.folder / "forecasts").path for batch in _batches(workspace).published()]
-    return read_rows(workspace.spark, folders, SCHEMA)
+    last = _batches(workspace).current()
+    return _read(workspace, last.manifest["parts"] if last else [])

@@ -25,7 +25,7 @@ def deduplicate_readings(
     forgets it after this time.
     """
     poll_hour = floor_hour("fetched_at")
-    polled = load_feed.records(read_landing(workspace.spark, pages_folder, "feed_pages")).where(
+    polled = load_feed.records(read_landing(workspace.spark, pages_folder, "feed_pages", in_order=True)).where(
         f"value_mw IS NOT NULL AND ts BETWEEN {plus_hours(poll_hour, -lookback_hours)} AND {poll_hour}"
     )
     # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.

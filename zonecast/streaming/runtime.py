@@ -8,10 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from zonecast.sources.tables import SCHEMAS
 from zonecast.storage.workspace import Workspace
 
+# By default Spark silently skips files that are over a week older than the newest, such as a copied-in backfill.
+_ANY_AGE = "365000d"
+MAX_BATCH_BYTES = "spark.zonecast.maxBatchBytes"
 
-def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(str(folder))
+
+def read_landing(spark: SparkSession, folder: str, table: str, in_order: bool = False) -> DataFrame:
+    """The Parquet files that appear anywhere below ``folder``, however old, with the declared schema of ``table``.
+
+    A backlog is taken in batches of bounded size. That cuts a delivery between arbitrary files, so a job
+    that relies on deliveries arriving ``in_order`` gets all that has landed as one batch instead.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_AGE}
+    if not in_order:
+        options["maxBytesPerTrigger"] = spark.conf.get(MAX_BATCH_BYTES, str(64 << 30))
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(str(folder))
 
 
 def start(writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None) -> StreamingQuery:
