@@ -1,52 +1,42 @@
-"""One boosted model fitted on rows that stay spread over the cluster.
+"""One boosted model for all zones, grown from sums over all rows.
 
-The rows are binned once into blocks. Each pass over the blocks returns only histograms, whose size
-does not depend on the data. Trees are grown in a staggered way, each one level behind the one
-before, so that a round costs one pass instead of one per level. The upper splits of a tree thus
-see residuals that are a few rounds old; its last splits and its leaves see the current ones.
+Each level of each tree is one aggregation: tasks sum the current residuals per node, feature and
+bin, Spark adds these sums up, and the best splits follow from the totals. Rows are drawn by their
+hash and residuals are summed as whole numbers, so the model does not depend on how the rows are
+divided among tasks. If they make only one task's worth, that task's sums are the totals already,
+and it goes from level to level without a new Spark job for each.
 
-Spark ML's ``GBTRegressor`` is not used because it neither shrinks its first tree, nor takes
-missing values, nor waits a given number of rounds for an improvement.
+Spark ML's ``GBTRegressor`` can neither wait for an improvement nor go on from an earlier fit, so it
+would have to be refitted with ever more rounds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from zonecast.errors import DataQualityError
-from zonecast.functions.expressions import aggregate, derive, project
+from zonecast.functions.expressions import aggregate, array_of, project
+from zonecast.operators.arrays import matrix
 from zonecast.operators.regression import MODEL_SCHEMA, Regression
-from zonecast.operators.trees import BINS, Boosting, Sample, Tree, bin_codes, bin_edges, gather
-from zonecast.storage.scratch import checkpoint_root
+from zonecast.operators.sizing import max_fit_rows
+from zonecast.operators.trees import Boosting, Tree, bin_codes, bin_levels, gather, stored_trees
+from zonecast.storage.scratch import staged
 
-CURVE_SCHEMA = (
-    "round_no int, round_limit int, train_rows bigint, val_rows bigint, train_rmse double, val_rmse double,"
-    " val_mae double, is_best boolean"
+_ROUND = (
+    "round_no: int, round_limit: int, train_rows: bigint, val_rows: bigint, train_rmse: double, val_rmse: double,"
+    " val_mae: double, is_best: boolean"
 )
-_BLOCK_ROWS = 20_000
-_BLOCKS_PER_TASK = 100
-_MERGE_FAN_IN = 64
-_ROUNDS_PER_UPDATE = 10
-_UPDATES_PER_CHECKPOINT = 10
-
-
-class _Block(NamedTuple):
-    """Binned rows, the training rows first."""
-
-    number: int
-    n_train: int
-    codes: np.ndarray
-    residuals: np.ndarray
+_RESULT = f"{MODEL_SCHEMA}, curve array<struct<{_ROUND}>>"
+ROUNDS_PER_REWRITE = 20
+"""After this many trees the residuals are written anew, so that no pass has to apply more."""
 
 
 @dataclass(frozen=True)
@@ -57,158 +47,161 @@ class PooledFit:
     curve: DataFrame
 
 
+@dataclass(frozen=True)
+class _Setup:
+    """What is known before the first tree. Residuals are summed in multiples of ``unit``."""
+
+    task: Regression
+    settings: Boosting
+    n_train: int
+    n_val: int
+    edges: np.ndarray
+    base_score: float
+    unit: float
+
+
 def fit_pooled(rows: DataFrame, task: Regression, settings: Boosting) -> PooledFit:
     """Fit on the rows whose ``split_name`` is 'train', stopping early on the 'val' rows if there are any.
 
-    The result depends neither on the order of the rows nor on the size of the cluster.
+    Without training rows, model and curve are empty.
     """
-    spark = rows.sparkSession
-    n_train, n_val = aggregate(
-        rows, [], n_train="count_if(split_name = 'train')", n_val="count_if(split_name = 'val')"
+    spark, schema = rows.sparkSession, to_arrow_schema(StructType.fromDDL(_RESULT))
+    setup, result = _set_up(rows, task, settings), schema.empty_table()
+    if setup:
+        state = project(
+            rows.where("split_name IN ('train', 'val')"),
+            *task.features,
+            _is_train="split_name = 'train'",
+            _hash=f"xxhash64(ts, {', '.join(task.columns)})",
+            _residual=f"{task.label} - {setup.base_score!r}D",
+        )
+
+        def alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = _Block(pa.Table.from_batches(batches), setup)
+            yield pa.RecordBatch.from_pylist([_boost(block.sums, setup)], schema)
+
+        tasks = math.ceil((setup.n_train + setup.n_val) / max_fit_rows(spark))
+        if tasks == 1:
+            result = state.repartition(tasks).mapInArrow(alone, _RESULT).toArrow()
+        else:
+            result = pa.Table.from_pylist([_boost_together(state.repartition(tasks), setup)], schema)
+    fitted = spark.createDataFrame(result)
+    return PooledFit(fitted.drop("curve"), fitted.selectExpr("inline(curve)"))
+
+
+def _set_up(rows: DataFrame, task: Regression, settings: Boosting) -> _Setup | None:
+    """Sizes, mean label and bin edges. The edges are exact quantiles of all training values at ten binary digits."""
+    label = f"IF(split_name = 'train', {task.label}, NULL)"
+    n_train, n_val, mean, size = aggregate(
+        rows,
+        [],
+        n_train=f"count({label})",
+        n_val="count_if(split_name = 'val')",
+        mean=f"double(avg(try_cast({label} AS DECIMAL(28, 8))))",
+        size=f"double(avg(try_cast(abs({label}) AS DECIMAL(28, 8))))",
     ).first()
     if not n_train:
-        raise DataQualityError("there are no training rows to fit a model on")
-    n_blocks = math.ceil(n_train / _BLOCK_ROWS)
-    dealt = _deal(rows, task, n_blocks)
-    edges, base_score, unit = _calibrate(dealt, task)
+        return None
+    features = array_of(f"double({name})" for name in task.features)
+    values = rows.where("split_name = 'train'").selectExpr(f"posexplode({features}) AS (feature, value)").dropna()
+    step = "pow(2, coalesce(floor(log2(abs(value))), 0) - 10)"
+    counts = project(values, "feature", value=f"floor(value / {step}) * {step}").groupBy("feature", "value").count()
+    levels = array_of(f"{level!r}D" for level in bin_levels(settings.bins).tolist())
+    edges = np.full((len(task.features), settings.bins - 1), np.inf)
+    quantiles = aggregate(counts, ["feature"], cuts=f"array_distinct(percentile(value, {levels}, count))")
+    for feature, cuts in quantiles.collect():
+        edges[feature, : len(cuts)] = sorted(cuts)
+    return _Setup(task, settings, n_train, n_val, edges, mean, 2.0 ** (math.frexp(size)[1] - 20))
+
+
+class _Block:
+    """Some of the rows, binned, with residuals that follow the grown trees."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch, setup: _Setup):
+        self._setup, self._applied = setup, 0
+        self._codes = bin_codes(matrix(rows, setup.task.features), setup.edges)
+        self._is_train = rows["_is_train"].to_numpy(zero_copy_only=False)
+        self._hashes = rows["_hash"].to_numpy().view(np.uint64)
+        self._residuals = rows["_residual"].to_numpy().copy()
+
+    def residuals(self, grown: Sequence[Tree]) -> np.ndarray:
+        """What is left after the trees ``grown`` since the rows were written."""
+        for tree in grown[self._applied :]:
+            self._residuals -= gather(tree.leaves, tree.route(self._codes))
+        self._applied = len(grown)
+        return self._residuals
+
+    def sums(self, grown: Sequence[Tree], tree: Tree, round_no: int) -> np.ndarray:
+        """The train squares, val squares and val distances, followed by the histogram for the tree's next level."""
+        residuals, settings = self.residuals(grown), self._setup.settings
+        train, val = residuals[self._is_train], residuals[~self._is_train]
+        multiplier = np.random.default_rng([settings.seed, round_no]).integers(1 << 64, dtype=np.uint64) | 1
+        drawn = np.flatnonzero(self._is_train & (self._hashes * multiplier >> 40 < settings.row_share * (1 << 24)))
+        codes, width = gather(self._codes, drawn, axis=1), settings.bins << tree.levels
+        nodes, units = settings.bins * tree.route(codes), np.rint(gather(residuals, drawn) / self._setup.unit)
+        cells = [nodes + codes[feature] for feature in tree.candidates]
+        totals = np.array([[np.bincount(own, weights, width) for own in cells] for weights in (units, None)])
+        by_node = totals.reshape(2, len(cells), -1, settings.bins).swapaxes(1, 2)
+        return np.concatenate([[np.square(train).sum(), np.square(val).sum(), np.abs(val).sum()], by_node.ravel()])
+
+
+def _boost(sums: Callable[[Sequence[Tree], Tree, int], np.ndarray], setup: _Setup) -> dict:
+    """Grow trees from the totals of :meth:`_Block.sums` until patience or the rounds run out."""
+    settings, n_train, n_val = setup.settings, setup.n_train, setup.n_val
     limit = settings.max_rounds if n_val else settings.rounds_without_validation
-
-    checkpoint_root(spark)
-    blocks = _blocks(dealt, n_blocks, task, edges, base_score)
-    trees, errors = _boost(blocks, settings, len(edges), unit, limit, n_val > 0)
-    best = _best_round(errors) if n_val else None
-    train_squares, val_squares, val_distances = np.transpose(errors)
-    rounds = np.arange(len(errors), dtype=np.int32)
-    curve = {
-        "round_no": rounds,
-        "round_limit": np.full_like(rounds, limit),
-        "train_rows": np.full(len(rounds), n_train),
-        "val_rows": np.full(len(rounds), n_val),
-        "train_rmse": np.sqrt(train_squares / n_train),
-        "val_rmse": np.sqrt(val_squares / n_val) if n_val else pa.nulls(len(rounds), pa.float64()),
-        "val_mae": val_distances / n_val if n_val else pa.nulls(len(rounds), pa.float64()),
-        "is_best": rounds == (len(rounds) - 1 if best is None else best),
+    random, trees, curve, best = np.random.default_rng(settings.seed), [], [], 0
+    while True:
+        tree = Tree(settings, len(setup.edges), random)
+        totals = sums(trees, tree, len(trees))
+        if trees:
+            errors = {"val_rmse": math.sqrt(totals[1] / n_val), "val_mae": totals[2] / n_val} if n_val else {}
+            curve.append({"round_no": len(curve), "train_rmse": math.sqrt(totals[0] / n_train), **errors})
+            if not n_val or errors["val_rmse"] < curve[best]["val_rmse"]:
+                best = len(trees) - 1
+            if len(trees) in (limit, best + settings.patience + 1):
+                break
+        while not tree.is_grown:
+            histogram = (sums(trees, tree, len(trees)) if tree.levels else totals)[3:].reshape(2, -1, settings.bins)
+            tree.split(histogram * np.reshape([setup.unit, 1], (2, 1, 1)))
+        trees.append(tree)
+
+    sizes = {"round_limit": limit, "train_rows": n_train, "val_rows": n_val}
+    return {
+        "feature_names": setup.task.features,
+        "base_score": setup.base_score,
+        "best_iteration": best if n_val else None,
+        "trees": stored_trees(trees[: best + 1], setup.edges).to_pylist(),
+        "curve": [{**entry, **sizes, "is_best": entry["round_no"] == best} for entry in curve],
     }
-    return PooledFit(
-        spark.createDataFrame(task.model(base_score, trees, edges, best), MODEL_SCHEMA),
-        spark.createDataFrame(pa.table(curve), CURVE_SCHEMA),
-    )
-
 
-def _deal(rows: DataFrame, task: Regression, n_blocks: int) -> DataFrame:
-    """Deal the rows into blocks of bounded size by a hash of their values."""
-    hashed = project(
-        rows.where("split_name IN ('train', 'val')"),
-        *task.columns,
-        _is_val="split_name = 'val'",
-        _hash=f"xxhash64(ts, {', '.join(task.columns)})",
-    )
-    return derive(hashed, _block=f"CAST(pmod(_hash, {n_blocks}) AS INT)")
 
+def _boost_together(rows: DataFrame, setup: _Setup) -> dict:
+    with ExitStack() as holding:
+        (state, _), applied = holding.enter_context(staged(rows)), 0
 
-def _in_fixed_order(block: pa.Table) -> pa.Table:
-    return block.sort_by([("_is_val", "ascending"), ("_hash", "ascending")])
-
+        def sums(trees: Sequence[Tree], tree: Tree, round_no: int) -> np.ndarray:
+            nonlocal state, applied
+            if len(trees) - applied == ROUNDS_PER_REWRITE:
+                with holding.pop_all():
+                    state, _ = holding.enter_context(staged(_subtracted(state, trees[applied:], setup)))
+                applied = len(trees)
+            return _totals(state, trees[applied:], tree, round_no, setup)
 
-def _calibrate(dealt: DataFrame, task: Regression) -> tuple[np.ndarray, float, float]:
-    """Bin edges, base score and the unit of residuals, from one block; each is a random part of all rows."""
+        return _boost(sums, setup)
 
-    def measure(block: pa.Table) -> pa.Table:
-        values, residuals = task.arrays(_in_fixed_order(block))
-        return pa.table({"edges": [bin_edges(values).ravel()], "mean": [residuals.mean()], "std": [residuals.std()]})
 
-    first_block = dealt.where("_block = 0 AND NOT _is_val").groupBy("_block")
-    (row,) = first_block.applyInArrow(measure, "edges array<double>, mean double, std double").collect()
-    return np.reshape(row.edges, (-1, BINS - 1)), row.mean, 2.0 ** (math.frexp(row.std)[1] - 18)
+def _totals(state: DataFrame, grown: Sequence[Tree], tree: Tree, round_no: int, setup: _Setup) -> np.ndarray:
+    def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        amounts = np.atleast_1d(sum((_Block(batch, setup).sums(grown, tree, round_no) for batch in batches), 0.0))
+        yield pa.record_batch({"cell": np.arange(len(amounts)), "amount": amounts})
 
+    totals = aggregate(state.mapInArrow(per_task, "cell bigint, amount double"), ["cell"], amount="sum(amount)")
+    return totals.toArrow().sort_by("cell")["amount"].to_numpy()
 
-def _blocks(dealt: DataFrame, n_blocks: int, task: Regression, edges: np.ndarray, base_score: float) -> RDD:
-    """The binned blocks as an RDD, which keeps arrays between passes without a query plan for each."""
 
-    def pack(block: pa.Table) -> pa.Table:
-        values, residuals = task.arrays(_in_fixed_order(block))
-        return pa.table(
-            {
-                "number": [block["_block"][0].as_py()],
-                "n_train": [block.num_rows - pc.sum(block["_is_val"]).as_py()],
-                "codes": [bin_codes(values, edges).tobytes()],
-                "residuals": [(residuals - base_score).tobytes()],
-            }
-        )
+def _subtracted(state: DataFrame, grown: Sequence[Tree], setup: _Setup) -> DataFrame:
+    def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns("_residual").append_column("_residual", _Block(batch, setup).residuals(grown))
 
-    def unpack(row: Row) -> tuple:
-        codes = np.frombuffer(row.codes, np.uint8).reshape(len(edges), -1)
-        return row.number, row.n_train, codes, np.frombuffer(row.residuals)
-
-    cores = dealt.sparkSession.sparkContext.defaultParallelism
-    tasks = min(n_blocks, max(cores, math.ceil(n_blocks / _BLOCKS_PER_TASK)))
-    blocks = dealt.repartitionById(tasks, "_block").groupBy("_block")
-    return blocks.applyInArrow(pack, "number bigint, n_train bigint, codes binary, residuals binary").rdd.map(unpack)
-
-
-def _boost(
-    blocks: RDD, settings: Boosting, n_features: int, unit: float, limit: int, validated: bool
-) -> tuple[list[Tree], list[np.ndarray]]:
-    """The grown trees, and after each the error sums of :func:`_measure`."""
-    random = np.random.default_rng(settings.seed)
-    merge_levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), _MERGE_FAN_IN)))
-    trees, growing, errors = [], [], []
-    applied, cached = 0, [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        while True:
-            if len(trees) + len(growing) < limit:
-                growing.append(Tree(settings, n_features, random))
-            measure = partial(_measure, grown=trees[applied:], growing=growing, round_no=len(trees), unit=unit)
-            error, *histograms = cached[-1].map(measure).treeReduce(_add, merge_levels)
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
-            if trees:
-                errors.append(error)
-                if len(errors) == limit or (validated and len(errors) - 1 - _best_round(errors) >= settings.patience):
-                    return trees, errors
-
-            for tree, totals in zip(growing, histograms, strict=True):
-                tree.split(totals)
-            if growing[0].is_grown:
-                trees.append(growing.pop(0))
-            if len(trees) - applied == _ROUNDS_PER_UPDATE:
-                updated = cached[-1].map(partial(_subtract, grown=trees[applied:]))
-                cached.append(updated.persist(StorageLevel.MEMORY_AND_DISK))
-                applied = len(trees)
-                if applied % (_ROUNDS_PER_UPDATE * _UPDATES_PER_CHECKPOINT) == 0 and applied < limit:
-                    updated.checkpoint()
-    finally:
-        for state in cached:
-            state.unpersist()
-
-
-def _best_round(errors: Sequence[np.ndarray]) -> int:
-    return int(np.argmin([val_squares for _, val_squares, _ in errors]))
-
-
-def _subtract(fields: tuple, grown: Sequence[Tree]) -> tuple:
-    block = _Block(*fields)
-    return tuple(block._replace(residuals=block.residuals - sum(tree.predict(block.codes) for tree in grown)))
-
-
-def _measure(
-    fields: tuple, grown: Sequence[Tree], growing: Sequence[Tree], round_no: int, unit: float
-) -> list[np.ndarray]:
-    """A block's error sums (train squares, val squares, val distances) and a histogram per growing tree."""
-    block = _Block(*_subtract(fields, grown))
-    train, val = np.split(block.residuals, [block.n_train])
-    results = [np.array([np.square(train).sum(), np.square(val).sum(), np.abs(val).sum()])]
-    for tree_no, tree in enumerate(growing, round_no):
-        random = np.random.default_rng([tree.settings.seed, tree_no, block.number])
-        drawn = np.flatnonzero(random.random(block.n_train) < tree.settings.row_share)
-        codes = gather(block.codes, drawn, axis=1)
-        sample = Sample(codes[tree.candidates], gather(train, drawn), tree.settings.depth)
-        totals = sample.histogram(tree.route(codes), 2**tree.levels)
-        # Multiples of a power of two add up exactly, so no split depends on the order in which blocks arrive.
-        totals[0] = np.rint(totals[0] / unit) * unit
-        results.append(totals)
-    return results
-
-
-def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    return [a + b for a, b in zip(left, right, strict=True)]
+    return state.mapInArrow(subtract, state.schema)

@@ -2,51 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from zonecast.operators.trees import TREES_SCHEMA
 
-from zonecast.operators.arrays import matrix
-from zonecast.operators.trees import TREES_SCHEMA, Tree, stored_trees
-
-MODEL_SCHEMA = (
-    f"feature_names array<string>, base_feature string, base_score double, best_iteration int, trees {TREES_SCHEMA}"
-)
+MODEL_SCHEMA = f"feature_names array<string>, base_score double, best_iteration int, trees {TREES_SCHEMA}"
 
 
 @dataclass(frozen=True)
 class Regression:
-    """A label and its features.
-
-    With a ``base_feature``, which must never be null, the trees learn the label's distance from it.
-    Trees cannot extrapolate, so this is what lets them follow a series to levels not seen before.
-    """
+    """A label and its features."""
 
     label: str
     features: tuple[str, ...]
-    base_feature: str | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
         """All columns that a fit reads."""
         return (self.label, *self.features)
-
-    def arrays(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The (features, rows) values, and what the trees have to explain."""
-        values, labels = matrix(rows, self.features), matrix(rows, [self.label])[0]
-        return values, labels - values[self.features.index(self.base_feature)] if self.base_feature else labels
-
-    def model(self, base_score: float, trees: Sequence[Tree], edges: np.ndarray, best: int | None) -> pa.Table:
-        """The one-row table of a model, without the trees after round ``best``."""
-        kept = stored_trees(trees if best is None else trees[: best + 1], edges)
-        return pa.table(
-            {
-                "feature_names": [list(self.features)],
-                "base_feature": pa.array([self.base_feature], pa.string()),
-                "base_score": [float(base_score)],
-                "best_iteration": pa.array([best], pa.int32()),
-                "trees": pa.ListArray.from_arrays([0, len(kept)], kept),
-            }
-        )

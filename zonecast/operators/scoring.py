@@ -21,9 +21,9 @@ def score(
 ) -> DataFrame:
     """For each row that has a model: the series key, the ``keep`` columns of row or model, and ``y_pred``.
 
-    A prediction is ``base_score``, plus the row's ``base_feature`` if the model names one, plus
-    the leaf reached in each tree through ``best_iteration``. Features are looked up by name. A null
-    feature goes right at a split, or with ``complete_only`` leaves the row out.
+    A prediction is ``base_score`` plus the leaf reached in each tree through ``best_iteration``.
+    Features are looked up by name. A null feature goes right at a split, or with ``complete_only``
+    leaves the row out.
 
     Rows and model meet as the two sides of a group, so the trees are never copied onto each row.
     """
@@ -34,7 +34,6 @@ def score(
         "base_score",
         *from_model,
         **{key: key for key in series.keys},
-        base_feature="base_feature" if "base_feature" in models.columns else "CAST(NULL AS STRING)",
         trees="slice(trees, 1, greatest(coalesce(best_iteration + 1, array_size(trees)), 0))",
     )
     kept = [*series.keys, *keep]
@@ -64,6 +63,4 @@ def score(
 def predictions(rows: pa.Table, model: pa.Table) -> pa.Array:
     """What the single row of ``model`` predicts for each of ``rows``."""
     values = matrix(rows, model["feature_names"][0].as_py())
-    predicted = model["base_score"][0].as_py() + sum_of_leaves(model["trees"][0].values, values)
-    base_feature = model["base_feature"][0].as_py()
-    return pa.array(predicted + matrix(rows, [base_feature])[0] if base_feature else predicted)
+    return pa.array(model["base_score"][0].as_py() + sum_of_leaves(model["trees"][0].values, values))

@@ -15,16 +15,17 @@ TREES_SCHEMA = (
     " gain: double, leaf_value: double>>>"
 )
 
-BINS = 32
-NO_SPLIT = BINS - 1
+NO_SPLIT = 255
 _CELLS_PER_STEP = 16_000
-# Multiplied with a histogram, these give the totals to the left and to the right of every cut.
-_SIDES = np.array([np.tri(BINS).T, 1 - np.tri(BINS).T])
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of gradient boosting with squared error."""
+    """Settings of gradient boosting with squared error.
+
+    Features are cut into ``bins`` bins, at most 255, which narrow towards both ends: with 64,
+    four edges lie above the 99th percentile.
+    """
 
     depth: int
     max_rounds: int
@@ -36,6 +37,11 @@ class Boosting:
     l2_penalty: float = 1.0
     seed: int = 42
     rounds_without_validation: int = 500
+    bins: int = 64
+
+    def __post_init__(self):
+        if not 2 <= self.bins <= NO_SPLIT:
+            raise ValueError(f"bins must be from 2 to {NO_SPLIT}")
 
 
 def gather(values: np.ndarray, positions: np.ndarray, axis: int | None = None) -> np.ndarray:
@@ -43,13 +49,18 @@ def gather(values: np.ndarray, positions: np.ndarray, axis: int | None = None) -
     return values.take(positions, axis, mode="wrap")
 
 
-def bin_edges(values: np.ndarray) -> np.ndarray:
-    """Equal-frequency bin edges for each row of a (features, rows) array, padded with infinity."""
-    edges = np.full((len(values), BINS - 1), np.inf)
+def bin_levels(bins: int) -> np.ndarray:
+    """The quantile levels of the bin edges."""
+    return (1 - np.cos(np.pi * np.arange(1, bins) / bins)) / 2
+
+
+def bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Bin edges for each row of a (features, rows) array, padded with infinity."""
+    edges = np.full((len(values), bins - 1), np.inf)
     for feature, column in enumerate(values):
         known = column[~np.isnan(column)]
         if len(known):
-            cuts = np.unique(np.quantile(known, np.arange(1, BINS) / BINS, method="higher"))
+            cuts = np.unique(np.quantile(known, bin_levels(bins), method="higher"))
             edges[feature, : len(cuts)] = cuts
     return edges
 
@@ -63,9 +74,10 @@ def bin_codes(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
 class Sample:
     """The rows and features drawn for one tree, laid out for taking a histogram per level."""
 
-    def __init__(self, codes: np.ndarray, residuals: np.ndarray, depth: int):
-        self._width = len(codes) * BINS
-        self._cells = codes + np.arange(0, self._width, BINS, np.min_scalar_type(self._width << depth))[:, None]
+    def __init__(self, codes: np.ndarray, residuals: np.ndarray, settings: Boosting):
+        self._bins, self._width = settings.bins, len(codes) * settings.bins
+        cell_type = np.min_scalar_type(self._width << settings.depth)
+        self._cells = codes + np.arange(0, self._width, self._bins, cell_type)[:, None]
         # Each row weighs 1 plus a fraction so small that all fractions together stay below a half.
         # One weighted count then yields both the rows and the residuals of a bin.
         self._scale = 4 * np.abs(residuals).sum() or 1.0
@@ -76,7 +88,7 @@ class Sample:
         cells = self._cells + (nodes * self._width).astype(self._cells.dtype)
         weights = np.bincount(cells.ravel(), self._weights, n_nodes * self._width)
         counts = np.rint(weights)
-        return np.concatenate([(weights - counts) * self._scale, counts]).reshape(2, -1, BINS)
+        return np.concatenate([(weights - counts) * self._scale, counts]).reshape(2, -1, self._bins)
 
 
 class Tree:
@@ -100,20 +112,24 @@ class Tree:
 
     def split(self, totals: np.ndarray) -> None:
         """Give each node of the next level its best split, from the level's histogram of the candidates."""
-        settings, n_nodes = self.settings, 2**self.levels
-        sums, counts = (totals[:, None] @ _SIDES).reshape(2, 2, n_nodes, -1)
+        settings, n_nodes, all_left = self.settings, 2**self.levels, self.settings.bins - 1
+        sides = np.empty((2, 2, *totals.shape[1:]))
+        np.cumsum(totals, axis=2, out=sides[:, 0])
+        np.subtract(sides[:, 0, :, -1:], sides[:, 0], out=sides[:, 1])
+        sums, counts = sides.reshape(2, 2, n_nodes, -1)
         explained = sums * sums / (counts + settings.l2_penalty)
         score = explained[0] + explained[1]
-        unsplit = explained[0, :, NO_SPLIT]
+        unsplit = explained[0, :, all_left]
         if settings.min_leaf_rows > 1:
             score *= counts.min(axis=0) >= settings.min_leaf_rows
         nodes, best = np.arange(n_nodes), score.argmax(axis=1)
         gain = score[nodes, best] - unsplit
-        best[(gain <= 0) | (self.last_left_bin[(nodes + n_nodes) // 2] == NO_SPLIT)] = NO_SPLIT
+        best[(gain <= 0) | (self.last_left_bin[(nodes + n_nodes) // 2] == NO_SPLIT)] = all_left
 
         level = slice(n_nodes, 2 * n_nodes)
-        self.feature[level] = self.candidates[best // BINS]
-        self.last_left_bin[level] = best % BINS
+        candidate, cut = np.divmod(best, settings.bins)
+        self.feature[level] = self.candidates[candidate]
+        self.last_left_bin[level] = np.where(cut == all_left, NO_SPLIT, cut)
         self.gain[level] = gain
         self.levels += 1
         if self.is_grown:
@@ -133,10 +149,6 @@ class Tree:
             nodes = self.descend(codes, nodes, level)
         return nodes
 
-    def predict(self, codes: np.ndarray) -> np.ndarray:
-        """What the grown tree adds to each row's prediction."""
-        return gather(self.leaves, self.route(codes))
-
 
 def stored_trees(trees: Sequence[Tree], edges: np.ndarray) -> pa.ListArray:
     """Grown trees as the node lists of a saved model, without the nodes that no row can reach."""

@@ -1,0 +1,65 @@
+"""Applying a saved model that serves all zones, be it linear or made of trees."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from zonecast.errors import DataQualityError
+from zonecast.functions.expressions import derive
+from zonecast.operators.checks import require_columns
+from zonecast.operators.scoring import predictions
+
+# The columns by which each kind of model is known.
+_KINDS = {"linear": {"feature_means", "feature_stds", "weights", "intercept"}, "trees": {"base_score", "trees"}}
+
+
+def model_kind(saved: DataFrame) -> str:
+    """'linear' or 'trees'; anything else is an error."""
+    for kind, columns in _KINDS.items():
+        if columns | {"target_name"} <= set(saved.columns):
+            return kind
+    raise DataQualityError(f"no known kind of model has the columns {', '.join(saved.columns)}")
+
+
+@dataclass(frozen=True)
+class PooledModel:
+    """The single row of a saved model."""
+
+    kind: str
+    row: pa.Table
+
+    @classmethod
+    def load(cls, saved: DataFrame) -> PooledModel:
+        """Check and fetch a model."""
+        kind, row = model_kind(saved), saved.limit(2).toArrow()
+        if row.num_rows != 1:
+            raise DataQualityError("a model for all zones must consist of exactly one row")
+        if "feature_names" not in saved.columns or not row["feature_names"][0].as_py():
+            raise DataQualityError("the saved model has no feature list")
+        return cls(kind, row)
+
+    @property
+    def features(self) -> list[str]:
+        """The names of the features, in the model's own order."""
+        return self.row["feature_names"][0].as_py()
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``y_pred``, looking the features up by name. Nothing is shuffled."""
+        require_columns(rows, self.features, "the frame to be scored")
+        if self.kind == "linear":
+            (model,) = self.row.to_pylist()
+            parts = zip(self.features, model["feature_means"], model["feature_stds"], model["weights"], strict=True)
+            terms = (f"{weight!r}D * ({name} - {mean!r}D) / {std!r}D" for name, mean, std, weight in parts if weight)
+            return derive(rows, y_pred=" + ".join([f"{model['intercept']!r}D", *terms]))
+
+        # The round limit and the depth bound a model's size.
+        shared = rows.sparkSession.sparkContext.broadcast(self.row)
+
+        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.append_column("y_pred", predictions(batch, shared.value)) for batch in batches)
+
+        return rows.mapInArrow(apply, derive(rows, y_pred="double(NULL)").schema)

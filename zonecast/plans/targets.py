@@ -37,7 +37,7 @@ DEMAND = Target(
     name="demand_24h",
     measure="demand_mw",
     horizon=frames.DEMAND_HORIZON,
-    task=Regression(frames.DEMAND_TARGET, frames.CALENDAR_FEATURES + frames.DEMAND_HISTORY_FEATURES, "demand_lag_1"),
+    task=Regression(frames.DEMAND_TARGET, frames.CALENDAR_FEATURES + frames.DEMAND_HISTORY_FEATURES),
     boosting=Boosting(depth=6, max_rounds=5000, patience=200),
     history="demand_lag_1",
     levels=DEMAND_LEVELS,
@@ -47,8 +47,10 @@ PRICE = Target(
     name="price_1h",
     measure="price_per_mwh",
     horizon=1,
-    task=Regression(frames.PRICE_TARGET, MEASURES + frames.PRICE_HISTORY_FEATURES, "price_per_mwh"),
+    task=Regression(frames.PRICE_TARGET, MEASURES + frames.PRICE_HISTORY_FEATURES),
     boosting=Boosting(depth=4, max_rounds=3000, patience=75, min_leaf_rows=5),
     history="price_per_mwh",
     levels=PRICE_LEVELS,
 )
+
+TARGETS = {target.name: target for target in (DEMAND, PRICE)}

@@ -37,7 +37,7 @@ SCHEMAS = {
     "hourly_snapshot": f"zone_id string, ts timestamp, {doubles(MEASURES)}",
     "saved_models": (
         "model_id bigint, zone_id string, target_name string, saved_at timestamp, feature_names array<string>,"
-        f" base_feature string, base_score double, best_iteration int, trees {TREES_SCHEMA}"
+        f" base_score double, best_iteration int, trees {TREES_SCHEMA}"
     ),
     "predictions": "zone_id string, target_name string, ts timestamp, y_true double, y_pred double",
     "bundles": "zone_id string, file_name string, modified_at timestamp, body string",
