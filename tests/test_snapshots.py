@@ -145,3 +145,23 @@ def test_an_export_passes_its_own_reader_and_gates(spark, workspace):
 
     tables["grid_load"] = tables["grid_load"].repartition(2)
     assert snapshots.export_snapshot(workspace, tables).figures == exported.figures
+
+
+def test_only_files_that_pass_reach_the_training_frames(spark, workspace, tmp_path):
+    rising = [HEADER, *(line(hour, zone="z" * (hour > 0), demand=str(100 + hour)) for hour in range(27))]
+    texts = {"a.csv": "\n".join(rising), "b.csv": "\n".join(rising[:26]), "bad.csv": FILES["bad.csv"], "empty.csv": ""}
+    (folder := tmp_path / "exports").mkdir()
+    for name, text in texts.items():
+        (folder / name).write_text(text)
+    account = snapshots.exports_to_training_frames(workspace, SnapshotFiles.from_path(spark, folder))
+
+    assert set(tuples(account, "file_name", "demand_rows", "price_rows", "naive_mae", "persistence_mae")) == {
+        ("a.csv", 3, 2, 24.0, 0.0),
+        ("b.csv", 1, 0, 24.0, None),
+        ("bad.csv", None, None, None, None),
+        ("empty.csv", None, None, None, None),
+    }
+    shares = dict(tuples(account, "file_name", "missing_pct"))
+    assert shares["a.csv"] == [0, 3.704, *[0] * 7] and shares["empty.csv"] is None
+    assert shares["bad.csv"] == [16.667, 0, 16.667, *[33.333] * 6]
+    assert dict(tuples(workspace.load("reports/failed_exports").rows))["empty.csv"] == ["missing_columns"]

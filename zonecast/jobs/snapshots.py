@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 
 from zonecast.errors import DataQualityError
 from zonecast.functions.clock import iso_text
-from zonecast.functions.expressions import project
+from zonecast.functions.expressions import aggregate, derive
+from zonecast.functions.numbers import mean_absolute
 from zonecast.jobs import ingest
 from zonecast.operators.series import Series
 from zonecast.parallel import concurrently
-from zonecast.plans import hourly, snapshot_gates
+from zonecast.plans import frames, hourly, snapshot_gates
+from zonecast.plans.baselines import NAIVE_ERROR
 from zonecast.plans.feed_batches import day_range
 from zonecast.sources import snapshot_csv
 from zonecast.sources.files import FileSet
-from zonecast.sources.snapshot_csv import SnapshotFiles
+from zonecast.sources.snapshot_csv import FILE, SnapshotFiles
 from zonecast.sources.tables import Tables
 from zonecast.storage.keyed_table import TableLayout
 from zonecast.storage.workspace import Output, Workspace
@@ -100,11 +102,38 @@ def write_manifest(workspace: Workspace, files: SnapshotFiles) -> DataFrame:
     return workspace.report("snapshot_manifest", snapshot_gates.manifest(files)).rows
 
 
+def exports_to_training_frames(workspace: Workspace, files: SnapshotFiles) -> DataFrame:
+    """Gate CSV exports, and build both training frames and their baselines from the files that pass.
+
+    Each file is a series of its own. One that fails is reported and does not stop the others.
+    """
+    summary = workspace.report("export_summary", snapshot_gates.summary(files)).rows
+    passed = files.rows().join(summary.where("file_passed"), "file_name", "left_semi")
+    series = Series.of(files.raw_lines, FILE)
+    demand = frames.demand_training_frame(frames.known_values(passed, *FILE), series)
+    demand = workspace.save("export_frames/demand_training", demand).rows
+    price, _ = concurrently(
+        workspace.spark,
+        lambda: workspace.save("export_frames/price_training", frames.price_training_frame(demand, series)).rows,
+        lambda: workspace.report("failed_exports", summary.where("NOT file_passed").select(*FILE, "failed_gates")),
+    )
+    persistence_error = f"price_per_mwh - {frames.PRICE_TARGET}"
+    account = summary.join(
+        aggregate(demand, FILE, demand_rows="count(*)", naive_mae=mean_absolute(NAIVE_ERROR)), "file_name", "left"
+    ).join(
+        aggregate(price, FILE, price_rows="count(*)", persistence_mae=mean_absolute(persistence_error)),
+        "file_name",
+        "left",
+    )
+    counts = {name: f"IF(file_passed, coalesce({name}, 0), NULL)" for name in ("demand_rows", "price_rows")}
+    account = derive(account, **counts).select(*summary.columns, *counts, "naive_mae", "persistence_mae")
+    return workspace.report("export_baselines", account).rows
+
+
 def validate_export(workspace: Workspace) -> Output:
     """Apply the gates to each zone of the exported snapshot, and record its files' checksums."""
     rows = exported_rows(workspace)
-    files = FileSet(workspace.spark, workspace.load(SNAPSHOT).path, "*.csv").contents()
-    checksums = project(files, "file_name", bytes="length(content)", sha256="sha2(content, 256)")
+    checksums = FileSet(workspace.spark, workspace.load(SNAPSHOT).path, "*.csv").checksums()
     report, _ = concurrently(
         workspace.spark,
         lambda: workspace.report(

@@ -228,7 +228,7 @@ def inspection_stretches(
     columns = ["zone_id", "target_name", "ts", "y_true", "y_pred"]
     prices = usable(predictions, PRICE)
     weeks = aggregate(prices, ZONE, week_end=plus_hours("min(ts)", PRICE_INSPECTION_HOURS))
-    first_week = prices.join(weeks, "zone_id").where("ts <= week_end")
+    first_week = attach(prices.select(*columns), weeks, Series.of(prices), ZONE).where("ts <= week_end")
     start, end = map(instant, demand_period)
     fortnight = usable(predictions, DEMAND).where(f"ts BETWEEN {start} AND {end}")
     return project(first_week, *columns, residual="y_pred - y_true").unionByName(

@@ -52,10 +52,10 @@ PRICE_HISTORY_FEATURES = (*_PRICE_LAGS, *_PRICE_MEANS, *_PRICE_STDS)
 PRICE_HISTORY_ROWS = 24
 
 
-def known_values(snapshot: DataFrame) -> DataFrame:
-    """The snapshot's columns with non-finite values and zero demand as null."""
+def known_values(snapshot: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` and the snapshot's columns, with non-finite values and zero demand as null."""
     measures = {measure: finite(measure) for measure in MEASURES} | {"demand_mw": KNOWN_DEMAND}
-    return project(snapshot, "zone_id", "ts", **measures)
+    return project(snapshot, *carried, "zone_id", "ts", **measures)
 
 
 def demand_training_frame(hours: DataFrame, series: Series) -> DataFrame:
@@ -121,6 +121,14 @@ class ModelFrames:
     series: Series
 
 
+def serving_frames(hours: DataFrame, series: Series) -> ModelFrames:
+    """The rows that have all features of each model. No target is needed, so the newest hours are among them."""
+    known = known_values(hours)
+    calendar = calendar_frame(project(known, "*", **{DEMAND_TARGET: "NULL"})).drop(DEMAND_TARGET)
+    price = price_model_frame(known.where("price_per_mwh IS NOT NULL"), series).dropna(subset=list(MEASURES))
+    return ModelFrames(demand_model_frame(calendar, series), price, series)
+
+
 class History:
     """A snapshot and the lazy frames derived from it."""
 

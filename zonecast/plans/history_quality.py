@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,12 +29,16 @@ MAX_MISSING_PCT = 1
 MAX_TAIL = 200
 
 
-def missing_shares(rows: DataFrame, key: str = "zone_id") -> DataFrame:
-    """Per ``key`` and measure, the share of stored rows without a finite value, ranked worst first."""
-    counts = aggregate(
-        rows, [key], n_rows="count(*)", **{name: f"count_if({finite(name)} IS NULL)" for name in MEASURES}
-    )
-    by_column = unfold(*(record(column_name=text(name), n_rows="n_rows", n_missing=name) for name in MEASURES))
+def missing_shares(rows: DataFrame, key: str = "zone_id", further: Mapping[str, str] | None = None) -> DataFrame:
+    """Per ``key`` and measure, the share of stored rows without a finite value, ranked worst first.
+
+    ``further`` names more values to report on.
+    """
+    values = {**(further or {}), **{name: finite(name) for name in MEASURES}}
+    missing = {f"missing_{name}": f"count_if({value} IS NULL)" for name, value in values.items()}
+    counts = aggregate(rows, [key], n_rows="count(*)", **missing)
+    entries = (record(column_name=text(name), n_rows="n_rows", n_missing=f"missing_{name}") for name in values)
+    by_column = unfold(*entries)
     shares = derive(project(counts, key, by_column), missing_pct=exact_percentage("n_missing", "n_rows", 3))
     return ranked(shares, [key], "n_missing DESC, column_name", "missing_rank")
 

@@ -11,7 +11,8 @@ from zonecast.functions.expressions import aggregate, array_of, derive, project,
 from zonecast.operators.ranking import top_rows
 from zonecast.operators.series import ZONE, Series
 from zonecast.operators.windows import lag
-from zonecast.sources.snapshot_csv import SnapshotFiles
+from zonecast.plans.history_quality import missing_shares
+from zonecast.sources.snapshot_csv import COLUMNS, SnapshotFiles
 
 # About two years of hours.
 EXPECTED_ROWS = (15_000, 20_000)
@@ -127,6 +128,27 @@ def manifest(files: SnapshotFiles) -> DataFrame:
     )
 
 
+def column_shares(files: SnapshotFiles) -> DataFrame:
+    """Per accepted file and each of the nine snapshot columns, the share of data lines without a readable value."""
+    return missing_shares(files.lines().where("accepted"), "file_name", {"timestamp": "ts", "zone_id": "zone_id"})
+
+
+def summary(files: SnapshotFiles) -> DataFrame:
+    """Per file: checksum, data lines, the fatal gates that it failed, and the missing shares of its nine columns."""
+    verdicts = aggregate(
+        gate_results(files),
+        _FILE,
+        file_passed="bool_and(file_passed)",
+        failed_gates="sort_array(collect_list(IF(severity = 'fatal' AND n_bad > 0, gate, NULL)))",
+    )
+    in_order = array_of(f"max(IF(column_name = {text(name)}, missing_pct, NULL))" for name in COLUMNS)
+    described = files.headers.select("file_name", "sha256")
+    for part in (aggregate(files.raw_lines, _FILE, n_rows="count(*)"), verdicts):
+        described = described.join(part, _FILE, "left")
+    shares = aggregate(column_shares(files), _FILE, missing_pct=in_order)
+    return described.fillna(0, "n_rows").join(shares, _FILE, "left")
+
+
 def _time_order(lines: DataFrame) -> DataFrame:
     """A file is in order if each stretch of lines is, and begins no earlier than those before it end."""
     stretch = record(split_start="position.split_start", part=f"position.line_no DIV {_STRETCH_LINES}")

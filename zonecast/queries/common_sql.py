@@ -100,6 +100,9 @@ PRICE_HISTORY = (
 DEMAND_FEATURES = (*CALENDAR, *DEMAND_HISTORY)
 PRICE_FEATURES = (*LOAD, *WEATHER, *PRICE_HISTORY)
 
+CALENDAR_PARTS = f"""{_on_circle("hour", "hour(clock) / 24")}, {_on_circle("dow", "(isodow(clock) - 1) / 7")},
+        CAST(isodow(clock) >= 6 AS INTEGER) AS is_weekend, {_on_circle("month", "month(clock) / 12")}"""
+
 FRAMES = f"""
 hours AS (
     SELECT DISTINCT zone_id, {utc("ts")} AS ts, nullif({finite("demand_mw")}, 0) AS demand_mw,
@@ -109,9 +112,7 @@ hours AS (
     SELECT *, lead(demand_mw, 24) OVER series AS target_demand_mw_t_plus_24h
     FROM hours {BY_ZONE} QUALIFY target_demand_mw_t_plus_24h IS NOT NULL
 ), calendar AS (
-    SELECT zone_id, ts, target_demand_mw_t_plus_24h, demand_mw,
-        {_on_circle("hour", "hour(clock) / 24")}, {_on_circle("dow", "(isodow(clock) - 1) / 7")},
-        CAST(isodow(clock) >= 6 AS INTEGER) AS is_weekend, {_on_circle("month", "month(clock) / 12")}
+    SELECT zone_id, ts, target_demand_mw_t_plus_24h, demand_mw, {CALENDAR_PARTS}
     FROM (SELECT *, {local("ts")} AS clock FROM demand_training)
 ), demand_model AS (
     SELECT *, {select_list(DEMAND_HISTORY)}

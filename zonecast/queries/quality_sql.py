@@ -20,18 +20,18 @@ FROM (
 )"""
 
 
-def missing_shares(table: str, key: str) -> str:
-    """The ranked shares of missing measures per key, rounded half to even in integers."""
+def missing_shares(table: str, key: str, **further: str) -> str:
+    """The ranked shares of missing measures and ``further`` values per key, rounded half to even in integers."""
+    values = further | {name: finite(name) for name in LOAD + WEATHER}
+    missing = ", ".join(f'count(*) - count({value}) AS "{name}"' for name, value in values.items())
     return f"""
 SELECT {key}, column_name, n_rows, n_missing,
     (whole + CASE WHEN 2 * rest > n_rows THEN 1 WHEN 2 * rest = n_rows THEN whole % 2 ELSE 0 END) / 1000 AS missing_pct,
     CAST(row_number() OVER (PARTITION BY {key} ORDER BY n_missing DESC, column_name) AS INTEGER) AS missing_rank
 FROM (
     SELECT *, 100000 * n_missing // n_rows AS whole, 100000 * n_missing % n_rows AS rest FROM (
-        UNPIVOT (
-            SELECT {key}, count(*) AS n_rows, {each("count(*) - count(" + finite("{0}") + ") AS {0}", LOAD + WEATHER)}
-            FROM {table} GROUP BY {key}
-        ) ON {each("{0}", LOAD + WEATHER)} INTO NAME column_name VALUE n_missing
+        UNPIVOT (SELECT {key}, count(*) AS n_rows, {missing} FROM {table} GROUP BY {key})
+        ON {each('"{0}"', values)} INTO NAME column_name VALUE n_missing
     )
 )"""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.jobs import snapshots
-from zonecast.plans.history_quality import missing_shares
+from zonecast.plans.snapshot_gates import column_shares
 from zonecast.queries.ingestion import HISTORY_DAYS
 from zonecast.sources.snapshot_csv import SnapshotFiles
 from zonecast.sources.tables import TableFolder, read_table
@@ -46,8 +46,13 @@ def snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_missing_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of lines without a readable value, per accepted snapshot file and measure."""
-    return missing_shares(_files(spark, data_dir).lines().where("accepted"), "file_name")
+    """The share of lines without a readable value, per accepted snapshot file and each of its nine columns."""
+    return column_shares(_files(spark, data_dir))
+
+
+def exports_to_training_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV export's verdict and missing shares, and for those that pass, their training frames' baselines."""
+    return snapshots.exports_to_training_frames(Workspace.scratch(spark), _files(spark, data_dir))
 
 
 def feeds_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,4 +104,27 @@ FROM files LEFT JOIN (
 ) USING (file_name)
 GROUP BY file_name, sha256"""
 
-SNAPSHOT_MISSING_SHARES = f"WITH {_FILES} {missing_shares('(FROM lines WHERE missing_columns = 0)', 'file_name')}"
+SNAPSHOT_MISSING_SHARES = f"""WITH {_FILES}
+{missing_shares("(FROM lines WHERE missing_columns = 0)", "file_name", timestamp="ts", zone_id="zone_id")}"""
+
+EXPORTS_TO_TRAINING_FRAMES = f"""WITH verdicts AS (
+    SELECT file_name, file_passed,
+        coalesce(list(gate ORDER BY gate) FILTER (severity = 'fatal' AND n_bad > 0), []) AS failed_gates
+    FROM ({VALIDATE_SNAPSHOT}) GROUP BY file_name, file_passed
+), demand AS (
+    SELECT *, lead(nullif(demand_mw, 0), 24) OVER (PARTITION BY file_name ORDER BY ts) AS demand_target
+    FROM ({READ_SNAPSHOT_FILES}) JOIN verdicts USING (file_name) WHERE file_passed QUALIFY demand_target IS NOT NULL
+), baselines AS (
+    SELECT file_name, count(*) AS demand_rows, count(price_per_mwh - price_target) AS price_rows,
+        avg(abs(nullif(demand_mw, 0) - demand_target)) AS naive_mae,
+        avg(abs(price_per_mwh - price_target)) AS persistence_mae
+    FROM (SELECT *, lead(price_per_mwh) OVER (PARTITION BY file_name ORDER BY ts) AS price_target FROM demand)
+    GROUP BY file_name
+), shares AS (
+    SELECT file_name, list(missing_pct ORDER BY list_position({_NINE}, column_name)) AS missing_pct
+    FROM ({SNAPSHOT_MISSING_SHARES}) GROUP BY file_name
+)
+SELECT file_name, sha256, n_rows, file_passed, failed_gates, missing_pct, naive_mae, persistence_mae,
+    {each("IF(file_passed, coalesce({0}, 0), NULL) AS {0}", ("demand_rows", "price_rows"))}
+FROM ({SNAPSHOT_MANIFEST}) JOIN verdicts USING (file_name)
+LEFT JOIN shares USING (file_name) LEFT JOIN baselines USING (file_name)"""

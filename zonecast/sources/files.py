@@ -1,13 +1,23 @@
-"""Files below a folder, read whole or line by line."""
+"""Files below a folder: their checksums, their lines, or their whole contents."""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from zonecast.errors import MissingInput
-from zonecast.functions.expressions import project
+from zonecast.functions.expressions import derive, project
+from zonecast.operators.sizing import shuffle_partitions
 from zonecast.storage.folders import Folder
 
+_DESCRIPTION = "file_name string, modified_at timestamp, bytes bigint, sha256 string"
+
 
 class FileSet:
     """The files at or below ``path`` whose name matches ``pattern``; there must be at least one.
@@ -21,16 +31,24 @@ class FileSet:
             raise MissingInput(f"{path} does not exist")
         self._options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
         self._files = spark.read.format("binaryFile").load(self._root.path, **self._options)
-        self._listed = self._files.inputFiles()
-        if not self._listed:
+        # Spark's own listing, which stays in the JVM. Unlike a scan, it includes the files of zero bytes.
+        self._listing = self._files._jdf.inputFiles()
+        if not len(self._listing):
             raise MissingInput(f"no file in {path} matches {pattern}")
+        file_system = self._root.file_system
+        root = file_system.makeQualified(self._root.hadoop_path)
+        self._folder = root if file_system.getFileStatus(root).isDirectory() else root.getParent()
+
+    def checksums(self) -> DataFrame:
+        """One row per file of any size, with its ``bytes`` and ``sha256``. Executors read each as a stream."""
+        return self._describe(self._names()).drop("modified_at")
 
     def contents(self) -> DataFrame:
-        """One row per file, with ``modified_at`` and the bytes as ``content``."""
-        files = project(self._files, uri="_metadata.file_path", modified_at="modificationTime", content="content")
-        empty = self._empty_files(files)
-        files = files if empty is None else files.unionByName(empty)
-        return project(files, "modified_at", "content", file_name=self._relative("uri"))
+        """One row per file, with ``modified_at`` and the bytes as ``content``. For small files."""
+        name = self._relative("_metadata.file_path")
+        files = project(self._files, "content", file_name=name, modified_at="modificationTime")
+        empty = self._describe(self._names().join(files.select("file_name"), "file_name", "left_anti"))
+        return files.unionByName(derive(empty.select("file_name", "modified_at"), content="X''"))
 
     def lines(self) -> DataFrame:
         """One row per ``line``, with ``split_start``, the offset of the part of the file that holds it."""
@@ -41,25 +59,29 @@ class FileSet:
             line=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
         )
 
-    def _empty_files(self, scanned: DataFrame) -> DataFrame | None:
-        """Spark lists files of zero bytes but does not scan them, although they are findings too."""
-        if scanned.count() == len(self._listed):
-            return None
+    def _names(self) -> DataFrame:
         spark = self._root.spark
-        listed = project(spark.createDataFrame(zip(self._listed), "uri string"), "uri", path=_path_of("uri"))
-        unscanned = listed.join(project(scanned, path=_path_of("uri")), "path", "left_anti").collect()
-        status = self._root.file_system.getFileStatus
-        rows = [(row.uri, status(Folder(spark, row.path).hadoop_path).getModificationTime()) for row in unscanned]
-        found = spark.createDataFrame(rows, "uri string, millis bigint")
-        return project(found, "uri", modified_at="timestamp_millis(millis)", content="X''")
+        uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(self._listing).toSeq()
+        listed = spark._jsparkSession.createDataset(uris, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+        return project(DataFrame(listed.toDF(), spark), file_name=self._relative("value"))
 
-    def _relative(self, uri: str) -> str:
-        file_system = self._root.file_system
-        root = file_system.makeQualified(self._root.hadoop_path)
-        folder = root if file_system.getFileStatus(root).isDirectory() else root.getParent()
-        return f"substr({_path_of(uri)}, {len(folder.toUri().getPath().rstrip('/')) + 2})"
+    def _describe(self, names: DataFrame) -> DataFrame:
+        spark = self._root.spark
+        uri = Folder(spark, self._folder.toString()).uri_for_tasks()
+        schema = to_arrow_schema(StructType.fromDDL(_DESCRIPTION))
 
+        def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                (file_system, folder), rows = pyarrow.fs.FileSystem.from_uri(uri), []
+                for name in batch["file_name"].to_pylist():
+                    status = file_system.get_file_info(f"{folder}/{name}")
+                    with file_system.open_input_stream(status.path, compression=None) as stream:
+                        digest = hashlib.file_digest(stream, "sha256").hexdigest()
+                    rows.append(dict(zip(schema.names, (name, status.mtime, status.size, digest))))
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
-def _path_of(uri: str) -> str:
-    """The decoded path of a URI, without scheme and host."""
-    return f"url_decode(replace(regexp_replace({uri}, '^[^/]*:(//[^/]*)?', ''), '+', '%2B'))"
+        return names.repartition(shuffle_partitions(spark)).mapInArrow(describe, _DESCRIPTION)
+
+    def _relative(self, uri: str) -> str:
+        path = f"url_decode(replace(regexp_replace({uri}, '^[^/]*:(//[^/]*)?', ''), '+', '%2B'))"
+        return f"substr({path}, {len(self._folder.toUri().getPath().rstrip('/')) + 2})"

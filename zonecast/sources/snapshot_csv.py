@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.functions.expressions import aggregate, array_of, derive, evaluated_once, project, record, text
 from zonecast.functions.parsing import readable_number, readable_time
-from zonecast.operators.sizing import spread
+from zonecast.operators.joins import attach
+from zonecast.operators.series import Series
+from zonecast.operators.sizing import max_group_rows, spread
 from zonecast.sources.files import FileSet
 from zonecast.sources.tables import MEASURES, doubles
+from zonecast.storage.scratch import materialize
 
+FILE = ("file_name",)
 COLUMNS = ("timestamp", "zone_id", *MEASURES)
 SCHEMA = f"timestamp timestamp, zone_id string, {doubles(MEASURES)}"
 
@@ -64,12 +68,13 @@ class SnapshotFiles:
             "line",
             position=record("split_start", line_no="monotonically_increasing_id()"),
         )
-        first = aggregate(lines, ["file_name"], first=f"min({record('position', 'line')})")
-        first = project(first, "file_name", header="first.line", header_position="first.position")
-        data = lines.join(derive(first, field_numbers=_FIELD_NUMBERS), "file_name").where("position > header_position")
-        checksums = project(files.contents(), "file_name", sha256="sha2(content, 256)")
+        first = aggregate(lines, FILE, first=f"min({record('position', 'line')})", n_lines="count(*)")
+        first = materialize(project(first, *FILE, "n_lines", header="first.line", header_position="first.position"))
+        series = Series.listing(first.where(f"n_lines > {max_group_rows(spark)}"), FILE)
+        headers = project(first, *FILE, "header_position", field_numbers=_FIELD_NUMBERS)
+        data = attach(lines, headers, series, FILE).where("position > header_position")
         return cls(
-            checksums.join(first, "file_name", "left").select("file_name", "header", "sha256"),
+            files.checksums().join(first, "file_name", "left").select("file_name", "header", "sha256"),
             data.select("file_name", "field_numbers", "line", "position"),
         )
 
