@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from tests.helpers import at, frame, records, tuples, write_tables
 from tests.samples import history, model, stump
 from zonecast.errors import MissingInput
-from zonecast.jobs import publishing, training
+from zonecast.jobs import live, publishing, reviews, training
 from zonecast.jobs.features import StoredFrames
 from zonecast.plans import diagnostics, documents, insights, recommendations
 from zonecast.plans.frames import History
+from zonecast.plans.insights import Alerts
 from zonecast.queries import decisions
 from zonecast.sources.tables import read_table
 
@@ -167,6 +168,75 @@ def test_bundles_are_published_for_ready_zones_and_the_others_are_reported(works
     assert publishing.published_bundles(workspace).select("zone_id", "file_name").distinct().count() == 2
 
 
+def test_alert_settings_take_effect_and_leave_no_scratch_behind(spark, workspace, frozen):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    published = publishing.publish_decisions(workspace, *frozen, Alerts("p90", 5, 999.0))
+    (bundle,) = records(published.rows.drop("recommendations"))
+
+    demand, price = bundle["insights"].values()
+    assert (demand["peak_level"], len(demand["top_peaks"])) == ("p90", 5)
+    assert (bundle["thresholds"]["vol_k"], price["volatility_flag"]) == (999.0, False)
+    assert set(scratch.iterdir()) == before
+    with pytest.raises(ValueError):
+        Alerts(top_n=-1)
+
+
+def test_the_last_replayed_day_is_the_published_decision(workspace, frozen):
+    alerts = Alerts(top_n=2, vol_k=999.0)
+    days = sorted(records(reviews.backtest_decisions(workspace, *frozen, alerts)), key=lambda day: day["run_day"])
+    (bundle,) = records(documents.key_figures(publishing.publish_decisions(workspace, *frozen, alerts).rows))
+
+    shared = days[-1].keys() & bundle.keys()
+    assert len(shared) == 8 and all(days[-1][name] == bundle[name] for name in shared)
+    assert len(days) == 6 and len(days[-1]["top_peak_hours"]) == 2
+    reasons = set(tuples(workspace.load("reports/decision_backtest/skipped").rows, "zone_id", "skipped"))
+    assert {("new", "no_rows"), ("ready", "no_demand_row"), ("ready", "short_history")} <= reasons
+
+
+def test_a_live_run_marks_stale_zones_and_can_be_repeated(spark, workspace, frozen):
+    as_of, trees = at("2025-12-19 03:10"), [stump(0, 1e9, 7.0, 0.0)]
+    hours = history("ready", "2025-12-10", 240) + history("unknown", "2025-12-01", 180)
+    tables = {
+        "zones": [(zone_id, None, zone_id, zone_id) for zone_id in ("ready", "unknown", "silent")],
+        "grid_load": [(*row[:2], None, *row[2:5]) for row in hours],
+        "weather": [(*row[:2], *row[5:]) for row in hours],
+        "feed_pages": [],
+        "price_quotes": [],
+        "saved_models": [
+            model(1, zone_id, target, [feature], trees)
+            for zone_id in ("ready", "unknown")
+            for target, feature in (("demand_24h", "demand_lag_1"), ("price_1h", "temp_c"))
+        ],
+    }
+    tables = {name: frame(spark, name, rows) for name, rows in tables.items()}
+    first, second = (
+        live.feeds_to_decisions(workspace, tables, frozen[0], tables["saved_models"], as_of, Alerts(top_n=1))
+        for _ in range(2)
+    )
+
+    assert records(first.figures()) == records(second.figures())
+    assert set(tuples(first.figures().selectExpr("zone_id", "price_as_of", "stale", "size(demand_24h)", "regime"))) == {
+        ("ready", at("2025-12-19 03:00"), False, 24, "normal"),
+        ("unknown", at("2025-12-01", 179), True, 12, None),
+    }
+    marks = first.bundles.rows.selectExpr("limitations.frozen_snapshot", "size(insights.demand.top_peaks)")
+    assert tuples(marks) == [(False, 1)] and publishing.published_bundles(workspace).count() == 2
+    skipped = set(tuples(workspace.load("reports/skipped_zones/live").rows, "zone_id", "status"))
+    assert skipped == {("silent", "no_model"), ("unknown", "no_thresholds")}
+    assert sorted(tuples(workspace.run_log.read(), "step_no")) == sorted([(number,) for number in range(1, 6)] * 2)
+
+
+def test_a_run_that_is_resumed_with_another_snapshot_starts_afresh(spark, workspace, monkeypatch):
+    for name in ("train_demand", "train_price"):
+        monkeypatch.setattr(training, name, lambda *_: 1 / 0)
+    for level in (1000.0, 1000.0, 2000.0):
+        with pytest.raises(ZeroDivisionError):
+            snapshot = frame(spark, "hourly_snapshot", history("a", "2025-05-20", 30, level))
+            publishing.snapshot_to_decisions(workspace, History(snapshot))
+    assert workspace.load("frames/demand_training").version.number == 2
+
+
 def test_a_short_history_does_not_block_a_forecast(workspace, frozen):
     forecasts = publishing.forecast_price(workspace, *frozen)
     assert tuples(forecasts, "zone_id", "model_id", "yhat_price_per_mwh") == [

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from tests.helpers import at
+from zonecast.operators.boosting import LANES
 from zonecast.operators.sizing import MAX_GROUP_ROWS
-from zonecast.plans import backtests, baselines, diagnostics, feed_batches, insights
+from zonecast.plans import backtests, baselines, diagnostics, digests, feed_batches, insights
 from zonecast.plans.frames import History
 from zonecast.plans.linear_models import holdout_errors
 from zonecast.plans.targets import DEMAND
+from zonecast.sources import load_feed, weather_feed
+from zonecast.sources.snapshot_csv import SnapshotFiles
 from zonecast.sources.tables import TableFolder
 
 
@@ -81,3 +84,26 @@ def test_a_price_refresh_pushes_its_days_into_the_scan(tables, plan):
 
 def test_worst_errors_are_cut_down_before_their_shuffle(tables, history, plan):
     assert "20, Partial" in plan(diagnostics.worst_errors(tables["predictions"], history.price_model))
+
+
+def test_a_boosted_backtest_copies_rows_per_lane_and_not_per_month(history, plan):
+    text = plan(backtests.boosted_backtest(history.demand_model))
+    assert f"explode([{','.join(map(str, range(LANES)))}])" in text and "Join" not in text
+
+
+def test_a_forecast_computes_no_percentiles(history, plan):
+    text = plan(digests.serving_digest(history.demand_model, history.series, DEMAND))
+    assert "percentile" not in text and count(text, "Exchange") == 1
+
+
+@pytest.mark.parametrize("feed", [load_feed, weather_feed])
+def test_content_and_defect_of_a_page_come_from_one_parse(tables, plan, feed):
+    assert plan(feed.PAGES.with_range(feed.PAGES.open(tables["feed_pages"]))).count("parseJson") == 1
+
+
+def test_joins_on_a_long_zone_or_file_are_salted(spark, tables, plan, setting, tmp_path):
+    setting(MAX_GROUP_ROWS, 10)
+    (tmp_path / "long.csv").write_text("timestamp\n" * 50)
+    files = SnapshotFiles.from_path(spark, tmp_path)
+    assert "_salt" in plan(diagnostics.inspection_stretches(tables["predictions"])) and "_salt" in plan(files.raw_lines)
+    assert "content" not in plan(files.headers)

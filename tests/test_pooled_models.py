@@ -1,0 +1,73 @@
+"""Models for all zones: trained until patience runs out, saved, reloaded by path, and used for forecasts."""
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from tests.helpers import at, frame, records, to_pandas, tuples, write_tables
+from tests.samples import history
+from zonecast.errors import DataQualityError, MissingInput
+from zonecast.jobs import publishing, training
+from zonecast.plans import splits
+from zonecast.plans.frames import History
+from zonecast.plans.targets import DEMAND, PRICE
+from zonecast.queries import decisions
+
+
+@pytest.fixture(scope="module")
+def frames(spark):
+    blind = [(*row[:5], None, *row[6:]) for row in history("blind", "2025-10-01", 200, seed=1)]
+    rows = history("long", "2025-06-01", 900) + blind + history("new", "2025-10-01", 20)
+    return History(frame(spark, "hourly_snapshot", rows))
+
+
+def test_the_reloaded_ridge_model_forecasts_like_a_numpy_fit(workspace, frames):
+    training.train_pooled_ridge(workspace, frames)
+    made = publishing.forecast_with(workspace, frames, (workspace.root / training.POOLED_RIDGE).path)
+
+    rows, features = to_pandas(frames.demand_model), list(DEMAND.task.features)
+    train, latest = rows[rows.ts <= at("2025-06-30 23:00")], rows.groupby("zone_id").tail(24)
+    varying = [name for name in features if train[name].std(ddof=0) >= 1e-9]
+    means, deviations = train[varying].mean(), train[varying].std(ddof=0)
+    known, new = (((part[varying] - means) / deviations).values for part in (train, latest))
+    label = train[DEMAND.task.label]
+    weights = np.linalg.solve(known.T @ known + np.eye(len(varying)), known.T @ (label - label.mean()))
+    found = to_pandas(made.withColumnRenamed("feature_ts", "ts"))
+    assert len(varying) < len(features) and list(found.forecast_ts) == list(latest.ts + pd.Timedelta(hours=24))
+    assert list(found.yhat_demand_mw) == pytest.approx(label.mean() + new @ weights)
+
+
+def test_the_price_model_ends_by_patience_and_is_unchanged_by_saving(workspace, frames):
+    curve = pd.DataFrame(records(training.train_pooled_price(workspace, frames))).set_index("round_no").sort_index()
+    sizes = to_pandas(splits.by_fraction(frames.price_model, frames.series)).split_name.value_counts()
+    (best,) = curve.index[curve.is_best]
+
+    assert (curve.train_rows[0], curve.val_rows[0], curve.round_limit[0]) == (sizes["train"], sizes["val"], 3000)
+    assert list(curve.index) == list(range(best + PRICE.boosting.patience + 1))
+    assert curve.val_mae[best] <= 0.75 * curve.val_mae[0]
+    assert workspace.load("reports/pooled_price_reloaded").figures["val_mae"] == pytest.approx(curve.val_mae[best])
+
+    made = publishing.forecast_with(workspace, frames, workspace.load(training.POOLED_PRICE).path)
+    actual = to_pandas(frames.price_model)[PRICE.task.label].iloc[-1]
+    assert tuples(made, "zone_id", "yhat_price_per_mwh") == [("long", pytest.approx(actual, rel=0.05))]
+    refused = tuples(workspace.load("reports/refused_zones/price_1h").rows, "zone_id", "status", "bad_features")
+    assert sorted(refused) == [("blind", "null_features", ["temp_c"]), ("new", "no_rows", [])]
+
+
+def test_a_model_that_cannot_be_used_is_a_clear_error(spark, workspace, frames):
+    with pytest.raises(MissingInput):
+        publishing.forecast_with(workspace, frames, (workspace.root / "absent").path)
+    linear = "'demand_24h' AS target_name, 1D AS intercept"
+    linear += "".join(f", array(1D) AS {name}" for name in ("weights", "feature_means", "feature_stds"))
+    for columns, complaint in {
+        "'demand_24h' AS target_name, 3 AS layers": "no known kind",
+        f"{linear}, CAST(NULL AS array<string>) AS feature_names": "no feature list",
+        f"{linear}, array('moon') AS feature_names": "lacks the columns moon",
+    }.items():
+        with pytest.raises(DataQualityError, match=complaint):
+            publishing.forecast_with(workspace, frames, workspace.save("model", spark.sql(f"SELECT {columns}")).path)
+
+
+def test_a_history_without_training_rows_gives_no_forecasts(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", hourly_snapshot=history("new", "2025-10-01", 20))
+    assert decisions.pooled_model_forecasts(spark, data_dir).isEmpty()

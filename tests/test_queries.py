@@ -57,10 +57,12 @@ def test_query_equals_its_sql(spark, odd_dir, name):
     [
         "build_hourly_features",
         "clock_aligned_features",
+        "decision_backtest",
         "decision_bundle",
         "demand_holdout_predictions",
         "error_histograms",
         "fraction_splits",
+        "inspection_slices",
         "location_price_regimes",
         "price_error_diagnostics",
         "price_signal_history",

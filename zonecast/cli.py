@@ -17,10 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from zonecast import queries
 from zonecast.errors import ZonecastError
 from zonecast.functions.clock import as_utc
-from zonecast.jobs import dashboard, evaluation, features, ingest, publishing, snapshots, training
+from zonecast.jobs import dashboard, evaluation, features, ingest, live, publishing, reviews, snapshots, training
 from zonecast.plans import monitoring
 from zonecast.plans.backtests import MONTHS, Months
 from zonecast.plans.frames import History
+from zonecast.plans.insights import Alerts
 from zonecast.plans.splits import Cutoffs
 from zonecast.plans.targets import PRICE
 from zonecast.session import build_session
@@ -77,6 +78,7 @@ _MAKERS: dict[str, Callable[..., Any]] = {
     "predictions": _predictions,
     "files": SnapshotFiles.from_path,
     "cutoffs": Cutoffs,
+    "alerts": Alerts,
     "months": _months,
 }
 
@@ -89,6 +91,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "weather-history": ingest.weather_history,
     "backfill-weather": ingest.backfill_weather,
     "backfill-prices": ingest.backfill_prices,
+    "apply-weather-downloads": ingest.apply_weather_downloads,
     "merge-known-values": ingest.merge_known_values,
     "adopt-database": ingest.adopt_database,
     "run-log-health": run_log_health,
@@ -98,6 +101,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "validate-snapshots": snapshots.validate_snapshots,
     "snapshot-manifest": snapshots.write_manifest,
     "feeds-to-snapshot": snapshots.feeds_to_snapshot,
+    "exports-to-training-frames": snapshots.exports_to_training_frames,
     "demand-training-frame": features.write_demand_training,
     "calendar-features": features.write_calendar_features,
     "demand-features": features.write_demand_features,
@@ -119,9 +123,13 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "export-demand-holdout": evaluation.export_demand_holdout,
     "forecast-demand": publishing.forecast_demand,
     "forecast-price": publishing.forecast_price,
+    "forecast-with": publishing.forecast_with,
     "publish-forecasts": publishing.publish_forecasts,
     "publish-decisions": publishing.publish_decisions,
     "snapshot-to-decisions": publishing.snapshot_to_decisions,
+    "feeds-to-decisions": live.feeds_to_decisions,
+    "backtest-decisions": reviews.backtest_decisions,
+    "forecast-accuracy": reviews.report_forecast_accuracy,
     "newest-bundles": dashboard.report_newest_bundles,
     "dashboard": dashboard.report_zone_figures,
     "stream-feeds": feed_upserts.upsert_feeds,
@@ -133,7 +141,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "query": run_query,
 }
 
-_CONVERTERS = {datetime: as_utc, date: date.fromisoformat, int: int, str: str}
+_CONVERTERS = {datetime: as_utc, date: date.fromisoformat, int: int, float: float, str: str}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -193,5 +201,7 @@ def _present(result: Any) -> None:
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show()
+    elif isinstance(result, live.LiveRun):
+        result.figures().show()
     elif isinstance(result, Output):
         print(result.path)

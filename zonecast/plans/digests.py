@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from zonecast.functions.expressions import project, record
+from zonecast.functions.expressions import aggregate, project, record
 from zonecast.functions.signals import VOLATILITY_ROWS
 from zonecast.operators.percentiles import exact_percentiles
 from zonecast.operators.series import ZONE, Series
@@ -17,14 +17,25 @@ def history_levels(frame: DataFrame, series: Series, target: Target) -> DataFram
     return _summarise(frame.select("zone_id", target.history), series, target)
 
 
+def serving_digest(frame: DataFrame, series: Series, target: Target) -> DataFrame:
+    """All that a forecast needs: ``history_rows``, and as ``recent`` the zone's last day of rows, newest first."""
+    marked, recent = _with_recent(frame, series, target)
+    return aggregate(marked, ZONE, history_rows="count(*)", recent=recent)
+
+
 def frame_digest(frame: DataFrame, series: Series, target: Target) -> DataFrame:
-    """The :func:`history_levels` with the array ``recent``: the zone's last day of rows, newest first."""
+    """The :func:`serving_digest` and the :func:`history_levels` together, for forecasts that are assessed."""
+    marked, recent = _with_recent(frame, series, target)
+    return _summarise(marked, series, target, recent=recent)
+
+
+def _with_recent(frame: DataFrame, series: Series, target: Target) -> tuple[DataFrame, str]:
     marked = series.derive(
         project(frame, "zone_id", "ts", *target.task.features),
         {"later_ts": lead("ts", max(target.horizon, VOLATILITY_ROWS))},
     )
     recent = f"sort_array(collect_list(IF(later_ts IS NULL, {record('ts', *target.task.features)}, NULL)), false)"
-    return _summarise(marked, series, target, recent=recent)
+    return marked, recent
 
 
 def recent_rows(digest: DataFrame, k: int) -> DataFrame:

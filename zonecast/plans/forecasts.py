@@ -11,6 +11,7 @@ from zonecast.operators.ranking import top_rows
 from zonecast.operators.scoring import score
 from zonecast.operators.series import ZONE, Series
 from zonecast.plans.digests import recent_rows
+from zonecast.plans.pooled import PooledModel
 from zonecast.plans.splits import CUTOFFS, Cutoffs
 from zonecast.plans.targets import DEMAND, Target
 
@@ -38,14 +39,36 @@ def forecast(digest: DataFrame, saved_models: DataFrame, target: Target) -> Data
         keep=["ts", "model_id"],
         complete_only=True,
     )
-    return project(
-        scored,
+    return _as_forecasts(scored, target, "model_id")
+
+
+def pooled_forecast(digest: DataFrame, model: PooledModel, target: Target) -> DataFrame:
+    """Forecasts from each zone's latest rows by one model for all. :func:`pooled_refusals` lists the other zones."""
+    return _as_forecasts(model.predict(recent_rows(digest, target.horizon)).dropna(subset=model.features), target)
+
+
+def pooled_refusals(zone_ids: DataFrame, digest: DataFrame, model: PooledModel, target: Target) -> DataFrame:
+    """The zones that have no rows, or nulls in the model's features, with those features."""
+    bad_features = f"array_sort(array_intersect({array_of(map(text, model.features))}, {_null_features(target)}))"
+    zones = project(
+        zone_ids.join(digest, "zone_id", "left"),
         "zone_id",
-        forecast_ts=plus_hours("ts", target.horizon),
-        feature_ts="ts",
-        model_id="model_id",
-        **{target.forecast_column: "y_pred"},
+        target_name=text(target.name),
+        status="IF(history_rows IS NULL, 'no_rows', 'null_features')",
+        bad_features=f"coalesce({bad_features}, array())",
     )
+    return zones.where("status = 'no_rows' OR array_size(bad_features) > 0")
+
+
+def _as_forecasts(scored: DataFrame, target: Target, *carried: str) -> DataFrame:
+    times = f"{plus_hours('ts', target.horizon)} AS forecast_ts", "ts AS feature_ts"
+    return project(scored, "zone_id", *times, *carried, **{target.forecast_column: "y_pred"})
+
+
+def _null_features(target: Target) -> str:
+    """The names of the features that are null in any of the rows of a digest that would be scored."""
+    nulls_of_row = array_of(f"IF(r.{name} IS NULL, {text(name)}, NULL)" for name in target.task.features)
+    return f"array_compact(flatten(transform(slice(recent, 1, {target.horizon}), r -> {nulls_of_row})))"
 
 
 def forecast_list(target: Target) -> str:
@@ -59,8 +82,6 @@ def readiness(zone_ids: DataFrame, digest: DataFrame, saved_models: DataFrame, t
     A zone with a 'short_history' can be forecast, but has no thresholds to assess the forecast by.
     """
     zones = zone_ids.join(current_models(saved_models, target), "zone_id", "left").join(digest, "zone_id", "left")
-    nulls_of_row = array_of(f"IF(r.{name} IS NULL, {text(name)}, NULL)" for name in target.task.features)
-    nulls = f"array_compact(flatten(transform(slice(recent, 1, {target.horizon}), r -> {nulls_of_row})))"
     status = f"""CASE
         WHEN model_id IS NULL THEN 'no_model'
         WHEN feature_names IS NULL THEN 'no_feature_list'
@@ -70,7 +91,7 @@ def readiness(zone_ids: DataFrame, digest: DataFrame, saved_models: DataFrame, t
         WHEN history_rows < {MIN_HISTORY_ROWS} THEN 'short_history'
         ELSE 'ready' END"""
     return project(
-        derive(zones, null_features=f"coalesce(array_intersect(feature_names, {nulls}), array())"),
+        derive(zones, null_features=f"coalesce(array_intersect(feature_names, {_null_features(target)}), array())"),
         "zone_id",
         target_name=text(target.name),
         model_id="model_id",

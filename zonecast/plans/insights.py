@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -29,11 +30,40 @@ from zonecast.plans.frames import History, ModelFrames, known_values
 from zonecast.plans.targets import DEMAND, PRICE
 
 PEAK_LEVELS = ("p90", "p95")
-TOP_PEAKS = 3
+PEAK_HOURS = "filter(demand_forecast, p -> p.yhat_demand_mw >= threshold_mw).forecast_ts"
 
 _ENOUGH_HISTORY = f"demand_rows >= {MIN_HISTORY_ROWS} AND price_rows >= {MIN_HISTORY_ROWS}"
 
 
+@dataclass(frozen=True)
+class Alerts:
+    """How forecasts are assessed.
+
+    Demand peaks at ``peak_level``, and its ``top_n`` highest hours are listed. A price is volatile if it
+    moves by over ``vol_k`` deviations. With ``normal_notes``, the absence of an alert is said too.
+    """
+
+    peak_level: str = "p95"
+    top_n: int = 3
+    vol_k: float = VOLATILITY_FACTOR
+    normal_notes: bool = True
+
+    def __post_init__(self):
+        if self.peak_level not in PEAK_LEVELS:
+            raise ValueError(f"the peak level must be among {PEAK_LEVELS}, not {self.peak_level}")
+        if self.top_n < 0 or not self.vol_k >= 0:
+            raise ValueError("top_n and vol_k must not be negative")
+
+
+ALERTS = Alerts()
+
+
+def top_peaks(n: int) -> str:
+    """The ``n`` highest hours of a row's ``demand_forecast``; ties go to the earlier."""
+    ranked = record(rank="-p.yhat_demand_mw", peak=record(ts="p.forecast_ts", yhat_demand_mw="p.yhat_demand_mw"))
+    return f"slice(sort_array(transform(demand_forecast, p -> {ranked})).peak, 1, {n})"
+
+
 def thresholds(
     demand: DataFrame, price: DataFrame, zone_ids: DataFrame | None = None, vol_k: float = VOLATILITY_FACTOR
 ) -> DataFrame:
@@ -57,11 +87,13 @@ def thresholds(
     )
 
 
-def frame_thresholds(frames: ModelFrames, zone_ids: DataFrame | None = None) -> DataFrame:
+def frame_thresholds(
+    frames: ModelFrames, zone_ids: DataFrame | None = None, vol_k: float = VOLATILITY_FACTOR
+) -> DataFrame:
     """The :func:`thresholds` straight from the model frames."""
     demand = history_levels(frames.demand, frames.series, DEMAND)
     price = history_levels(frames.price, frames.series, PRICE)
-    return thresholds(demand, price, zone_ids)
+    return thresholds(demand, price, zone_ids, vol_k)
 
 
 def sketched_thresholds(snapshot: DataFrame) -> DataFrame:
@@ -82,8 +114,10 @@ def sketched_thresholds(snapshot: DataFrame) -> DataFrame:
     return project(sketches, "zone_id", "demand_rows", "price_rows", **estimates)
 
 
-def demand_insights(forecasts: DataFrame, limits: DataFrame, peak_levels: Sequence[str] = PEAK_LEVELS) -> DataFrame:
-    """Per zone and level, the forecast hours at or above the threshold, and the three highest hours.
+def demand_insights(
+    forecasts: DataFrame, limits: DataFrame, peak_levels: Sequence[str] = PEAK_LEVELS, top_n: int = ALERTS.top_n
+) -> DataFrame:
+    """Per zone and level, the forecast hours at or above the threshold, and the ``top_n`` highest hours.
 
     ``demand_forecast`` lists the forecasts that were assessed.
     """
@@ -91,15 +125,14 @@ def demand_insights(forecasts: DataFrame, limits: DataFrame, peak_levels: Sequen
         raise ValueError(f"peak levels must be among {PEAK_LEVELS}, not {tuple(peak_levels)}")
     listed = aggregate(forecasts, ZONE, demand_forecast=forecast_list(DEMAND))
     levels = unfold(*(record(peak_level=text(level), threshold_mw=f"demand_{level}") for level in peak_levels))
-    ranked_peak = record(rank="-p.yhat_demand_mw", peak=record(ts="p.forecast_ts", yhat_demand_mw="p.yhat_demand_mw"))
     return project(
         project(listed.join(limits.where("enough_history"), "zone_id"), "zone_id", "demand_forecast", levels),
         "zone_id",
         "demand_forecast",
         "peak_level",
         "threshold_mw",
-        peak_hours="filter(demand_forecast, p -> p.yhat_demand_mw >= threshold_mw).forecast_ts",
-        top_peaks=f"slice(sort_array(transform(demand_forecast, p -> {ranked_peak})).peak, 1, {TOP_PEAKS})",
+        peak_hours=PEAK_HOURS,
+        top_peaks=top_peaks(top_n),
         explanation=(
             "format_string('An hour counts as a peak when its forecast reaches the %s of past demand, %s MW.',"
             " peak_level, format_number(threshold_mw, 0))"

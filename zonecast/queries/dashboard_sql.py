@@ -3,7 +3,8 @@
 Statements named ``*_FIGURES`` leave out the JSON text, whose formatting is free.
 """
 
-from zonecast.queries.common_sql import each, number, time, utc
+from zonecast.queries.common_sql import each, errors, number, time, utc
+from zonecast.queries.ingestion_sql import FEEDS, LOAD_RANGE, PRICE_RANGE, with_load, with_prices
 
 _WORDING = f"""coalesce({each("nullif(r ->> '{0}', '')", ("message", "text", "recommendation"))})"""
 
@@ -103,3 +104,28 @@ FROM files LEFT JOIN (
     FROM stored_points GROUP BY ALL
 ) USING (zone_id, file_name)
 WHERE doc IS NOT NULL"""
+
+PUBLISHED_FORECAST_ACCURACY = f"""WITH {_BUNDLES}, {FEEDS}, written_prices AS (
+    SELECT zone_id, doc -> '$.forecasts.price_1h' AS stored, json_type(stored) IN ('ARRAY', 'OBJECT') AS nested,
+        IF(json_type(stored) = 'ARRAY', stored -> '$[0]', stored) AS point,
+        IF(nested, point ->> '$.forecast_ts', doc ->> '$.as_of.price_forecast_ts_utc') AS written_time,
+        IF(nested, point ->> '$.yhat_price_per_mwh', stored ->> '$') AS written_value
+    FROM files
+), forecasts AS (
+    SELECT zone_id, 'demand_24h' AS target_name, ts_utc AS ts, demand AS y_pred, INTERVAL 24 HOUR AS horizon FROM points
+    UNION ALL
+    SELECT zone_id, 'price_1h', {time("written_time")}, {number("written_value")}, INTERVAL 1 HOUR FROM written_prices
+), seen AS (
+    SELECT zone_id, ts, unnest(['demand_24h', 'price_1h']) AS target_name,
+        unnest([nullif(demand_mw, 0), price_per_mwh]) AS amount
+    FROM {with_prices(with_load("stored_load", LOAD_RANGE), PRICE_RANGE)}
+), judged AS (
+    SELECT f.*, IF(earlier.amount IS NULL, NULL, later.amount) AS actual, earlier.amount AS baseline
+    FROM forecasts f LEFT JOIN seen later USING (zone_id, target_name, ts)
+    LEFT JOIN seen earlier
+        ON earlier.zone_id = f.zone_id AND earlier.target_name = f.target_name AND earlier.ts = f.ts - horizon
+    WHERE f.ts IS NOT NULL AND y_pred IS NOT NULL
+)
+SELECT zone_id, target_name, CAST(ts AS DATE) AS forecast_day, count(*) AS n_forecasts, count(actual) AS eval_rows,
+    avg(y_pred - actual) AS bias, {errors("y_pred - actual")}, avg(abs(baseline - actual)) AS baseline_mae
+FROM judged GROUP BY ALL"""

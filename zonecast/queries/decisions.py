@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.jobs import publishing
+from zonecast.functions.expressions import derive
+from zonecast.jobs import live, publishing, reviews, training
 from zonecast.plans import dashboard, documents, insights, locations, recommendations
+from zonecast.plans.digests import serving_digest
+from zonecast.plans.insights import ALERTS, Alerts
 from zonecast.plans.outlook import Outlook
 from zonecast.queries.features import read_history
-from zonecast.sources.tables import read_table
+from zonecast.queries.ingestion import REFRESH_TIME
+from zonecast.sources.tables import TableFolder, read_table
+from zonecast.storage.formats import read_rows
 from zonecast.storage.workspace import Workspace
 
+_POOLED_FORECASTS = (
+    "zone_id string, target_name string, forecast_ts timestamp, feature_ts timestamp, yhat_demand_mw double,"
+    " yhat_price_per_mwh double"
+)
+
 
 def _saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_models")
 
 
-def _outlook(spark: SparkSession, data_dir: str) -> Outlook:
-    return Outlook.prepare(read_history(spark, data_dir).model_frames, _saved_models(spark, data_dir))
+def _outlook(spark: SparkSession, data_dir: str, **options) -> Outlook:
+    return Outlook.prepare(read_history(spark, data_dir).model_frames, _saved_models(spark, data_dir), **options)
 
 
 def forecast_demand_24h(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +42,23 @@ def forecast_price_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.forecast_price(Workspace.scratch(spark), history, models)
 
 
+def pooled_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's forecasts by the all-zone ridge and boosted models, after saving and reloading them."""
+    workspace, history = Workspace.scratch(spark), read_history(spark, data_dir)
+    training.train_pooled_ridge(workspace, history)
+    training.train_pooled_price(workspace, history)
+    made = read_rows(spark, [], _POOLED_FORECASTS)
+    for model in map(workspace.load, (training.POOLED_RIDGE, training.POOLED_PRICE)):
+        if model.figures["rows_written"]:
+            made = made.unionByName(publishing.forecast_with(workspace, history, model.path), allowMissingColumns=True)
+    val_mae = workspace.load("reports/pooled_price_reloaded").figures["val_mae"]
+    return derive(made, price_val_mae=f"IF(yhat_price_per_mwh IS NULL, NULL, try_cast('{val_mae!r}' AS DOUBLE))")
+
+
 def scoring_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every configured zone and target, whether it can be scored and assessed, or what blocks it."""
-    return _outlook(spark, data_dir).readiness(read_table(spark, data_dir, "zones").select("zone_id"))
+    zone_ids = read_table(spark, data_dir, "zones").select("zone_id")
+    return _outlook(spark, data_dir, digest=serving_digest).readiness(zone_ids)
 
 
 def insight_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +82,9 @@ def price_regime_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outlook(spark, data_dir).price_insights().drop("price_forecast")
 
 
-def zone_recommendations(
-    spark: SparkSession, data_dir: str, peak_level: str = "p95", normal_notes: bool = True
-) -> DataFrame:
+def zone_recommendations(spark: SparkSession, data_dir: str, alerts: Alerts = ALERTS) -> DataFrame:
     """Rule-based recommendations per zone, with severity, reason and evidence."""
-    return recommendations.recommendation_rows(_outlook(spark, data_dir).advice(peak_level, normal_notes))
+    return recommendations.recommendation_rows(_outlook(spark, data_dir, alerts=alerts).advice())
 
 
 def forecast_only_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +125,19 @@ def snapshot_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feeds_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's forecasts, verdicts and freshness after one live run from the landed feeds."""
+    history, models = read_history(spark, data_dir), _saved_models(spark, data_dir)
+    run = live.feeds_to_decisions(Workspace.scratch(spark), TableFolder(spark, data_dir), history, models, REFRESH_TIME)
+    return run.figures()
+
+
+def decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that each past day's decision run would have raised, beside what then happened."""
+    history, models = read_history(spark, data_dir), _saved_models(spark, data_dir)
+    return reviews.backtest_decisions(Workspace.scratch(spark), history, models)
+
+
 def price_signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the regime and volatility rules fire on the saved price predictions, and are right."""
     return insights.signal_replay(read_table(spark, data_dir, "predictions"), read_history(spark, data_dir))

@@ -4,16 +4,24 @@ Statements named ``*_FIGURES`` leave out the columns that hold prose or the time
 """
 
 from zonecast.queries.common_sql import (
+    BY_ZONE,
+    CALENDAR_PARTS,
     CURRENT_MODELS,
     DEMAND_FEATURES,
+    DEMAND_HISTORY,
     FRAMES,
     PREDICTIONS,
     PRICE_FEATURES,
+    PRICE_HISTORY,
     QUOTES,
     each,
+    local,
     regime,
     scored,
+    select_list,
 )
+from zonecast.queries.ingestion_sql import AS_OF, FEEDS, REFRESHED_LOAD, REFRESHED_WEATHER
+from zonecast.queries.snapshots_sql import base_frame
 
 _OUTLOOK = f"""{FRAMES}, {CURRENT_MODELS},
 latest_demand AS (
@@ -150,3 +158,61 @@ SELECT zone_id, location_id, count(*) AS n_prices,
     price_p95, price_p99
 FROM (SELECT *, {regime("price_per_mwh")} AS regime FROM location_prices LEFT JOIN limits USING (zone_id))
 GROUP BY zone_id, location_id, price_p95, price_p99"""
+
+_VOLATILE = "price_roll_std_24 > 0 AND abs(predicted_price - price_per_mwh) > 2 * price_roll_std_24"
+
+FEEDS_TO_DECISIONS = f"""WITH {_OUTLOOK}, {FEEDS}, live_hours AS (
+    SELECT * REPLACE (nullif(demand_mw, 0) AS demand_mw), {local("ts")} AS clock
+    FROM ({base_frame(REFRESHED_LOAD, REFRESHED_WEATHER)}) WHERE ts <= {AS_OF}
+), live_demand AS (
+    FROM (SELECT zone_id, ts, {CALENDAR_PARTS}, {select_list(DEMAND_HISTORY)} FROM live_hours {BY_ZONE})
+    WHERE {each("{0} IS NOT NULL", DEMAND_FEATURES, " AND ")}
+    QUALIFY row_number() OVER (PARTITION BY zone_id ORDER BY ts DESC) <= 24
+), live_price AS (
+    FROM (SELECT *, {select_list(PRICE_HISTORY)} FROM live_hours WHERE price_per_mwh IS NOT NULL {BY_ZONE})
+    WHERE {each("{0} IS NOT NULL", PRICE_FEATURES, " AND ")}
+    QUALIFY row_number() OVER (PARTITION BY zone_id ORDER BY ts DESC) = 1
+), demand AS (
+    SELECT zone_id, max(ts) AS demand_as_of,
+        list(struct_pack(feature_ts := ts, forecast_ts, yhat_demand_mw := y_pred) ORDER BY ts) AS demand_24h,
+        coalesce(list(forecast_ts ORDER BY ts) FILTER (y_pred >= demand_p95), []) AS high_hours
+    FROM (SELECT *, ts + INTERVAL 24 HOUR AS forecast_ts FROM {scored("live_demand", "demand_24h", DEMAND_FEATURES)})
+    LEFT JOIN thresholds USING (zone_id) GROUP BY zone_id
+), price AS (
+    SELECT zone_id, ts AS price_as_of, y_pred AS predicted_price, enough_history,
+        IF(enough_history, {regime("y_pred")}, NULL) AS regime, IF(enough_history, {_VOLATILE}, NULL) AS volatility_flag
+    FROM {scored("live_price", "price_1h", PRICE_FEATURES)}
+    JOIN live_price USING (zone_id, ts) LEFT JOIN thresholds USING (zone_id)
+)
+SELECT * EXCLUDE (enough_history, high_hours), least(demand_as_of, price_as_of) < {AS_OF} - INTERVAL 48 HOUR AS stale,
+    IF(enough_history, high_hours, NULL) AS peak_hours,
+    CASE WHEN enough_history THEN [IF(len(high_hours) > 0, 'demand_peak', 'demand_normal'), 'price_' || regime]
+        || IF(volatility_flag, ['price_volatility'], []) END AS rec_types
+FROM demand JOIN price USING (zone_id)"""
+
+_CLOSES_A_DAY = "ts = max(ts) OVER (PARTITION BY zone_id, CAST(ts AS DATE)) AND count(*) OVER series >= 1000"
+
+DECISION_BACKTEST = f"""WITH {FRAMES}, {CURRENT_MODELS}, demand AS (
+    SELECT zone_id, CAST(ts AS DATE) AS run_day, quantile_cont(demand_lag_1, 0.95) OVER series AS demand_p95,
+        list(struct_pack(forecast_ts := ts + INTERVAL 24 HOUR, y_pred, actual := target_demand_mw_t_plus_24h))
+            OVER (series ROWS 23 PRECEDING) AS points
+    FROM demand_model JOIN {scored("demand_model", "demand_24h", DEMAND_FEATURES)} USING (zone_id, ts)
+    {BY_ZONE} QUALIFY {_CLOSES_A_DAY}
+), closing_prices AS (
+    SELECT *, {each("quantile_cont(price_per_mwh, 0.{0}) OVER series AS price_p{0}", (95, 99))}
+    FROM price_model {BY_ZONE} QUALIFY {_CLOSES_A_DAY}
+), peaks AS (
+    SELECT zone_id, run_day, demand_p95,
+        coalesce(list(forecast_ts ORDER BY forecast_ts) FILTER (y_pred >= demand_p95), []) AS peak_hours,
+        list(forecast_ts ORDER BY y_pred DESC, forecast_ts)[:3] AS top_peak_hours,
+        CAST(count(*) FILTER (actual >= demand_p95) AS INTEGER) AS n_actual_peaks,
+        CAST(count(*) FILTER (actual >= demand_p95 AND y_pred >= demand_p95) AS INTEGER) AS n_peaks_caught
+    FROM (SELECT zone_id, run_day, demand_p95, unnest(points, recursive := true) FROM demand)
+    GROUP BY zone_id, run_day, demand_p95
+), regimes AS (
+    SELECT zone_id, CAST(ts AS DATE) AS run_day, price_p95, price_p99, y_pred AS predicted_price,
+        {regime("y_pred")} AS regime, {_VOLATILE} AS volatility_flag,
+        target_price_per_mwh_t_plus_1 AS actual_price, {regime("actual_price")} AS actual_regime
+    FROM closing_prices JOIN {scored("closing_prices", "price_1h", PRICE_FEATURES)} USING (zone_id, ts)
+)
+SELECT * FROM peaks JOIN regimes USING (zone_id, run_day)"""
