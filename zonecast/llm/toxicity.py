@@ -20,7 +20,7 @@ from zonecast.functions.expressions import aggregate, derive, project
 from zonecast.llm.lexicon import Lexicon, learn_lexicon, tokens, words
 from zonecast.llm.ragged import Ragged, offsets_of, scramble
 from zonecast.llm.segments import ExtremeValueLaw, fit_logistic, logistic, maximal_segments
-from zonecast.llm.staging import Stage, lookup, staging
+from zonecast.llm.staging import Stage, Table, lookup, staging
 from zonecast.llm.texts import TEXT, Spans, map_texts, shingles, slices
 
 MAX_EXAMPLES = 400_000
@@ -50,8 +50,8 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
     with staging(spark) as stage:
         known = aggregate(labels.where("doc_id IS NOT NULL"), ["doc_id"], toxic="max(int(toxic)) > 0").dropna()
         texts = documents.selectExpr("doc_id", TEXT)
-        present = derive(lookup(texts.select("doc_id"), stage(known), "doc_id").distinct(), draw="xxhash64(doc_id)")
-        drawn = stage(present.orderBy("draw", "doc_id").limit(max_examples).drop("draw"))
+        present = stage(lookup(texts.select("doc_id"), stage(known), "doc_id").distinct())
+        drawn = _draw(present, max_examples, stage)
         examples = lookup(texts, stage(_weights(lookup(texts, drawn, "doc_id"), stage)), "doc_id")
         lexicon = learn_lexicon(examples, stage)
         if not len(lexicon.tokens):
@@ -89,6 +89,15 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return rows.mapInArrow(keep, rows.select("document").schema).select("document.*")
 
 
+def _draw(labelled: Table, size: int, stage: Stage) -> Table:
+    """The ``size`` ids with the smallest hashes. Only about twice as many are sorted, however many there are."""
+    if labelled.count <= size:
+        return labelled
+    hashed = derive(labelled.rows, draw=f"shiftrightunsigned(xxhash64(doc_id), 1) / {float(1 << 63)!r}D")
+    likely = hashed.where(f"draw < {(2 * size + 50) / labelled.count!r}D")
+    return stage(likely.orderBy("draw", "doc_id").limit(size).drop("draw"))
+
+
 def _weights(examples: DataFrame, stage: Stage) -> DataFrame:
     """Per id, its label and one over its number of near copies: the median count of its MinHash values.
 
