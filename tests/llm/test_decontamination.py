@@ -52,7 +52,8 @@ def test_whole_edited_and_partial_items_are_found_as_by_brute_force(spark, eithe
     expected = every_pair(planted, items, rule)
 
     assert 60 < len(expected) < 150
-    assert Counter(tuples(find_contamination(corpus(spark, planted), benchmark(spark, items), rule), *COLUMNS)) == expected
+    found = find_contamination(corpus(spark, planted), benchmark(spark, items), rule)
+    assert Counter(tuples(found, *COLUMNS)) == expected
 
 
 def test_a_containment_exactly_at_the_threshold_counts(spark):

@@ -17,7 +17,8 @@ EXAMPLES = [(n, prose(n, 60, own), name) for n, (name, own) in enumerate([*LANGU
 def test_new_texts_get_their_language(spark):
     model = fit_language_model(corpus(spark, EXAMPLES))
     unseen = [(n, prose(100 + n, 15, own).upper(), name) for n, (name, own) in enumerate([*LANGUAGES.items()] * 20)]
-    assert tuples(identify_languages(corpus(spark, unseen), model), "doc_id", "lang_pred") == [row[::2] for row in unseen]
+    predicted = identify_languages(corpus(spark, unseen), model)
+    assert tuples(predicted, "doc_id", "lang_pred") == [row[::2] for row in unseen]
 
 
 def test_scores_equal_those_of_dense_count_vectors(spark, monkeypatch):

@@ -79,7 +79,8 @@ def test_odd_rows_are_clean_and_keep_all_their_columns(spark, odd, model):
     scores = tuples(score_toxicity(odd, model), "score", "evidence", "passages")
     assert len(scores) == len(ODD_ROWS) and all(0 < score < 0.1 and not passages for score, _, passages in scores)
     kept = drop_toxic(odd.union(with_clashing_columns(corpus(spark, [example(800)]))), model)
-    assert kept.columns == odd.columns and tuples(kept, "doc_id", "text", "score") == tuples(odd, "doc_id", "text", "score")
+    assert kept.columns == odd.columns
+    assert tuples(kept, "doc_id", "text", "score") == tuples(odd, "doc_id", "text", "score")
 
 
 def test_odd_labels_can_be_learned_from(spark, odd):

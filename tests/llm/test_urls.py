@@ -41,7 +41,9 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark, either_join):
     def slug(n):
         return prose(n, 4).replace(" ", "-")
 
-    labelled = [(f"http://hot.test/{kind}/{slug(n)}-{kind}", n % 20 > 0) for kind in ("tag", "search") for n in range(60)]
+    labelled = [
+        (f"http://hot.test/{kind}/{slug(n)}-{kind}", n % 20 > 0) for kind in ("tag", "search") for n in range(60)
+    ]
     labelled += [(f"http://hot.test/{lang}/{n}.html", n % 20 == 0) for lang in ("en", "de") for n in range(60)]
     labelled += [(f"http://calm.test/tag/{slug(n)}", False) for n in range(10)]
     labelled += [(f"http://calm.test/s/{n:032x}", True) for n in range(10, 30)] + [("http://once.test/a", True)]
@@ -67,7 +69,8 @@ def test_branches_with_equal_totals_stay_apart_if_they_differ_below():
     leaves = [("a/x", 50, 50), ("a/y", 50, 0), ("b/x", 50, 0), ("b/y", 50, 50), ("c/x", 0, 0), ("", 2, 1)]
     rated = {row["template"]: row["purity"] for row in rate_templates(merge_similar(grow(leaves), 1.96), 0.5, 2.0)}
     high = (50 + 2 * (1 / 52)) / 52
-    assert rated == pytest.approx({"/a/x": high, "/a/y": 1 - high, "/b/x": 1 - high, "/b/y": high, "/c/x": 0.5, "/": 0.5})
+    expected = {"/a/x": high, "/a/y": 1 - high, "/b/x": 1 - high, "/b/y": high, "/c/x": 0.5, "/": 0.5}
+    assert rated == pytest.approx(expected)
 
 
 def test_no_pages_give_no_verdicts(spark):

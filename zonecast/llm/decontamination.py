@@ -106,7 +106,8 @@ def _sketch_documents(texts: DataFrame, partitions: list[Row], rule: Containment
     cutoffs = (f"if(size(words) >= {part.least_words}, {part.cutoff}L, NULL)" for part in partitions)
     words = [f"word{position}" for position in range(rule.width)]
     sized = derive(
-        project(texts, "row_key", words=evaluated_once(_WORDS)), cutoff=f"array_max({array_of(['bigint(NULL)', *cutoffs])})"
+        project(texts, "row_key", words=evaluated_once(_WORDS)),
+        cutoff=f"array_max({array_of(['bigint(NULL)', *cutoffs])})",
     )
     windows = sized.selectExpr("row_key", "cutoff", f"inline({_windows(rule)}) AS ({', '.join(words)})")
     widths = sorted({part.width for part in partitions} | {rule.width})

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from zonecast.llm.ragged import Ragged, offsets_of, portions, ranges, scramble
+from zonecast.llm.ragged import Ragged, offsets_of, portions, scramble
 from zonecast.llm.texts import Spans, shingles
 
 SHINGLE_BITS = 60

@@ -96,7 +96,8 @@ def _document_counts(examples: DataFrame) -> DataFrame:
             )
             yield pa.record_batch({"token": distinct.dictionary, "toxic": toxic, "clean": clean})
 
-    partial_sums = examples.select("text", "toxic", "weight").mapInArrow(count, "token long, toxic double, clean double")
+    schema = "token bigint, toxic double, clean double"
+    partial_sums = examples.select("text", "toxic", "weight").mapInArrow(count, schema)
     return aggregate(partial_sums, ["token"], toxic="sum(toxic)", clean="sum(clean)")
 
 
@@ -117,7 +118,7 @@ def _prior_from_kin(base: float) -> str:
 
 
 def _log_odds(toxic: str, clean: str, base: float) -> str:
-    """SQL for a token's expected log-odds: those of its Dirichlet posterior, times the chance that it is toxic at all."""
+    """SQL for a token's expected log-odds: those of its Dirichlet posterior, times the chance that it is toxic."""
     purity = f"{base + (1 - base) * _TOXIC_TOKEN_PURITY!r}D"
     odds = f"({toxic} + {_PRIOR_DOCUMENTS * base!r}D) / ({clean} + {_PRIOR_DOCUMENTS * (1 - base)!r}D)"
     return f"{_posterior('prior', _log_ratio(toxic, clean, purity, base))} * ln({odds} * {(1 - base) / base!r}D)"

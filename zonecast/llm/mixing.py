@@ -95,7 +95,8 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         f"{float(recipe.share)}D * sum(source_size) OVER ()"
         f" - coalesce(sum(cap) OVER ({order} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
     )
-    levels = derive(weighted, level=f"try_divide({left}, sum(weight) OVER ({order} CURRENT ROW AND UNBOUNDED FOLLOWING))")
+    remaining_weight = f"sum(weight) OVER ({order} CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    levels = derive(weighted, level=f"try_divide({left}, {remaining_weight})")
     return project(levels, *sources.columns, target="least(cap, weight * coalesce(max(level) OVER (), 0))")
 
 

@@ -141,7 +141,7 @@ def _fertility(vocabulary: Vocabulary, texts: pa.StringArray) -> list[np.ndarray
 
 
 def _entropy(ids: Ragged) -> np.ndarray:
-    """Per text, the mean of its windows' entropies as shares of their maximum. The last window reaches back if need be."""
+    """Per text, the mean of its windows' entropies as shares of their maximum. The last two windows may overlap."""
     counts = -(-ids.lengths // ENTROPY_WINDOW)
     windows = Ragged(np.repeat(np.minimum(ids.lengths, ENTROPY_WINDOW), counts), offsets_of(counts))
     starts = np.repeat(ids.offsets[:-1], counts) + ENTROPY_WINDOW * ranges(0, counts)
@@ -163,7 +163,8 @@ def _entropy(ids: Ragged) -> np.ndarray:
 
 def _script_table() -> tuple[np.ndarray, np.ndarray]:
     """Script names, of which the first is None, and each basic-plane letter's: the first word of its Unicode name."""
-    labels = [unicodedata.name(char, "").partition(" ")[0] if char.isalpha() else "" for char in map(chr, range(1 << 16))]
+    plane = map(chr, range(1 << 16))
+    labels = [unicodedata.name(char, "").partition(" ")[0] if char.isalpha() else "" for char in plane]
     names, numbers = np.unique(labels, return_inverse=True)
     return np.array([None, *names[1:].tolist()], object), numbers.astype(np.uint8)
 

@@ -18,7 +18,10 @@ WITH RECURSIVE sets AS (
     SELECT doc_id, list_distinct({_shingles(3)}) AS shingles, len(shingles) AS n_shingles
     FROM (
         SELECT doc_id, {_WORDS} AS words
-        FROM (SELECT doc_id, translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS text FROM documents)
+        FROM (
+            SELECT doc_id, translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS text
+            FROM documents
+        )
     )
 ), entries AS (
     SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets

@@ -150,7 +150,8 @@ def _deal(nodes: DataFrame, loads: Sequence[int], stage: Stage) -> tuple[DataFra
     """Hash nodes into a fixed number of lots, and give each lot, largest first, to the lightest shard."""
     lotted = derive(nodes, lot=f"pmod(rank, {_LOTS_PER_SHARD * len(loads)})")
     lightest, dealt = sorted((load, shard) for shard, load in enumerate(loads)), []
-    for lot, size in sorted(aggregate(lotted, ["lot"], size="sum(size)").collect(), key=lambda row: (-row.size, row.lot)):
+    lots = aggregate(lotted, ["lot"], size="sum(size)").collect()
+    for lot, size in sorted(lots, key=lambda row: (-row.size, row.lot)):
         load, shard = lightest[0]
         heapq.heapreplace(lightest, (load + size, shard))
         dealt.append({"lot": lot, "shard": shard})

@@ -100,7 +100,7 @@ class Spans:
         return Spans(encoded, Ragged(starts, np.searchsorted(starts, encoded.offsets)), lasts + 1 - starts)
 
     def characters_before(self, positions: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """For byte ``positions`` of the batch that lie in these ``texts``, how many of the text's characters precede."""
+        """For byte ``positions`` of the batch that lie in these ``texts``, the characters before them in the text."""
         trailing = np.flatnonzero(self.encoded.values & 0xC0 == 0x80)
         origins = self.encoded.offsets[texts]
         return positions - origins - (np.searchsorted(trailing, positions) - np.searchsorted(trailing, origins))

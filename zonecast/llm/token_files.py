@@ -57,12 +57,12 @@ def write_token_files(
     spark, folder = documents.sparkSession, Folder(documents.sparkSession, str(path))
     if (folder / DESCRIPTION).exists():
         raise WriteConflict(f"{folder.path} already holds token files")
-    location = _location((folder / "data").create())
+    location = (folder / "data").create().uri_for_tasks()
     schema = f"part int, number int, {_FILE}"
     layout = arrow_schema(schema)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open(location)
+        file_system, root = pyarrow.fs.FileSystem.from_uri(location)
         part, encoder, remaining = TaskContext.get().partitionId(), vocabulary.encoder, slices(batches, ENCODING_BYTES)
         id_bytes = 2 if max(encoder.size - 1, end_id) < 1 << 16 else 4
         for number, first in enumerate(remaining):
@@ -103,7 +103,7 @@ class TokenFiles:
             raise MissingInput(f"no token files at {path}")
         self.tokenizer, self.end_id = description["tokenizer"], description["end_id"]
         self.manifest = read_rows(spark, [(folder / description["manifest"]).path], f"{_FILE}, start bigint")
-        self._location = _location(folder / "data")
+        self._location = (folder / "data").uri_for_tasks()
 
     def read(self, wanted: DataFrame | None = None, packed: bool = False) -> DataFrame:
         """Per document: doc_id, start (the tokens of all documents before it), n_tokens and ids.
@@ -120,7 +120,7 @@ class TokenFiles:
         layout, location = arrow_schema(schema), self._location
 
         def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = _open(location)
+            file_system, root = pyarrow.fs.FileSystem.from_uri(location)
             for request in (row for batch in batches for row in batch.to_pylist()):
                 with file_system.open_input_file(f"{root}/{request['file']}") as stream:
                     reader, doc_ids = TokenReader(stream), request["doc_ids"]
@@ -139,7 +139,7 @@ class TokenFiles:
         return requests.repartition(shuffle_partitions(requests.sparkSession)).mapInArrow(read, schema)
 
     def _route(self, wanted: DataFrame) -> DataFrame:
-        """Pair each wanted id with the files whose range holds it. The ranges are one row per file, not per document."""
+        """Pair each wanted id with the files whose range holds it. The ranges take one row per file."""
         files = self.manifest.where("first_id IS NOT NULL").toArrow().sort_by("start").combine_chunks()
         shared = wanted.sparkSession.sparkContext.broadcast(files)
 
@@ -161,13 +161,3 @@ def _id_column(ids: Ragged, packed: bool) -> pa.Array:
     if packed:
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids.values)])
     return pa.ListArray.from_arrays(offsets, ids.values.view(np.int32))
-
-
-def _location(folder: Folder) -> str:
-    """An existing folder's full URI, with mount tables and the default file system resolved."""
-    return folder.file_system.resolvePath(folder.hadoop_path).toUri().toASCIIString()
-
-
-def _open(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, _, rest = location.partition(":")
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

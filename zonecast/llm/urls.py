@@ -101,7 +101,8 @@ def _segments(tree: TemplateTree) -> str:
     """SQL for a path's segments, with ``{id}`` for long hexadecimal ids and ``{n}`` for other runs of digits."""
     parts = "regexp_extract_all(path, '[^/]+', 0)"
     shape = "regexp_replace(regexp_replace(part, '(?i)^(?=.*[0-9])[0-9a-f-]{16,}$', '{id}'), '[0-9]+', '{n}')"
-    return f"transform(slice({parts}, 1, {tree.max_depth + 1}), (part, depth) -> if(depth < {tree.max_depth}, {shape}, '**'))"
+    folded = f"if(depth < {tree.max_depth}, {shape}, '**')"
+    return f"transform(slice({parts}, 1, {tree.max_depth + 1}), (part, depth) -> {folded})"
 
 
 def _generalise(shaped: Table, tree: TemplateTree, stage: Stage) -> DataFrame:
