@@ -7,5 +7,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from zonecast import errors
+
 # Task code travels with the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)
