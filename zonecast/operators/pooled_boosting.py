@@ -118,7 +118,7 @@ class _Block:
     """Some of the rows, binned, with residuals that follow the grown trees."""
 
     def __init__(self, rows: pa.Table | pa.RecordBatch, setup: _Setup):
-        self._setup, self._applied = setup, 0
+        self._setup, self._applied, self._draw = setup, 0, None
         self._codes = bin_codes(matrix(rows, setup.task.features), setup.edges)
         self._is_train = rows["_is_train"].to_numpy(zero_copy_only=False)
         self._hashes = rows["_hash"].to_numpy().view(np.uint64)
@@ -133,16 +133,45 @@ class _Block:
 
     def sums(self, grown: Sequence[Tree], tree: Tree, round_no: int) -> np.ndarray:
         """The train squares, val squares and val distances, followed by the histogram for the tree's next level."""
-        residuals, settings = self.residuals(grown), self._setup.settings
-        train, val = residuals[self._is_train], residuals[~self._is_train]
-        multiplier = np.random.default_rng([settings.seed, round_no]).integers(1 << 64, dtype=np.uint64) | 1
-        drawn = np.flatnonzero(self._is_train & (self._hashes * multiplier >> 40 < settings.row_share * (1 << 24)))
-        codes, width = gather(self._codes, drawn, axis=1), settings.bins << tree.levels
-        nodes, units = settings.bins * tree.route(codes), np.rint(gather(residuals, drawn) / self._setup.unit)
-        cells = [nodes + codes[feature] for feature in tree.candidates]
-        totals = np.array([[np.bincount(own, weights, width) for own in cells] for weights in (units, None)])
-        by_node = totals.reshape(2, len(cells), -1, settings.bins).swapaxes(1, 2)
-        return np.concatenate([[np.square(train).sum(), np.square(val).sum(), np.abs(val).sum()], by_node.ravel()])
+        if self._draw is None or not tree.levels:
+            residuals, settings = self.residuals(grown), self._setup.settings
+            train, val = residuals[self._is_train], residuals[~self._is_train]
+            multiplier = np.random.default_rng([settings.seed, round_no]).integers(1 << 64, dtype=np.uint64) | 1
+            rows = np.flatnonzero(self._is_train & (self._hashes * multiplier >> 40 < settings.row_share * (1 << 24)))
+            self._errors = [np.square(train).sum(), np.square(val).sum(), np.abs(val).sum()]
+            self._draw = _Draw(gather(self._codes, rows, axis=1), np.rint(gather(residuals, rows) / self._setup.unit))
+        return np.concatenate([self._errors, self._draw.histogram(tree).ravel()])
+
+
+class _Draw:
+    """The rows drawn for one tree, with their residuals in whole units."""
+
+    def __init__(self, codes: np.ndarray, units: np.ndarray):
+        self._codes, self._units, self._above = codes, units, None
+
+    def histogram(self, tree: Tree) -> np.ndarray:
+        """Sums and counts by node, candidate and bin. After the level above, only smaller siblings need counting."""
+        if self._above is None:
+            nodes = tree.route(self._codes)
+            totals = self._count(tree, nodes, slice(None))
+        else:
+            parents, parent_totals = self._above
+            nodes = tree.descend(self._codes, parents, tree.levels - 1)
+            sizes = np.bincount(nodes, minlength=2**tree.levels).reshape(-1, 2)
+            is_smaller = (sizes.argmin(axis=1, keepdims=True) == [0, 1]).ravel()
+            totals = self._count(tree, nodes, np.flatnonzero(gather(is_smaller, nodes)))
+            totals[:, ~is_smaller] = parent_totals - totals[:, is_smaller]
+        self._above = nodes, totals
+        return totals
+
+    def _count(self, tree: Tree, nodes: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+        bins, units = tree.settings.bins, self._units[rows]
+        totals, first_cells = np.empty((2, 2**tree.levels, len(tree.candidates), bins)), bins * nodes[rows]
+        for candidate, feature in enumerate(tree.candidates):
+            cells = first_cells + self._codes[feature][rows]
+            for part, weights in zip(totals, (units, None)):
+                part[:, candidate] = np.bincount(cells, weights, bins << tree.levels).reshape(-1, bins)
+        return totals
 
 
 def _boost(sums: Callable[[Sequence[Tree], Tree, int], np.ndarray], setup: _Setup) -> dict:
