@@ -58,11 +58,13 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Texts without words all stay, but for rows that repeat both id and text.
     """
     with staging(documents.sparkSession) as stage:
-        joined = _join(documents, similarity, PANEL_ROWS, stage).where("row_key = first")
-        firsts = lasting(aggregate(joined, ["row_key"], repeated="count(1) > 1"), any_repeated="any(repeated)")
-    kept = lookup(keyed(documents), firsts, "row_key")
-    if firsts.figures["any_repeated"]:
-        kept = kept.where("NOT repeated").unionByName(kept.where("repeated").dropDuplicates(["row_key"]))
+        joined = _join(documents, similarity, PANEL_ROWS, stage)
+        keys = aggregate(joined, ["row_key"], is_first="any(row_key = first)", times="count(1)")
+        marked = lasting(keys.where("NOT is_first OR times > 1"), a_first_repeats="any(is_first)")
+    judged = lookup(keyed(documents), marked, "row_key", "left")
+    kept = judged.where("is_first IS NULL")
+    if marked.figures["a_first_repeats"]:
+        kept = kept.unionByName(judged.where("is_first").dropDuplicates(["row_key"]))
     return kept.select("document.*")
 
 
@@ -82,10 +84,10 @@ def _join(documents: DataFrame, similarity: Similarity, panel_rows: int, stage:
     components = connected_components(project(products.rows, a="node", b="root"), stage)
     links = aggregate(products.rows, ["node"], links="sum(links)")
     rooted = derive(lookup(links, components, "node", "left"), root="coalesce(root, node)")
-    linked = stage(lookup(rooted, sets.select("node", "first"), "node"), at_most=products.count)
+    linked = stage(lookup(sets.rows, stage(rooted, at_most=products.count), "node"), at_most=sets.count)
     firsts = stage(aggregate(linked.rows, ["root"], reached="min(first)"), at_most=linked.count)
-    judged = lookup(sets.rows, linked.select("node", "root", "links"), "node", "left")
-    judged = lookup(derive(judged, root="coalesce(root, node)"), firsts, "root", "left")
+    unlinked = lookup(sets.rows.where("copies > 1"), linked.select("node"), "node", "left_anti")
+    judged = lookup(linked.rows, firsts, "root").unionByName(unlinked, allowMissingColumns=True)
     verdicts = project(
         judged, "shingle_set", first="coalesce(reached, first).row_key", n_links="copies - 1 + coalesce(links, 0)"
     )
