@@ -23,15 +23,19 @@ from zonecast.llm.incidence import SHINGLE_BITS, Similarity, fingerprints, incid
 from zonecast.llm.ragged import Ragged, ranges, run_starts
 from zonecast.llm.staging import ROW_KEY, Stage, Table, keyed, lasting, lookup, staging
 from zonecast.llm.texts import TEXT, arrow_schema, batch_of, slices
+from zonecast.operators.sizing import shuffle_partitions
 from zonecast.storage.scratch import materialize
 
 PANEL_ROWS = 1024
-"""A panel holds about this many sets, where each ``SHINGLES_PER_ROW`` shingles of a long set count as one."""
+"""A panel holds up to about this many sets, where each ``SHINGLES_PER_ROW`` shingles of a long set count as one."""
 SHINGLES_PER_ROW = 1024
 LONGEST_EXPANDED_COLUMN = 16
 MAX_COMMON_SHINGLES = 1 << 21
 """How many common shingles are sent to the tasks. They only order the work, and never change the result."""
 
+# So that a middling block keeps many tasks busy too, it is cut into this many panels, unless they get tiny.
+_LEAST_PANELS = 12
+_SMALLEST_PANEL = 1 / 8
 _COUNTED_TOGETHER = 1 << 22
 _SET = record("set_key", "set_check", "n_shingles")
 
@@ -200,7 +204,8 @@ def _candidate_edges(texts: DataFrame, similarity: Similarity, classes: np.ndarr
             needed = similarity.least_prefix_overlap(size[a], size[b])
             yield batch_of(layout, set_key=key[a], partner=key[b], needed=needed)
 
-    columns = _prefix_entries(texts, similarity, classes).repartition("column").sortWithinPartitions("column", "set_key")
+    entries = _prefix_entries(texts, similarity, classes)
+    columns = entries.repartition("column").sortWithinPartitions("column", "set_key")
     overlaps = aggregate(
         columns.mapInArrow(expand, schema),
         ["set_key", "partner"],
@@ -228,13 +233,14 @@ def _tiles(
     ratio = max(100.1 / similarity.percent, 1.05)
     members = derive(members, band=f"int(log({ratio}, n_shingles))")
     load = f"sum(greatest(n_shingles, {SHINGLES_PER_ROW})) / {SHINGLES_PER_ROW * panel_rows}"
+    bands = derive(aggregate(members, ["block", "band"], load=load), total="sum(load) OVER (PARTITION BY block)")
+    panel_load = f"least(1, greatest({_SMALLEST_PANEL}D, total / {_LEAST_PANELS}))"
     layouts = aggregate(
-        aggregate(members, ["block", "band"], load=load),
+        bands.where(f"total > {2 * _SMALLEST_PANEL}D"),
         ["block"],
-        load="sum(load)",
-        parts="map_from_entries(collect_list(struct(band, int(ceil(load)))))",
+        parts=f"map_from_entries(collect_list(struct(band, int(ceil(load / {panel_load})))))",
     )
-    members = lookup(members, stage(layouts.where("load > 1").drop("load"), at_most=blocks.count), "block", "left")
+    members = lookup(members, stage(layouts, at_most=blocks.count), "block", "left")
     members = derive(members, band="if(parts IS NULL, 0, band)", parts="coalesce(parts, map(0, 1))")
     placed = project(
         members,
@@ -269,4 +275,7 @@ def _multiply(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         root = node[smallest_reachable(len(node), a, b)]
         return pa.table({"node": node, "root": root, "links": links}).filter(links > 0)
 
-    return tiles.groupBy("block", "low", "high").applyInArrow(multiply, "node bigint, root bigint, links bigint")
+    # Ranges give each task the same number of rows, where hashing would put several large tiles into some.
+    tile = ("block", "low", "high")
+    groups = tiles.repartitionByRange(shuffle_partitions(tiles.sparkSession), *tile).groupBy(*tile)
+    return groups.applyInArrow(multiply, "node bigint, root bigint, links bigint")
