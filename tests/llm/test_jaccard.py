@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import tuples
 from tests.llm.samples import ODD_ROWS, corpus, edited, prose, shingle_set, words_of
-from zonecast.llm import incidence, jaccard
+from zonecast.llm import incidence, jaccard, tiles
 from zonecast.llm.incidence import Similarity
 from zonecast.llm.jaccard import drop_near_duplicates, jaccard_join
 from zonecast.llm.ragged import Ragged, offsets_of
@@ -59,6 +59,22 @@ def test_the_result_does_not_rest_on_knowing_the_common_shingles(spark, crowded,
     assert Counter(tuples(jaccard_join(corpus(spark, crowded), panel_rows=32))) == all_pairs(crowded, Similarity())
 
 
+def test_skipping_pairs_that_are_connected_already_keeps_the_same_rows(spark, crowded):
+    similarity = Similarity(3, 88)
+    firsts = {(component_id,) for _, _, component_id, _ in all_pairs(crowded, similarity)}
+    assert tuples(drop_near_duplicates(corpus(spark, crowded), similarity, panel_rows=2), "doc_id") == sorted(firsts)
+
+
+def test_a_mass_of_near_copies_is_deduplicated_without_meeting_pair_by_pair(spark, monkeypatch):
+    shipped, multiply = [], tiles.BlockProduct._multiply
+    monkeypatch.setattr(
+        tiles.BlockProduct, "_multiply", lambda self, rows: shipped.append(rows.count()) or multiply(self, rows)
+    )
+    rows = [(n, edited(prose(1, 150), n, 1)) for n in range(2000)]
+    assert tuples(drop_near_duplicates(corpus(spark, rows), panel_rows=20), "doc_id") == [(0,)]
+    assert sum(shipped) < 4 * len(rows)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     rows = [(1, " ".join(words[:10])), (2, " ".join(words[:9])), (3, " ".join(words[11:])), (4, " ".join(words[12:]))]

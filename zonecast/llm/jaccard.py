@@ -7,6 +7,10 @@
    short columns to be judged by them.
 3. Each block is cut into panels of bounded size. A task multiplies two panels over all their
    shingles, and returns link counts and a spanning forest instead of pairs.
+
+Where only the components are wanted, a giant block is first compared with one of its own panels.
+The sets that this connects are not compared with each other again, so a mass of near copies costs
+time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -19,23 +23,17 @@ from pyspark.sql import DataFrame
 
 from zonecast.functions.expressions import aggregate, derive, project, record
 from zonecast.llm.components import connected_components
-from zonecast.llm.incidence import SHINGLE_BITS, Similarity, fingerprints, incidence_product, smallest_reachable
+from zonecast.llm.incidence import SHINGLE_BITS, Similarity, fingerprints
 from zonecast.llm.ragged import Ragged, ranges, run_starts
 from zonecast.llm.staging import ROW_KEY, Stage, Table, keyed, lasting, lookup, staging
 from zonecast.llm.texts import TEXT, arrow_schema, batch_of, slices
-from zonecast.operators.sizing import shuffle_partitions
+from zonecast.llm.tiles import PANEL_ROWS, BlockProduct
 from zonecast.storage.scratch import materialize
 
-PANEL_ROWS = 1024
-"""A panel holds up to about this many sets, where each ``SHINGLES_PER_ROW`` shingles of a long set count as one."""
-SHINGLES_PER_ROW = 1024
 LONGEST_EXPANDED_COLUMN = 16
 MAX_COMMON_SHINGLES = 1 << 21
 """How many common shingles are sent to the tasks. They only order the work, and never change the result."""
 
-# So that a middling block keeps many tasks busy too, it is cut into this many panels, unless they get tiny.
-_LEAST_PANELS = 12
-_SMALLEST_PANEL = 1 / 8
 _COUNTED_TOGETHER = 1 << 22
 _SET = record("set_key", "set_check", "n_shingles")
 
@@ -52,17 +50,19 @@ def jaccard_join(
     Other columns are ignored.
     """
     with staging(documents.sparkSession) as stage:
-        joined = _join(documents, similarity, panel_rows, stage)
+        joined = _join(documents, similarity, panel_rows, stage, count_links=True)
         return materialize(joined.selectExpr("row_key.doc_id", "n_shingles", "first.doc_id AS component_id", "n_links"))
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), panel_rows: int = PANEL_ROWS
+) -> DataFrame:
     """Of each component of :func:`jaccard_join`, the one row with the smallest id, with all its columns.
 
     Texts without words all stay, but for rows that repeat both id and text.
     """
     with staging(documents.sparkSession) as stage:
-        joined = _join(documents, similarity, PANEL_ROWS, stage)
+        joined = _join(documents, similarity, panel_rows, stage, count_links=False)
         keys = aggregate(joined, ["row_key"], is_first="any(row_key = first)", times="count(1)")
         marked = lasting(keys.where("NOT is_first OR times > 1"), a_first_repeats="any(is_first)")
     judged = lookup(keyed(documents), marked, "row_key", "left")
@@ -72,8 +72,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return kept.select("document.*")
 
 
-def _join(documents: DataFrame, similarity: Similarity, panel_rows: int, stage: Stage) -> DataFrame:
-    """Per row: row_key, n_shingles, n_links, and as ``first`` the key of its component's first row."""
+def _join(documents: DataFrame, similarity: Similarity, panel_rows: int, stage: Stage, count_links: bool) -> DataFrame:
+    """Per row: row_key, n_shingles, as ``first`` the key of its component's first row, and if asked for n_links."""
     texts = documents.selectExpr(f"{ROW_KEY} AS row_key", TEXT)
     scanned = stage(_fingerprint(texts, similarity)).rows
     rows = project(scanned.where("shingle IS NULL"), "row_key", "n_shingles", shingle_set=_SET)
@@ -83,7 +83,10 @@ def _join(documents: DataFrame, similarity: Similarity, panel_rows: int, stage:
 
     classes = _frequency_classes(scanned.where("shingle IS NOT NULL"), stage)
     blocks = _with_roots(connected_components(_candidate_edges(texts, similarity, classes), stage), stage)
-    products = stage(_multiply(_tiles(texts, sets, blocks, similarity, panel_rows, stage), similarity))
+    described = project(sets.rows, "first.row_key", "node", "copies", "shingle_set.*", settled="false")
+    members = lookup(described, blocks.select(set_key="node", block="root"), "set_key")
+    product = BlockProduct(texts, similarity, panel_rows, stage, sets.count)
+    products = stage(product.all_links(members) if count_links else product.spanning_links(members))
 
     components = connected_components(project(products.rows, a="node", b="root"), stage)
     links = aggregate(products.rows, ["node"], links="sum(links)")
@@ -96,7 +99,8 @@ def _join(documents: DataFrame, similarity: Similarity, panel_rows: int, stage:
         judged, "shingle_set", first="coalesce(reached, first).row_key", n_links="copies - 1 + coalesce(links, 0)"
     )
     joined = lookup(rows, stage(verdicts, at_most=sets.count), "shingle_set", "left")
-    return project(joined, "row_key", "n_shingles", first="coalesce(first, row_key)", n_links="coalesce(n_links, 0)")
+    counted = {"n_links": "coalesce(n_links, 0)"} if count_links else {}
+    return project(joined, "row_key", "n_shingles", first="coalesce(first, row_key)", **counted)
 
 
 def _with_roots(components: Table, stage: Stage) -> Table:
@@ -216,66 +220,3 @@ def _candidate_edges(texts: DataFrame, similarity: Similarity, classes: np.ndarr
     return project(
         overlaps, a="coalesce(partner, array_min(long_columns))", b="explode(array_append(long_columns, set_key))"
     )
-
-
-def _tiles(
-    texts: DataFrame, sets: Table, blocks: Table, similarity: Similarity, panel_rows: int, stage: Stage
-) -> DataFrame:
-    """One text per set of a block, repeated for each pair of panels that its own panel is part of.
-
-    A large block is first cut into bands of set sizes. Sets that are two bands apart cannot link.
-    """
-    members = lookup(
-        project(sets.rows, "first.row_key", "node", "copies", "shingle_set.*"),
-        blocks.select(set_key="node", block="root"),
-        "set_key",
-    )
-    ratio = max(100.1 / similarity.percent, 1.05)
-    members = derive(members, band=f"int(log({ratio}, n_shingles))")
-    load = f"sum(greatest(n_shingles, {SHINGLES_PER_ROW})) / {SHINGLES_PER_ROW * panel_rows}"
-    bands = derive(aggregate(members, ["block", "band"], load=load), total="sum(load) OVER (PARTITION BY block)")
-    panel_load = f"least(1, greatest({_SMALLEST_PANEL}D, total / {_LEAST_PANELS}))"
-    layouts = aggregate(
-        bands.where(f"total > {2 * _SMALLEST_PANEL}D"),
-        ["block"],
-        parts=f"map_from_entries(collect_list(struct(band, int(ceil(load / {panel_load})))))",
-    )
-    members = lookup(members, stage(layouts, at_most=blocks.count), "block", "left")
-    members = derive(members, band="if(parts IS NULL, 0, band)", parts="coalesce(parts, map(0, 1))")
-    placed = project(
-        members,
-        "row_key",
-        "node",
-        "copies",
-        "block",
-        panel="shiftleft(bigint(band), 32) + pmod(set_check, parts[band])",
-        near="filter(map_entries(parts), other -> abs(other.key - band) <= 1)",
-    )
-    fetched = lookup(texts, stage(placed, at_most=sets.count), "row_key").drop("row_key").dropDuplicates(["node"])
-    panels = "other -> transform(sequence(0, other.value - 1), part -> shiftleft(bigint(other.key), 32) + part)"
-    paired = derive(fetched, other=f"explode(flatten(transform(near, {panels})))")
-    columns = ("block", "panel", "node", "copies", "text")
-    return project(paired, *columns, low="least(panel, other)", high="greatest(panel, other)")
-
-
-def _multiply(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and set with a link in it: the smallest node that it reaches there, and how many rows it links with."""
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        node, copies, panel = (tile[name].to_numpy() for name in ("node", "copies", "panel"))
-        sets = Ragged.stack([similarity.sets(batch["text"]) for batch in slices(tile.to_batches())])
-        left, right = (np.flatnonzero(panel == tile[side][0].as_py()) for side in ("low", "high"))
-        overlaps = incidence_product(sets.take(left), sets.take(right))
-        a, b = np.nonzero(overlaps >= similarity.least_overlap(sets.lengths[left, None], sets.lengths[right]))
-        a, b = left[a], right[b]
-        once = (a < b) | (panel[a] != panel[b])
-        a, b = a[once], b[once]
-        links = (np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))).astype(np.int64)
-        root = node[smallest_reachable(len(node), a, b)]
-        return pa.table({"node": node, "root": root, "links": links}).filter(links > 0)
-
-    # Ranges give each task the same number of rows, where hashing would put several large tiles into some.
-    tile = ("block", "low", "high")
-    groups = tiles.repartitionByRange(shuffle_partitions(tiles.sparkSession), *tile).groupBy(*tile)
-    return groups.applyInArrow(multiply, "node bigint, root bigint, links bigint")
