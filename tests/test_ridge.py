@@ -91,7 +91,7 @@ def test_pooled_coefficients(spark, data_dir):
 
 def test_without_training_rows_there_is_no_pooled_model(spark):
     late = History(frame(spark, "hourly_snapshot", history("late", "2025-10-01", 300)))
-    assert linear_models.pooled_coefficients(late.demand_model).count() == 0
+    assert linear_models.pooled_model(late.demand_model).count() == 0
 
 
 def test_summary_of_shared_months(spark, data_dir):
