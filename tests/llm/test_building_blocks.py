@@ -38,10 +38,13 @@ def test_slices_keep_rows_whole_and_in_order():
     assert parts == [["", "aaaa", "b"], ["c" * 20], ["", "dd"]]
 
 
-def test_broken_utf8_reaches_tasks_as_replacement_characters(spark):
+@pytest.mark.parametrize("wide_offsets", [False, True])
+def test_broken_utf8_reaches_tasks_as_replacement_characters(spark, setting, wide_offsets):
+    setting("spark.sql.execution.arrow.useLargeVarTypes", wide_offsets)
     # The bytes are corrupted on purpose for the test.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert tuples(map_texts(broken, [], lambda texts: {"seen": texts.to_pylist()}, "seen string")) == [("a\ufffdb",)]
+    seen = map_texts(broken, [], lambda texts: {"seen": list(map(list, code_points(texts)))}, "seen array<int>")
+    assert tuples(seen) == [(list(map(ord, "a\ufffdb")),)]
 
 
 @pytest.mark.parametrize(

@@ -33,7 +33,9 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     """Cut batches between rows into about ``limit`` bytes of ``text``, which bounds a task's working memory."""
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
-            yield batch[rows]
+            # A session may be set to send texts with 64-bit offsets, which the code here does not read.
+            texts = batch["text"][rows].cast(pa.string())
+            yield batch[rows].set_column(batch.schema.get_field_index("text"), "text", texts)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
