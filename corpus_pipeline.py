@@ -1,11 +1,15 @@
 """From raw documents to training shards.
 
+    python corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER
+
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the table folder, and works on all
 that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.llm import decontamination, jaccard, mixing, sharding, toxicity
@@ -13,6 +17,7 @@ from zonecast.llm.incidence import Similarity
 from zonecast.llm.queries import STANDARD_MIX
 from zonecast.llm.staging import staging
 from zonecast.llm.tables import read_corpus_table
+from zonecast.session import build_session
 from zonecast.storage.scratch import materialize
 
 
@@ -57,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = written(stage(spark, docs, sf_dir)).rows
         return materialize(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write a folder of Parquet files per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    sharding.write_shards(run(build_session(), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
