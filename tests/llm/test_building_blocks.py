@@ -9,11 +9,13 @@ from hypothesis import strategies as st
 
 from tests.helpers import frame, tuples
 from tests.llm.samples import ODD_ROWS, plain_encoder, shingle_set, words_of
+from zonecast.llm import staging as staging_module
 from zonecast.llm import vocabulary
 from zonecast.llm.components import connected_components
-from zonecast.llm.staging import lookup, staging
+from zonecast.llm.staging import MAX_BROADCAST_ROWS, lookup, screened_lookup, staging
 from zonecast.llm.tables import load_vocabulary
 from zonecast.llm.texts import Spans, code_points, map_texts, shingles, slices
+from zonecast.operators.sizing import MAX_GROUP_ROWS
 
 FRAGMENTS = [
     *"aAbZé.,!?#'sßİΣ1_ \n\t\r\x00\x1c\x85\xa0\u2003\u2581\u0301漢🙂",
@@ -66,12 +68,37 @@ def test_an_unknown_kind_of_tokenizer_file_is_refused(spark):
         load_vocabulary(spark, "README.md")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(spark, either_join, how):
-    rows = spark.range(60, numPartitions=6).selectExpr("id", "if(id < 40, 1, nullif(id % 5, 4)) AS key")
+    rows = spark.range(60, numPartitions=6).selectExpr("id", "int(if(id < 40, 1, nullif(id % 5, 4))) AS key")
     table = frame(spark, "key bigint, value string", [(1, "hot"), (1, "again"), (2, "cold"), (None, "unmatched")])
+    expected = tuples(rows.join(table, "key", how))
     with staging(spark) as stage:
-        assert tuples(lookup(rows, stage(table), "key", how)) == tuples(rows.join(table, "key", how))
+        stored = stage(table)
+        assert tuples(lookup(rows, stored, "key", how)) == expected
+        assert tuples(screened_lookup(rows, stored, "key", how)) == expected
+
+
+def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(spark, setting):
+    setting(MAX_BROADCAST_ROWS, -1)
+    setting(MAX_GROUP_ROWS, 1000)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    rows = spark.range(48_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    with staging(spark) as stage:
+        joined = lookup(rows, stage(spark.range(48_000).toDF("key")), "key")
+        loads = [n for _, n in tuples(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(loads) == 48_000 and max(loads) < 12_000
+
+
+def test_screening_shuffles_hardly_more_rows_than_match(spark, setting, monkeypatch):
+    setting(MAX_BROADCAST_ROWS, 1000)
+    monkeypatch.setattr(staging_module, "lookup", lambda rows, *_: rows)
+    rows = spark.range(2_000_000).toDF("key")
+    with staging(spark) as stage:
+        shuffled = screened_lookup(rows, stage(rows.where("key % 4 = 0")), "key")
+        matching, others = shuffled.selectExpr("count_if(key % 4 = 0)", "count_if(key % 4 != 0)").first()
+    assert matching == 500_000 and others < 100
 
 
 def test_components_of_a_long_path_a_star_and_a_cycle(spark):

@@ -62,7 +62,7 @@ def test_a_containment_exactly_at_the_threshold_counts(spark):
     assert tuples(find_contamination(documents, benchmark(spark, [(1, " ".join(words))]))) == [(12, 1, 10, 8, 0.8)]
 
 
-def test_odd_documents_and_items(spark, odd):
+def test_odd_documents_and_items(spark, odd, either_join):
     found = find_contamination(odd, benchmark(spark, ODD_ITEMS))
     assert Counter(tuples(found, *COLUMNS)) == every_pair(ODD_ROWS, ODD_ITEMS, Containment())
 

@@ -86,7 +86,7 @@ def test_odd_rows_equal_all_pairs(odd):
     assert Counter(tuples(jaccard_join(odd))) == all_pairs(ODD_ROWS, Similarity())
 
 
-def test_one_row_of_each_component_stays_with_all_its_columns(odd):
+def test_one_row_of_each_component_stays_with_all_its_columns(odd, either_join):
     kept = drop_near_duplicates(odd)
     assert kept.columns == odd.columns
     expected = [1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 11, None, None, -(2**63)]

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from zonecast.functions.expressions import aggregate, array_of, derive, evaluated_once, project, record
-from zonecast.llm.staging import ROW_KEY, Stage, Table, keyed, lasting, lookup, staging
+from zonecast.llm.staging import ROW_KEY, Stage, Table, keyed, lasting, lookup, screened_lookup, staging
 from zonecast.storage.scratch import materialize
 
 _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '[\\p{L}\\p{M}\\p{N}]+', 0)"
@@ -27,8 +27,6 @@ _SHINGLES = (
 )
 # A contained item meets its document in this many more hashes than one, which rules out most stock phrases.
 _MARGIN = 1
-# A split-block Bloom filter of this size takes 12 MB, and for ten million hashes passes 1% of all others.
-_FILTER_BLOCK_BITS, _FILTER_LANES = 18, 6
 
 
 @dataclass(frozen=True)
@@ -69,7 +67,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, rule: Containment
     with staging(documents.sparkSession) as stage:
         keys = _matches(documents, benchmark, rule, stage).select("row_key").distinct()
         contaminated = lasting(keys)
-    return lookup(keyed(documents), contaminated, "row_key", "left_anti").select("document.*")
+    return screened_lookup(keyed(documents), contaminated, "row_key", "left_anti").select("document.*")
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment, stage: Stage) -> DataFrame:
@@ -83,8 +81,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment, stag
         least_words=f"min(n_shingles - {rule.may_lack('n_shingles')} + width - 1)",
     ).collect()
     index = stage(project(items.rows, "item", "needed", hash="explode(sketch)"))
-    sketches = _sketch_documents(texts, partitions, rule)
-    hits = lookup(sketches if index.fits_in_memory else _screened(sketches, index, stage), index, "hash")
+    hits = screened_lookup(_sketch_documents(texts, partitions, rule), index, "hash")
     met = aggregate(hits, ["row_key", "item", "needed"], hashes="collect_set(hash)").where("size(hashes) >= needed")
     return _verify(texts, stage(met.select("row_key", "item")), items, rule, stage)
 
@@ -119,24 +116,11 @@ def _sketch_documents(texts: DataFrame, partitions: list[Row], rule: Containment
     return hashed.where("hash <= cutoff").drop("cutoff")
 
 
-def _screened(sketches: DataFrame, index: Table, stage: Stage) -> DataFrame:
-    """Drop most of the hashes that an index lacks, and none that it has, before they are shuffled to meet it."""
-    block = f"hash & {(1 << _FILTER_BLOCK_BITS) - 1}"
-    bits = {
-        f"lane{lane}": f"shiftleft(1L, int(shiftright(hash, {_FILTER_BLOCK_BITS + 6 * lane}) & 63))"
-        for lane in range(_FILTER_LANES)
-    }
-    lanes = {lane: f"bit_or({bit})" for lane, bit in bits.items()}
-    blocks = stage(aggregate(derive(index.rows, block=block), ["block"], **lanes))
-    tested = lookup(derive(sketches, block=block), blocks, "block")
-    return tested.where(" AND ".join(f"{lane} & {bit} != 0" for lane, bit in bits.items())).select(*sketches.columns)
-
-
 def _verify(texts: DataFrame, candidates: Table, items: Table, rule: Containment, stage: Stage) -> DataFrame:
     """Bring the items to their documents, so that a long text is shingled once for all its candidates."""
     described = lookup(candidates.rows, items.select("item", "item_id", "width", "shingles"), "item")
     gathered = aggregate(described, ["row_key", "width"], items=f"collect_list({record('item_id', 'shingles')})")
-    suspects = lookup(texts, stage(gathered, at_most=candidates.count), "row_key")
+    suspects = screened_lookup(texts, stage(gathered, at_most=candidates.count), "row_key")
     worded = project(suspects, "row_key", "width", "items", words=evaluated_once(_WORDS))
     shingled = project(worded, "row_key", "items", own=evaluated_once(_SHINGLES))
     overlap = record(

@@ -25,7 +25,7 @@ from zonecast.functions.expressions import aggregate, derive, project, record
 from zonecast.llm.components import connected_components
 from zonecast.llm.incidence import SHINGLE_BITS, Similarity, fingerprints
 from zonecast.llm.ragged import Ragged, ranges, run_starts
-from zonecast.llm.staging import ROW_KEY, Stage, Table, keyed, lasting, lookup, staging
+from zonecast.llm.staging import ROW_KEY, Stage, Table, keyed, lasting, lookup, screened_lookup, staging
 from zonecast.llm.texts import TEXT, arrow_schema, batch_of, slices
 from zonecast.llm.tiles import PANEL_ROWS, BlockProduct
 from zonecast.storage.scratch import materialize
@@ -65,7 +65,7 @@ def drop_near_duplicates(
         joined = _join(documents, similarity, panel_rows, stage, count_links=False)
         keys = aggregate(joined, ["row_key"], is_first="any(row_key = first)", times="count(1)")
         marked = lasting(keys.where("NOT is_first OR times > 1"), a_first_repeats="any(is_first)")
-    judged = lookup(keyed(documents), marked, "row_key", "left")
+    judged = screened_lookup(keyed(documents), marked, "row_key", "left")
     kept = judged.where("is_first IS NULL")
     if marked.figures["a_first_repeats"]:
         kept = kept.unionByName(judged.where("is_first").dropDuplicates(["row_key"]))

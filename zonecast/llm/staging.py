@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.expressions import aggregate, derive, project
@@ -25,6 +25,15 @@ MAX_BROADCAST_ROWS = "spark.zonecast.maxBroadcastRows"
 MAX_BROADCAST_BYTES = 16 << 20
 ROWS_PER_FILE = 1_000_000
 
+SALT_BUCKETS = 1 << 16
+"""Hot keys are found by counting rows in this many hash buckets, which bounds what is broadcast about them."""
+# A bucket is hot from this many times the mean size, so salting adds about a quarter to a table at the most.
+_HOT_FACTOR = 4
+
+MAX_SCREENED_KEYS = 40_000_000
+"""The Bloom filter takes 12 MB. It passes 1% of other keys when it holds ten million, and over half beyond this."""
+_FILTER_BLOCK_BITS, _FILTER_LANES = 18, 6
+
 ROW_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 """Identifies a document even where ids are null or repeat. Rows with the same id and text share a key."""
 
@@ -82,18 +91,59 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 
 
 def lookup(rows: DataFrame, table: Table, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, of which one ``key`` may hold any share, with a table.
+    """Join ``rows``, of which one ``key`` may hold any share, with a table. ``how`` is inner or a kind of left join.
 
-    A table that was measured to be small is broadcast. Otherwise the keys with too many rows for
-    one task are salted; they are few by definition, at most one per ``maxGroupRows`` rows.
+    A table that was measured to be small is broadcast. Otherwise both sides are shuffled, and the
+    hash buckets that have far more rows than the others, and too many for one task, are salted.
     """
     if table.fits_in_memory:
         return rows.join(F.broadcast(table.rows), key, how)
-    salts = aggregate(rows, [key], _salts=f"int(ceil(count(1) / {max_group_rows(rows.sparkSession)}))")
+    bucket = F.pmod(_key_hash(rows, table, key), F.lit(SALT_BUCKETS))
+    left, right = (side.withColumn("_bucket", bucket) for side in (rows, table.rows))
+    task_rows = f"greatest({max_group_rows(rows.sparkSession)}, {_HOT_FACTOR} * sum(n) OVER () / {SALT_BUCKETS})"
+    salts = project(aggregate(left, ["_bucket"], n="count(1)"), "_bucket", _salts=f"int(ceil(n / {task_rows}))")
     hot = F.broadcast(salts.where("_salts > 1"))
-    spread = derive(rows.join(hot, key, "left"), _salt="pmod(spark_partition_id(), coalesce(_salts, 1))")
-    copies = derive(table.rows.join(hot, key, "left"), _salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    spread = derive(left.join(hot, "_bucket", "left"), _salt="pmod(spark_partition_id(), coalesce(_salts, 1))")
+    copies = derive(right.join(hot, "_bucket", "left"), _salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
+    spread, copies = (side.drop("_bucket", "_salts") for side in (spread, copies))
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def screened_lookup(rows: DataFrame, table: Table, key: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` for rows that are costly to shuffle, such as texts, and of which the table names few.
+
+    Where the table is too large to broadcast, a Bloom filter of its keys is sent in its place, and only
+    the rows that pass it are shuffled. A join that keeps unmatched rows gets the others from a further scan.
+    """
+    if table.fits_in_memory or table.count > MAX_SCREENED_KEYS:
+        return lookup(rows, table, key, how)
+    tested = _with_bloom_test(rows, table, key)
+    joined = lookup(tested.where("_passes").drop("_passes"), table, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(tested.where("NOT _passes").drop("_passes"), allowMissingColumns=True)
+
+
+def _key_hash(rows: DataFrame, table: Table, key: str) -> Column:
+    """A hash on which both sides agree, also where one holds the key in a narrower type."""
+    (common,) = rows.select(key).union(table.rows.select(key)).schema
+    return F.xxhash64(F.col(key).cast(common.dataType))
+
+
+def _with_bloom_test(rows: DataFrame, table: Table, key: str) -> DataFrame:
+    """Add ``_passes``, which is true for every key of the table and for few others (a split-block Bloom filter)."""
+    hashed = _key_hash(rows, table, key)
+    probes, keys = (
+        derive(side.withColumn("_hash", hashed), _block=f"_hash & {(1 << _FILTER_BLOCK_BITS) - 1}")
+        for side in (rows, table.rows)
+    )
+    bits = {
+        f"_lane{lane}": f"shiftleft(1L, int(shiftright(_hash, {_FILTER_BLOCK_BITS + 6 * lane}) & 63))"
+        for lane in range(_FILTER_LANES)
+    }
+    blocks = aggregate(keys, ["_block"], **{lane: f"bit_or({bit})" for lane, bit in bits.items()})
+    passes = " AND ".join(f"coalesce({lane}, 0) & {bit} != 0" for lane, bit in bits.items())
+    return derive(probes.join(F.broadcast(blocks), "_block", "left"), _passes=passes).drop("_hash", "_block", *bits)
 
 
 def keyed(documents: DataFrame, key: str = ROW_KEY) -> DataFrame:

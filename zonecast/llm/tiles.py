@@ -12,7 +12,7 @@ from zonecast.functions.expressions import aggregate, derive, project
 from zonecast.llm.components import connected_components
 from zonecast.llm.incidence import Similarity, incidence_product, smallest_reachable
 from zonecast.llm.ragged import Ragged
-from zonecast.llm.staging import Stage, Table, lookup
+from zonecast.llm.staging import Stage, Table, lookup, screened_lookup
 from zonecast.llm.texts import slices
 from zonecast.operators.sizing import shuffle_partitions
 
@@ -89,7 +89,8 @@ class BlockProduct:
             part="pmod(set_check, parts[shelf])",
             near=f"filter(map_entries(parts), other -> {may_link})",
         )
-        fetched = lookup(self.texts, self._store(placed.where("size(near) > 0")), "row_key").dropDuplicates(["node"])
+        wanted = self._store(placed.where("size(near) > 0"))
+        fetched = screened_lookup(self.texts, wanted, "row_key").dropDuplicates(["node"])
         last = "if(part > 0, 0, other.value - 1)" if first_panels_only else "other.value - 1"
         panels = f"transform(near, other -> transform(sequence(0, {last}), i -> shiftleft(bigint(other.key), 32) + i))"
         paired = derive(fetched, panel="shiftleft(bigint(shelf), 32) + part", partner=f"explode(flatten({panels}))")
