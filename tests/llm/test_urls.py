@@ -1,19 +1,30 @@
 """URL rules and path templates. All hosts and labels are made up for the tests."""
 
 from collections import Counter
+from dataclasses import astuple
 
 import pytest
 
 from tests.helpers import frame, records, tuples
 from tests.llm.samples import prose, with_clashing_columns
+from zonecast.errors import DataQualityError
 from zonecast.llm.templates import grow, merge_similar, rate_templates
 from zonecast.llm.urls import Rule, TemplateTree, filter_urls
 
 PAGES = "page_id bigint, url string, unwanted boolean"
 RULES = [Rule("allow", "test"), Rule("block", "shop.test", "/ads/"), Rule("allow", "www.shop.test", "/ads/")]
+RULE_TABLE = "verdict string, host string, path string"
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.fixture(params=["list", "table"])
+def given(request, spark):
+    """Hands rules over in either of their two forms."""
+    if request.param == "list":
+        return list
+    return lambda rules: frame(spark, RULE_TABLE, [astuple(rule) for rule in rules]).selectExpr("*", "1 AS domain")
+
+
+def test_the_longest_fitting_rule_decides(spark, given):
     expected = {
         "HTTP://M.Shop.TEST/ads/1?x=/y#z": ("m.shop.test", "/ads/1", "shop.test/ads/", "block"),
         "https://a.www.shop.test/ads/": ("a.www.shop.test", "/ads/", "www.shop.test/ads/", "allow"),
@@ -27,14 +38,38 @@ def test_the_longest_fitting_rule_decides(spark):
         f"http://long.test{'/a' * 100_000}": ("long.test", "/a" * 100_000, "test/", "allow"),
     }
     pages = with_clashing_columns(frame(spark, PAGES, [(None, url) for url in expected] * 2))
-    assert Counter(tuples(filter_urls(pages, RULES), "host", "path", "rule", "verdict")) == Counter(
+    assert Counter(tuples(filter_urls(pages, given(RULES)), "host", "path", "rule", "verdict")) == Counter(
         [*expected.values()] * 2
     )
 
 
-def test_of_two_equal_rules_the_block_wins(spark):
-    rules = [Rule("allow", "a.test"), Rule("block", "a.test")]
-    assert tuples(filter_urls(frame(spark, PAGES, [(1, "http://a.test/")]), rules), "verdict") == [("block",)]
+def test_of_equally_long_rules_the_longer_host_wins_and_then_the_block(spark, given):
+    rules = [Rule("allow", "a.test"), Rule("block", "A.test")]
+    rules += [Rule("allow", "b.c.test"), Rule("block", "c.test", "/xy")]
+    pages = frame(spark, PAGES, [(1, "http://a.test/"), (2, "http://b.c.test/xy")])
+    assert tuples(filter_urls(pages, given(rules)), "page_id", "verdict") == [(1, "block"), (2, "allow")]
+
+
+def test_a_long_blocklist_with_one_host_for_a_third_of_rules_and_pages(spark, either_join):
+    host = "if(id % 3 = 0, 'hot.test', 'h' || id || '.test')"
+    rules = spark.range(0, 120_000, 2).selectExpr("'block' AS verdict", f"{host} AS host", "'/' || id || '/' AS path")
+    pages = spark.range(3000).selectExpr(
+        "id AS page_id", f"'http://www.' || {host} || '/' || id || '/x' AS url", "false AS unwanted"
+    )
+    verdicts = dict(tuples(filter_urls(pages, rules), "page_id", "verdict"))
+    assert verdicts == {n: "allow" if n % 2 else "block" for n in range(3000)}
+
+
+def test_odd_rule_tables(spark):
+    pages = frame(spark, PAGES, [(1, "http://a.test/b")])
+
+    def rule_by(*rules):
+        return tuples(filter_urls(pages, frame(spark, RULE_TABLE, rules)), "rule")
+
+    assert rule_by() == [(None,)]
+    assert rule_by(("block", None, "/b"), *[("block", "a.test", None)] * 2) == [("a.test/",)]
+    with pytest.raises(DataQualityError):
+        rule_by(("block", "a.test", "/"), (None, "a.test", "/"))
 
 
 def test_templates_carry_labels_over_to_unlabelled_pages(spark, either_join):

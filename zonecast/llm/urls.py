@@ -14,13 +14,15 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from zonecast.errors import DataQualityError
 from zonecast.functions.expressions import aggregate, array_of, derive, project, record, text
-from zonecast.llm.staging import Stage, Table, lookup, staging
+from zonecast.llm.staging import Stage, Table, lookup, screened_lookup, staging
 from zonecast.llm.templates import grow, merge_similar, rate_templates
 from zonecast.llm.texts import arrow_schema
 from zonecast.storage.scratch import materialize
 
 _URL = "(?s)://([^/?#]*)([^?#]*)"
+_ADDRESS = record("host", "path")
 _TEMPLATES = "host string, leaf string, template string, labelled bigint, unwanted bigint, purity double"
 
 
@@ -61,17 +63,21 @@ def split_urls(pages: DataFrame, *carried: str) -> DataFrame:
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z lower-cased.
     """
     host, path = (f"coalesce(regexp_extract(make_valid_utf8(url), '{_URL}', {group}), '')" for group in (1, 2))
-    lowered = f"translate({host}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    return project(pages, *carried, host=lowered, path=path)
+    return project(pages, *carried, host=_lowered(host), path=path)
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule] = (), tree: TemplateTree = TemplateTree()) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame = (), tree: TemplateTree = TemplateTree()
+) -> DataFrame:
     """Judge pages (page_id, url, unwanted), of which any share may be unlabelled, with null as ``unwanted``.
 
     Returns per input row: page_id, host, path, rule, verdict (``allow`` or ``block``), template and
     purity. The longest fitting rule decides; of equally long ones that with the longer host, and then
     ``block``. Without a rule the template does, and without any labels it allows. Unreadable urls form
     one host with the empty name. Ids may be null, repeated rows count again, and other columns are ignored.
+
+    A list of rules stands in the query plan. A blocklist of any length is given as a table (verdict, host,
+    path), in which a null path means ``/``, a rule without host fits nothing, and another verdict is an error.
     """
     with staging(pages.sparkSession) as stage:
         parsed = split_urls(pages, "page_id", "boolean(unwanted) AS unwanted")
@@ -81,22 +87,56 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = (), tree: TemplateTree
         templates = stage(_learn_templates(placed, tree, base_rate))
         place = record("host", "leaf")
         rated = lookup(derive(placed, place=place), templates.select("template", "purity", place=place), "place")
-        ruled = derive(rated, fit=_longest_rule(rules))
+        if isinstance(rules, DataFrame):
+            fits = _longest_stored_rules(shaped, rules, stage)
+            ruled = lookup(derive(rated, address=_ADDRESS), fits, "address", "left")
+        else:
+            ruled = derive(rated, fit=_longest_rule(rules))
         verdict = f"coalesce(fit.verdict, if(purity >= {tree.min_purity}D, 'block', 'allow')) AS verdict"
         return materialize(ruled.selectExpr("page_id", "host", "path", "fit.rule", verdict, "template", "purity"))
 
 
+def _lowered(host: str) -> str:
+    return f"translate({host}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def _longest_rule(rules: Sequence[Rule]) -> str:
     """SQL for the deciding rule's name and verdict. The rules stand in the plan, best first."""
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
     cases = (
-        f"if(endswith('.' || host, {text('.' + rule.host.lower())}) AND startswith(path, {text(rule.path)}),"
+        f"if(endswith('.' || host, {_lowered(text('.' + rule.host))}) AND startswith(path, {text(rule.path)}),"
         f" {record(rule=text(rule.host + rule.path), verdict=text(rule.verdict))}, NULL)"
         for rule in ranked
     )
     return f"coalesce({', '.join([*cases, 'cast(NULL AS struct<rule: string, verdict: string>)'])})"
 
 
+def _longest_stored_rules(pages: Table, rules: DataFrame, stage: Stage) -> Table:
+    """Per ``address`` that a rule fits, the deciding rule as ``fit``.
+
+    A page never meets all the rules of its host. For each domain that it lies in, it learns the lengths of that
+    domain's paths, and looks up its own path cut to each of them.
+    """
+    written = project(rules, "verdict", domain=_lowered("host"), prefix="coalesce(path, '/')")
+    distinct = aggregate(
+        written, ["domain", "prefix"], verdict="max(verdict)", valid="every(verdict <=> 'allow' OR verdict <=> 'block')"
+    )
+    listed = stage(distinct, invalid="count_if(NOT valid)", depth="coalesce(max(size(split(domain, '[.]'))), 1)")
+    if listed.figures["invalid"]:
+        raise DataQualityError(f"{listed.figures['invalid']} rules neither allow nor block")
+    lengths = stage(aggregate(listed.rows, ["domain"], lengths="collect_set(length(prefix))"), at_most=listed.count)
+
+    depths = f"sequence(1, least(size(split(host, '[.]')), {listed.figures['depth']}))"
+    domains = f"explode(transform({depths}, depth -> substring_index(host, '.', -depth)))"
+    within = screened_lookup(project(pages.rows, address=_ADDRESS, domain=domains), lengths, "domain")
+    cut = derive(within, cut="explode(filter(lengths, n -> n <= length(address.path)))")
+    asked = project(cut, "address", wanted=record("domain", prefix="left(address.path, cut)"))
+    name = "domain || prefix"
+    fit = record(length=f"length({name})", host_length="length(domain)", verdict="verdict", rule=name)
+    fitting = lookup(asked, listed.select(wanted=record("domain", "prefix"), fit=fit), "wanted")
+    return stage(aggregate(fitting, ["address"], fit="max(fit)"), at_most=pages.count)
+
+
 def _segments(tree: TemplateTree) -> str:
     """SQL for a path's segments, with ``{id}`` for long hexadecimal ids and ``{n}`` for other runs of digits."""
     parts = "regexp_extract_all(path, '[^/]+', 0)"
