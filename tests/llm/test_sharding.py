@@ -1,6 +1,7 @@
 """Shards: even sizes, few cut links, gapless slots."""
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -11,6 +12,8 @@ from tests.helpers import frame, records, tuples
 from tests.llm.samples import ODD_ROWS, corpus, prose
 from zonecast.llm import sharding
 from zonecast.llm.sharding import Layout, assign_shards, grant, shard_documents, write_shards
+from zonecast.llm.staging import MAX_BROADCAST_ROWS
+from zonecast.operators.sizing import MAX_GROUP_ROWS
 
 
 def assert_gapless(assigned):
@@ -72,5 +75,28 @@ def test_written_shards_hold_all_rows_and_columns(spark, odd, tmp_path):
     assert_gapless(pd.DataFrame(records(written.select("shard", "slot"))))
 
 
+def test_texts_are_shuffled_once_where_nothing_can_be_broadcast(spark, setting, capsys):
+    setting(MAX_BROADCAST_ROWS, -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(n, prose(n, 10)) for n in range(50)]
+    sharded = shard_documents(corpus(spark, rows))
+    sharded.explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", capsys.readouterr().out, re.MULTILINE)
+    assert sum("first#" in columns or "document#" in columns for columns in shuffled) == 1
+    assert Counter(tuples(sharded, "doc_id", "text")) == Counter(rows)
+
+
+def test_the_copies_of_a_much_repeated_row_come_from_several_tasks(spark, setting):
+    setting(MAX_GROUP_ROWS, 50)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    rows = [(1, "same text")] * 600 + [(n, prose(n, 10)) for n in range(50)]
+    sharded = shard_documents(corpus(spark, rows), Layout(shards=3, max_rounds=1))
+    placed = pd.DataFrame(records(sharded.selectExpr("*", "spark_partition_id() AS task")))
+    assert Counter(zip(placed.doc_id, placed.text)) == Counter(rows)
+    assert placed.task.value_counts().max() < 400
+    assert_gapless(placed)
+
+
 def test_an_empty_corpus_has_no_shards(nothing):
     assert assign_shards(nothing).isEmpty() and shard_documents(nothing).isEmpty()

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from zonecast.functions.expressions import aggregate, derive, project, record, unfold
-from zonecast.llm.staging import Stage, Table, keyed, lasting, lookup, staging
+from zonecast.llm.staging import Stage, Table, keyed, lasting, lookup, salted_join, staging
+from zonecast.operators.sizing import max_group_rows
 from zonecast.storage.scratch import materialize
 
 MAX_SHARDS = 512
@@ -60,13 +61,24 @@ def assign_shards(documents: DataFrame, layout: Layout = Layout(), links: DataFr
 
 
 def shard_documents(documents: DataFrame, layout: Layout = Layout(), links: DataFrame | None = None) -> DataFrame:
-    """All rows and columns of ``documents`` with their shard and slot, which replace any columns of those names."""
+    """All rows and columns of ``documents`` with their shard and slot, which replace any columns of those names.
+
+    Nulls and repeated rows are placed as by :func:`assign_shards`. The texts are shuffled once, unless
+    a row repeats too often for one task; then a second shuffle spreads its copies over several.
+    """
     documents = documents.drop("shard", "slot")
     with staging(documents.sparkSession) as stage:
-        assigned = _assign(documents, layout, links, stage).select("row_key", "shard", "slot")
-        places = lasting(assigned)
-    distinct = keyed(documents, _whole_row_key(documents)).dropDuplicates(["row_key"])
-    return lookup(distinct, places, "row_key").select("document.*", "shard", "slot")
+        assigned = _assign(documents, layout, links, stage).select("row_key", "repeats", "shard", "slot")
+        places = lasting(assigned, most_repeats="coalesce(max(repeats), 0)")
+    # A stored key's fields are nullable. Were the join to cast to that type itself, it would shuffle anew.
+    key = f"cast({_whole_row_key(documents)} AS {places.rows.schema['row_key'].dataType.simpleString()})"
+    distinct = keyed(documents, key).dropDuplicates(["row_key"])
+    if places.figures["most_repeats"] > max_group_rows(documents.sparkSession):
+        placed = salted_join(places.rows, distinct, "row_key")
+    else:
+        # No key is hot, and a plain join reuses the partitioning that made the rows distinct.
+        placed = distinct.join(places.rows.hint("broadcast") if places.fits_in_memory else places.rows, "row_key")
+    return placed.select("document.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -128,7 +140,7 @@ def _nodes(documents: DataFrame, layout: Layout) -> DataFrame:
         repeat=f"explode(sequence(first, least(first + {_REPEATS_PER_TASK}, repeats) - 1))",
     )
     rank = f"xxhash64({layout.seed}, row_key, repeat)"
-    return project(numbered, *rows.columns, rank=rank, node="monotonically_increasing_id()")
+    return project(numbered, *rows.columns, "repeats", rank=rank, node="monotonically_increasing_id()")
 
 
 def _edges(nodes: Table, links: DataFrame | None, capacity: float, stage: Stage) -> DataFrame:

@@ -93,13 +93,17 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 def lookup(rows: DataFrame, table: Table, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one ``key`` may hold any share, with a table. ``how`` is inner or a kind of left join.
 
-    A table that was measured to be small is broadcast. Otherwise both sides are shuffled, and the
-    hash buckets that have far more rows than the others, and too many for one task, are salted.
+    A table that was measured to be small is broadcast, and any other takes a :func:`salted_join`.
     """
     if table.fits_in_memory:
         return rows.join(F.broadcast(table.rows), key, how)
-    bucket = F.pmod(_key_hash(rows, table, key), F.lit(SALT_BUCKETS))
-    left, right = (side.withColumn("_bucket", bucket) for side in (rows, table.rows))
+    return salted_join(rows, table.rows, key, how)
+
+
+def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Shuffle both sides, and salt the hash buckets that have far more ``rows`` than most and too many for one task."""
+    bucket = F.pmod(_key_hash(rows, other, key), F.lit(SALT_BUCKETS))
+    left, right = (side.withColumn("_bucket", bucket) for side in (rows, other))
     task_rows = f"greatest({max_group_rows(rows.sparkSession)}, {_HOT_FACTOR} * sum(n) OVER () / {SALT_BUCKETS})"
     salts = project(aggregate(left, ["_bucket"], n="count(1)"), "_bucket", _salts=f"int(ceil(n / {task_rows}))")
     hot = F.broadcast(salts.where("_salts > 1"))
@@ -124,15 +128,15 @@ def screened_lookup(rows: DataFrame, table: Table, key: str, how: str = "inner")
     return joined.unionByName(tested.where("NOT _passes").drop("_passes"), allowMissingColumns=True)
 
 
-def _key_hash(rows: DataFrame, table: Table, key: str) -> Column:
+def _key_hash(rows: DataFrame, other: DataFrame, key: str) -> Column:
     """A hash on which both sides agree, also where one holds the key in a narrower type."""
-    (common,) = rows.select(key).union(table.rows.select(key)).schema
+    (common,) = rows.select(key).union(other.select(key)).schema
     return F.xxhash64(F.col(key).cast(common.dataType))
 
 
 def _with_bloom_test(rows: DataFrame, table: Table, key: str) -> DataFrame:
     """Add ``_passes``, which is true for every key of the table and for few others (a split-block Bloom filter)."""
-    hashed = _key_hash(rows, table, key)
+    hashed = _key_hash(rows, table.rows, key)
     probes, keys = (
         derive(side.withColumn("_hash", hashed), _block=f"_hash & {(1 << _FILTER_BLOCK_BITS) - 1}")
         for side in (rows, table.rows)
