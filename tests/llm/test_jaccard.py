@@ -65,16 +65,43 @@ def test_skipping_pairs_that_are_connected_already_keeps_the_same_rows(spark, cr
     assert tuples(drop_near_duplicates(corpus(spark, crowded), similarity, panel_rows=2), "doc_id") == sorted(firsts)
 
 
-def test_a_mass_of_near_copies_is_deduplicated_without_meeting_pair_by_pair(spark, monkeypatch):
-    shipped, multiply = [], tiles.BlockProduct._multiply
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many texts each product sent to its tiles."""
+    counts, multiply = [], tiles.BlockProduct._multiply
     monkeypatch.setattr(
-        tiles.BlockProduct, "_multiply", lambda self, rows: shipped.append(rows.count()) or multiply(self, rows)
+        tiles.BlockProduct, "_multiply", lambda self, rows: counts.append(rows.count()) or multiply(self, rows)
     )
+    return counts
+
+
+def test_a_mass_of_near_copies_is_deduplicated_without_meeting_pair_by_pair(spark, shipped):
     rows = [(n, edited(prose(1, 150), n, 1)) for n in range(2000)]
     assert tuples(drop_near_duplicates(corpus(spark, rows), panel_rows=20), "doc_id") == [(0,)]
     assert sum(shipped) < 4 * len(rows)
 
 
+def test_the_links_of_a_mass_of_near_copies_are_counted_without_meeting_pair_by_pair(spark, shipped):
+    base = prose(1, 150)
+    strays = [(n, edited(base, n, 2 + n % 3)) for n in range(800, 809)]
+    rows = [(n, edited(base, n % 700, 1)) for n in range(800)] + strays + [(5, edited(base, 5, 1))]
+    assert Counter(tuples(jaccard_join(corpus(spark, rows), panel_rows=20))) == all_pairs(rows, Similarity())
+    assert sum(shipped) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("percent", [1, 34, 50, 60, 80, 100])
+def test_any_two_sets_that_are_close_to_one_centre_link(percent):
+    similarity, subsets = Similarity(percent=percent), np.arange(1, 1 << 11)
+
+    def size(bits):
+        return np.bitwise_count(bits).astype(int)
+
+    for centre in (1 << np.arange(12)) - 1:
+        close = subsets[similarity.is_close(size(subsets), size(centre), size(subsets & centre))]
+        assert np.all(100 * size(close & close[:, None]) >= percent * size(close | close[:, None]))
+        assert (centre in close) == (centre > 0)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     rows = [(1, " ".join(words[:10])), (2, " ".join(words[:9])), (3, " ".join(words[11:])), (4, " ".join(words[12:]))]

@@ -59,12 +59,26 @@ class Similarity:
         behind = np.maximum(a - self.prefix_length(a), b - self.prefix_length(b))
         return self.least_overlap(a, b) - behind - self.allowance(np.maximum(a, b))
 
+    def is_close(self, size: np.ndarray, centre: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+        """Whether a set is so like a centre of that size that it links with every other set of which this holds.
+
+        Two sets share at least the centre less what each lacks of it, and their union is at most the
+        centre plus what each adds. Each may use up half of the room that the threshold leaves.
+        """
+        lacking, added = centre - overlap, size - overlap
+        return 2 * (100 * lacking + self.percent * added) <= (100 - self.percent) * centre
+
 
 def fingerprints(sets: Ragged, salt: int = 0) -> np.ndarray:
     """A signed 64-bit hash of each set."""
     return sets.sums(scramble(sets.values + (salt << SHINGLE_BITS)), np.uint64).view(np.int64)
 
 
+def paired_overlaps(left: Ragged, right: Ragged) -> np.ndarray:
+    """The size of the intersection of each left set with the right set of the same row."""
+    return np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(left, right, strict=True)], np.int64)
+
+
 def incidence_product(left: Ragged, right: Ragged) -> np.ndarray:
     """The size of the intersection of every left set with every right set.
 

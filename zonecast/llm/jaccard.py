@@ -8,9 +8,10 @@
 3. Each block is cut into panels of bounded size. A task multiplies two panels over all their
    shingles, and returns link counts and a spanning forest instead of pairs.
 
-Where only the components are wanted, a giant block is first compared with one of its own panels.
-The sets that this connects are not compared with each other again, so a mass of near copies costs
-time in proportion to its size.
+A giant block is first multiplied with a single row, its centre. The sets close to that must all link
+with each other, and are counted instead of compared. Where only the components are wanted, it is
+compared with one of its own panels, and the sets that this connects are not compared again. Either
+way a mass of near copies costs time in proportion to its size.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from zonecast.functions.expressions import aggregate, derive, project
+from zonecast.llm.cliques import clique_members
 from zonecast.llm.components import connected_components
 from zonecast.llm.incidence import Similarity, incidence_product, smallest_reachable
 from zonecast.llm.ragged import Ragged
@@ -41,22 +42,34 @@ class BlockProduct:
     n_sets: int
 
     def all_links(self, members: DataFrame) -> DataFrame:
-        """Every link exactly once."""
-        return self._multiply(self._tiles(members))
+        """Every link exactly once. Those within the clique of a giant block are counted as one more tile."""
+        giants = self._giants(members)
+        if not giants.count:
+            return self._multiply(self._tiles(members))
+        crowd = self._store(lookup(members, giants, "block"))
+        close = self._store(clique_members(self.texts, crowd, self.similarity, self.stage))
+        cliques = self._store(aggregate(close.rows, ["block"], root="min(node)", n_rows="sum(copies)"))
+        proved = project(lookup(close.rows, cliques, "block"), "node", "root", links="n_rows - copies")
+        marked = lookup(members, close.select("node", in_clique="true"), "node", "left")
+        others = self._multiply(self._tiles(derive(marked, settled="in_clique IS NOT NULL")))
+        return proved.where("links > 0").unionByName(others)
 
     def spanning_links(self, members: DataFrame) -> DataFrame:
         """Enough of the links to give the same components."""
-        sizes = aggregate(members, ["block"], n="count(1)")
-        giants = self._store(sizes.where(f"n > {_LEAST_PANELS * self.panel_rows}").select("block"))
+        giants = self._giants(members)
         if not giants.count:
-            return self.all_links(members)
+            return self._multiply(self._tiles(members))
         probed = self.stage(self._multiply(self._tiles(lookup(members, giants, "block"), first_panels_only=True))).rows
         components = connected_components(project(probed, a="node", b="root"), self.stage)
         rooted = derive(lookup(members, components, "node", "left"), root="coalesce(root, node)")
         parts = aggregate(rooted, ["block", "root"], n="count(1)").where("n > 1")
         cores = self._store(aggregate(parts, ["block"], core="max_by(root, n)"))
         marked = derive(lookup(rooted, cores, "block", "left"), settled="root <=> core")
-        return probed.unionByName(self.all_links(marked))
+        return probed.unionByName(self._multiply(self._tiles(marked)))
+
+    def _giants(self, members: DataFrame) -> Table:
+        sizes = aggregate(members, ["block"], n_sets="count(1)")
+        return self._store(sizes.where(f"n_sets > {_LEAST_PANELS * self.panel_rows}"))
 
     def _store(self, rows: DataFrame) -> Table:
         return self.stage(rows, at_most=self.n_sets)
