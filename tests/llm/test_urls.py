@@ -9,7 +9,7 @@ from tests.helpers import frame, records, tuples
 from tests.llm.samples import prose, with_clashing_columns
 from zonecast.errors import DataQualityError
 from zonecast.llm.templates import grow, merge_similar, rate_templates
-from zonecast.llm.urls import Rule, TemplateTree, filter_urls
+from zonecast.llm.urls import Rule, filter_urls
 
 PAGES = "page_id bigint, url string, unwanted boolean"
 RULES = [Rule("allow", "test"), Rule("block", "shop.test", "/ads/"), Rule("allow", "www.shop.test", "/ads/")]
@@ -94,9 +94,24 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark, either_join):
     assert [row[1:] for row in tuples(judged, "page_id", "template", "verdict")] == list(unlabelled.values())
 
 
-def test_a_host_with_more_sections_than_literals_keeps_all_its_pages(spark):
+def test_a_small_unwanted_section_is_found_among_many_larger_clean_ones(spark, either_join):
+    section = "if(id < 500, 'casino', 's' || translate(string(id % 100), '0123456789', 'abcdefghij'))"
+    pages = spark.range(100_500).selectExpr(
+        "id AS page_id", f"'http://hot.test/' || {section} || '/' || id AS url", "id < 500 AS unwanted"
+    )
+    judged = filter_urls(pages).selectExpr("page_id < 500 AS spam", "*")
+    counts = judged.groupBy("spam", "verdict", "purity", "template").count()
+    assert tuples(counts.where("spam"), "verdict", "count", "purity", "template") == [
+        ("block", 500, pytest.approx(500 / 502), "/casino/{n}")
+    ]
+    assert tuples(counts.where("NOT spam"), "verdict", "count", "template") == [
+        ("allow", 100_000, "/(?:sa|?99 more)/{n}")
+    ]
+
+
+def test_a_host_with_many_sections_keeps_all_its_pages(spark):
     rows = [(n, f"http://wide.test/{prose(n % 50, 5).replace(' ', '')}/x/y/z/deep/er", True) for n in range(500)]
-    judged = records(filter_urls(frame(spark, PAGES, rows), tree=TemplateTree(max_literals=4)))
+    judged = records(filter_urls(frame(spark, PAGES, rows)))
     assert len(judged) == 500 and {(row["template"][-9:], row["verdict"]) for row in judged} == {("/x/y/z/**", "block")}
 
 

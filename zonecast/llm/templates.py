@@ -6,8 +6,10 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+_NAMES_SPELLED_OUT = 8
 
-@dataclass
+
+@dataclass(slots=True)
 class Branch:
     """Labelled pages at and below a node. ``leaves`` names the generalised paths that end here."""
 
@@ -53,19 +55,31 @@ def grow(leaves: Iterable[tuple[str, int, int]]) -> Branch:
 def merge_similar(branch: Branch, z: float) -> Branch:
     """From the top down, fold each child into the first better-attested sibling that it resembles."""
     groups: list[tuple[list[str], Branch]] = []
-    for segment in sorted(branch.children.keys() - {None}, key=lambda name: (-branch.children[name].labelled, name)):
+    attested = [name for name, child in branch.children.items() if name is not None and child.labelled]
+    for segment in sorted(attested, key=lambda name: (-branch.children[name].labelled, name)):
         child = branch.children.pop(segment)
-        names, merged = next((group for group in groups if group[1].resembles(child, z)), ([], Branch()))
-        if not names:
-            groups.append((names, merged))
-        names.append(segment)
-        merged.absorb(child)
+        for names, merged in groups:
+            if merged.resembles(child, z):
+                names.append(segment)
+                merged.absorb(child)
+                break
+        else:
+            groups.append(([segment], child))
     for names, merged in groups:
-        # A path never holds "?", so this name cannot be taken for a literal segment.
-        branch.children[names[0] if len(names) == 1 else f"(?:{'|'.join(sorted(names))})"] = merge_similar(merged, z)
+        branch.children[_group_name(names)] = merge_similar(merged, z)
     return branch
 
 
+def _group_name(segments: list[str]) -> str:
+    """What merged siblings are called. All their pages repeat it, so a large group goes by its first and its size."""
+    if len(segments) == 1:
+        return segments[0]
+    # A path never holds "?", so these names cannot be taken for a literal segment.
+    if len(segments) > _NAMES_SPELLED_OUT:
+        return f"(?:{min(segments)}|?{len(segments) - 1} more)"
+    return f"(?:{'|'.join(sorted(segments))})"
+
+
 def rate_templates(branch: Branch, prior: float, strength: float, template: str = "") -> Iterator[dict]:
     """Per leaf its template, that template's counts, and its smoothed share of unwanted pages.
 

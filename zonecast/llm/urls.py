@@ -1,12 +1,13 @@
 """URL filtering: explicit rules first, and for all other pages a tree of path templates learned per host.
 
-Numbers and ids in a path become wildcards, and so do the segments that a host seldom uses. Pages
-are counted per generalised path before any host is gathered, so the largest host brings one task
-a bounded tree and not its pages.
+Numbers and ids in a path become wildcards, and so do the segments that a host seldom uses. Spark
+counts the pages per segment and per generalised path, so a host brings the task that merges its
+branches one row per generalised path, and not its pages.
 """
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -23,7 +24,10 @@ from zonecast.storage.scratch import materialize
 
 _URL = "(?s)://([^/?#]*)([^?#]*)"
 _ADDRESS = record("host", "path")
+# Stands for a host and path in the rows of its segments, which would otherwise each repeat the whole path.
+_SHAPE = "unhex(sha2(concat_ws('/', host, segments), 256))"
 _TEMPLATES = "host string, leaf string, template string, labelled bigint, unwanted bigint, purity double"
+_ROWS_PER_BATCH = 2_000
 
 
 @dataclass(frozen=True)
@@ -43,14 +47,13 @@ class Rule:
 class TemplateTree:
     """How templates are learned and judged.
 
-    A host keeps its ``max_literals`` most used segments that have ``min_support`` pages; all others
+    A host keeps every segment that ``min_support`` of its pages have at the same level; all others
     count as ``*``. Levels below ``max_depth`` count as one ``**``. Sibling branches merge unless their
     label rates differ by more than ``merge_z`` standard errors. A template is blocked if its share of
     unwanted pages, smoothed with ``prior_strength`` pages like its relatives', reaches ``min_purity``.
     """
 
     min_support: int = 3
-    max_literals: int = 64
     max_depth: int = 4
     merge_z: float = 1.96
     prior_strength: float = 2.0
@@ -82,11 +85,12 @@ def filter_urls(
     with staging(pages.sparkSession) as stage:
         parsed = split_urls(pages, "page_id", "boolean(unwanted) AS unwanted")
         shaped = stage(derive(parsed, segments=_segments(tree)), labelled="count(unwanted)", bad="count_if(unwanted)")
-        placed = _generalise(shaped, tree, stage)
+        paths = _generalise(shaped, tree, stage)
         base_rate = shaped.figures["bad"] / (shaped.figures["labelled"] + tree.prior_strength)
-        templates = stage(_learn_templates(placed, tree, base_rate))
+        templates = stage(_learn_templates(paths.rows, tree, base_rate))
         place = record("host", "leaf")
-        rated = lookup(derive(placed, place=place), templates.select("template", "purity", place=place), "place")
+        placed = lookup(derive(shaped.rows, shape=_SHAPE).drop("segments"), paths.select("shape", place=place), "shape")
+        rated = lookup(placed, templates.select("template", "purity", place=place), "place")
         if isinstance(rules, DataFrame):
             fits = _longest_stored_rules(shaped, rules, stage)
             ruled = lookup(derive(rated, address=_ADDRESS), fits, "address", "left")
@@ -145,32 +149,34 @@ def _segments(tree: TemplateTree) -> str:
     return f"transform(slice({parts}, 1, {tree.max_depth + 1}), (part, depth) -> {folded})"
 
 
-def _generalise(shaped: Table, tree: TemplateTree, stage: Stage) -> DataFrame:
-    """Add each page's ``leaf``: its segments, with ``*`` for those that its host does not keep."""
-    uses = shaped.rows.selectExpr("host", "posexplode(segments) AS (depth, segment)")
-    support = aggregate(uses, ["host", "depth", "segment"], pages="count(1)").where(f"pages >= {tree.min_support}")
-    ranked = derive(support, rank="row_number() OVER (PARTITION BY host ORDER BY pages DESC, depth, segment)")
-    literals = aggregate(
-        ranked.where(f"rank <= {tree.max_literals}"), ["host"], literals="collect_list(depth || '/' || segment)"
-    )
-    known = lookup(shaped.rows, stage(literals, at_most=shaped.count), "host", "left")
+def _generalise(shaped: Table, tree: TemplateTree, stage: Stage) -> Table:
+    """Per ``shape`` its host, label counts and ``leaf``: its segments, with ``*`` for those that lack support."""
+    counts = {"pages": "count(1)", "labelled": "count(unwanted)", "unwanted": "count_if(unwanted)"}
+    distinct = derive(aggregate(shaped.rows, ["host", "segments"], **counts), shape=_SHAPE)
+    shapes = stage(distinct, at_most=shaped.count)
+    steps = shapes.rows.selectExpr("shape", "host", *counts, "posexplode_outer(segments) AS (depth, segment)")
+    uses = derive(steps, step=record("host", "depth", "segment"))
+    supported = aggregate(uses, ["step"], support="sum(pages)").where(f"support >= {tree.min_support}")
+    known = lookup(uses, stage(supported, at_most=shapes.count), "step", "left")
     wildcards = array_of(map(text, ("**", "{n}", "{id}")))
-    kept = f"array_contains({wildcards}, segment) OR array_contains(literals, depth || '/' || segment)"
-    leaf = f"array_join(transform(segments, (segment, depth) -> if({kept}, segment, '*')), '/')"
-    return derive(known, leaf=leaf).drop("segments", "literals")
+    is_rare = f"support IS NULL AND NOT array_contains({wildcards}, segment)"
+    level = record("depth", name=f"if({is_rare}, '*', segment)")
+    leaf = f"array_join(sort_array(collect_list({level})).name, '/')"
+    return stage(aggregate(known, ["shape", "host", "labelled", "unwanted"], leaf=leaf), at_most=shapes.count)
 
 
-def _learn_templates(placed: DataFrame, tree: TemplateTree, base_rate: float) -> DataFrame:
+def _learn_templates(paths: DataFrame, tree: TemplateTree, base_rate: float) -> DataFrame:
     layout = arrow_schema(_TEMPLATES)
 
+    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for host, leaves in itertools.groupby(rows, lambda row: row["host"]):
+            root = merge_similar(grow((row["leaf"], row["labelled"], row["unwanted"]) for row in leaves), tree.merge_z)
+            yield from ({"host": host, **row} for row in rate_templates(root, base_rate, tree.prior_strength))
+
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for host in batch.to_pylist():
-                root = merge_similar(grow(leaf.values() for leaf in host["leaves"]), tree.merge_z)
-                rows += ({"host": host["host"], **row} for row in rate_templates(root, base_rate, tree.prior_strength))
-            yield pa.RecordBatch.from_pylist(rows, layout)
-
-    counts = aggregate(placed, ["host", "leaf"], labelled="count(unwanted)", unwanted="count_if(unwanted)")
-    hosts = aggregate(counts, ["host"], leaves=f"collect_list({record('leaf', 'labelled', 'unwanted')})")
-    return hosts.mapInArrow(learn, _TEMPLATES)
+        for rows in itertools.batched(rate(batches), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(rows), layout)
+
+    counts = aggregate(paths, ["host", "leaf"], labelled="sum(labelled)", unwanted="sum(unwanted)")
+    return counts.repartition("host").sortWithinPartitions("host").mapInArrow(learn, _TEMPLATES)
