@@ -1,5 +1,6 @@
 """URL rules and path templates. All hosts and labels are made up for the tests."""
 
+import random
 from collections import Counter
 from dataclasses import astuple
 
@@ -10,6 +11,7 @@ from tests.llm.samples import prose, with_clashing_columns
 from zonecast.errors import DataQualityError
 from zonecast.llm.templates import grow, merge_similar, rate_templates
 from zonecast.llm.urls import Rule, filter_urls
+from zonecast.operators.sizing import MAX_GROUP_ROWS
 
 PAGES = "page_id bigint, url string, unwanted boolean"
 RULES = [Rule("allow", "test"), Rule("block", "shop.test", "/ads/"), Rule("allow", "www.shop.test", "/ads/")]
@@ -112,7 +114,36 @@ def test_a_small_unwanted_section_is_found_among_many_larger_clean_ones(spark, e
 def test_a_host_with_many_sections_keeps_all_its_pages(spark):
     rows = [(n, f"http://wide.test/{prose(n % 50, 5).replace(' ', '')}/x/y/z/deep/er", True) for n in range(500)]
     judged = records(filter_urls(frame(spark, PAGES, rows)))
-    assert len(judged) == 500 and {(row["template"][-9:], row["verdict"]) for row in judged} == {("/x/y/z/**", "block")}
+    assert len(judged) == 500
+    assert {(row["template"][-14:], row["verdict"]) for row in judged} == {("/x/y/z/deep/er", "block")}
+
+
+def test_a_telling_segment_decides_at_any_depth(spark):
+    folders = {"mostly-clean": "en/2025/01/08", "mostly-spam": "en/2025/01/08", "nested": "a/" * 3000 + "b"}
+    rows = [
+        (int(spam), f"http://{host}.test/{folder}/{'casino/x' if spam else 'news/y'}", spam)
+        for host, folder in folders.items()
+        for spam in [True, False] * 10 + [host == "mostly-spam"] * 40
+    ]
+    judged = filter_urls(frame(spark, PAGES, rows)).selectExpr("*", "substring_index(template, '/', -2) AS tail")
+    assert Counter(tuples(judged, "page_id", "tail", "verdict")) == {
+        (1, "casino/x", "block"): 70,
+        (0, "news/y", "allow"): 110,
+    }
+
+
+def test_a_host_too_large_for_one_task_gets_the_same_templates(spark, setting):
+    draw, paths = random.Random(3), [("", True), ("", False), ("unknown/x", None)] * 3
+    for section in range(60):
+        name, rates = prose(section, 3).replace(" ", ""), draw.choice([(0.1, 0.1), (0.9, 0.9), (1, 0), (0, 1)])
+        for tail, rate in zip(("/x", "/y/1", ""), (*rates, 0.5)):
+            paths += [(name + tail, draw.random() < rate) for _ in range(draw.randrange(12))]
+    rows = [(n, f"http://hot.test/{path}", unwanted) for n, (path, unwanted) in enumerate(paths)]
+    pages = frame(spark, PAGES, [*rows, (-1, "http://calm.test/a", False)])
+    columns = ("page_id", "template", "purity", "verdict")
+    whole = tuples(filter_urls(pages), *columns)
+    setting(MAX_GROUP_ROWS, 20)
+    assert tuples(filter_urls(pages), *columns) == whole and len(whole) == len(rows) + 1
 
 
 def test_branches_with_equal_totals_stay_apart_if_they_differ_below():

@@ -1,12 +1,20 @@
-"""One host's tree of path templates: merging branches that behave alike, and smoothing their purity."""
+"""A tree of path templates in memory: merging branches that behave alike, and smoothing their purity.
+
+Paths may have any number of segments, so nothing here recurses.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
-_NAMES_SPELLED_OUT = 8
+NAMES_SPELLED_OUT = 8
+"""All pages of merged siblings repeat their template, so a larger group is named by its first segment and its size."""
+
+Counts = tuple[int, int]
+"""Labelled pages, and the unwanted ones among them."""
 
 
 @dataclass(slots=True)
@@ -19,78 +27,117 @@ class Branch:
     children: dict[str | None, Branch] = field(default_factory=dict)
 
     def absorb(self, other: Branch) -> None:
-        """Add another subtree, node by node."""
-        self.labelled += other.labelled
-        self.unwanted += other.unwanted
-        self.leaves += other.leaves
-        for segment, child in other.children.items():
-            self.children.setdefault(segment, Branch()).absorb(child)
-
-    def resembles(self, other: Branch, z: float) -> bool:
-        """Whether both have labels, and no node that they have in common differs by over ``z`` standard errors."""
-        return bool(self.labelled and other.labelled) and not self._differs(other, z)
-
-    def _differs(self, other: Branch, z: float) -> bool:
-        if not self.labelled or not other.labelled:
-            return False
-        pooled = (self.unwanted + other.unwanted) / (self.labelled + other.labelled)
-        error = math.sqrt(pooled * (1 - pooled) * (1 / self.labelled + 1 / other.labelled))
-        if abs(self.unwanted / self.labelled - other.unwanted / other.labelled) > z * error:
-            return True
-        shared = self.children.keys() & other.children.keys()
-        return any(self.children[segment]._differs(other.children[segment], z) for segment in shared)
-
-
-def grow(leaves: Iterable[tuple[str, int, int]]) -> Branch:
-    """The tree of (generalised path, labelled, unwanted) triples. A child under None marks a path's end."""
+        """Add another subtree, node by node. The other is used up."""
+        pending = [(self, other)]
+        while pending:
+            target, source = pending.pop()
+            target.labelled += source.labelled
+            target.unwanted += source.unwanted
+            target.leaves += source.leaves
+            for segment, child in source.children.items():
+                if target.children.setdefault(segment, child) is not child:
+                    pending.append((target.children[segment], child))
+
+
+def grow(leaves: Iterable[tuple[str, int, int]], level: int = 0) -> Branch:
+    """The tree of (generalised path, labelled, unwanted) triples, below their first ``level`` segments.
+
+    A child under None marks a path's end.
+    """
     root = Branch()
     for leaf, labelled, unwanted in leaves:
         branch = Branch(labelled, unwanted, [leaf])
-        for segment in [None, *reversed(leaf.split("/") if leaf else [])]:
+        for segment in [None, *reversed(leaf.split("/")[level:] if leaf else [])]:
             branch = Branch(labelled, unwanted, children={segment: branch})
         root.absorb(branch)
     return root
 
 
-def merge_similar(branch: Branch, z: float) -> Branch:
-    """From the top down, fold each child into the first better-attested sibling that it resembles."""
-    groups: list[tuple[list[str], Branch]] = []
-    attested = [name for name, child in branch.children.items() if name is not None and child.labelled]
-    for segment in sorted(attested, key=lambda name: (-branch.children[name].labelled, name)):
-        child = branch.children.pop(segment)
-        for names, merged in groups:
-            if merged.resembles(child, z):
-                names.append(segment)
-                merged.absorb(child)
-                break
+def _side(part: Counts, whole: Counts, z: float) -> int:
+    """1 or -1 if a part's rate lies over ``z`` standard errors above or below that of the rest, and otherwise 0."""
+    (labelled, unwanted), (all_labelled, all_unwanted) = part, whole
+    others, pooled = all_labelled - labelled, all_unwanted / all_labelled
+    if not others:
+        return 0
+    gap = unwanted / labelled - (all_unwanted - unwanted) / others
+    bound = z * math.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / others))
+    return (gap > bound) - (gap < -bound)
+
+
+def group_by_rate(siblings: Mapping[Counts, int], z: float) -> dict[Counts, int]:
+    """Given how many siblings have which counts, number groups in which none differs from the rest of its group."""
+    numbers, pending = {}, [list(siblings)]
+    while pending:
+        pool, sides = pending.pop(), defaultdict(list)
+        whole = tuple(sum(siblings[counts] * counts[position] for counts in pool) for position in (0, 1))
+        for counts in pool:
+            sides[_side(counts, whole, z)].append(counts)
+        if len(sides) > 1:
+            pending += sides.values()
         else:
-            groups.append(([segment], child))
-    for names, merged in groups:
-        branch.children[_group_name(names)] = merge_similar(merged, z)
-    return branch
+            numbers |= dict.fromkeys(pool, len(numbers))
+    return numbers
+
+
+def _outliers(members: dict[str, Branch], z: float) -> set[str]:
+    """The members that differ from the others at any node that they have in common."""
+    found, pending = set(), [members]
+    while pending:
+        nodes, below = pending.pop(), defaultdict(dict)
+        whole = sum(node.labelled for node in nodes.values()), sum(node.unwanted for node in nodes.values())
+        for name, node in nodes.items():
+            if _side((node.labelled, node.unwanted), whole, z):
+                found.add(name)
+            for segment, child in node.children.items():
+                if child.labelled:
+                    below[segment][name] = child
+        pending += (shared for shared in below.values() if len(shared) > 1)
+    return found
+
+
+def merge_similar(root: Branch, z: float) -> Branch:
+    """From the top down, merge the labelled siblings that are alike, in total and at every node below."""
+    pending = [root]
+    while pending:
+        children, groups = pending.pop().children, defaultdict(dict)
+        counts = {name: (child.labelled, child.unwanted) for name, child in children.items() if name and child.labelled}
+        numbers = group_by_rate(Counter(counts.values()), z)
+        for name in counts:
+            groups[numbers[counts[name]]][name] = children[name]
+        for members in groups.values():
+            while outliers := _outliers(members, z):
+                members = {name: child for name, child in members.items() if name not in outliers}
+            if len(members) > 1:
+                merged = children[_group_name(sorted(members))] = Branch()
+                for name in members:
+                    merged.absorb(children.pop(name))
+        pending += children.values()
+    return root
 
 
 def _group_name(segments: list[str]) -> str:
-    """What merged siblings are called. All their pages repeat it, so a large group goes by its first and its size."""
-    if len(segments) == 1:
-        return segments[0]
     # A path never holds "?", so these names cannot be taken for a literal segment.
-    if len(segments) > _NAMES_SPELLED_OUT:
-        return f"(?:{min(segments)}|?{len(segments) - 1} more)"
-    return f"(?:{'|'.join(sorted(segments))})"
+    if len(segments) > NAMES_SPELLED_OUT:
+        return f"(?:{segments[0]}|?{len(segments) - 1} more)"
+    return f"(?:{'|'.join(segments)})"
 
 
-def rate_templates(branch: Branch, prior: float, strength: float, template: str = "") -> Iterator[dict]:
+def rate_templates(root: Branch, prior: float, strength: float, template: str = "") -> Iterator[dict]:
     """Per leaf its template, that template's counts, and its smoothed share of unwanted pages.
 
     A branch's prior is the rate of its siblings, smoothed in turn by their parent's prior. No page is
     thus counted twice, and a template without labels takes after its nearest relatives.
     """
-    purity = (branch.unwanted + strength * prior) / (branch.labelled + strength)
-    for leaf in branch.leaves:
-        counts = {"labelled": branch.labelled, "unwanted": branch.unwanted}
-        yield {"leaf": leaf, "template": template or "/", "purity": purity, **counts}
-    for segment, child in branch.children.items():
-        others = branch.labelled - child.labelled
-        inherited = (branch.unwanted - child.unwanted + strength * prior) / (others + strength)
-        yield from rate_templates(child, inherited, strength, template if segment is None else f"{template}/{segment}")
+    parts, pending = [], [(root, prior, 0, template)]
+    while pending:
+        branch, prior, depth, part = pending.pop()
+        parts[depth:] = [part]
+        if branch.leaves:
+            purity = (branch.unwanted + strength * prior) / (branch.labelled + strength)
+            counts = {"labelled": branch.labelled, "unwanted": branch.unwanted}
+            rated = {"template": "".join(parts) or "/", "purity": purity, **counts}
+            yield from ({"leaf": leaf, **rated} for leaf in branch.leaves)
+        for segment, child in branch.children.items():
+            others = branch.labelled - child.labelled
+            inherited = (branch.unwanted - child.unwanted + strength * prior) / (others + strength)
+            pending.append((child, inherited, depth + 1, "" if segment is None else f"/{segment}"))

@@ -1,33 +1,27 @@
 """URL filtering: explicit rules first, and for all other pages a tree of path templates learned per host.
 
-Numbers and ids in a path become wildcards, and so do the segments that a host seldom uses. Spark
-counts the pages per segment and per generalised path, so a host brings the task that merges its
-branches one row per generalised path, and not its pages.
+Numbers and ids in a path become wildcards, and so do the segments that a host seldom uses. Pages
+are counted per generalised path, and the trees are grown from these counts and from all segments.
 """
 
 from __future__ import annotations
 
-import itertools
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from zonecast.errors import DataQualityError
 from zonecast.functions.expressions import aggregate, array_of, derive, project, record, text
 from zonecast.llm.staging import Stage, Table, lookup, screened_lookup, staging
-from zonecast.llm.templates import grow, merge_similar, rate_templates
-from zonecast.llm.texts import arrow_schema
+from zonecast.llm.template_levels import learn_templates
 from zonecast.storage.scratch import materialize
 
 _URL = "(?s)://([^/?#]*)([^?#]*)"
 _ADDRESS = record("host", "path")
 # Stands for a host and path in the rows of its segments, which would otherwise each repeat the whole path.
 _SHAPE = "unhex(sha2(concat_ws('/', host, segments), 256))"
-_TEMPLATES = "host string, leaf string, template string, labelled bigint, unwanted bigint, purity double"
-_ROWS_PER_BATCH = 2_000
 
 
 @dataclass(frozen=True)
@@ -48,13 +42,12 @@ class TemplateTree:
     """How templates are learned and judged.
 
     A host keeps every segment that ``min_support`` of its pages have at the same level; all others
-    count as ``*``. Levels below ``max_depth`` count as one ``**``. Sibling branches merge unless their
-    label rates differ by more than ``merge_z`` standard errors. A template is blocked if its share of
-    unwanted pages, smoothed with ``prior_strength`` pages like its relatives', reaches ``min_purity``.
+    count as ``*``. Sibling branches merge if none differs from the rest by more than ``merge_z`` standard
+    errors, in its label rate or in one further down. A template is blocked if its share of unwanted
+    pages, smoothed with ``prior_strength`` pages like its relatives', reaches ``min_purity``.
     """
 
     min_support: int = 3
-    max_depth: int = 4
     merge_z: float = 1.96
     prior_strength: float = 2.0
     min_purity: float = 0.7
@@ -84,10 +77,10 @@ def filter_urls(
     """
     with staging(pages.sparkSession) as stage:
         parsed = split_urls(pages, "page_id", "boolean(unwanted) AS unwanted")
-        shaped = stage(derive(parsed, segments=_segments(tree)), labelled="count(unwanted)", bad="count_if(unwanted)")
+        shaped = stage(derive(parsed, segments=_segments()), labelled="count(unwanted)", bad="count_if(unwanted)")
         paths = _generalise(shaped, tree, stage)
         base_rate = shaped.figures["bad"] / (shaped.figures["labelled"] + tree.prior_strength)
-        templates = stage(_learn_templates(paths.rows, tree, base_rate))
+        templates = stage(learn_templates(paths, base_rate, tree.merge_z, tree.prior_strength, stage))
         place = record("host", "leaf")
         placed = lookup(derive(shaped.rows, shape=_SHAPE).drop("segments"), paths.select("shape", place=place), "shape")
         rated = lookup(placed, templates.select("template", "purity", place=place), "place")
@@ -141,12 +134,11 @@ def _longest_stored_rules(pages: Table, rules: DataFrame, stage: Stage) -> Table
     return stage(aggregate(fitting, ["address"], fit="max(fit)"), at_most=pages.count)
 
 
-def _segments(tree: TemplateTree) -> str:
+def _segments() -> str:
     """SQL for a path's segments, with ``{id}`` for long hexadecimal ids and ``{n}`` for other runs of digits."""
     parts = "regexp_extract_all(path, '[^/]+', 0)"
     shape = "regexp_replace(regexp_replace(part, '(?i)^(?=.*[0-9])[0-9a-f-]{16,}$', '{id}'), '[0-9]+', '{n}')"
-    folded = f"if(depth < {tree.max_depth}, {shape}, '**')"
-    return f"transform(slice({parts}, 1, {tree.max_depth + 1}), (part, depth) -> {folded})"
+    return f"transform({parts}, part -> {shape})"
 
 
 def _generalise(shaped: Table, tree: TemplateTree, stage: Stage) -> Table:
@@ -158,25 +150,8 @@ def _generalise(shaped: Table, tree: TemplateTree, stage: Stage) -> Table:
     uses = derive(steps, step=record("host", "depth", "segment"))
     supported = aggregate(uses, ["step"], support="sum(pages)").where(f"support >= {tree.min_support}")
     known = lookup(uses, stage(supported, at_most=shapes.count), "step", "left")
-    wildcards = array_of(map(text, ("**", "{n}", "{id}")))
+    wildcards = array_of(map(text, ("{n}", "{id}")))
     is_rare = f"support IS NULL AND NOT array_contains({wildcards}, segment)"
     level = record("depth", name=f"if({is_rare}, '*', segment)")
     leaf = f"array_join(sort_array(collect_list({level})).name, '/')"
     return stage(aggregate(known, ["shape", "host", "labelled", "unwanted"], leaf=leaf), at_most=shapes.count)
-
-
-def _learn_templates(paths: DataFrame, tree: TemplateTree, base_rate: float) -> DataFrame:
-    layout = arrow_schema(_TEMPLATES)
-
-    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for host, leaves in itertools.groupby(rows, lambda row: row["host"]):
-            root = merge_similar(grow((row["leaf"], row["labelled"], row["unwanted"]) for row in leaves), tree.merge_z)
-            yield from ({"host": host, **row} for row in rate_templates(root, base_rate, tree.prior_strength))
-
-    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in itertools.batched(rate(batches), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(rows), layout)
-
-    counts = aggregate(paths, ["host", "leaf"], labelled="sum(labelled)", unwanted="sum(unwanted)")
-    return counts.repartition("host").sortWithinPartitions("host").mapInArrow(learn, _TEMPLATES)
