@@ -3,8 +3,8 @@
 Each level of each tree is one aggregation: tasks sum the current residuals per node, feature and
 bin, Spark adds these sums up, and the best splits follow from the totals. Rows are drawn by their
 hash and residuals are summed as whole numbers, so the model does not depend on how the rows are
-divided among tasks. If they make only one task's worth, that task's sums are the totals already,
-and it goes from level to level without a new Spark job for each.
+divided among tasks. Every core gets a share at any size, and a lost executor costs only its tasks
+of the current level.
 
 Spark ML's ``GBTRegressor`` can neither wait for an improvement nor go on from an earlier fit, so it
 would have to be refitted with ever more rounds.
@@ -75,16 +75,9 @@ def fit_pooled(rows: DataFrame, task: Regression, settings: Boosting) -> PooledF
             _hash=f"xxhash64(ts, {', '.join(task.columns)})",
             _residual=f"{task.label} - {setup.base_score!r}D",
         )
-
-        def alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = _Block(pa.Table.from_batches(batches), setup)
-            yield pa.RecordBatch.from_pylist([_boost(block.sums, setup)], schema)
-
-        tasks = math.ceil((setup.n_train + setup.n_val) / max_fit_rows(spark))
-        if tasks == 1:
-            result = state.repartition(tasks).mapInArrow(alone, _RESULT).toArrow()
-        else:
-            result = pa.Table.from_pylist([_boost_together(state.repartition(tasks), setup)], schema)
+        needed = math.ceil((setup.n_train + setup.n_val) / max_fit_rows(spark))
+        tasks = max(needed, spark.sparkContext.defaultParallelism)
+        result = pa.Table.from_pylist([_boost_together(state.repartition(tasks), setup)], schema)
     fitted = spark.createDataFrame(result)
     return PooledFit(fitted.drop("curve"), fitted.selectExpr("inline(curve)"))
 
