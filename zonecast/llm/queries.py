@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.llm import decontamination, jaccard, language, mixing, quality, sharding, token_files, toxicity
+from zonecast.llm import decontamination, jaccard, language, mixing, pieces, quality, sharding, token_files, toxicity
 from zonecast.llm.incidence import Similarity
-from zonecast.llm.tables import load_vocabulary, read_corpus_table
+from zonecast.llm.piece_model import PieceModel
+from zonecast.llm.tables import load_vocabulary, read_corpus_table, tokenizer_file
 from zonecast.storage.scratch import scratch_folder
 
 STANDARD_MIX = mixing.Recipe(mixing.cycled_weights([5, 2, 1]), share=1.0, max_copies=3)
@@ -70,3 +71,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it is there."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(documents, benchmark)
+
+
+def sentencepiece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, and the SHA-256 of those ids and of the text decoded from them."""
+    model = PieceModel.load(tokenizer_file("piece_bpe_32k.model"))
+    return pieces.round_trip(read_corpus_table(spark, data_dir, "documents"), model).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )

@@ -16,6 +16,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
@@ -27,9 +28,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(location.path)
 
 
-def load_vocabulary(spark: SparkSession, file_name: str, folder: str | None = None) -> Vocabulary:
+def tokenizer_file(file_name: str, folder: str | None = None) -> Path:
     """A tokenizer file of ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if folder is None:
         raise MissingInput("name the folder of the tokenizer files, or set TOKENIZER_DIR")
-    return Vocabulary.load(spark, Path(folder) / file_name)
+    return Path(folder) / file_name
+
+
+def load_vocabulary(spark: SparkSession, file_name: str, folder: str | None = None) -> Vocabulary:
+    """The vocabulary of a :func:`tokenizer_file`."""
+    return Vocabulary.load(spark, tokenizer_file(file_name, folder))

@@ -57,16 +57,22 @@ def map_texts(
     added: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Per document, its ``carried`` columns and those that ``measure`` finds, whose schema is ``added``."""
-    rows = documents.selectExpr(*carried, TEXT)
-    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(added)])
-    layout, names = to_arrow_schema(schema), rows.columns[:-1]
+    """Per document, its ``carried`` columns and those that ``measure`` finds, whose schema is ``added``.
+
+    A carried column that is named like an added one gives way to it.
+    """
+    rows, found = documents.selectExpr(*carried, TEXT), StructType.fromDDL(added)
+    names = {f"_{index}": name for index, name in enumerate(rows.columns[:-1])}
+    kept = {alias: name for alias, name in names.items() if name.lower() not in found.names}
+    rows = rows.toDF(*names, "text").select(*kept, "text")
+    schema = StructType([*rows.drop("text").schema, *found])
+    layout = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, slice_bytes):
-            yield batch_of(layout, **{name: batch[name] for name in names}, **measure(batch["text"]))
+            yield batch_of(layout, **{alias: batch[alias] for alias in kept}, **measure(batch["text"]))
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema).toDF(*kept.values(), *found.names)
 
 
 def utf8(texts: pa.StringArray) -> Ragged:
