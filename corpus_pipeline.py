@@ -3,7 +3,8 @@
     python corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the table folder, and works on all
-that the stage before it kept. All but the last return the columns of ``docs``.
+that the stage before it kept. All but the last return the columns of ``docs``, whatever further ones it
+has. Every stage takes texts of any length whole, allows nulls in any column, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -22,27 +23,40 @@ from zonecast.storage.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop all that the model rejects.
+
+    Null and empty texts stay, and so does everything if the labels lack a class. Repeated rows share their fate.
+    """
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose links share 80% of their five-word shingles."""
+    """Keep one document of each group whose links share 80% of their five-word shingles.
+
+    The smallest id stays, and a null id only if there is no other. Texts without words link with nothing,
+    but of rows that repeat both id and text only one stays.
+    """
     return jaccard.drop_near_duplicates(docs, Similarity(width=5, percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, with all their repeats. Texts without words hold none."""
     return decontamination.decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its share. Copies keep their doc_id."""
+    """Repeat and leave out documents until each source has its share. Copies keep their doc_id.
+
+    Null is a source like any other. Texts without words are left out, and repeated rows are taken equally often.
+    """
     return mixing.mix_sources(docs, STANDARD_MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row one of eight shards, and a slot in it."""
+    """Give every row one of eight shards, and a slot in it. These replace any columns of the same names.
+
+    A null text counts as an empty one, and every repeated row gets a slot of its own.
+    """
     return sharding.shard_documents(docs, sharding.Layout(shards=8))
 
 

@@ -74,3 +74,33 @@ def repair(rows, rerole=1, delete=2, insert=5, truncated=5):
         "audit": audit,
         "repaired_sha256": hashlib.sha256("\n".join(lines).encode()).hexdigest(),
     }
+
+
+def source_targets(sizes, cycle, max_copies):
+    """Shares all words out by weight, caps what is too much, and shares the rest again."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, targets = {name: cycle[rank % len(cycle)] for rank, name in enumerate(names)}, {}
+    while True:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        capped = [name for name, weight in weights.items() if weight * level > max_copies * sizes[name]]
+        if not capped:
+            return targets | {name: weight * level for name, weight in weights.items()}
+        for name in capped:
+            targets[name] = max_copies * sizes[name]
+            del weights[name]
+
+
+def pivotal_outcomes(sizes, rate):
+    """The chance of each choice of documents, if they meet in this order and the last undecided one is rounded."""
+    branches = [([size * rate for size in sizes], 0, 1.0)]
+    for new in range(1, len(sizes)):
+        earlier, branches = branches, []
+        for masses, old, chance in earlier:
+            up, down = min(sizes[old] - masses[old], masses[new]), min(masses[old], sizes[new] - masses[new])
+            for shift, odds in ((up, down), (-down, up)):
+                moved = [mass + shift * ((i == old) - (i == new)) for i, mass in enumerate(masses)]
+                branches.append((moved, new if moved[old] in (0, sizes[old]) else old, chance * odds / (up + down)))
+    outcomes = defaultdict(float)
+    for masses, _, chance in branches:
+        outcomes[tuple(int(2 * mass >= size) for mass, size in zip(masses, sizes))] += chance
+    return {outcome: chance for outcome, chance in outcomes.items() if chance}

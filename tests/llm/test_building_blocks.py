@@ -7,11 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import frame, tuples
-from tests.llm.samples import ODD_ROWS, plain_encoder, shingle_set, words_of
+from tests.helpers import frame, records, tuples
+from tests.llm.samples import ODD_ROWS, plain_encoder, prose, shingle_set, words_of
 from zonecast.llm import staging as staging_module
 from zonecast.llm import vocabulary
 from zonecast.llm.components import connected_components
+from zonecast.llm.ordering import running_totals
 from zonecast.llm.staging import MAX_BROADCAST_ROWS, lookup, screened_lookup, staging
 from zonecast.llm.tables import load_vocabulary
 from zonecast.llm.texts import Spans, code_points, map_texts, shingles, slices
@@ -21,6 +22,7 @@ FRAGMENTS = [
     *"aAbZé.,!?#'sßİΣ1_ \n\t\r\x00\x1c\x85\xa0\u2003\u2581\u0301漢🙂",
     *["  ", " the", "The", "'ll", "abcdefgh", "<|endoftext|>", "<|ENDOFTEXT|>", "<s>"],
 ]
+RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6)
 
 
@@ -49,9 +51,7 @@ def test_broken_utf8_reaches_tasks_as_replacement_characters(spark, setting, wid
     assert tuples(seen) == [(list(map(ord, "a\ufffdb")),)]
 
 
-@pytest.mark.parametrize(
-    "name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"]
-)
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model", *RANK_FILES])
 def test_encoding_by_pieces_gives_the_ids_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(vocabulary, "REMEMBERED_PIECES", 50)
     encoder, plain = load_vocabulary(spark, name).encoder, plain_encoder(name)
@@ -60,7 +60,30 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(spark, monkeypatch, nam
         assert [ids.tolist() for ids in encoder.encode(pa.array(["cut", *texts])[1:])] == list(map(plain, texts))
 
     settings(deadline=None, database=None, max_examples=400)(given(TEXTS | st.tuples(st.text()))(compare))()
-    compare([text for _, text, *_ in ODD_ROWS if text and " " in text])
+    compare([text for _, text, *_ in ODD_ROWS if text])
+    compare(["▁ ß", *(a + space + b for a in FRAGMENTS[:-3] for b in FRAGMENTS[:-3] for space in " \n")])
+    compare([prose(1, 40_000).replace(" ", separator) for separator in ("\t", "\r\n", "")])
+    compare([f"a{blank * 3000}{end}" for blank in (" ", "\n", "\xa0 ", "\x1c") for end in ("b", "\x1f", "\nb", "")])
+
+
+def test_a_run_of_spaces_that_tiktoken_cannot_take_whole_is_encoded_by_its_rule(spark):
+    (ids,) = load_vocabulary(spark, RANK_FILES[0]).encoder.encode(pa.array(["a" + " " * 1_200_000 + "b"]))
+    first, space, last = plain_encoder(RANK_FILES[0])("a  b")
+    assert ids.tolist() == [first, *[space] * 1_199_999, last]
+
+
+def test_running_totals_over_many_ranges_equal_those_of_one_window(spark, setting):
+    setting(MAX_GROUP_ROWS, 70)
+    rows = spark.range(500).selectExpr("id", "nullif(id % 3, 0) AS key", "id * id % 11 AS amount")
+    expected = rows.selectExpr("*", "sum(amount) OVER (ORDER BY key, -id) AS total")
+    with staging(spark) as stage:
+        assert tuples(running_totals(stage(rows), ["key", "-id"], stage, total="amount")) == tuples(expected)
+
+
+def test_a_carried_column_gives_way_to_an_added_one(spark):
+    rows = spark.sql("SELECT 1 AS doc_id, 'abc' AS text, 'old' AS Score")
+    scored = map_texts(rows, ["*"], lambda texts: {"score": [0.5]}, "score double")
+    assert records(scored) == [{"doc_id": 1, "text": "abc", "score": 0.5}]
 
 
 def test_an_unknown_kind_of_tokenizer_file_is_refused(spark):

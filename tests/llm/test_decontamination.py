@@ -62,6 +62,12 @@ def test_a_containment_exactly_at_the_threshold_counts(spark):
     assert tuples(find_contamination(documents, benchmark(spark, [(1, " ".join(words))]))) == [(12, 1, 10, 8, 0.8)]
 
 
+def test_a_page_that_quotes_a_whole_benchmark_gives_all_its_items(spark):
+    items = [(n, " ".join(f"q{n}w{position}" for position in range(12))) for n in range(10_000)]
+    found = find_contamination(corpus(spark, [(1, "\n".join(text for _, text in items))]), benchmark(spark, items))
+    assert tuples(found, *COLUMNS) == [(1, n, 8, 8) for n in range(10_000)]
+
+
 def test_odd_documents_and_items(spark, odd, either_join):
     found = find_contamination(odd, benchmark(spark, ODD_ITEMS))
     assert Counter(tuples(found, *COLUMNS)) == every_pair(ODD_ROWS, ODD_ITEMS, Containment())

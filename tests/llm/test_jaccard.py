@@ -89,6 +89,18 @@ def test_the_links_of_a_mass_of_near_copies_are_counted_without_meeting_pair_by_
     assert sum(shipped) < 2 * len(rows)
 
 
+def test_pages_of_one_template_just_below_the_threshold_do_not_meet_pair_by_pair(spark, shipped):
+    def page(n, own_words):
+        return n, " ".join([prose(1, 104), *(f"page{n}word{position}" for position in range(own_words))])
+
+    rows = [page(n, 13 + n % 9) for n in range(300)] + [page(300, 11), page(301, 12)]
+    expected = all_pairs(rows, Similarity())
+    assert Counter(tuples(jaccard_join(corpus(spark, rows), panel_rows=10))) == expected
+    firsts = sorted({(component_id,) for _, _, component_id, _ in expected})
+    assert tuples(drop_near_duplicates(corpus(spark, rows), panel_rows=10), "doc_id") == firsts
+    assert 1 < len(firsts) < 250 and sum(shipped) < 5 * len(rows)
+
+
 @pytest.mark.parametrize("percent", [1, 34, 50, 60, 80, 100])
 def test_any_two_sets_that_are_close_to_one_centre_link(percent):
     similarity, subsets = Similarity(percent=percent), np.arange(1, 1 << 11)

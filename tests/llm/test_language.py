@@ -1,5 +1,9 @@
 """Language identification against a dense naive Bayes, and on held-out texts."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -40,6 +44,24 @@ def test_scores_equal_those_of_dense_count_vectors(spark, monkeypatch):
     assert scores == pytest.approx(joint.max(axis=1) / joint.sum(axis=1), rel=1e-4)
 
 
+def test_scores_equal_those_of_a_plain_naive_bayes_without_hashing(spark):
+    def ngrams(text):
+        spaced = re.sub(r"[\x00-\x60\x7b-\x7f]+", " ", f" {text.lower()} ")
+        return [(spaced + "\0")[start : start + size] for size in (1, 2) for start in range(len(spaced))]
+
+    def joint(text, name):
+        own = [example for _, example, lang in EXAMPLES if lang == name]
+        counts = Counter(ngram for example in own for ngram in ngrams(example))
+        shares = ((counts[ngram] + 0.1) / (counts.total() + 0.1 * 2**20) for ngram in ngrams(text) if ngram in seen)
+        return len(own) * math.prod(shares)
+
+    seen, texts = {ngram for _, text, _ in EXAMPLES for ngram in ngrams(text)}, ["Ka", "mi, 12 lo", "t", "sa ми", "j"]
+    model = fit_language_model(corpus(spark, EXAMPLES), Features(longest=2, bits=20))
+    for doc_id, name, score in tuples(identify_languages(corpus(spark, enumerate(texts)), model)):
+        joints = {other: joint(texts[doc_id], other) for other in LANGUAGES}
+        assert name == max(joints, key=joints.get) and score == pytest.approx(joints[name] / sum(joints.values()), 1e-4)
+
+
 def test_only_texts_without_a_letter_are_undetermined(odd):
     scored = tuples(identify_languages(odd, fit_language_model(odd)))
     assert len(scored) == len(ODD_ROWS)

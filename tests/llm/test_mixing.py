@@ -6,8 +6,10 @@ import pandas as pd
 import pytest
 
 from tests.helpers import frame, records, tuples
+from tests.llm import plain
 from tests.llm.samples import ODD_ROWS, corpus, words_of
 from zonecast.llm.mixing import Recipe, cycled_weights, mix_sources, named_weights, plan_mix, source_targets
+from zonecast.operators.sizing import MAX_GROUP_ROWS
 
 STANDARD = Recipe(cycled_weights([5, 2, 1]))
 
@@ -30,6 +32,23 @@ def test_weights_by_name_or_size_and_a_budget_beyond_all_caps(spark):
     assert targets(spark, sizes, Recipe("1", share=9, max_copies=2)) == {"a": 200, "b": 800, None: 1800}
 
 
+def test_very_many_sources_get_the_targets_of_repeated_sharing(spark, setting):
+    setting(MAX_GROUP_ROWS, 30_000)
+    sizes = {f"host{n}": n * n % 1009 * (n % 7) for n in range(200_000)} | {None: 50}
+    expected, found = plain.source_targets(sizes, [5, 2, 1], 3), targets(spark, sizes, STANDARD)
+    assert found.keys() == expected.keys() and max(abs(found[name] - expected[name]) for name in sizes) < 1e-6
+
+
+def test_the_rounding_has_the_distribution_of_a_plain_pivotal_draw(spark):
+    # Every source is the same five documents, so the sources are 3,000 independent draws.
+    sizes, draws = [9, 7, 4, 3, 1], 3000
+    rows = [(5 * n + i, "w " * size, None, f"s{n}") for n in range(draws) for i, size in enumerate(sizes)]
+    copies = [c for _, c in sorted(tuples(plan_mix(corpus(spark, rows), Recipe("1", share=0.375)), "doc_id", "copies"))]
+    found, chances = Counter(zip(*[iter(copies)] * 5)), plain.pivotal_outcomes(sizes, 0.375)
+    assert found.keys() <= chances.keys()
+    assert all(abs(found[outcome] - draws * p) < 4 * (draws * p) ** 0.5 for outcome, p in chances.items())
+
+
 def test_a_deep_tree_meets_each_target_without_favouring_any_size(spark, either_join):
     rows = [(n, "w " * (40 if n % 7 == 0 else 1 + n % 5), None, "hot" if n % 4 else "cold") for n in range(4000)]
     recipe = Recipe(named_weights({"hot": 2, "cold": 3}), fan_in=16)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.helpers import assert_same, records, tuples
@@ -82,3 +83,18 @@ def test_every_odd_row_gets_a_verdict(odd, vocabularies):
 
 def test_an_empty_corpus_has_no_verdicts(nothing, vocabularies):
     assert judge_quality(nothing, vocabularies).isEmpty()
+
+
+def test_verdicts_equal_bands_from_plain_quartiles(spark, vocabularies):
+    def mixed(n):
+        return f"{prose(n, 60)} {prose(n, n % 50 * (n % 3), ETHIOPIC)} {'ka ' * (n % 23)}"
+
+    rows = [(n, mixed(n) if n % 10 else prose(n, 20), "aa" if n % 4 else "bb") for n in range(300)]
+    judged = judge_quality(corpus(spark, rows), vocabularies, QualityRules(sigmas=1.1)).toPandas()
+    inside = ~judged.base_failed
+    for measure, least_reach in {"chars_per_token": 0.4, "byte_fallback_share": 0.05, "token_entropy": 0.06}.items():
+        for lang, peers in judged[~judged.base_failed].groupby("lang"):
+            low, median, high = np.quantile(peers[measure].round(3), [0.25, 0.5, 0.75])
+            reach = max(1.1 * (high - low) / 1.349, least_reach)
+            inside &= (judged.lang != lang) | judged[measure].between(median - reach, median + reach)
+    assert list(judged.kept) == list(inside) and 100 < inside.sum() < 260

@@ -1,15 +1,19 @@
 """The corpus queries and the pipeline on the given tables."""
 
+import hashlib
+import struct
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.helpers import arrow_table, assert_same, records, tuples
-from tests.llm.samples import ODD_ROWS, edited, prose, run_corpus_sql
+from tests.llm.samples import ODD_ROWS, corpus, edited, plain_encoder, prose, run_corpus_sql, with_clashing_columns
 from zonecast.llm import queries, queries_sql
-from zonecast.llm.tables import SCHEMAS, read_corpus_table
+from zonecast.llm.tables import SCHEMAS, read_corpus_table, tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +21,10 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+def texts_by_id(spark, data_dir):
+    return dict(tuples(read_corpus_table(spark, data_dir, "documents").fillna(""), "doc_id", "text"))
+
+
 def write_corpus(folder, **tables):
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
@@ -55,6 +63,19 @@ def test_token_digests_follow_each_other_without_gaps(spark, data_dir):
     digests = sorted(records(queries.token_file_digests(spark, data_dir)), key=lambda row: row["doc_id"])
     assert len(digests) == read_corpus_table(spark, data_dir, "documents").count() and digests[0]["start"] == 0
     assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(digests, digests[1:]))
+    encode, texts = plain_encoder("word_bpe_49k.json"), texts_by_id(spark, data_dir)
+    for row in digests:
+        ids = [*encode(texts[row["doc_id"]]), 2]
+        assert (row["n_tokens"], row["ids_crc32"]) == (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+
+
+def test_sentencepiece_digests_equal_those_of_the_library(spark, data_dir):
+    library, expected = SentencePieceProcessor(model_file=str(tokenizer_file("piece_bpe_32k.model"))), set()
+    for doc_id, text in texts_by_id(spark, data_dir).items():
+        ids = library.encode(text)
+        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), library.decode(ids)))
+        expected.add((doc_id, len(ids), *digests))
+    assert set(tuples(queries.sentencepiece_digests(spark, data_dir))) == expected
 
 
 def test_shards_are_even_and_keep_copies_together(spark, data_dir):
@@ -96,3 +117,31 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 def test_the_pipeline_takes_odd_tables(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows))
     assert set(tuples(result, "doc_id", "text", "lang", "source")) <= set(rows) and result.isEmpty() == (not rows)
+
+
+def test_each_stage_keeps_exactly_the_odd_rows_that_it_should(spark, tmp_path):
+    # The insult and the benchmark item are made up for the test.
+    clean = [(n, prose(n, 40), "xx", "a") for n in range(100, 160)]
+    toxic = [(n, edited(prose(n, 40), n, 3, ["grubnik"]), None, None) for n in range(200, 220)]
+    data_dir = write_corpus(
+        tmp_path,
+        labels=[(row[0], None, int(row in toxic)) for row in clean + toxic] + [(None, 1, 1), (4, 1, None)],
+        benchmark=[(None, None), (1, ""), (2, " ".join(prose(3, 80).split()[20:50]))],
+    )
+    docs, held = with_clashing_columns(corpus(spark, ODD_ROWS + clean + toxic)), []
+    columns = set(docs.columns)
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, data_dir).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        held.append(Counter(tuples(docs, "doc_id", "text", "lang", "source")))
+        assert set(docs.columns) == columns and set(tuples(docs, "score", "copies", "node")) == {("extra",) * 3}
+
+    copies = [(6, "two words", "xx", None), (None, prose(2, 80), "xx", "b"), (2**63 - 1, prose(5, 70), "xx", "c")]
+    assert held[0] == Counter(ODD_ROWS + clean)
+    assert held[1] == held[0] - Counter(copies + [(11, prose(2, 80), "xx", "a")] * 2)
+    assert held[2] == held[1] - Counter([(11, prose(3, 80), "xx", "a")])
+    # Source a holds nearly all words. It gives up a few to the others, which all reach their cap.
+    worded = [row for row in held[2] if (row[1] or "").strip()]
+    assert {row: n for row, n in held[3].items() if row[3] != "a"} == {row: 3 for row in worded if row[3] != "a"}
+    assert all(n == 1 and row in worded for row, n in held[3].items() if row[3] == "a") and ODD_ROWS[8] in held[3]
+    assert held[4] == held[3]

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import pandas as pd
+import pytest
 from pyspark.sql import Row
 
 from tests.helpers import frame, records, tuples
@@ -31,6 +32,34 @@ def test_only_a_group_too_large_for_a_shard_is_cut(spark, either_join):
     assert_gapless(assigned)
 
 
+@pytest.mark.parametrize(
+    ("texts", "copies"),
+    [
+        ([f"text {n:03}" for n in range(100)], 40),
+        ([prose(n, 20 + n % 30) for n in range(100)], 40),
+        ([prose(n, 20) for n in range(1000)], 10),
+        ([f"text {n:03}" for n in range(11)], 400),
+    ],
+    ids=["equal groups", "uneven groups", "small groups", "huge groups"],
+)
+def test_a_corpus_of_nothing_but_copies_is_cut_no_worse_than_by_plain_packing(spark, texts, copies):
+    assigned = assign_shards(corpus(spark, list(enumerate(texts * copies)))).toPandas()
+    sizes = assigned.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and (sizes / sizes.mean()).between(0.98, 1.02).all()
+
+    packed = assigned.sort_values("text_crc32")
+    packed["shard"] = (packed["size"].cumsum() - 1) * 8 // sizes.sum()
+    cut, cut_by_packing = ((rows.groupby("text_crc32").shard.nunique() > 1).sum() for rows in (assigned, packed))
+    assert cut <= cut_by_packing + 1
+
+
+def test_running_out_of_rounds_is_reported(spark, caplog):
+    documents = corpus(spark, [(n, prose(n // 2, 5)) for n in range(100)])
+    for max_rounds, warnings in ((30, 0), (1, 1)):
+        assign_shards(documents, Layout(shards=2, max_rounds=max_rounds))
+        assert caplog.text.count("still moving") == warnings
+
+
 def test_propagation_cuts_far_fewer_links_than_chance(spark):
     draw = random.Random(1)
     pairs = [(n, n - n % 20 + draw.randrange(20)) for n in range(800) for _ in range(3)]
@@ -39,7 +68,7 @@ def test_propagation_cuts_far_fewer_links_than_chance(spark):
     assigned = pd.DataFrame(records(assign_shards(documents, Layout(shards=4), links))).set_index("doc_id")
 
     sizes = assigned.groupby("shard")["size"].sum()
-    assert sizes.max() <= 1.02 * sizes.mean()
+    assert 0.98 * sizes.mean() <= sizes.min() and sizes.max() <= 1.02 * sizes.mean()
     assert sum(assigned.shard[a] != assigned.shard[b] for a, b in pairs) < 0.15 * len(pairs)
 
 

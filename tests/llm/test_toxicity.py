@@ -1,5 +1,9 @@
 """Maximal segments against their definition, and the model on held-out texts. The insults are made up for the tests."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,9 +11,12 @@ from hypothesis import strategies as st
 
 from tests.helpers import frame, records, tuples
 from tests.llm.samples import ODD_ROWS, corpus, edited, prose, with_clashing_columns
+from zonecast.errors import DataQualityError
+from zonecast.llm import lexicon
 from zonecast.llm.ragged import Ragged, offsets_of
 from zonecast.llm.segments import ExtremeValueLaw, maximal_segments
-from zonecast.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from zonecast.llm.staging import staging
+from zonecast.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
 
 INSULTS = ("grubnik", "Snörfle", "blaggart", "zounder!")
 LABELS = "doc_id bigint, toxic int"
@@ -67,6 +74,33 @@ def test_held_out_texts_are_told_apart(spark, training, either_join):
     assert tuples(scored.where("score >= 0.5"), "doc_id") == [(n,) for n in range(2000, 2200, 8)]
 
 
+def test_log_odds_and_scores_equal_a_plain_calculation(spark):
+    examples = [(example(n)[1], n % 8 == 0, 1.0) for n in range(400)]
+    counts = Counter((word, toxic) for text, toxic, _ in examples for word in set(re.findall(r"\w+", text.lower())))
+    in_toxic = sum(n for (_, toxic), n in counts.items() if toxic)
+    base, insults = in_toxic / counts.total(), [word.lower().strip("!") for word in INSULTS]
+    log_odds = {word: math.log((counts[word, True] + base) / base) for word in insults}
+    ordinary = math.log(1 - sum(counts[word, True] * (1 - math.exp(-log_odds[word])) for word in insults) / in_toxic)
+
+    def plain_score(text):
+        scores = [log_odds.get(word, ordinary) for word in text.split()]
+        chances = [(total, -math.expm1(-0.01 * len(scores) * math.exp(-total / 2))) for total, *_ in best_first(scores)]
+        evidence = sum(min(total, -math.log(chance)) for total, chance in chances)
+        return 1 / (1 + math.exp(3 - 2 * math.log1p(evidence)))
+
+    with staging(spark) as stage:
+        learned = lexicon.learn_lexicon(frame(spark, "text string, toxic boolean, weight double", examples), stage)
+    texts = ["ka lo", "ka grubnik lo", "snörfle ka lo mi zounder ka", "blaggart blaggart"]
+    scored = score_toxicity(corpus(spark, enumerate(texts)), ToxicityModel(learned, ExtremeValueLaw(0.01, 0.5), -3, 2))
+    assert dict(tuples(scored, "doc_id", "score")) == pytest.approx(dict(enumerate(map(plain_score, texts))), 1e-3)
+
+
+def test_a_lexicon_beyond_its_bound_is_an_error_and_not_cut(training, model, monkeypatch):
+    monkeypatch.setattr(lexicon, "MAX_TOKENS", len(model.lexicon.tokens) - 1)
+    with pytest.raises(DataQualityError, match="tokens look toxic"):
+        fit_toxicity_model(*training)
+
+
 def test_every_passage_of_a_long_text_is_located(spark, model):
     first, second = "GRUBNIK, ka «snörfle» blaggart", "zounder blaggart"
     text = f"İ 漢🙂 {prose(1, 30_000)} “{first}” {prose(2, 30_000)} {second}"

@@ -15,20 +15,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast import queries
-from zonecast.errors import ZonecastError
+from zonecast.errors import MissingInput, ZonecastError
 from zonecast.functions.clock import as_utc
-from zonecast.jobs import dashboard, evaluation, features, ingest, live, publishing, reviews, snapshots, training
+from zonecast.jobs import (
+    dashboard,
+    evaluation,
+    exchange,
+    features,
+    ingest,
+    live,
+    publishing,
+    reviews,
+    selection,
+    snapshots,
+    training,
+)
 from zonecast.plans import monitoring
 from zonecast.plans.backtests import MONTHS, Months
 from zonecast.plans.frames import History
 from zonecast.plans.insights import Alerts
 from zonecast.plans.splits import Cutoffs
 from zonecast.plans.targets import PRICE
+from zonecast.plans.window_backtests import StressWindows
 from zonecast.session import build_session
 from zonecast.sources.snapshot_csv import SnapshotFiles
 from zonecast.sources.tables import TableFolder, Tables
+from zonecast.storage.catalog import register_table
+from zonecast.storage.folders import Folder
 from zonecast.storage.workspace import Output, Workspace
-from zonecast.streaming import decision_view, demand_features, feed_upserts, hourly_prices, price_forecasts, readings
+from zonecast.streaming import (
+    decision_view,
+    demand_features,
+    feed_upserts,
+    hourly_prices,
+    price_forecasts,
+    readings,
+    settled_demand,
+)
 
 
 def _tables(spark: SparkSession, tables_dir: str = ".") -> Tables:
@@ -39,8 +62,16 @@ def _workspace(spark: SparkSession, workspace_dir: str) -> Workspace:
     return Workspace(spark, workspace_dir)
 
 
-def _history(workspace: Workspace, tables: Tables, exported: bool = False) -> History:
-    return History(snapshots.exported_rows(workspace) if exported else tables["hourly_snapshot"])
+def _history(workspace: Workspace, tables: TableFolder, exported: bool = False) -> History:
+    if exported:
+        return History(snapshots.exported_rows(workspace), lambda: workspace.load(snapshots.SNAPSHOT).path)
+    return History(tables["hourly_snapshot"], lambda: tables.identity("hourly_snapshot"))
+
+
+def _windows(spark: SparkSession, windows_path: str) -> DataFrame:
+    if not Folder(spark, windows_path).exists():
+        raise MissingInput(f"{windows_path} does not exist")
+    return spark.read.parquet(windows_path)
 
 
 def _saved_models(workspace: Workspace, tables: Tables, trained: bool = False) -> DataFrame:
@@ -60,6 +91,12 @@ def run_log_health(workspace: Workspace) -> DataFrame:
     return monitoring.step_health(workspace.run_log.read())
 
 
+def run_sql(workspace: Workspace, statement: str, table: str = snapshots.FEATURES) -> DataFrame:
+    """Run SQL that reads the published feature table by its name."""
+    register_table(workspace, table)
+    return workspace.spark.sql(statement)
+
+
 def run_query(workspace: Workspace, name: str, tables_dir: str = ".") -> DataFrame:
     """Run a ready-made query over the input tables and keep its result as Parquet."""
     catalog = queries.catalog()
@@ -80,6 +117,8 @@ _MAKERS: dict[str, Callable[..., Any]] = {
     "cutoffs": Cutoffs,
     "alerts": Alerts,
     "months": _months,
+    "stress": StressWindows,
+    "windows": _windows,
 }
 
 COMMANDS: dict[str, Callable[..., Any]] = {
@@ -96,6 +135,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "adopt-database": ingest.adopt_database,
     "run-log-health": run_log_health,
     "rebuild-features": snapshots.rebuild_features,
+    "regional-load": snapshots.report_regional_load,
+    "export-quoted": exchange.export_quoted,
+    "import-quoted": exchange.import_quoted,
     "export-snapshot": snapshots.export_snapshot,
     "import-snapshots": snapshots.import_snapshots,
     "validate-snapshots": snapshots.validate_snapshots,
@@ -113,11 +155,18 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "backtest-ridge-calendar": evaluation.backtest_ridge_calendar,
     "backtest-ridge-lag": evaluation.backtest_ridge_lag,
     "backtest-boosted": evaluation.backtest_boosted,
+    "backtest-windows": evaluation.backtest_windows,
+    "backtest-stress": evaluation.backtest_stress,
     "compare-backtests": evaluation.compare_backtests,
     "train-demand": training.train_demand,
     "train-price": training.train_price,
     "train-pooled-ridge": training.train_pooled_ridge,
-    "train-pooled-price": training.train_pooled_price,
+    "train-gap-tolerant-price": training.train_gap_tolerant_price,
+    "validation-curves": training.report_validation_curves,
+    "select-demand-models": selection.select_demand_models,
+    "refit-candidate": selection.refit_candidate,
+    "choose-demand-models": selection.choose_demand_models,
+    "winning-predictions": selection.winning_predictions,
     "diagnose-prices": evaluation.diagnose_price_errors,
     "rank-price-models": evaluation.rank_price_models,
     "export-demand-holdout": evaluation.export_demand_holdout,
@@ -128,6 +177,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "publish-decisions": publishing.publish_decisions,
     "snapshot-to-decisions": publishing.snapshot_to_decisions,
     "feeds-to-decisions": live.feeds_to_decisions,
+    "update-alerts": live.update_alerts,
+    "alert-history": live.alert_history,
+    "reindex-bundles": publishing.reindex_bundles,
     "backtest-decisions": reviews.backtest_decisions,
     "forecast-accuracy": reviews.report_forecast_accuracy,
     "newest-bundles": dashboard.report_newest_bundles,
@@ -135,9 +187,11 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stream-feeds": feed_upserts.upsert_feeds,
     "stream-hourly-prices": hourly_prices.roll_up_prices,
     "stream-readings": readings.deduplicate_readings,
+    "stream-settled-demand": settled_demand.settle_demand,
     "stream-demand-features": demand_features.maintain_features,
     "stream-price-forecasts": price_forecasts.forecast_prices,
     "stream-dashboard": decision_view.maintain_view,
+    "sql": run_sql,
     "query": run_query,
 }
 

@@ -43,6 +43,11 @@ def day_number(ts: str) -> str:
     return f"CAST({period_number(ts, 24 * HOUR_MICROS)} AS INT)"
 
 
+def day_of(moment: datetime | str) -> int:
+    """The :func:`day_number` of a known moment."""
+    return (as_utc(moment) - datetime.fromtimestamp(0, UTC)).days
+
+
 def hour_start(number: str) -> str:
     """The instant at which the numbered hour begins."""
     return f"timestamp_micros(({number}) * {HOUR_MICROS}L)"

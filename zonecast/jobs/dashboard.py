@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from zonecast.jobs.publishing import published_bundles
 from zonecast.plans import dashboard
 from zonecast.sources.bundles import BUNDLE_PATTERN, read_bundle_folder, require_bundles
+from zonecast.storage.bundle_store import BundleStore
 from zonecast.storage.workspace import Workspace
 
 
@@ -23,5 +23,5 @@ def report_zone_figures(workspace: Workspace, folder: str | None = None, pattern
 def _bundles(workspace: Workspace, folder: str | None, pattern: str) -> DataFrame:
     """Fails if the folder is absent or there is no bundle."""
     if folder is None:
-        return require_bundles(published_bundles(workspace))
+        return require_bundles(BundleStore(workspace).newest())
     return read_bundle_folder(workspace.spark, folder, pattern)

@@ -1,28 +1,33 @@
-"""The hourly run from the landed feeds to published decisions."""
+"""The hourly runs from the landed feeds to published decisions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from zonecast.functions.clock import as_utc, instant
-from zonecast.functions.expressions import project
-from zonecast.jobs import ingest, publishing
-from zonecast.operators.series import Series
+from zonecast.functions.clock import as_utc
+from zonecast.functions.expressions import derive, project
+from zonecast.jobs import ingest
+from zonecast.jobs.publishing import FORECAST_DOCUMENTS
+from zonecast.jobs.serving import ServingStore, stored_thresholds
 from zonecast.parallel import concurrently
-from zonecast.plans import documents, frames, hourly, insights
+from zonecast.plans import documents
 from zonecast.plans.digests import serving_digest
+from zonecast.plans.forecasts import CANNOT_FORECAST
 from zonecast.plans.frames import History, ModelFrames
 from zonecast.plans.insights import ALERTS, Alerts
 from zonecast.plans.outlook import Outlook
 from zonecast.sources.tables import Tables
+from zonecast.storage.bundle_store import BundleStore, run_name
+from zonecast.storage.formats import read_rows
 from zonecast.storage.scratch import materializing
 from zonecast.storage.workspace import Output, Workspace
 
 STALE_AFTER = timedelta(hours=48)
+_ALERT_RUNS = "tables/alert_changes"
 
 
 @dataclass(frozen=True)
@@ -45,52 +50,112 @@ def feeds_to_decisions(
     as_of: datetime | None = None,
     alerts: Alerts = ALERTS,
 ) -> LiveRun:
-    """Refresh the stored tables, score their newest hours with the frozen models, and publish the decisions.
+    """Refresh the stored tables, score their newest hours with the frozen models, and publish all zones' decisions.
 
     The thresholds come from the frozen history. A document is marked stale if either forecast rests
     on an hour that lies over 48 hours before as_of.
     """
     generated_at = datetime.now(UTC)
     as_of = as_utc(as_of) if as_of else generated_at
-    step, fresh_from = partial(workspace.run_log.step, ingest.HOURLY_WORKFLOW, run_ts=as_of), as_of - STALE_AFTER
-    ingest.hourly_cycle(workspace, tables, as_of)
-    grid_load = workspace.table(ingest.GRID_LOAD).read().where(f"ts <= {instant(as_of)}")
-
-    with step("features", 4) as entry:
-        serving, entry["attempted"] = _write_serving_frames(workspace, grid_load, tables["zones"])
+    (serving, limits), fresh_from = _refresh(workspace, tables, history, as_of, alerts), as_of - STALE_AFTER
 
-    with step("publish", 5) as entry, materializing(workspace.spark) as store:
-        outlook, limits = concurrently(
-            workspace.spark,
-            lambda: Outlook.prepare(serving, saved_models, alerts, serving_digest, store),
-            lambda: store(insights.frame_thresholds(history.model_frames, vol_k=alerts.vol_k).where("enough_history")),
-        )
-        advice = replace(outlook, given_limits=limits).advice()
-        bundles = documents.decision_documents(advice, limits, generated_at, fresh_from)
+    with _step(workspace, "publish", 5, as_of) as entry, materializing(workspace.spark) as store:
+        outlook = _outlook(serving.latest_frames(as_of), saved_models, limits, alerts, store)
+        bundles = documents.decision_documents(outlook.advice(), limits, generated_at, fresh_from)
         plain = documents.forecast_documents(outlook.demand.forecast, outlook.price.forecast, generated_at, fresh_from)
-        save = partial(publishing.save_documents, workspace, generated_at)
+        unassessed = plain.join(limits, "zone_id", "left_anti")
         run = LiveRun(
             *concurrently(
                 workspace.spark,
-                lambda: save(publishing.BUNDLES, bundles),
-                lambda: save(publishing.FORECAST_DOCUMENTS, plain.join(limits, "zone_id", "left_anti")),
+                lambda: BundleStore(workspace).publish(generated_at, bundles),
+                lambda: workspace.save(run_name(FORECAST_DOCUMENTS, generated_at), unassessed, "json"),
             )
         )
-        zone_ids = tables["zones"].select("zone_id").union(grid_load.select("zone_id")).distinct()
-        refused = outlook.readiness(zone_ids).where(publishing.CANNOT_FORECAST)
-        unassessed = project(run.forecasts_only.rows, "zone_id", status="'no_thresholds'")
-        workspace.report("skipped_zones/live", refused.unionByName(unassessed, allowMissingColumns=True))
+        workspace.report("skipped_zones/live", _skipped(outlook, _zone_ids(tables, serving)))
         entry["attempted"] = run.bundles.figures["rows_written"] + run.forecasts_only.figures["rows_written"]
     return run
 
 
-def _write_serving_frames(workspace: Workspace, grid_load: DataFrame, zones: DataFrame) -> tuple[ModelFrames, int]:
-    hours = hourly.base_frame(grid_load, workspace.table(ingest.WEATHER).read(), zones)
-    serving = frames.serving_frames(hours, Series.of(grid_load))
-    demand, price = concurrently(
-        workspace.spark,
-        lambda: workspace.save("tables/serving_demand", serving.demand),
-        lambda: workspace.save("tables/serving_price", serving.price),
-    )
-    written = demand.figures["rows_written"] + price.figures["rows_written"]
-    return ModelFrames(demand.rows, price.rows, serving.series), written
+def update_alerts(
+    workspace: Workspace,
+    tables: Tables,
+    history: History,
+    saved_models: DataFrame,
+    as_of: datetime | None = None,
+    alerts: Alerts = ALERTS,
+) -> DataFrame:
+    """Republish only the zones whose hours have changed, and tell which recommendations were raised or cleared.
+
+    The result has a row for every zone with a bundle, from its newest. A stopped run is made up for by the
+    next, whatever its as_of; repeating a finished one changes nothing. New models, thresholds or alert
+    settings reach a zone with its next changed hour, or all at once through feeds-to-decisions.
+    """
+    as_of, last = as_utc(as_of or datetime.now(UTC)), workspace.find(_ALERT_RUNS)
+    if last and as_of <= as_utc(last.figures["as_of"]):
+        return _finished_run(workspace, as_of).rows
+    serving, limits = _refresh(workspace, tables, history, as_of, alerts)
+
+    with _step(workspace, "publish", 5, as_of) as entry, materializing(workspace.spark) as store:
+        changed = store(serving.changes_since(last.figures["serving_version"] if last else 0))
+        outlook = _outlook(serving.latest_frames(as_of, changed), saved_models, limits, alerts, store)
+        bundles = documents.decision_documents(outlook.advice(), limits, as_of, as_of - STALE_AFTER)
+        unchanged = project(serving.zone_ids.join(changed, "zone_id", "left_anti"), "zone_id", status="'unchanged'")
+        skipped = _skipped(outlook, _zone_ids(tables, serving).join(unchanged, "zone_id", "left_anti"))
+        run, _ = concurrently(
+            workspace.spark,
+            lambda: BundleStore(workspace).publish(as_of, bundles),
+            lambda: workspace.report("skipped_zones/live", skipped.unionByName(unchanged, allowMissingColumns=True)),
+        )
+        entry["attempted"] = run.figures["rows_written"]
+        changes = documents.alert_changes(BundleStore(workspace).newest(), last and last.rows, changed, as_of)
+        facts = {"as_of": as_of.isoformat(), "serving_version": serving.version}
+        return workspace.save(_ALERT_RUNS, changes, facts=facts).rows
+
+
+def alert_history(workspace: Workspace) -> DataFrame:
+    """Show what every finished update of the alerts has found."""
+    schema = workspace.load(_ALERT_RUNS).rows.schema
+    return read_rows(workspace.spark, [run.path for run in workspace.versions(_ALERT_RUNS)], schema)
+
+
+def _finished_run(workspace: Workspace, as_of: datetime) -> Output:
+    for run in workspace.versions(_ALERT_RUNS):
+        if as_utc(run.figures["as_of"]) == as_of:
+            return run
+    raise ValueError(f"the alerts have already been updated beyond {as_of}")
+
+
+def _step(workspace: Workspace, name: str, number: int, as_of: datetime):
+    return workspace.run_log.step(ingest.HOURLY_WORKFLOW, name, number, as_of)
+
+
+def _refresh(
+    workspace: Workspace, tables: Tables, history: History, as_of: datetime, alerts: Alerts
+) -> tuple[ServingStore, DataFrame]:
+    """Bring the stored tables, their serving features and the thresholds up to date."""
+    ingest.hourly_cycle(workspace, tables, as_of)
+    serving = ServingStore(workspace)
+    with _step(workspace, "features", 4, as_of) as entry:
+        entry["attempted"], limits = concurrently(
+            workspace.spark,
+            lambda: serving.refresh(tables["zones"], as_of),
+            lambda: stored_thresholds(workspace, history),
+        )
+    return serving, derive(limits, vol_k=f"{alerts.vol_k}D")
+
+
+def _outlook(
+    frames: ModelFrames, saved_models: DataFrame, limits: DataFrame, alerts: Alerts, store: Callable
+) -> Outlook:
+    return replace(Outlook.prepare(frames, saved_models, alerts, serving_digest, store), given_limits=limits)
+
+
+def _zone_ids(tables: Tables, serving: ServingStore) -> DataFrame:
+    return tables["zones"].select("zone_id").union(serving.zone_ids).distinct()
+
+
+def _skipped(outlook: Outlook, zone_ids: DataFrame) -> DataFrame:
+    """Why any of these zones gets no bundle."""
+    refused = outlook.readiness(zone_ids).where(CANNOT_FORECAST).drop("history_rows")
+    unassessed = zone_ids.join(outlook.limits, "zone_id", "left_anti").join(refused, "zone_id", "left_anti")
+    return refused.unionByName(project(unassessed, "zone_id", status="'no_thresholds'"), allowMissingColumns=True)

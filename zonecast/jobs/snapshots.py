@@ -13,19 +13,21 @@ from zonecast.functions.expressions import aggregate, derive
 from zonecast.functions.numbers import mean_absolute
 from zonecast.jobs import ingest
 from zonecast.operators.series import Series
+from zonecast.operators.sizing import shuffle_partitions
 from zonecast.parallel import concurrently
-from zonecast.plans import frames, hourly, snapshot_gates
+from zonecast.plans import frames, hourly, regions, snapshot_gates
 from zonecast.plans.baselines import NAIVE_ERROR
 from zonecast.plans.feed_batches import day_range
 from zonecast.sources import snapshot_csv
 from zonecast.sources.files import FileSet
 from zonecast.sources.snapshot_csv import FILE, SnapshotFiles
 from zonecast.sources.tables import Tables
+from zonecast.storage import catalog
 from zonecast.storage.keyed_table import TableLayout
 from zonecast.storage.workspace import Output, Workspace
 
 SNAPSHOT = "snapshot"
-FEATURES = "tables/features_hourly"
+FEATURES = "features_hourly"
 
 
 def _current(workspace: Workspace, tables: Tables, layout: TableLayout) -> DataFrame:
@@ -59,10 +61,24 @@ def exported_rows(workspace: Workspace) -> DataFrame:
     return snapshot_csv.as_frame(workspace.load(SNAPSHOT).read(snapshot_csv.SCHEMA))
 
 
-def rebuild_features(workspace: Workspace, tables: Tables) -> Output:
-    """Replace the reporting table ``features_hourly``."""
+def rebuild_features(workspace: Workspace, tables: Tables, table: str = FEATURES, buckets: int | None = None) -> Output:
+    """Replace the reporting table features_hourly, which SQL can read by its name.
+
+    It is bucketed by zone and hour, so that no zone can overfill a bucket. By default there are as
+    many buckets as the session has shuffle partitions.
+    """
     series = Series.of(_current(workspace, tables, ingest.GRID_LOAD))
-    return workspace.save(FEATURES, hourly.reporting_features(_base_frame(workspace, tables), series))
+    rows = hourly.reporting_features(_base_frame(workspace, tables), series)
+    buckets = buckets or shuffle_partitions(workspace.spark)
+    return catalog.publish_table(workspace, table, rows, ["zone_id", "ts"], buckets)
+
+
+def report_regional_load(workspace: Workspace, tables: Tables, table: str = FEATURES) -> DataFrame:
+    """Report load, price and the operator's forecast error by zone, region and overall, from the published features."""
+    catalog.register_table(workspace, table)
+    features = workspace.spark.table(table)
+    report = regions.load_report(features, Series.of(features), tables["zones"])
+    return workspace.report("regional_load", report, "parquet").rows
 
 
 def import_snapshots(workspace: Workspace, files: SnapshotFiles) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Proving that the near copies in a giant block all link with each other, in time proportional to their number.
+"""Proving that many sets of a giant block all link with each other, or that none do, in linear time.
 
 A few sets of the block vote on its centre: the shingles that most of them have. Every set is then
 multiplied with that one row. Those that lie close enough to it must link with each other, so their
 links can be counted without comparing them. A poor centre only leaves more to the tiles; it never
-changes the result.
+changes the result. Conversely, sets with many shingles that no other set has cannot link with each other.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from zonecast.functions.expressions import aggregate
 from zonecast.llm.incidence import Similarity, paired_overlaps
 from zonecast.llm.ragged import Ragged, offsets_of
 from zonecast.llm.staging import Stage, Table, lookup, screened_lookup
@@ -54,3 +55,26 @@ def _centres(voters: DataFrame, similarity: Similarity) -> DataFrame:
 
     ballots = voters.select("block", "node", "text").dropDuplicates(["node"])
     return ballots.groupBy("block").applyInArrow(vote, "block bigint, centre array<bigint>")
+
+
+def aloof_members(texts: DataFrame, members: Table, similarity: Similarity) -> DataFrame:
+    """The block and node of each set that shares too little with all other members to link with one of its size.
+
+    No two of these link, whatever their sizes: they overlap in at most the mean of what each shares, and
+    would need the mean of what each needs.
+    """
+
+    def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = similarity.sets(batch["text"])
+            entries = pa.table({"shingle": sets.values.view("int64"), "node": batch["node"].take(sets.owners)})
+            ranges = entries.group_by("shingle", use_threads=False).aggregate([("node", "min"), ("node", "max")])
+            yield from ranges.select(["shingle", "node_min", "node_max"]).to_batches()
+
+    fetched = screened_lookup(texts, members.select("row_key", "node"), "row_key").select("node", "text")
+    held = fetched.mapInArrow(holders, "shingle bigint, node_min bigint, node_max bigint")
+    private = aggregate(held, ["shingle"], node="min(node_min)", last="max(node_max)").where("node = last")
+    counted = aggregate(private, ["node"], n_private="count(1)")
+    sized = lookup(counted, members.select("block", "node", "n_shingles"), "node")
+    too_little = f"{100 + similarity.percent} * (n_shingles - n_private) < {2 * similarity.percent} * n_shingles"
+    return sized.where(too_little).select("block", "node")

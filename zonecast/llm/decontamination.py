@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from zonecast.functions.expressions import aggregate, array_of, derive, evaluated_once, project, record
+from zonecast.functions.expressions import aggregate, array_of, derive, evaluated_once, project
 from zonecast.llm.staging import ROW_KEY, Stage, Table, keyed, lasting, lookup, screened_lookup, staging
 from zonecast.storage.scratch import materialize
 
@@ -54,7 +54,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contain
 
     ``n_shingles`` is the item's number of distinct shingles. Null texts and texts without words, on
     either side, match nothing. Ids may be null or repeat; benchmark rows that repeat count once.
-    Other columns are ignored.
+    Texts may have any length, and hold any number of items. Other columns are ignored, and an empty
+    table on either side gives no rows.
     """
     with staging(documents.sparkSession) as stage:
         matches = _matches(documents, benchmark, rule, stage)
@@ -117,16 +118,14 @@ def _sketch_documents(texts: DataFrame, partitions: list[Row], rule: Containment
 
 
 def _verify(texts: DataFrame, candidates: Table, items: Table, rule: Containment, stage: Stage) -> DataFrame:
-    """Bring the items to their documents, so that a long text is shingled once for all its candidates."""
-    described = lookup(candidates.rows, items.select("item", "item_id", "width", "shingles"), "item")
-    gathered = aggregate(described, ["row_key", "width"], items=f"collect_list({record('item_id', 'shingles')})")
-    suspects = screened_lookup(texts, stage(gathered, at_most=candidates.count), "row_key")
-    worded = project(suspects, "row_key", "width", "items", words=evaluated_once(_WORDS))
-    shingled = project(worded, "row_key", "items", own=evaluated_once(_SHINGLES))
-    overlap = record(
-        item_id="item.item_id",
-        n_shingles="bigint(size(item.shingles))",
-        n_shared="bigint(size(array_intersect(own, item.shingles)))",
-    )
-    counted = shingled.selectExpr("row_key", f"inline(transform(items, item -> {overlap}))")
-    return counted.where(f"100 * n_shared >= {rule.percent} * n_shingles")
+    """Look each shingle of a suspect text up once, however many items it may hold, and count the hits per item."""
+    described = lookup(candidates.rows, items.select("item", "width"), "item")
+    widths = stage(described.select("row_key", "width").distinct(), at_most=candidates.count)
+    suspects = stage(derive(screened_lookup(texts, widths, "row_key"), suspect="monotonically_increasing_id()"))
+    sought = items.rows.join(candidates.rows.select("item").distinct(), "item", "left_semi")
+    postings = stage(project(sought, "item", "item_id", "n_shingles", shingle="explode(shingles)"))
+
+    worded = project(suspects.rows, "row_key", "suspect", "width", words=evaluated_once(_WORDS))
+    hits = screened_lookup(project(worded, "row_key", "suspect", shingle=f"explode({_SHINGLES})"), postings, "shingle")
+    counted = aggregate(hits, ["row_key", "suspect", "item", "item_id", "n_shingles"], n_shared="count(1)")
+    return derive(counted, n_shingles="bigint(n_shingles)").where(f"100 * n_shared >= {rule.percent} * n_shingles")

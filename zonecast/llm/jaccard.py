@@ -11,7 +11,8 @@
 A giant block is first multiplied with a single row, its centre. The sets close to that must all link
 with each other, and are counted instead of compared. Where only the components are wanted, it is
 compared with one of its own panels, and the sets that this connects are not compared again. Either
-way a mass of near copies costs time in proportion to its size.
+way a mass of near copies costs time in proportion to its size. So does a mass of pages made from one
+template, because sets with too many shingles of their own are not compared with each other.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def jaccard_join(
     is invented, up to collisions of 60-bit shingle hashes. A text with fewer words than the width has
     one shingle. A null text or one without words has none and links with nothing. Ids only label
     rows, so they may repeat or be null; component_id is null if all of a component's ids are.
-    Other columns are ignored.
+    Texts may have any length. Other columns are ignored, and no rows give no rows.
     """
     with staging(documents.sparkSession) as stage:
         joined = _join(documents, similarity, panel_rows, stage, count_links=True)
@@ -84,7 +85,7 @@ def _join(documents: DataFrame, similarity: Similarity, panel_rows: int, stage:
 
     classes = _frequency_classes(scanned.where("shingle IS NOT NULL"), stage)
     blocks = _with_roots(connected_components(_candidate_edges(texts, similarity, classes), stage), stage)
-    described = project(sets.rows, "first.row_key", "node", "copies", "shingle_set.*", settled="false")
+    described = project(sets.rows, "first.row_key", "node", "copies", "shingle_set.*", settled="false", aloof="false")
     members = lookup(described, blocks.select(set_key="node", block="root"), "set_key")
     product = BlockProduct(texts, similarity, panel_rows, stage, sets.count)
     products = stage(product.all_links(members) if count_links else product.spanning_links(members))

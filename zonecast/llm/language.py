@@ -107,7 +107,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, carried: Sequ
     """Per input row, its ``carried`` columns, lang_pred, and as score that language's posterior probability.
 
     A null text, a text without a letter, and any text under a model that had no examples get
-    ``und`` with score 0. Ties go to the first language by code point. Nothing is shuffled.
+    ``und`` with score 0. Ties go to the first language by code point. Texts of any length are scored
+    whole, and no rows give no rows. A carried column that is named like an added one gives way to it.
+    Nothing is shuffled.
     """
     matrix = documents.sparkSession.sparkContext.broadcast(model.log_probabilities)
     features, log_priors, names = model.features, model.log_priors, np.array([*model.languages, UNDETERMINED], object)

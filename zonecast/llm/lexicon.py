@@ -11,14 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from zonecast.errors import DataQualityError
 from zonecast.functions.expressions import aggregate, derive, project
 from zonecast.llm.ragged import Ragged, scramble
 from zonecast.llm.staging import Stage, lookup
 from zonecast.llm.texts import ALPHANUMERIC, Spans, slices
 
 STEM_BYTES = 5
-MAX_TOKENS = 1 << 20
-"""The most tokens with a score of their own. Any further ones, those seen least, score as ordinary tokens."""
+MAX_TOKENS = 1 << 22
+"""A lexicon is sent to every executor, at 32 bytes a token. One with more tokens is an error, and is never cut."""
 
 # A token is a stem's hash in the high bits and the whole word's in the low ones.
 _WORD_BITS = 32
@@ -75,7 +76,9 @@ def learn_lexicon(examples: DataFrame, stage: Stage) -> Lexicon:
         without_toxic=_log_odds("greatest(toxic - 1, 0)", "clean", base),
     )
     notable = stage(scored.where(f"without_clean >= {_LEAST_SCORE}"), at_most=counts.count)
-    table = notable.rows.orderBy(["toxic", "token"], ascending=False).limit(MAX_TOKENS).toArrow().sort_by("token")
+    if notable.count > MAX_TOKENS:
+        raise DataQualityError(f"{notable.count} tokens look toxic, over {MAX_TOKENS}; learn from fewer examples")
+    table = notable.rows.toArrow().sort_by("token")
 
     scores = np.array([table[name].to_numpy() for name in ("score", "without_clean", "without_toxic")])
     # The ordinary tokens share what the toxic ones leave of the toxic class.

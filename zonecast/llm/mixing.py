@@ -10,6 +10,7 @@ tree whose nodes are dealt out by hash, so no task ever sees more than a sliver
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.expressions import aggregate, array_of, derive, project, record, text
+from zonecast.llm.ordering import running_totals
 from zonecast.llm.staging import Stage, keyed, lasting, lookup, staging
 from zonecast.storage.scratch import materialize
 
@@ -35,18 +37,17 @@ def named_weights(weights: Mapping[str, float], others: float = 0.0) -> str:
 
 def cycled_weights(weights: Sequence[float]) -> str:
     """Weights that repeat along the sources in code point order, with null last."""
-    position = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(weights)}"
-    return f"{array_of(f'{float(weight)}D' for weight in weights)}[{position}]"
+    return f"{array_of(f'{float(weight)}D' for weight in weights)}[int((source_rank - 1) % {len(weights)})]"
 
 
 @dataclass(frozen=True)
 class Recipe:
     """How to mix.
 
-    ``weight`` is SQL over a source's ``source`` and ``source_size``, such as ``sqrt(source_size)``;
-    null and negative weights count as 0. The mix holds ``share`` times the words of the corpus. No
-    target exceeds ``max_copies`` times its source; the excess is shared out among the others.
-    ``fan_in`` is the expected number of children of a node of the tree.
+    ``weight`` is SQL, such as ``sqrt(source_size)``, over a source's ``source``, ``source_size`` and
+    ``source_rank`` (by name, from 1, with null last); null and negative weights count as 0. The mix holds
+    ``share`` times the words of the corpus. No target exceeds ``max_copies`` times its source; the excess
+    is shared out among the others. ``fan_in`` is the expected number of children of a node of the tree.
     """
 
     weight: str
@@ -66,7 +67,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     A source's taken words miss its target by at most half of one document. The result depends on the
     rows and the seed alone, not on their order or partitioning. Null is a source like any other, and
     a null id is allowed. Texts without words are never taken. Rows that agree in id, source and text
-    are rounded as one document and get the same number of copies. Other columns are ignored.
+    are rounded as one document and get the same number of copies. Texts may have any length. Other
+    columns are ignored, and no rows give no rows.
     """
     with staging(documents.sparkSession) as stage:
         return materialize(_plan(documents, recipe, stage).drop("row_key"))
@@ -82,28 +84,36 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add its ``target`` to each row of a table with one ``source`` and ``source_size`` per row.
+    """Add its ``target`` to each row of a table, of any length, with one ``source`` and ``source_size`` per row."""
+    with staging(sources.sparkSession) as stage:
+        return materialize(_with_targets(sources, recipe, stage))
 
-    Sources reach their caps in the order of cap over weight. If the first k are capped, the others
-    get (budget - their caps) / (remaining weight) per unit of weight; the right k maximises that.
+
+def _with_targets(sources: DataFrame, recipe: Recipe, stage: Stage) -> DataFrame:
+    """Sources reach their caps in the order of cap over weight.
+
+    If all before a source are capped, it and the rest get (budget - those caps) / (their weight) per unit
+    of weight. The right source is the one that maximises this level.
     """
-    weighted = derive(
-        sources, weight=f"greatest(double({recipe.weight}), 0D)", cap=f"double({recipe.max_copies} * source_size)"
-    )
-    order = "ORDER BY try_divide(cap, weight) NULLS LAST, source ROWS BETWEEN"
-    left = (
-        f"{float(recipe.share)}D * sum(source_size) OVER ()"
-        f" - coalesce(sum(cap) OVER ({order} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    ranked = running_totals(stage(sources), ["source IS NULL", "source"], stage, source_rank="1")
+    weighted = stage(
+        derive(ranked, weight=f"greatest(double({recipe.weight}), 0D)", cap=f"{recipe.max_copies} * source_size"),
+        words="coalesce(sum(source_size), 0)",
+        heaviest="coalesce(max(weight), 0)",
     )
-    remaining_weight = f"sum(weight) OVER ({order} CURRENT ROW AND UNBOUNDED FOLLOWING)"
-    levels = derive(weighted, level=f"try_divide({left}, {remaining_weight})")
-    return project(levels, *sources.columns, target="least(cap, weight * coalesce(max(level) OVER (), 0))")
+    words, unit = weighted.figures["words"], 2.0 ** math.frexp(weighted.figures["heaviest"])[1]
+    # Decimal sums do not depend on where the ranges of sources happen to be cut.
+    amounts = {"later_caps": "cap", "later_weight": f"cast(weight / {unit!r}D AS decimal(28, 27))"}
+    from_last = running_totals(weighted, ["-try_divide(cap, weight)", "source_rank"], stage, **amounts)
+    left = f"{float(recipe.share * words)!r}D - ({recipe.max_copies * words} - later_caps)"
+    (level,) = aggregate(from_last, [], level=f"coalesce(max(try_divide({left}, double(later_weight))), 0)").first()
+    return project(weighted.rows, *sources.columns, target=f"least(double(cap), weight * {level / unit!r}D)")
 
 
 def _plan(documents: DataFrame, recipe: Recipe, stage: Stage) -> DataFrame:
     sized = stage(project(documents, row_key=_MIX_KEY, origin=record("source"), size=WORD_COUNT))
     sources = aggregate(sized.rows, ["origin"], source_size="sum(size)", members="count(1)")
-    targets = source_targets(derive(sources, source="origin.source"), recipe)
+    targets = _with_targets(derive(sources, source="origin.source"), recipe, stage)
     rates = stage(derive(targets, rate="coalesce(try_divide(target, source_size), 0)"), largest="max(members)")
     rated = lookup(sized.rows, rates, "origin")
 

@@ -90,7 +90,8 @@ def judge_quality(
 
     The bands come from all rows that pass the base rules, repeated ones included. A value on a band's
     end is inside. A null text is an empty one: its figures are 0 and it fails the base rules. A null or
-    rare language is judged by script, and a rare script by the base rules alone. Other columns are ignored.
+    rare language is judged by script, and a rare script by the base rules alone. Texts of any length are
+    measured whole. Other columns are ignored, and no rows give no rows.
     """
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     with staging(documents.sparkSession) as stage:

@@ -52,8 +52,12 @@ class ExtremeValueLaw:
     @staticmethod
     def fit(totals: np.ndarray, n_tokens: int) -> ExtremeValueLaw:
         """From all segments of unremarkable texts, and one of score 1, the mean that exact log-odds would give."""
-        count = len(totals) + 1
-        return ExtremeValueLaw(count / (n_tokens + 1), count / (float(totals.sum()) + 1))
+        return ExtremeValueLaw.from_sums(len(totals), float(totals.sum()), n_tokens)
+
+    @staticmethod
+    def from_sums(n_segments: int, total: float, n_tokens: int) -> ExtremeValueLaw:
+        """Like :meth:`fit`, from the number of segments and the sum of their totals."""
+        return ExtremeValueLaw((n_segments + 1) / (n_tokens + 1), (n_segments + 1) / (total + 1))
 
     def surprise(self, totals: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
         """Minus the log of the chance that a random text's best segment reaches each total (a Gumbel tail)."""

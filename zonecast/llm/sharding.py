@@ -1,9 +1,10 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Linked documents start out dealt evenly. In each round a join tells every document where its
-neighbours are, and it asks to move to the shard that would cut the fewest of its links. Requests
-are summed by route, and granted as far as the capacity of their target allows. Documents without
-links are placed last and fill the shards up evenly.
+Labels spread from seeds. These are the linked documents, but of equal texts only one, and they are dealt
+evenly by the bytes that they will draw. In each round a join tells every document where its neighbours
+are, and it asks to move to the shard that would cut the fewest of its links. Requests are summed in
+lots, and granted as far as the quotas allow: no shard may grow too large, and enough must be left to
+fill the others. Documents that no label has reached are placed last, and fill the shards up evenly.
 
 Neighbours that moved at once would swap places for ever. So documents are ranked by a hash, and a
 round moves either only those that follow a senior neighbour, or only the others.
@@ -12,6 +13,7 @@ round moves either only those that follow a senior neighbour, or only the others
 from __future__ import annotations
 
 import heapq
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -28,17 +30,23 @@ MAX_SHARDS = 512
 
 _LOTS_PER_SHARD = 512
 _REPEATS_PER_TASK = 1 << 16
-# Links within a group that no shard can hold count for little, so that it is the one to be cut.
-_OVERSIZED_WEIGHT = 1 / 1024
+# The followers of one seed ask in this many lots, so that a part of them can be let in.
+_LOTS_PER_SEED = 8
+_UNPLACED = -1
+
+_logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """``shards`` shards, of which none takes in linked documents beyond 1 + ``slack`` times the mean size."""
+    """``shards`` shards that differ from their mean size by at most ``slack``, as far as single documents allow.
+
+    If documents still move after ``max_rounds``, a warning is logged; the sizes are even all the same.
+    """
 
     shards: int = 8
     slack: float = 0.02
-    max_rounds: int = 10
+    max_rounds: int = 30
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -52,7 +60,8 @@ def assign_shards(documents: DataFrame, layout: Layout = Layout(), links: DataFr
     Rows with equal texts are linked, and so are the ids that ``links`` (doc_id, other_id) pairs; pairs
     with a null or unknown id are ignored. A group that outgrows a shard is split. Slots are in a
     pseudo-random order. A null text is an empty one. Ids may be null or repeat, and every repeated row
-    gets a slot of its own. Other columns are ignored. The result does not depend on the partitioning.
+    gets a slot of its own. Texts may have any length. Other columns are ignored, and no rows give no rows.
+    The result does not depend on the partitioning.
     """
     rows = documents.select("doc_id", "text")
     with staging(documents.sparkSession) as stage:
@@ -87,26 +96,37 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(str(path))
 
 
-def grant(requests: Sequence[Row], loads: Sequence[int], capacity: float) -> tuple[list[Row], list[int]]:
+def grant(
+    requests: Sequence[Row], loads: Sequence[int], capacity: float, floor: float = 0, unplaced: int = 0
+) -> tuple[list[Row], list[int]]:
     """The requests (shard, wish, gain, size) that may go ahead, and the shards' loads after them.
 
     All are granted at first, so that flows which cancel out need no room. A shard that then overflows
     turns back its arrivals, those that gain the least first, which may make their own shards overflow.
+    It overflows above ``capacity``, or sooner if otherwise too few ``unplaced`` bytes would be left
+    to bring all shards up to ``floor``.
     """
-    after, arrivals = list(loads), [[] for _ in loads]
-    for request in sorted(requests, key=lambda request: (-request.gain, request.size, *request)):
+    after, arrivals = dict(enumerate(loads)) | {_UNPLACED: unplaced}, [[] for _ in loads]
+    for request in sorted(requests, key=lambda request: (-request.gain, *request)):
         arrivals[request.wish].append(request)
         after[request.wish] += request.size
         after[request.shard] -= request.size
+
+    assured = [max(load, floor) for load in loads]
+    spare = max(sum(loads) + unplaced - sum(assured), 0)
+    claims = [max(min(after[shard], capacity) - least, 0) for shard, least in enumerate(assured)]
+    met, unclaimed = min(1, spare / (sum(claims) or 1)), max(spare - sum(claims), 0) / len(loads)
+    quotas = [min(least + claim * met + unclaimed, capacity) for least, claim in zip(assured, claims)]
+
     unsettled = list(range(len(loads)))
     while unsettled:
         shard = unsettled.pop()
-        while after[shard] > max(capacity, loads[shard]):
+        while shard != _UNPLACED and after[shard] > max(quotas[shard], loads[shard]):
             request = arrivals[shard].pop()
             after[shard] -= request.size
             after[request.shard] += request.size
             unsettled.append(request.shard)
-    return [request for granted in arrivals for request in granted], after
+    return [request for granted in arrivals for request in granted], [after[shard] for shard in range(len(loads))]
 
 
 def _whole_row_key(documents: DataFrame) -> str:
@@ -116,16 +136,16 @@ def _whole_row_key(documents: DataFrame) -> str:
 
 def _assign(documents: DataFrame, layout: Layout, links: DataFrame | None, stage: Stage) -> DataFrame:
     nodes = stage(_nodes(documents, layout), total="coalesce(sum(size), 0)")
-    capacity = nodes.figures["total"] / layout.shards * (1 + layout.slack)
-    edges = stage(_edges(nodes, links, capacity, stage))
-    has_links = stage(derive(edges.rows.select("node").distinct(), linked="true"), at_most=edges.count)
-    marked = lookup(nodes.rows, has_links, "node", "left")
+    edges = stage(_edges(nodes, links, nodes.figures["total"] / layout.shards, stage))
+    roles = stage(aggregate(edges.rows, ["node"], is_copy="any(is_copy)", drawn="sum(drawn)"), at_most=edges.count)
+    linked = lookup(nodes.rows.select("node", "rank", "size"), roles, "node")
 
-    start, loads = _deal(marked.where("linked").select("node", "rank", "size"), [0] * layout.shards, stage)
-    labels, loads = _propagate(stage(start, at_most=nodes.count), loads, edges, capacity, layout, stage)
-    fillers, _ = _deal(marked.where("linked IS NULL").drop("linked"), loads, stage)
-    placed = lookup(nodes.rows, labels.select("node", "shard"), "node").unionByName(fillers)
-    return _with_slots(stage(placed, at_most=nodes.count), stage)
+    seeds = _deal(linked.where("NOT is_copy"), "size + drawn", [0] * layout.shards, stage)
+    start = seeds.unionByName(derive(linked.where("is_copy"), shard=str(_UNPLACED))).drop("is_copy", "drawn")
+    labels, loads = _propagate(stage(start, at_most=nodes.count), edges, nodes.figures["total"], layout, stage)
+    labelled = lookup(nodes.rows, labels.select("node", shard=f"nullif(shard, {_UNPLACED})"), "node", "left")
+    fillers = _deal(labelled.where("shard IS NULL").drop("shard"), "size", loads, stage)
+    return _with_slots(stage(labelled.where("shard IS NOT NULL").unionByName(fillers), at_most=nodes.count), stage)
 
 
 def _nodes(documents: DataFrame, layout: Layout) -> DataFrame:
@@ -143,73 +163,86 @@ def _nodes(documents: DataFrame, layout: Layout) -> DataFrame:
     return project(numbered, *rows.columns, "repeats", rank=rank, node="monotonically_increasing_id()")
 
 
-def _edges(nodes: Table, links: DataFrame | None, capacity: float, stage: Stage) -> DataFrame:
-    """Weighted edges in both directions. Equal texts form a star around their senior row, not a clique."""
-    weight = f"if(sum(size) > {capacity!r}D, {_OVERSIZED_WEIGHT!r}D, 1D)"
-    groups = aggregate(nodes.rows, ["content"], members="count(1)", other="min_by(node, rank)", weight=weight)
-    hubs = stage(groups.where("members > 1").drop("members"), at_most=nodes.count)
-    pairs = lookup(nodes.rows, hubs, "content").select("node", "other", "weight")
+def _edges(nodes: Table, links: DataFrame | None, mean_size: float, stage: Stage) -> DataFrame:
+    """Edges in both directions, which tell if the node ``is_copy`` of the other, or has ``drawn`` the other's bytes.
+
+    Equal texts form a star around their senior row, not a clique, or several stars if they outgrow a shard.
+    """
+    groups = aggregate(nodes.rows, ["content"], members="count(1)", stars=f"ceil(sum(size) / {mean_size!r}D)")
+    repeated = stage(groups.where("members > 1").drop("members"), at_most=nodes.count)
+    members = derive(lookup(nodes.rows, repeated, "content"), star=record("content", number="pmod(rank, stars)"))
+    hubs = stage(aggregate(members, ["star"], other="min_by(node, rank)"), at_most=nodes.count)
+    pairs = lookup(members, hubs, "star").select("node", "other", "size")
     if links is not None:
         ids = stage(aggregate(nodes.rows, ["row_key.doc_id"], node="min_by(node, rank)"))
         starts = lookup(links.select("doc_id", "other_id").distinct(), ids, "doc_id")
         ends = lookup(starts, ids.select(other_id="doc_id", other="node"), "other_id")
-        pairs = pairs.unionByName(project(ends, "node", "other", weight="1D"))
-    both_ways = unfold(record("node", "other"), record(node="other", other="node"))
-    return pairs.where("node != other").selectExpr(both_ways, "weight")
+        pairs = pairs.unionByName(project(ends, "node", "other", size="0L"))
+    both_ways = unfold(
+        record("node", "other", is_copy="size > 0", drawn="0L"),
+        record(node="other", other="node", is_copy="false", drawn="size"),
+    )
+    return pairs.where("node != other").selectExpr(both_ways)
 
 
-def _deal(nodes: DataFrame, loads: Sequence[int], stage: Stage) -> tuple[DataFrame, list[int]]:
-    """Hash nodes into a fixed number of lots, and give each lot, largest first, to the lightest shard."""
+def _deal(nodes: DataFrame, weight: str, loads: Sequence[int], stage: Stage) -> DataFrame:
+    """Hash nodes into a fixed number of lots, and give each lot, heaviest first, to the lightest shard."""
     lotted = derive(nodes, lot=f"pmod(rank, {_LOTS_PER_SHARD * len(loads)})")
     lightest, dealt = sorted((load, shard) for shard, load in enumerate(loads)), []
-    lots = aggregate(lotted, ["lot"], size="sum(size)").collect()
+    lots = aggregate(lotted, ["lot"], size=f"sum({weight})").collect()
     for lot, size in sorted(lots, key=lambda row: (-row.size, row.lot)):
         load, shard = lightest[0]
         heapq.heapreplace(lightest, (load + size, shard))
         dealt.append({"lot": lot, "shard": shard})
     table = pa.Table.from_pylist(dealt, pa.schema({"lot": pa.int64(), "shard": pa.int32()}))
-    after = [load for load, _ in sorted(lightest, key=lambda entry: entry[1])]
-    return lookup(lotted, stage.local(table), "lot").drop("lot"), after
+    return lookup(lotted, stage.local(table), "lot").drop("lot")
 
 
-def _propagate(
-    labels: Table, loads: list[int], edges: Table, capacity: float, layout: Layout, stage: Stage
-) -> tuple[Table, list[int]]:
+def _propagate(labels: Table, edges: Table, total: int, layout: Layout, stage: Stage) -> tuple[Table, list[int]]:
+    seeded = dict(aggregate(labels.rows, ["shard"], size="sum(size)").collect())
+    loads, mean_size = [seeded.get(shard, 0) for shard in range(layout.shards)], total / layout.shards
+    # Half of the slack below the mean is left for the last documents, which fill the shards only roughly.
+    capacity, floor = mean_size * (1 + layout.slack), mean_size * (1 - layout.slack / 2)
     for round_number in range(layout.max_rounds):
         wishes = stage(_wishes(labels, edges, layout), at_most=edges.count)
-        route = ["shard", "wish", "gain", "follows", "request"]
+        route = ["shard", "wish", "gain", "follows", "lot", "request"]
         requests = aggregate(wishes.rows.where("gain IS NOT NULL"), route, size="sum(size)").collect()
         for follows in (round_number % 2 == 0, round_number % 2 == 1):
-            granted, loads = grant([request for request in requests if request.follows == follows], loads, capacity)
+            due = [request for request in requests if request.follows == follows]
+            granted, loads = grant(due, loads, capacity, floor, total - sum(loads))
             if granted:
                 break
         else:
-            break
+            return labels, loads
         permits = pa.table({"request": [request.request for request in granted], "granted": [True] * len(granted)})
         answered = lookup(wishes.rows, stage.local(permits), "request", "left")
         labels = replace(wishes, rows=project(answered, "node", "rank", "size", shard="if(granted, wish, shard)"))
+    _logger.warning("documents were still moving after %d rounds; more rounds may cut fewer links", layout.max_rounds)
     return labels, loads
 
 
 def _wishes(labels: Table, edges: Table, layout: Layout) -> DataFrame:
     """Each node's best shard, and the logarithm of what it would gain there, which is null if nothing."""
-    neighbours = lookup(edges.rows, labels.select("rank", "shard", other="node"), "other")
-    votes = aggregate(neighbours, ["node", "shard"], votes="sum(weight)", seniority="~min(rank)")
+    neighbours = lookup(edges.rows.select("node", "other"), labels.select("rank", "shard", other="node"), "other")
+    votes = aggregate(neighbours, ["node", "shard"], votes=f"count_if(shard != {_UNPLACED})", seniority="~min(rank)")
     ballots = aggregate(votes, ["node"], options=f"collect_list({record('votes', 'seniority', 'shard')})")
     weighed = derive(
         lookup(ballots, labels, "node"),
         best="array_max(options)",
-        at_home="aggregate(options, 0D, (found, option) -> if(option.shard = shard, option.votes, found))",
+        at_home="aggregate(options, 0L, (found, option) -> if(option.shard = shard, option.votes, found))",
     )
+    # Unplaced nodes queue by the neighbour whom they follow, so that a full shard cuts few groups.
+    queue = f"pmod(xxhash64(best.seniority), {_LOTS_PER_SHARD // _LOTS_PER_SEED}) * {_LOTS_PER_SEED}"
+    lots = f"if(shard = {_UNPLACED}, {_LOTS_PER_SEED}, {max(_LOTS_PER_SHARD // layout.shards, 1)})"
     wishes = project(
         weighed,
         *labels.rows.columns,
         wish="best.shard",
         gain="int(floor(log2(best.votes - at_home)))",
-        follows="best.seniority > ~rank",
+        follows=f"shard = {_UNPLACED} OR best.seniority > ~rank",
+        lot=f"if(shard = {_UNPLACED}, {queue}, 0) + pmod(xxhash64(rank), {lots})",
     )
-    lot = f"pmod(xxhash64(rank), {max(_LOTS_PER_SHARD // layout.shards, 1)})"
-    return derive(wishes, request=f"xxhash64(shard, wish, gain, follows, {lot})")
+    return derive(wishes, request="xxhash64(shard, wish, gain, follows, lot)")
 
 
 def _with_slots(placed: Table, stage: Stage) -> DataFrame:

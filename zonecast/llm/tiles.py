@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from zonecast.functions.expressions import aggregate, derive, project
-from zonecast.llm.cliques import clique_members
+from zonecast.llm.cliques import aloof_members, clique_members
 from zonecast.llm.components import connected_components
 from zonecast.llm.incidence import Similarity, incidence_product, smallest_reachable
 from zonecast.llm.ragged import Ragged
@@ -24,15 +24,17 @@ SHINGLES_PER_ROW = 1024
 # So that a middling block keeps many tasks busy too, it is cut into this many panels, unless they get tiny.
 _LEAST_PANELS = 12
 _SMALLEST_PANEL = 1 / 8
+_SHELVES_OF_A_BAND = 4
 
 
 @dataclass(frozen=True)
 class BlockProduct:
     """Finds the links within blocks, for ``texts`` (row_key, text) that have at most ``n_sets`` different sets.
 
-    ``members`` has a row per set: block, node, row_key, copies, n_shingles, set_check, and settled, which
-    is true for sets that need not be compared with each other. Results have a row per tile and set with
-    a link in it: node, the smallest node that it reaches there as root, and the rows that it links with.
+    ``members`` has a row per set: block, node, row_key, copies, n_shingles, set_check, and two marks for sets
+    that need not be compared with each other: settled ones are known to be connected, and aloof ones cannot
+    link. Results have a row per tile and set with a link in it: node, the smallest node that it reaches there
+    as root, and the rows that it links with.
     """
 
     texts: DataFrame
@@ -50,7 +52,7 @@ class BlockProduct:
         close = self._store(clique_members(self.texts, crowd, self.similarity, self.stage))
         cliques = self._store(aggregate(close.rows, ["block"], root="min(node)", n_rows="sum(copies)"))
         proved = project(lookup(close.rows, cliques, "block"), "node", "root", links="n_rows - copies")
-        marked = lookup(members, close.select("node", in_clique="true"), "node", "left")
+        marked = lookup(self._marked_aloof(members, crowd), close.select("node", in_clique="true"), "node", "left")
         others = self._multiply(self._tiles(derive(marked, settled="in_clique IS NOT NULL")))
         return proved.where("links > 0").unionByName(others)
 
@@ -59,6 +61,7 @@ class BlockProduct:
         giants = self._giants(members)
         if not giants.count:
             return self._multiply(self._tiles(members))
+        members = self._marked_aloof(members, self._store(lookup(members, giants, "block")))
         probed = self.stage(self._multiply(self._tiles(lookup(members, giants, "block"), first_panels_only=True))).rows
         components = connected_components(project(probed, a="node", b="root"), self.stage)
         rooted = derive(lookup(members, components, "node", "left"), root="coalesce(root, node)")
@@ -71,6 +74,15 @@ class BlockProduct:
         sizes = aggregate(members, ["block"], n_sets="count(1)")
         return self._store(sizes.where(f"n_sets > {_LEAST_PANELS * self.panel_rows}"))
 
+    def _marked_aloof(self, members: DataFrame, crowd: Table) -> DataFrame:
+        """Aloof sets get shelves of their own only where they fill a panel, as every further panel adds tiles."""
+        aloof = self._store(aloof_members(self.texts, crowd, self.similarity))
+        many = self._store(aggregate(aloof.rows, ["block"], n="count(1)").where(f"n > {self.panel_rows}"))
+        if not many.count:
+            return members
+        marks = self._store(project(lookup(aloof.rows, many, "block"), "node", found="true"))
+        return derive(lookup(members, marks, "node", "left"), aloof="found IS NOT NULL").drop("found")
+
     def _store(self, rows: DataFrame) -> Table:
         return self.stage(rows, at_most=self.n_sets)
 
@@ -78,10 +90,11 @@ class BlockProduct:
         """Each member's text, repeated for every tile that its panel is part of.
 
         A large block is first cut into bands of set sizes, as sets that are two bands apart cannot link.
-        A band's settled and other sets lie on two shelves, each of which is cut into panels by hash.
+        A band's sets lie on shelves by their marks, and each shelf is cut into panels by hash.
         """
         ratio = max(100.1 / self.similarity.percent, 1.05)
-        members = derive(members, shelf=f"2 * int(log({ratio}, n_shingles)) + int(settled)")
+        band = f"int(log({ratio}, n_shingles))"
+        members = derive(members, shelf=f"{_SHELVES_OF_A_BAND} * {band} + 2 * int(aloof) + int(settled)")
         load = f"sum(greatest(n_shingles, {SHINGLES_PER_ROW})) / {SHINGLES_PER_ROW * self.panel_rows}"
         loads = derive(aggregate(members, ["block", "shelf"], load=load), total="sum(load) OVER (PARTITION BY block)")
         panel_load = f"least(1, greatest({_SMALLEST_PANEL}D, total / {_LEAST_PANELS}))"
@@ -92,7 +105,8 @@ class BlockProduct:
         )
         members = lookup(members, self._store(layouts), "block", "left")
         members = derive(members, shelf="if(parts IS NULL, 0, shelf)", parts="coalesce(parts, map(0, 1))")
-        may_link = "abs(other.key div 2 - shelf div 2) <= 1 AND other.key % 2 + shelf % 2 < 2"
+        bands_apart = f"abs(other.key div {_SHELVES_OF_A_BAND} - shelf div {_SHELVES_OF_A_BAND})"
+        may_link = f"{bands_apart} <= 1 AND (other.key & shelf) % {_SHELVES_OF_A_BAND} = 0"
         carried = ("block", "node", "copies")
         placed = project(
             members,

@@ -27,7 +27,8 @@ TOTALS_SCHEMA = "source string, lang string, tokenizer string, n_documents bigin
 def count_tokens(documents: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     """One row per input row and vocabulary: doc_id, source, lang, tokenizer (its version) and n_tokens.
 
-    A null or empty text has no tokens but is still a document. Other columns are ignored.
+    A null or empty text has no tokens but is still a document, and repeated rows count again. Texts of any
+    length get the tokenizer's own count. Other columns are ignored, and no rows give no rows.
     """
 
     def measure(texts: pa.StringArray) -> dict:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.errors import MissingInput, WriteConflict
+from zonecast.errors import DataQualityError, MissingInput, WriteConflict
 from zonecast.functions.expressions import aggregate, project
 from zonecast.llm.ragged import Ragged, offsets_of, portions, ranges
 from zonecast.llm.seekable import FRAME_BYTES, TokenReader, TokenWriter
@@ -37,6 +37,8 @@ from zonecast.storage.formats import read_rows, write_rows
 DESCRIPTION = "corpus.json"
 FILE_TOKENS = 1 << 28
 _FILE = "file string, first_id bigint, last_id bigint, n_documents bigint, n_tokens bigint"
+MAX_ROUTED_FILES = 1 << 19
+"""To read single documents, every executor gets a row per file. So many full files hold 140 trillion tokens."""
 _TOKENS_PER_BATCH = 1 << 21
 
 
@@ -53,6 +55,7 @@ def write_token_files(
     A null text is an empty one and consists of the end id. Rows with the same id are all written, in
     an order that their texts fix, and rows without an id come last. Other columns are ignored. Ids take
     two bytes if the vocabulary allows it, else four. A file is closed once it holds ``file_tokens``.
+    A text of any length is written whole, and no rows give a corpus that reads back as no rows.
     """
     spark, folder = documents.sparkSession, Folder(documents.sparkSession, str(path))
     if (folder / DESCRIPTION).exists():
@@ -140,7 +143,10 @@ class TokenFiles:
 
     def _route(self, wanted: DataFrame) -> DataFrame:
         """Pair each wanted id with the files whose range holds it. The ranges take one row per file."""
-        files = self.manifest.where("first_id IS NOT NULL").toArrow().sort_by("start").combine_chunks()
+        ranges = self.manifest.where("first_id IS NOT NULL")
+        if ranges.count() > MAX_ROUTED_FILES:
+            raise DataQualityError(f"single documents can be read from at most {MAX_ROUTED_FILES} token files")
+        files = ranges.toArrow().sort_by("start").combine_chunks()
         shared = wanted.sparkSession.sparkContext.broadcast(files)
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,14 +57,17 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
         if not len(lexicon.tokens):
             return ToxicityModel(lexicon, ExtremeValueLaw(1.0, 1.0), -np.inf, 0.0)
         scanned = aggregate(_scan_examples(examples, lexicon), ["doc_id"], found="max(struct(toxic, n_tokens, totals))")
-        table = scanned.select("doc_id", "found.*").toArrow().sort_by("doc_id")
-
-    toxic, n_tokens = table["toxic"].to_numpy(), table["n_tokens"].to_numpy()
-    lists = table["totals"].combine_chunks()
-    totals = Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
-    law = ExtremeValueLaw.fit(totals.values[~toxic[totals.owners]], int(n_tokens[~toxic].sum()))
-    evidence = _evidence(_surprises(law, totals, n_tokens))
-    return ToxicityModel(lexicon, law, *fit_logistic(np.log1p(evidence), toxic))
+        # The totals are summed as decimals, so that the law does not depend on the order of adding.
+        clean = {
+            "n_segments": "size(totals)",
+            "total": "cast(aggregate(totals, 0D, (sum, total) -> sum + total) AS decimal(28, 12))",
+            "n_tokens": "n_tokens",
+        }
+        sums = {name: f"double(sum(if(toxic, 0, {amount})))" for name, amount in clean.items()}
+        segments = stage(scanned.select("doc_id", "found.*"), **sums)
+        law = ExtremeValueLaw.from_sums(**segments.figures)
+        table = _example_evidence(segments.rows, law).toArrow().sort_by("doc_id")
+    return ToxicityModel(lexicon, law, *fit_logistic(np.log1p(table["evidence"].to_numpy()), table["toxic"].to_numpy()))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -72,7 +75,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, carried: Sequence
 
     A passage has the positions of its first character and of the one after its last, counted from 0,
     its summed log-odds and its p-value. Null and empty texts have no evidence, and get the score of
-    any text without a suspect word. Nothing is shuffled.
+    any text without a suspect word. Texts of any length are scanned whole, and no rows give no rows. A carried
+    column that is named like an added one gives way to it. Nothing is shuffled.
     """
     return map_texts(documents, carried, _scorer(documents.sparkSession, model), _SCORES)
 
@@ -149,6 +153,19 @@ def _scan_examples(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
     return rows.mapInArrow(scan, "doc_id bigint, toxic boolean, n_tokens bigint, totals array<double>")
 
 
+def _example_evidence(segments: DataFrame, law: ExtremeValueLaw) -> DataFrame:
+    """One number per example, however many segments its text has."""
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["totals"]
+            totals = Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+            evidence = _evidence(_surprises(law, totals, batch["n_tokens"].to_numpy()))
+            yield batch.select(["doc_id", "toxic"]).append_column("evidence", pa.array(evidence))
+
+    return segments.mapInArrow(weigh, "doc_id bigint, toxic boolean, evidence double")
+
+
 def _surprises(law: ExtremeValueLaw, totals: Ragged, n_tokens: np.ndarray) -> Ragged:
     """However seldom clean texts have a segment at all, none counts for more than its own log-odds."""
     return Ragged(np.minimum(law.surprise(totals.values, n_tokens[totals.owners]), totals.values), totals.offsets)

@@ -71,6 +71,7 @@ def filter_urls(
     purity. The longest fitting rule decides; of equally long ones that with the longer host, and then
     ``block``. Without a rule the template does, and without any labels it allows. Unreadable urls form
     one host with the empty name. Ids may be null, repeated rows count again, and other columns are ignored.
+    Urls may have any length, and no rows give no rows.
 
     A list of rules stands in the query plan. A blocklist of any length is given as a table (verdict, host,
     path), in which a null path means ``/``, a rule without host fits nothing, and another verdict is an error.

@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,13 +27,15 @@ from zonecast.llm.texts import utf8
 
 # The split pattern that byte-level rank files are made for.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RANK_FILE_LONGEST_RUN = 50_000
 REMEMBERED_PIECES = 700_000
 LONGEST_REMEMBERED = 64
 ENCODING_BYTES = 4 << 20
 """How much text to encode at a time: the more, the more of its pieces repeat."""
 
-# Kinds of bytes. UNSURE ones are control characters, or lead a character that may be white space.
+# Python counts four separators as white space that Unicode, and so the split pattern, does not.
+_LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{1000,}+(?=.)")
+
+# Kinds of bytes. UNSURE ones are control characters, or begin or end a character that may be white space.
 _OTHER, _LETTER, _MARK, _SEPARATOR, _UNSURE = range(5)
 _KIND = np.full(256, _OTHER, np.uint8)
 _KIND[[*range(0x20), 0xC2, 0xE1, 0xE2, 0xE3]] = _UNSURE
@@ -97,11 +100,16 @@ def _rank_file(content: bytes) -> _Library:
     from tiktoken import Encoding
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    encoding = Encoding("ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # The pattern's look-ahead overflows tiktoken's stack on a huge run of white space. So a text is divided where
+    # the pattern itself divides such a run, before its last character, and a final run is matched without it.
+    pattern = RANK_FILE_PATTERN.replace(r"|\s+(?!\S)", r"|\s++$|\s+(?!\S)")
+    encoding = Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:
-        step = RANK_FILE_LONGEST_RUN
-        return [token for at in range(0, len(text), step) for token in encoding.encode_ordinary(text[at : at + step])]
+        if len(text) <= LONGEST_REMEMBERED:
+            return encoding.encode_ordinary(text)
+        borders = [0, *(run.end() - 1 for run in _LONG_BLANK.finditer(text)), len(text)]
+        return [token for start, end in pairwise(borders) for token in encoding.encode_ordinary(text[start:end])]
 
     return _Library(
         lambda texts: _flatten(list(map(encode, texts))),
@@ -184,6 +192,8 @@ class Encoder:
 def _cuts(encoded: Ragged) -> np.ndarray:
     """Where pieces begin: at texts, at a lone space or line break, and at punctuation after a letter."""
     kind = _KIND[encoded.values]
+    leads = np.flatnonzero(kind == _UNSURE)
+    kind[leads + np.searchsorted([0x7F, 0xDF], encoded.values[leads])] = _UNSURE
     solid = kind < _SEPARATOR
     cut = np.zeros(len(kind) + 1, bool)
     cut[1:-1] = (kind[1:] == _MARK) & (kind[:-1] == _LETTER)
@@ -215,11 +225,7 @@ class Vocabulary:
 
     @staticmethod
     def load(spark: SparkSession, path: str | os.PathLike) -> Vocabulary:
-        """Read a ``tokenizers`` (.json), SentencePiece (.model) or tiktoken (.tiktoken) file.
-
-        tiktoken overflows its stack on huge words, so there an unbroken run of over 50,000
-        characters is encoded in parts of that length.
-        """
+        """Read a ``tokenizers`` (.json), SentencePiece (.model) or tiktoken (.tiktoken) file."""
         file = Path(path)
         if file.suffix not in _FORMATS:
             raise ValueError(f"{file.name} is none of {', '.join(_FORMATS)}")

@@ -33,3 +33,9 @@ def require_unique(rows: DataFrame, keys: Sequence[str], what: str) -> None:
     repeated = oversized_groups(rows, keys, 1).first()
     if repeated is not None:
         raise DataQualityError(f"{what} has more than one row for {repeated.asDict()}")
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A number that changes with the rows' values, but not with their order or division into files."""
+    hashed = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in rows.columns)})"
+    return str(aggregate(rows, [], total=f"sum(CAST({hashed} AS DECIMAL(28, 0)))").first()[0])

@@ -6,7 +6,13 @@ from dataclasses import dataclass
 
 from zonecast.operators.trees import TREES_SCHEMA
 
-MODEL_SCHEMA = f"feature_names array<string>, base_score double, best_iteration int, trees {TREES_SCHEMA}"
+CURVE_FIGURES = ("train_rmse", "val_rmse", "val_mae")
+"""The errors that a model keeps of every round, also of those after its best. Without validation it keeps none."""
+
+MODEL_SCHEMA = (
+    f"feature_names array<string>, base_score double, best_iteration int, trees {TREES_SCHEMA},"
+    f" curve array<struct<{', '.join(f'{name}: double' for name in CURVE_FIGURES)}>>"
+)
 
 
 @dataclass(frozen=True)

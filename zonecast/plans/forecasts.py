@@ -11,10 +11,11 @@ from zonecast.operators.ranking import top_rows
 from zonecast.operators.scoring import score
 from zonecast.operators.series import ZONE, Series
 from zonecast.plans.digests import recent_rows
-from zonecast.plans.pooled import PooledModel
 from zonecast.plans.splits import CUTOFFS, Cutoffs
 from zonecast.plans.targets import DEMAND, Target
 
+CANNOT_FORECAST = "status NOT IN ('ready', 'short_history')"
+
 _NEWEST_FIRST = "saved_at DESC, model_id DESC"
 
 
@@ -39,28 +40,11 @@ def forecast(digest: DataFrame, saved_models: DataFrame, target: Target) -> Data
         keep=["ts", "model_id"],
         complete_only=True,
     )
-    return _as_forecasts(scored, target, "model_id")
-
-
-def pooled_forecast(digest: DataFrame, model: PooledModel, target: Target) -> DataFrame:
-    """Forecasts from each zone's latest rows by one model for all. :func:`pooled_refusals` lists the other zones."""
-    return _as_forecasts(model.predict(recent_rows(digest, target.horizon)).dropna(subset=model.features), target)
-
-
-def pooled_refusals(zone_ids: DataFrame, digest: DataFrame, model: PooledModel, target: Target) -> DataFrame:
-    """The zones that have no rows, or nulls in the model's features, with those features."""
-    bad_features = f"array_sort(array_intersect({array_of(map(text, model.features))}, {_null_features(target)}))"
-    zones = project(
-        zone_ids.join(digest, "zone_id", "left"),
-        "zone_id",
-        target_name=text(target.name),
-        status="IF(history_rows IS NULL, 'no_rows', 'null_features')",
-        bad_features=f"coalesce({bad_features}, array())",
-    )
-    return zones.where("status = 'no_rows' OR array_size(bad_features) > 0")
+    return as_forecasts(scored, target, "model_id")
 
 
-def _as_forecasts(scored: DataFrame, target: Target, *carried: str) -> DataFrame:
+def as_forecasts(scored: DataFrame, target: Target, *carried: str) -> DataFrame:
+    """Predictions under their published name, with the hour that they are made from and the one that they are for."""
     times = f"{plus_hours('ts', target.horizon)} AS forecast_ts", "ts AS feature_ts"
     return project(scored, "zone_id", *times, *carried, **{target.forecast_column: "y_pred"})
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from zonecast.functions.expressions import array_of, project
 from zonecast.functions.parsing import finite
+from zonecast.operators.checks import fingerprint
 from zonecast.operators.grid import hourly_grid
 from zonecast.operators.series import Series
 from zonecast.operators.windows import Windowed, lag, lead, rolling_mean, rolling_moments, rolling_std
@@ -66,7 +67,12 @@ def demand_training_frame(hours: DataFrame, series: Series) -> DataFrame:
 
 
 def calendar_frame(training: DataFrame) -> DataFrame:
-    """Target and demand with the local hour, weekday and month as points on a circle, and a weekend flag."""
+    """Target and demand with the calendar features."""
+    return with_calendar(training.select("zone_id", "ts", DEMAND_TARGET, "demand_mw"))
+
+
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the local hour, weekday and month as points on a circle, and a weekend flag."""
     cycles = {"hour": ("local_hour", 24), "dow": ("local_dayofweek", 7), "month": ("local_month", 12)}
     features = {
         f"{name}_{function.__name__}": f"{_circle(function, length)}[{position}]"
@@ -75,7 +81,7 @@ def calendar_frame(training: DataFrame) -> DataFrame:
     }
     features["is_weekend"] = "CAST(local_dayofweek >= 5 AS INT)"
     ordered = {name: features[name] for name in CALENDAR_FEATURES}
-    return project(with_local_calendar(training), "zone_id", "ts", DEMAND_TARGET, "demand_mw", **ordered)
+    return project(with_local_calendar(rows), *rows.columns, **ordered)
 
 
 def _circle(function: Callable[[float], float], length: int) -> str:
@@ -121,20 +127,25 @@ class ModelFrames:
     series: Series
 
 
-def serving_frames(hours: DataFrame, series: Series) -> ModelFrames:
-    """The rows that have all features of each model. No target is needed, so the newest hours are among them."""
-    known = known_values(hours)
-    calendar = calendar_frame(project(known, "*", **{DEMAND_TARGET: "NULL"})).drop(DEMAND_TARGET)
-    price = price_model_frame(known.where("price_per_mwh IS NOT NULL"), series).dropna(subset=list(MEASURES))
-    return ModelFrames(demand_model_frame(calendar, series), price, series)
+class History:
+    """A snapshot and the lazy frames derived from it. ``identify`` may tell its identity without reading it."""
 
+    def __init__(self, snapshot: DataFrame, identify: Callable[[], str] | None = None):
+        self.snapshot, self._identify = snapshot, identify
 
-class History:
-    """A snapshot and the lazy frames derived from it."""
+    @cached_property
+    def identity(self) -> str:
+        """A text that changes when the snapshot does."""
+        return self._identify() if self._identify else fingerprint(self.snapshot)
+
+    @cached_property
+    def _measured(self) -> tuple[DataFrame, Series]:
+        return Series.of_distinct(self.snapshot)
 
-    def __init__(self, snapshot: DataFrame):
-        self.snapshot = snapshot
-        self._distinct, self.series = Series.of_distinct(snapshot)
+    @property
+    def series(self) -> Series:
+        """The layout of the snapshot and of all its frames."""
+        return self._measured[1]
 
     @cached_property
     def zone_ids(self) -> DataFrame:
@@ -144,7 +155,7 @@ class History:
     @cached_property
     def hours(self) -> DataFrame:
         """Each row once, with only its known values."""
-        return known_values(self._distinct)
+        return known_values(self._measured[0])
 
     @cached_property
     def demand_training(self) -> DataFrame:

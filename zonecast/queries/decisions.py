@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.functions.expressions import derive
+from zonecast.functions.expressions import derive, text
 from zonecast.jobs import live, publishing, reviews, training
+from zonecast.parallel import concurrently
 from zonecast.plans import dashboard, documents, insights, locations, recommendations
 from zonecast.plans.digests import serving_digest
 from zonecast.plans.insights import ALERTS, Alerts
 from zonecast.plans.outlook import Outlook
+from zonecast.plans.targets import PRICE
 from zonecast.queries.features import read_history
 from zonecast.queries.ingestion import REFRESH_TIME
 from zonecast.sources.tables import TableFolder, read_table
-from zonecast.storage.formats import read_rows
+from zonecast.storage.bundle_store import BundleStore
 from zonecast.storage.workspace import Workspace
 
-_POOLED_FORECASTS = (
-    "zone_id string, target_name string, forecast_ts timestamp, feature_ts timestamp, yhat_demand_mw double,"
-    " yhat_price_per_mwh double"
-)
-
 
 def _saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_models")
@@ -42,17 +41,17 @@ def forecast_price_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.forecast_price(Workspace.scratch(spark), history, models)
 
 
-def pooled_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every zone's forecasts by the all-zone ridge and boosted models, after saving and reloading them."""
+def saved_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's forecasts by the all-zone ridge model of demand and its own price trees, both reloaded by path."""
     workspace, history = Workspace.scratch(spark), read_history(spark, data_dir)
-    training.train_pooled_ridge(workspace, history)
-    training.train_pooled_price(workspace, history)
-    made = read_rows(spark, [], _POOLED_FORECASTS)
-    for model in map(workspace.load, (training.POOLED_RIDGE, training.POOLED_PRICE)):
-        if model.figures["rows_written"]:
-            made = made.unionByName(publishing.forecast_with(workspace, history, model.path), allowMissingColumns=True)
-    val_mae = workspace.load("reports/pooled_price_reloaded").figures["val_mae"]
-    return derive(made, price_val_mae=f"IF(yhat_price_per_mwh IS NULL, NULL, try_cast('{val_mae!r}' AS DOUBLE))")
+    concurrently(
+        spark, lambda: training.train_pooled_ridge(workspace, history), lambda: training.train_price(workspace, history)
+    )
+    demand, price = (
+        derive(publishing.forecast_with(workspace, history, workspace.load(name).path), model_kind=text(kind))
+        for kind, name in {"linear": training.POOLED_RIDGE, "trees": f"models/{PRICE.name}"}.items()
+    )
+    return demand.unionByName(price, allowMissingColumns=True)
 
 
 def scoring_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +103,7 @@ def published_decision_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dashboard shows right after a decision run, read from the documents that it published."""
     workspace = Workspace.scratch(spark)
     publishing.publish_decisions(workspace, read_history(spark, data_dir), _saved_models(spark, data_dir))
-    figures = dashboard.zone_figures(publishing.published_bundles(workspace))
+    figures = dashboard.zone_figures(BundleStore(workspace).newest())
     return figures.drop("file_name", "modified_at", "last_updated")
 
 
@@ -132,6 +131,15 @@ def feeds_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.figures()
 
 
+def live_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's newest advice, and what was raised or cleared, in a live run and those an hour and a day later."""
+    workspace, tables = Workspace.scratch(spark), TableFolder(spark, data_dir)
+    for hours in (0, 1, 24):
+        history, as_of = read_history(spark, data_dir), REFRESH_TIME + timedelta(hours=hours)
+        live.update_alerts(workspace, tables, history, tables["saved_models"], as_of)
+    return live.alert_history(workspace)
+
+
 def decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that each past day's decision run would have raised, beside what then happened."""
     history, models = read_history(spark, data_dir), _saved_models(spark, data_dir)

@@ -10,17 +10,19 @@ from zonecast.queries.common_sql import (
     DEMAND_FEATURES,
     DEMAND_HISTORY,
     FRAMES,
+    LOAD,
     PREDICTIONS,
     PRICE_FEATURES,
     PRICE_HISTORY,
     QUOTES,
+    WEATHER,
     each,
     local,
     regime,
     scored,
     select_list,
 )
-from zonecast.queries.ingestion_sql import AS_OF, FEEDS, REFRESHED_LOAD, REFRESHED_WEATHER
+from zonecast.queries.ingestion_sql import AS_OF, FEEDS, refreshed
 from zonecast.queries.snapshots_sql import base_frame
 
 _OUTLOOK = f"""{FRAMES}, {CURRENT_MODELS},
@@ -161,10 +163,14 @@ GROUP BY zone_id, location_id, price_p95, price_p99"""
 
 _VOLATILE = "price_roll_std_24 > 0 AND abs(predicted_price - price_per_mwh) > 2 * price_roll_std_24"
 
-FEEDS_TO_DECISIONS = f"""WITH {_OUTLOOK}, {FEEDS}, live_hours AS (
-    SELECT * REPLACE (nullif(demand_mw, 0) AS demand_mw), {local("ts")} AS clock
-    FROM ({base_frame(REFRESHED_LOAD, REFRESHED_WEATHER)}) WHERE ts <= {AS_OF}
-), live_demand AS (
+
+def _live_hours(load: str, weather: str, as_of: str) -> str:
+    return f"""SELECT * REPLACE (nullif(demand_mw, 0) AS demand_mw), {local("ts")} AS clock
+    FROM ({base_frame(load, weather)}) WHERE ts <= {as_of}"""
+
+
+def _live_decisions(hours: str, as_of: str) -> str:
+    return f"""WITH live_hours AS ({hours}), live_demand AS (
     FROM (SELECT zone_id, ts, {CALENDAR_PARTS}, {select_list(DEMAND_HISTORY)} FROM live_hours {BY_ZONE})
     WHERE {each("{0} IS NOT NULL", DEMAND_FEATURES, " AND ")}
     QUALIFY row_number() OVER (PARTITION BY zone_id ORDER BY ts DESC) <= 24
@@ -184,12 +190,46 @@ FEEDS_TO_DECISIONS = f"""WITH {_OUTLOOK}, {FEEDS}, live_hours AS (
     FROM {scored("live_price", "price_1h", PRICE_FEATURES)}
     JOIN live_price USING (zone_id, ts) LEFT JOIN thresholds USING (zone_id)
 )
-SELECT * EXCLUDE (enough_history, high_hours), least(demand_as_of, price_as_of) < {AS_OF} - INTERVAL 48 HOUR AS stale,
+SELECT * EXCLUDE (enough_history, high_hours), least(demand_as_of, price_as_of) < {as_of} - INTERVAL 48 HOUR AS stale,
     IF(enough_history, high_hours, NULL) AS peak_hours,
     CASE WHEN enough_history THEN [IF(len(high_hours) > 0, 'demand_peak', 'demand_normal'), 'price_' || regime]
         || IF(volatility_flag, ['price_volatility'], []) END AS rec_types
 FROM demand JOIN price USING (zone_id)"""
 
+
+def _rebuilt_runs(*hours_later: int) -> str:
+    """Each run's decisions from all its hours, with the number of hours that differ from the run before."""
+    same = each("coalesce(abs(a.{0} - b.{0}) <= 1e-9, a.{0} IS NOT DISTINCT FROM b.{0})", LOAD + WEATHER, " AND ")
+    parts = ["load_0 AS (FROM stored_load), weather_0 AS (FROM stored_weather), hours_0 AS (FROM hours LIMIT 0)"]
+    for run, hours in enumerate(hours_later, 1):
+        as_of = f"({AS_OF} + INTERVAL {hours} HOUR)"
+        load, weather = refreshed(f"load_{run - 1}", f"weather_{run - 1}", as_of)
+        parts.append(f"""load_{run} AS MATERIALIZED {load}, weather_{run} AS MATERIALIZED {weather},
+hours_{run} AS MATERIALIZED ({_live_hours(f"load_{run}", f"weather_{run}", as_of)}), run_{run} AS (
+    SELECT {as_of} AS bundle_run_ts, * FROM ({_live_decisions(f"FROM hours_{run}", as_of)})
+    RIGHT JOIN (
+        SELECT zone_id, count(*) AS changed_hours
+        FROM hours_{run} a ANTI JOIN hours_{run - 1} b ON a.zone_id = b.zone_id AND a.ts = b.ts AND {same} GROUP BY ALL
+    ) USING (zone_id)
+)""")
+    return f"""{", ".join(parts)}, runs AS ({each("FROM run_{0}", range(1, len(parts)), " UNION ALL ")}),
+run_times AS (SELECT {AS_OF} + to_hours(unnest({list(hours_later)})) AS run_ts)"""
+
+
+FEEDS_TO_DECISIONS = f"""WITH {_OUTLOOK}, {FEEDS}
+SELECT * FROM ({_live_decisions(_live_hours(*refreshed("stored_load", "stored_weather", AS_OF), AS_OF), AS_OF)})"""
+
+LIVE_ALERT_CHANGES = f"""WITH {_OUTLOOK}, {FEEDS}, {_rebuilt_runs(0, 1, 24)}, newest AS (
+    SELECT run_ts, zone_id, bundle_run_ts, demand_as_of, price_as_of, demand_24h, predicted_price, rec_types
+    FROM run_times JOIN runs ON bundle_run_ts <= run_ts WHERE rec_types IS NOT NULL
+    QUALIFY bundle_run_ts = max(bundle_run_ts) OVER (PARTITION BY run_ts, zone_id)
+)
+SELECT * EXCLUDE (earlier) REPLACE (coalesce(changed_hours, 0) AS changed_hours),
+    list_sort(list_filter(rec_types, lambda kind: NOT list_contains(earlier, kind))) AS raised,
+    list_sort(list_filter(earlier, lambda kind: NOT list_contains(rec_types, kind))) AS cleared
+FROM (SELECT *, coalesce(lag(rec_types) OVER (PARTITION BY zone_id ORDER BY run_ts), []) AS earlier FROM newest)
+LEFT JOIN (SELECT bundle_run_ts AS run_ts, zone_id, changed_hours FROM runs) USING (run_ts, zone_id)"""
+
 _CLOSES_A_DAY = "ts = max(ts) OVER (PARTITION BY zone_id, CAST(ts AS DATE)) AND count(*) OVER series >= 1000"
 
 DECISION_BACKTEST = f"""WITH {FRAMES}, {CURRENT_MODELS}, demand AS (

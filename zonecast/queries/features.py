@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.jobs import features
 from zonecast.plans import frames, hourly, locations, splits
 from zonecast.plans.frames import History
-from zonecast.sources.tables import read_table
+from zonecast.sources.tables import TableFolder, read_table
 from zonecast.storage.workspace import Workspace
 
 
 def read_history(spark: SparkSession, data_dir: str) -> History:
     """The folder's frozen snapshot with the frames derived from it."""
-    return History(read_table(spark, data_dir, "hourly_snapshot"))
+    tables = TableFolder(spark, data_dir)
+    return History(tables["hourly_snapshot"], lambda: tables.identity("hourly_snapshot"))
 
 
 def demand_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:

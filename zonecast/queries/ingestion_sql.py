@@ -79,10 +79,10 @@ def with_prices(stored: str, condition: str) -> str:
     return _upserted(stored, _LOAD_COLUMNS, downloads, "fetched_at DESC", ("price_per_mwh", "source_name"))
 
 
-def with_weather(condition: str) -> str:
-    """The weather table after the entries that meet the condition have been upserted."""
+def with_weather(condition: str, stored: str = "stored_weather") -> str:
+    """A weather table after the entries that meet the condition have been upserted."""
     entries = f"SELECT *, weather_zone_id AS zone_id FROM weather_entries WHERE {condition}"
-    return _upserted("stored_weather", WEATHER, entries, "fetched_at DESC, page_id DESC, entry_no DESC", WEATHER)
+    return _upserted(stored, WEATHER, entries, "fetched_at DESC, page_id DESC, entry_no DESC", WEATHER)
 
 
 LOAD_RANGE = "ts BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2025-12-21'"
@@ -105,8 +105,11 @@ def _weather_due(as_of: str) -> str:
     return f"fetched_at <= {as_of} AND CAST({as_of} AS DATE) - CAST(ts AS DATE) IN (0, 1, 2)"
 
 
-REFRESHED_LOAD = with_prices(with_load("stored_load", _load_due(AS_OF)), _prices_due(AS_OF))
-REFRESHED_WEATHER = with_weather(_weather_due(AS_OF))
+def refreshed(load: str, weather: str, as_of: str) -> tuple[str, str]:
+    """A load and a weather table after one hourly cycle."""
+    with_demand = with_load(load, _load_due(as_of))
+    return with_prices(with_demand, _prices_due(as_of)), with_weather(_weather_due(as_of), weather)
+
 
 _WHOLE = f"WITH {FEEDS} SELECT * EXCLUDE (written, inserted) FROM"
 _WRITTEN = f"WITH {FEEDS} SELECT * EXCLUDE (written) FROM"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.jobs import evaluation, training
+from zonecast.jobs import evaluation, selection, training
 from zonecast.parallel import concurrently
 from zonecast.plans import backtests, baselines, linear_models
 from zonecast.plans.frames import CALENDAR_FEATURES
@@ -72,9 +72,27 @@ def boosted_price_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of one price model for all zones after every boosting round."""
-    return training.train_pooled_price(Workspace.scratch(spark), read_history(spark, data_dir))
+def zone_validation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of each zone's price trees after every boosting round until patience runs out, and the round kept."""
+    workspace = Workspace.scratch(spark)
+    training.train_price(workspace, read_history(spark, data_dir))
+    return training.report_validation_curves(workspace)
+
+
+def gap_tolerant_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out predictions of a saved and reloaded price model that fills and marks missing features itself."""
+    predictions = training.train_gap_tolerant_price(Workspace.scratch(spark), read_history(spark, data_dir))
+    return predictions.withColumnRenamed("y_baseline", "pred_persistence")
+
+
+def demand_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's best of a naive, a ridge and a boosted demand model on validation, and its next day's forecast."""
+    return selection.select_demand_models(Workspace.scratch(spark), read_history(spark, data_dir))
+
+
+def stress_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline forecasts' errors around each episode of price spikes, and in overlapping ordinary fortnights."""
+    return evaluation.backtest_stress(Workspace.scratch(spark), read_history(spark, data_dir))
 
 
 def backtest_windows(spark: SparkSession, data_dir: str) -> DataFrame:

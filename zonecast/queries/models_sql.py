@@ -1,6 +1,7 @@
 """The results of :mod:`zonecast.queries.models` in DuckDB SQL, for the queries that fit no model."""
 
 from zonecast.queries.common_sql import BY_ZONE, FRAMES, errors, rolling, split_name
+from zonecast.queries.decisions_sql import INSIGHT_THRESHOLDS
 
 _NAIVE_ERRORS = errors("demand_mw - target_demand_mw_t_plus_24h")
 _NAIVE = f"count(*) AS n_rows, count(demand_mw) AS eval_rows, n_rows - eval_rows AS dropped_rows, {_NAIVE_ERRORS}"
@@ -46,3 +47,26 @@ SELECT zone_id, test_start, test_end, train_end, count(*) FILTER (ts < test_star
     count(*) FILTER (ts < test_start AND ts >= test_start - INTERVAL 30 DAY) AS val_rows,
     count(*) FILTER (date_trunc('month', ts) = test_start) AS test_rows, max(ts) >= test_end AS full_month
 FROM windows JOIN demand_model USING (zone_id) GROUP BY zone_id, test_start, test_end, train_end"""
+
+STRESS_WINDOW_BACKTEST = f"""WITH {FRAMES}, spikes AS (
+    SELECT zone_id, ts, coalesce(ts > lag(ts) OVER series + INTERVAL 1 HOUR, true) AS opens
+    FROM hours JOIN ({INSIGHT_THRESHOLDS}) USING (zone_id) WHERE price_per_mwh > price_p99 {BY_ZONE}
+), windows AS (
+    SELECT zone_id, 'spike' AS window_kind, min(ts) - INTERVAL 24 HOUR AS test_start,
+        max(ts) + INTERVAL 24 HOUR AS test_end
+    FROM (SELECT *, count(*) FILTER (opens) OVER series AS episode FROM spikes {BY_ZONE}) GROUP BY zone_id, episode
+    UNION ALL
+    SELECT zone_id, 'fortnight', test_start, test_start + INTERVAL 335 HOUR FROM (
+        SELECT zone_id, unnest(generate_series(TIMESTAMP '2024-07-01', max(ts), INTERVAL 168 HOUR)) AS test_start
+        FROM hours GROUP BY zone_id
+    )
+)
+SELECT w.*, count(*) AS test_rows, count(demand_error) AS eval_rows, avg(abs(demand_error)) AS demand_mae,
+    sqrt(avg(pow(demand_error, 2))) AS demand_rmse, count(price_error) AS price_rows,
+    avg(abs(price_error)) AS price_mae, sqrt(avg(pow(price_error, 2))) AS price_rmse
+FROM windows w JOIN (
+    FROM (SELECT zone_id, ts, demand_mw - target_demand_mw_t_plus_24h AS demand_error FROM demand_training)
+    LEFT JOIN (SELECT zone_id, ts, price_per_mwh - target_price_per_mwh_t_plus_1 AS price_error FROM price_training)
+        USING (zone_id, ts)
+) r ON r.zone_id = w.zone_id AND ts BETWEEN test_start AND test_end
+GROUP BY ALL"""

@@ -28,6 +28,13 @@ def build_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.rebuild_features(Workspace.scratch(spark), TableFolder(spark, data_dir)).rows
 
 
+def regional_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, price and forecast errors by local hour per zone, region and overall, read from the named feature table."""
+    workspace, tables = Workspace.scratch(spark), TableFolder(spark, data_dir)
+    snapshots.rebuild_features(workspace, tables)
+    return snapshots.report_regional_load(workspace, tables)
+
+
 def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all CSV snapshots, with bad values as null."""
     return snapshots.import_snapshots(Workspace.scratch(spark), _files(spark, data_dir))

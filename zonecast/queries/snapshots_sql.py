@@ -33,6 +33,23 @@ BUILD_HOURLY_FEATURES = f"""WITH lagged AS (
 SELECT *, {", ".join(f"{rolling('avg', 'demand_lag_1', w)} AS demand_rollmean_{w}" for w in (3, 6, 24))}
 FROM lagged {BY_ZONE} QUALIFY demand_lag_24 IS NOT NULL AND demand_rollmean_24 IS NOT NULL"""
 
+REGIONAL_LOAD_REPORT = f"""WITH scoped AS (
+    SELECT *, nullif(demand_mw, 0) AS demand,
+        demand + demand_forecast_mw + nullif(demand_lag_24, 0) IS NOT NULL AS whole,
+        unnest(['zone/' || zone_id, coalesce('region/' || region_name, 'no_region'), 'all']) AS scope_name
+    FROM ({BUILD_HOURLY_FEATURES}) LEFT JOIN zones USING (zone_id)
+)
+SELECT * FROM (
+    SELECT scope_name, local_hour, count(*) AS n_rows, count(DISTINCT zone_id) AS n_zones,
+        avg(price_per_mwh) AS avg_price, count(*) FILTER (whole) AS eval_rows,
+        avg(abs(demand - demand_forecast_mw)) FILTER (whole) AS operator_mae,
+        avg(abs(demand - demand_lag_24)) FILTER (whole) AS naive_mae
+    FROM scoped GROUP BY ALL
+) JOIN (
+    SELECT scope_name, local_hour, avg(load_mw) AS avg_load_mw, max(load_mw) AS peak_load_mw
+    FROM (SELECT scope_name, local_hour, ts, sum(demand) AS load_mw FROM scoped GROUP BY ALL) GROUP BY ALL
+) USING (scope_name, local_hour)"""
+
 FEEDS_TO_SNAPSHOT = f"""WITH {FEEDS}, frame AS (
     {base_frame(with_prices(with_load("stored_load", LOAD_RANGE), PRICE_RANGE), with_weather(WEATHER_RANGE))}
 )

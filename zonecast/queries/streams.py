@@ -10,8 +10,16 @@ from zonecast.jobs.ingest import GRID_LOAD, WEATHER
 from zonecast.plans.hourly import base_frame
 from zonecast.sources.tables import TableFolder, read_table
 from zonecast.storage.workspace import Workspace
-from zonecast.streaming import decision_view, demand_features, feed_upserts, hourly_prices, price_forecasts, readings
-from zonecast.streaming.replay import replay
+from zonecast.streaming import (
+    decision_view,
+    demand_features,
+    feed_upserts,
+    hourly_prices,
+    price_forecasts,
+    readings,
+    settled_demand,
+)
+from zonecast.streaming.replay import replay, replay_by_day
 
 
 def stream_feed_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +43,13 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.stored_readings(workspace)
 
 
+def stream_settled_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each closed hour's first and settled demand and its late readings, after the pages have arrived day by day."""
+    workspace, pages = Workspace.scratch(spark), read_table(spark, data_dir, "feed_pages")
+    replay_by_day(partial(settled_demand.settle_demand, workspace), pages, order_by="fetched_at")
+    return settled_demand.settled_hours(workspace)
+
+
 def stream_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving features of demand after all hours have arrived, in any order."""
     workspace, hours = Workspace.scratch(spark), read_table(spark, data_dir, "hourly_snapshot")

@@ -30,6 +30,22 @@ SELECT DISTINCT respondent, ts, reading_type, value_mw FROM load_records
 WHERE value_mw IS NOT NULL
     AND ts BETWEEN date_trunc('hour', fetched_at) - INTERVAL 48 HOUR AND date_trunc('hour', fetched_at)"""
 
+STREAM_SETTLED_DEMAND = f"""WITH {FEEDS}, readings AS (
+    SELECT *, date_trunc('hour', ts) AS hour_start, CAST(fetched_at AS DATE) AS batch
+    FROM load_downloads WHERE demand_mw IS NOT NULL AND ts <= fetched_at
+), batches AS (
+    SELECT batch, max(max(ts)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+    FROM readings GROUP BY batch
+)
+SELECT respondent, hour_start, count(*) FILTER (timely) AS n_readings, count(*) - n_readings AS n_late,
+    first(demand_mw ORDER BY fetched_at, ts) FILTER (timely) AS first_demand_mw,
+    last(demand_mw ORDER BY fetched_at, ts) FILTER (timely) AS settled_demand_mw
+FROM (
+    SELECT *, coalesce(hour_start > newest_before - INTERVAL 49 HOUR, true) AS timely
+    FROM readings JOIN batches USING (batch)
+)
+WHERE hour_start <= (SELECT max(ts) FROM readings) - INTERVAL 49 HOUR GROUP BY respondent, hour_start"""
+
 STREAM_DEMAND_FEATURES = f"""WITH {FRAMES}
 SELECT zone_id, ts, demand_mw, {select_list(DEMAND_HISTORY)}
 FROM hours {BY_ZONE} QUALIFY {each("{0} IS NOT NULL", DEMAND_HISTORY, " AND ")}"""

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.errors import MissingInput
+from zonecast.operators.checks import fingerprint
 from zonecast.operators.trees import TREES_SCHEMA
 from zonecast.storage.folders import Folder
 
@@ -60,6 +61,11 @@ class TableFolder(Mapping[str, DataFrame]):
             raise MissingInput(f"table {name} not found at {location.path}")
         return self._root.spark.read.schema(schema).parquet(location.path)
 
+    def identity(self, name: str) -> str:
+        """A text that changes with the paths, sizes and times of a table's files. No file is opened."""
+        reader = self._root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return fingerprint(reader.load((self._root / f"{name}.parquet").path).drop("content"))
+
     def __contains__(self, name: object) -> bool:
         return name in SCHEMAS and (self._root / f"{name}.parquet").exists()
 

@@ -53,6 +53,10 @@ class Folder:
         listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
 
+    def absolute(self) -> str:
+        """The path with its file system, and independent of the working directory."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def uri_for_tasks(self) -> str:
         """An existing path as ``pyarrow.fs`` names it, with mount tables and the default file system resolved."""
         return re.sub("^s3a:", "s3:", self.file_system.resolvePath(self.hadoop_path).toUri().toASCIIString())

@@ -27,6 +27,7 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     "parquet": {},
+    "text": {},
     "json": _UTC_TIMES,
     "csv": {
         **_UTC_TIMES,

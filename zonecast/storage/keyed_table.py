@@ -75,9 +75,15 @@ class KeyedTable:
         """Whether a stream's micro-batch is part of the table already."""
         return batch_id <= _manifest(self._versions.current())["batch_id"]
 
-    def slices(self) -> list[int]:
-        """The slices that hold any row."""
-        return list(map(int, _manifest(self._versions.current())["slices"]))
+    def version(self) -> int:
+        """The number of the current version, which is 0 while nothing is stored."""
+        current = self._versions.current()
+        return current.number if current else 0
+
+    def slices(self, after: int = 0) -> list[int]:
+        """The slices that hold any row, or only those that were written after a version."""
+        places = _manifest(self._versions.current())["slices"]
+        return [int(slice_no) for slice_no, place in places.items() if place["version"] > after]
 
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all slices or only the given ones."""

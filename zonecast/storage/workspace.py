@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +16,7 @@ from zonecast.errors import MissingInput
 from zonecast.storage.folders import Folder
 from zonecast.storage.formats import read_rows, write_rows
 from zonecast.storage.keyed_table import KeyedTable, TableLayout
+from zonecast.storage.partitioned_table import PartitionedTable, PartitionLayout
 from zonecast.storage.run_log import RunLog
 from zonecast.storage.scratch import scratch_folder
 from zonecast.storage.versions import MANIFEST, Version, Versions
@@ -52,6 +53,11 @@ class Output:
         """The figures recorded with it."""
         return self.version.manifest["figures"]
 
+    @property
+    def file_format(self) -> str | None:
+        """The format of its files, unless it consists of figures only."""
+        return self.version.manifest.get("format")
+
     @cached_property
     def rows(self) -> DataFrame:
         """Its rows, read back with the schema that they were written with."""
@@ -59,7 +65,7 @@ class Output:
 
     def read(self, schema: StructType | str) -> DataFrame:
         """Its rows, read with the schema that the caller expects."""
-        return read_rows(self.version.folder.spark, [self.path], schema, self.version.manifest["format"])
+        return read_rows(self.version.folder.spark, [self.path], schema, self.file_format)
 
 
 @dataclass(frozen=True)
@@ -100,13 +106,28 @@ class Workspace:
         """A keyed table; it is empty until something is stored in it."""
         return KeyedTable(self.root / "tables" / layout.name, layout)
 
-    def save(self, name: str, rows: DataFrame, file_format: str = "parquet", /, **figures: str) -> Output:
-        """Replace an output as a whole, recording its row count and the aggregates ``figures``."""
+    def partitioned(self, layout: PartitionLayout) -> PartitionedTable:
+        """A partitioned table; it is empty until something is stored in it."""
+        return PartitionedTable(self.root / "tables" / layout.name, layout)
+
+    def save(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", /, facts: Mapping | None = None, **figures: str
+    ) -> Output:
+        """Replace an output as a whole, recording its row count, the aggregates ``figures``, and plain ``facts``."""
+
+        def write(folder: Folder) -> dict[str, Any]:
+            measured = write_rows(rows, folder.path, file_format, rows_written="count(*)", **figures)
+            return {"format": file_format, "schema": rows.schema.jsonValue(), "figures": {**measured, **(facts or {})}}
+
+        return self.save_by(name, write)
+
+    def save_by(self, name: str, write: Callable[[Folder], dict[str, Any]]) -> Output:
+        """Replace an output by what ``write`` puts into a new folder. It returns the manifest, with ``figures``."""
         versions = Versions(self.root / name)
         number = versions.next_number()
-        measured = write_rows(rows, versions.folder(number).path, file_format, rows_written="count(*)", **figures)
-        manifest = {"format": file_format, "schema": rows.schema.jsonValue(), "figures": measured}
-        return self._publish(versions, number, manifest)
+        output = Output(versions.publish(number, write(versions.folder(number))))
+        _logger.info("wrote %s %s", output.path, output.figures)
+        return output
 
     def report(self, name: str, rows: DataFrame, file_format: str = "json", /, **figures: str) -> Output:
         """Replace a report table."""
@@ -114,15 +135,22 @@ class Workspace:
 
     def report_figures(self, name: str, figures: dict[str, Any]) -> Output:
         """Replace a report that consists of a few figures only."""
-        versions = Versions(self.root / "reports" / name)
-        return self._publish(versions, versions.next_number(), {"figures": figures})
+        return self.save_by(f"reports/{name}", lambda _: {"figures": figures})
+
+    def versions(self, name: str) -> Iterator[Output]:
+        """All versions of an output, newest first."""
+        return map(Output, Versions(self.root / name).published())
+
+    def find(self, name: str) -> Output | None:
+        """The current version of an output, if it has any."""
+        return next(self.versions(name), None)
 
     def load(self, name: str) -> Output:
         """The current version of an output, which must exist."""
-        version = Versions(self.root / name).current()
-        if version is None:
+        output = self.find(name)
+        if output is None:
             raise MissingInput(f"{name} has not been written to {self.root.path}")
-        return Output(version)
+        return output
 
     def outputs(self, group: str) -> list[Output]:
         """The current version of every output called ``<group>/<name>``, in the order of the names."""
@@ -146,9 +174,3 @@ class Workspace:
             runs.folder(number).write_json(_INPUTS, inputs)
         yield Run(runs.folder(number))
         runs.publish(number, {})
-
-    @staticmethod
-    def _publish(versions: Versions, number: int, manifest: dict[str, Any]) -> Output:
-        output = Output(versions.publish(number, manifest))
-        _logger.info("wrote %s %s", output.path, output.figures)
-        return output

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.expressions import project
+from zonecast.functions.clock import day_number
+from zonecast.functions.expressions import derive, project
 from zonecast.parallel import concurrently
 from zonecast.storage.formats import write_rows
 from zonecast.storage.scratch import temporary_folder
@@ -48,6 +49,16 @@ def replay(
             concurrently(spark, run_job, *preparations(delivery + 1))
 
 
+def replay_by_day(job: Callable[[str], StreamingQuery], rows: DataFrame, order_by: str) -> None:
+    """Like :func:`replay` for one table, with a delivery for each UTC day of the timestamp column ``order_by``."""
+    with temporary_folder(rows.sparkSession) as root:
+        due, landing = root / "due", (root / "table").create()
+        write_rows(derive(rows, day=day_number(order_by)), due.path, partition_by=["day"])
+        for day in sorted(int(name.removeprefix("day=")) for name in due.matches("day=*")):
+            (due / f"day={day}").move_to(landing / f"delivery-{day}")
+            job(landing.path).awaitTermination()
+
+
 def _delivery_number(rows: DataFrame, order_by: str | None, deliveries: int) -> str:
     if order_by is None:
         return f"pmod(xxhash64({', '.join(rows.columns)}), {deliveries})"
