@@ -1,10 +1,13 @@
 """Building small inputs, and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -69,6 +72,27 @@ def run_sql(data_dir, sql):
         return records(pa.table(connection.sql(sql)))
 
 
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def plain_ridge(inputs, labels):
+    """The closed-form ridge fit of a pandas frame, as a function that predicts for another."""
+    varying = inputs.columns[inputs.std(ddof=0) >= 1e-9]
+    means, deviations = inputs[varying].mean(), inputs[varying].std(ddof=0)
+    known = ((inputs[varying] - means) / deviations).values
+    weights = np.linalg.solve(known.T @ known + np.eye(len(varying)), known.T @ (labels - labels.mean()))
+    return lambda rows: labels.mean() + ((rows[varying] - means) / deviations).values @ weights
+
+
+def stop(*_, **__):
+    """Stands in for a step at which a job is stopped."""
+    raise InterruptedError("stopped")
+
+
 def assert_same(actual, expected, tolerance=1e-9):
     """The same rows in any order, with doubles equal up to a relative and absolute tolerance."""
     actual, expected = records(actual), records(expected)

@@ -1,27 +1,36 @@
-"""Refreshing what a dashboard shows, from a folder of bundle files or from the workspace's own runs."""
+"""Refreshing what a dashboard shows, from a folder of bundle files or from the workspace's own runs.
+
+Either way only the newest bundles are opened, so a refresh does not slow down as old ones pile up.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from zonecast.plans import dashboard
-from zonecast.sources.bundles import BUNDLE_PATTERN, read_bundle_folder, require_bundles
+from zonecast.sources.bundles import BUNDLE_PATTERN, read_newest_bundles, require_bundles
 from zonecast.storage.bundle_store import BundleStore
 from zonecast.storage.workspace import Workspace
 
 
-def report_newest_bundles(workspace: Workspace, folder: str | None = None, pattern: str = BUNDLE_PATTERN) -> DataFrame:
-    """Report each zone's newest bundle and the times that it speaks about."""
-    return workspace.report("newest_bundles", dashboard.newest_bundle_times(_bundles(workspace, folder, pattern))).rows
+def report_newest_bundles(
+    workspace: Workspace, folder: str | None = None, pattern: str = BUNDLE_PATTERN, zone_id: str | None = None
+) -> DataFrame:
+    """Report the newest bundle of one or every zone, and the times that it speaks about."""
+    newest = _newest_bundles(workspace, folder, pattern, zone_id)
+    return workspace.report("newest_bundles", dashboard.newest_bundle_times(newest)).rows
 
 
-def report_zone_figures(workspace: Workspace, folder: str | None = None, pattern: str = BUNDLE_PATTERN) -> DataFrame:
-    """Report the dashboard's figures from each zone's newest bundle."""
-    return workspace.report("dashboard", dashboard.zone_figures(_bundles(workspace, folder, pattern))).rows
+def report_zone_figures(
+    workspace: Workspace, folder: str | None = None, pattern: str = BUNDLE_PATTERN, zone_id: str | None = None
+) -> DataFrame:
+    """Report the dashboard's figures from the newest bundle of one or every zone."""
+    newest = _newest_bundles(workspace, folder, pattern, zone_id)
+    return workspace.report("dashboard", dashboard.zone_figures(newest)).rows
 
 
-def _bundles(workspace: Workspace, folder: str | None, pattern: str) -> DataFrame:
+def _newest_bundles(workspace: Workspace, folder: str | None, pattern: str, zone_id: str | None) -> DataFrame:
     """Fails if the folder is absent or there is no bundle."""
     if folder is None:
-        return require_bundles(BundleStore(workspace).newest())
-    return read_bundle_folder(workspace.spark, folder, pattern)
+        return require_bundles(BundleStore(workspace).newest(zone_id))
+    return require_bundles(read_newest_bundles(workspace.spark, folder, pattern, zone_id))

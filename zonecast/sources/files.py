@@ -50,6 +50,24 @@ class FileSet:
         empty = self._describe(self._names().join(files.select("file_name"), "file_name", "left_anti"))
         return files.unionByName(derive(empty.select("file_name", "modified_at"), content="X''"))
 
+    def times(self) -> DataFrame:
+        """One row per file with ``modified_at``, without reading any."""
+        return self.contents().drop("content")
+
+    def with_contents(self, chosen: DataFrame) -> DataFrame:
+        """Add the bytes of the small file that each row names as ``content``. Executors open no other."""
+        uri = self._uri_for_tasks()
+
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                file_system, folder = pyarrow.fs.FileSystem.from_uri(uri)
+                for row_no, name in enumerate(batch["file_name"].to_pylist()):
+                    with file_system.open_input_stream(f"{folder}/{name}", compression=None) as stream:
+                        yield batch.slice(row_no, 1).append_column("content", pa.array([stream.read()], pa.binary()))
+
+        spread = chosen.repartition(shuffle_partitions(chosen.sparkSession))
+        return spread.mapInArrow(read, derive(chosen, content="binary(NULL)").schema)
+
     def lines(self) -> DataFrame:
         """One row per ``line``, with ``split_start``, the offset of the part of the file that holds it."""
         return project(
@@ -65,9 +83,11 @@ class FileSet:
         listed = spark._jsparkSession.createDataset(uris, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
         return project(DataFrame(listed.toDF(), spark), file_name=self._relative("value"))
 
+    def _uri_for_tasks(self) -> str:
+        return Folder(self._root.spark, self._folder.toString()).uri_for_tasks()
+
     def _describe(self, names: DataFrame) -> DataFrame:
-        spark = self._root.spark
-        uri = Folder(spark, self._folder.toString()).uri_for_tasks()
+        spark, uri = self._root.spark, self._uri_for_tasks()
         schema = to_arrow_schema(StructType.fromDDL(_DESCRIPTION))
 
         def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
