@@ -51,3 +51,8 @@ def import_quoted(
     counts = {"accepted": accepted.figures["rows_written"], "quarantined": quarantined.figures["rows_written"]}
     workspace.report_figures("imported_exports", {"read": sum(counts.values()), **counts})
     return Import(accepted, quarantined)
+
+
+def imported_rows(workspace: Workspace) -> DataFrame:
+    """The accepted records of the last import that name a zone and a time, in the layout of ``hourly_snapshot``."""
+    return snapshot_csv.as_frame(workspace.load(ACCEPTED).read(snapshot_csv.SCHEMA)).dropna(subset=["zone_id", "ts"])

@@ -4,7 +4,8 @@ Spark's reader applies one column order to all files, and keeps a record's text
 record. So it is used twice: to cut the files into records with their text, and to cut these into fields,
 which are matched with the header of their own file. Backslashes are ordinary characters.
 
-As a line end may be data, a file cannot be split; each is streamed by one task.
+As a line end may be data, that reader streams a whole file through one task. The records of a file that
+is too large for this are found by :mod:`zonecast.sources.csv_splits` instead.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ from zonecast.functions.expressions import aggregate, array_of, derive, project,
 from zonecast.functions.parsing import readable_number, readable_time
 from zonecast.operators.joins import attach
 from zonecast.operators.series import Series
+from zonecast.sources.csv_splits import records_of_lines
 from zonecast.storage.folders import Folder
 
+MAX_WHOLE_FILE_BYTES = "spark.zonecast.maxWholeFileBytes"
+
 # Per type, how its text is read and what the fault is called if it cannot be.
 _TYPED = {"double": (readable_number, "bad_number"), "timestamp": (readable_time, "bad_time")}
 _DIALECT = {"escape": '"', "lineSep": "\n", "mode": "PERMISSIVE"}
@@ -57,17 +61,21 @@ def read_records(
 
 
 def _raw_records(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Declaring a single column makes every record with more fields a corrupt one, whose text Spark hands over."""
     if not Folder(spark, str(folder)).exists():
         raise MissingInput(f"{folder} does not exist")
-    reader = spark.read.options(**_DIALECT, multiLine=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
-    return project(
-        reader.csv(str(folder), "only_field string, _corrupt_record string"),
-        file="_metadata.file_path",
-        position="monotonically_increasing_id()",
-        raw_text=r"regexp_replace(coalesce(_corrupt_record, only_field), r'\A[\r\n]+|[\r\n]+\z', '')",
-    ).where("raw_text != ''")
+    files = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    located = {"file": "_metadata.file_path", "position": "monotonically_increasing_id()"}
+    small = f"_metadata.file_size <= {int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(256 << 20)))}"
+
+    # Declaring a single column makes every record with more fields a corrupt one, whose text Spark hands over.
+    reader = spark.read.options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="_corrupt_record")
+    whole = reader.csv(str(folder), "only_field string, _corrupt_record string", **files).where(small)
+    records = project(whole, **located, raw_text="coalesce(_corrupt_record, only_field)")
+    large = spark.read.text(str(folder), lineSep="\n", **files).where(f"NOT {small}")
+    if not large.isEmpty():
+        lines = project(large, **located, part="_metadata.file_block_start", line="value")
+        records = records.unionByName(records_of_lines(lines))
+    return derive(records, raw_text=r"regexp_replace(raw_text, r'\A[\r\n]+|[\r\n]+\z', '')").where("raw_text != ''")
 
 
 def _with_fields(rows: DataFrame, record: str, widest: int) -> DataFrame:
