@@ -18,6 +18,7 @@ from zonecast import queries
 from zonecast.errors import MissingInput, ZonecastError
 from zonecast.functions.clock import as_utc
 from zonecast.jobs import (
+    archive,
     dashboard,
     evaluation,
     exchange,
@@ -62,7 +63,11 @@ def _workspace(spark: SparkSession, workspace_dir: str) -> Workspace:
     return Workspace(spark, workspace_dir)
 
 
-def _history(workspace: Workspace, tables: TableFolder, exported: bool = False) -> History:
+def _history(workspace: Workspace, tables: TableFolder, exported: bool = False, imported: bool = False) -> History:
+    if exported and imported:
+        raise ValueError("choose either the exported or the imported snapshot")
+    if imported:
+        return History(exchange.imported_rows(workspace), lambda: workspace.load(exchange.ACCEPTED).path)
     if exported:
         return History(snapshots.exported_rows(workspace), lambda: workspace.load(snapshots.SNAPSHOT).path)
     return History(tables["hourly_snapshot"], lambda: tables.identity("hourly_snapshot"))
@@ -158,6 +163,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "backtest-windows": evaluation.backtest_windows,
     "backtest-stress": evaluation.backtest_stress,
     "compare-backtests": evaluation.compare_backtests,
+    "archive-backtests": archive.archive_backtests,
+    "extend-archive": archive.extend_archive,
+    "backtest-standings": archive.report_standings,
     "train-demand": training.train_demand,
     "train-price": training.train_price,
     "train-pooled-ridge": training.train_pooled_ridge,

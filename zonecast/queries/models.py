@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.jobs import evaluation, selection, training
+from zonecast.jobs import archive, evaluation, selection, training
 from zonecast.parallel import concurrently
 from zonecast.plans import backtests, baselines, linear_models
 from zonecast.plans.frames import CALENDAR_FEATURES
@@ -127,3 +129,11 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             "ridge_lag": backtests.ridge_backtest(history.demand_model, history.series, DEMAND.task.features),
         }
     )
+
+
+def backtest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The naive and both ridge models ranked per month, from an archive that was begun in June 2025 and extended."""
+    workspace, history = Workspace.scratch(spark), read_history(spark, data_dir)
+    archive.archive_backtests(workspace, history, backtests.Months(last=date(2025, 6, 1)))
+    archive.extend_archive(workspace, history)
+    return archive.report_standings(workspace)

@@ -1,7 +1,8 @@
-"""The results of :mod:`zonecast.queries.models` in DuckDB SQL, for the queries that fit no model."""
+"""The results of :mod:`zonecast.queries.models` in DuckDB SQL, as far as they depend on no fitted model."""
 
-from zonecast.queries.common_sql import BY_ZONE, FRAMES, errors, rolling, split_name
+from zonecast.queries.common_sql import BY_ZONE, FRAMES, PRICE_FEATURES, each, errors, rolling, split_name
 from zonecast.queries.decisions_sql import INSIGHT_THRESHOLDS
+from zonecast.queries.features_sql import FRACTION_SPLITS
 
 _NAIVE_ERRORS = errors("demand_mw - target_demand_mw_t_plus_24h")
 _NAIVE = f"count(*) AS n_rows, count(demand_mw) AS eval_rows, n_rows - eval_rows AS dropped_rows, {_NAIVE_ERRORS}"
@@ -70,3 +71,27 @@ FROM windows w JOIN (
         USING (zone_id, ts)
 ) r ON r.zone_id = w.zone_id AND ts BETWEEN test_start AND test_end
 GROUP BY ALL"""
+
+GAP_TOLERANT_PRICE_MODEL_FIGURES = f"""WITH {FRAMES}
+SELECT zone_id, ts, split_name, target_price_per_mwh_t_plus_1 AS y_true, price_per_mwh AS pred_persistence,
+    list_sort(list_distinct([{each("CASE WHEN {0} IS NULL THEN '{0}' END", PRICE_FEATURES)}])) AS filled_features
+FROM price_model JOIN ({FRACTION_SPLITS}) USING (zone_id, ts) WHERE split_name != 'train'"""
+
+DEMAND_MODEL_SELECTION_FIGURES = f"""WITH {FRAMES}
+SELECT zone_id, count(*) FILTER (split_name = 'val') AS val_rows, count(*) FILTER (split_name = 'test') AS test_rows,
+    avg(abs(demand_mw - target_demand_mw_t_plus_24h)) FILTER (split_name = 'val') AS naive_mae
+FROM (SELECT *, {split_name()} AS split_name FROM demand_model)
+GROUP BY zone_id HAVING val_rows > 0 AND bool_or(split_name = 'train')"""
+
+BACKTEST_STANDINGS_FIGURES = f"""WITH {FRAMES}, tested AS (
+    SELECT zone_id, model_name, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n FROM (
+        SELECT zone_id, ts, 'naive' AS model_name FROM demand_training WHERE demand_mw IS NOT NULL
+        UNION ALL SELECT zone_id, ts, 'ridge_calendar' FROM calendar
+        UNION ALL SELECT zone_id, ts, 'ridge_lag' FROM demand_model
+    ) GROUP BY ALL
+), fitted AS (
+    FROM tested QUALIFY model_name = 'naive' OR month > min(month) OVER (PARTITION BY zone_id, model_name)
+)
+SELECT month, model_name, count(*) AS n_zones, CAST(sum(n) AS BIGINT) AS eval_rows
+FROM (FROM fitted QUALIFY count(*) OVER (PARTITION BY zone_id, month) = 3)
+WHERE month BETWEEN DATE '2024-07-01' AND DATE '2025-11-01' GROUP BY ALL"""

@@ -41,6 +41,10 @@ class PartitionedTable:
         """The folder of each current partition, by a name such as ``model_name=ridge/split_name=val``."""
         return {name: (self._data / write / name).path for name, write in _writes(self._versions.current()).items()}
 
+    def values(self) -> list[dict[str, str]]:
+        """The partition columns of each current partition, as text. No data file is listed or opened."""
+        return [_values(name) for name in _writes(self._versions.current())]
+
     def read(self) -> DataFrame:
         """The current rows. A query opens only the partitions that it needs."""
         spark, folders = self._data.spark, self.partitions().values()
@@ -59,14 +63,14 @@ class PartitionedTable:
         folder, columns = self._data / write, self.layout.partition_by
         write_rows(labelled.to(StructType.fromDDL(self.layout.schema)), folder.path, partition_by=columns)
         written = dict.fromkeys(folder.matches("/".join(f"{column}=*" for column in columns)), write)
-        scope = {f"{column}={value}" for column, value in fixed.items()}
-        kept = {
-            name: earlier
-            for name, earlier in _writes(base).items()
-            if not scope or not scope <= set(map(unquote, name.split("/")))
-        }
+        dropped = {name for name in _writes(base) if fixed and fixed.items() <= _values(name).items()}
+        kept = {name: earlier for name, earlier in _writes(base).items() if name not in dropped}
         self._versions.publish_after(base, self._versions.next_number(), {"partitions": kept | written})
 
 
 def _writes(version: Version | None) -> dict[str, str]:
     return version.manifest["partitions"] if version else {}
+
+
+def _values(name: str) -> dict[str, str]:
+    return dict(map(unquote, level.split("=")) for level in name.split("/"))
