@@ -66,6 +66,7 @@ def test_query_equals_its_sql(spark, odd_dir, name):
         "location_price_regimes",
         "price_error_diagnostics",
         "price_signal_history",
+        "regional_load_report",
         "run_log_health",
     ],
 )

@@ -13,7 +13,15 @@ from tests.samples import ZONES, history, load_page, model, quote, stump, weathe
 from zonecast.jobs import ingest
 from zonecast.jobs.ingest import GRID_LOAD, WEATHER
 from zonecast.queries import streams_sql
-from zonecast.streaming import decision_view, demand_features, feed_upserts, hourly_prices, price_forecasts, readings
+from zonecast.streaming import (
+    decision_view,
+    demand_features,
+    feed_upserts,
+    hourly_prices,
+    price_forecasts,
+    readings,
+    settled_demand,
+)
 
 EARLY, LATE, HOUR = "2025-12-18 10:10", "2025-12-18 11:10", "2025-12-18T01"
 
@@ -131,6 +139,29 @@ def test_a_reading_is_passed_on_once_and_then_forgotten(workspace):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_an_hour_is_settled_once_across_a_restart_and_late_readings_are_counted(spark, workspace):
+    def poll(page_id, fetched_at, demands):
+        page = load_page(page_id, fetched_at, [(f"2025-12-{hour}", "D", mw) for hour, mw in demands.items()])
+        stream.deliver(feed_pages=[page, page])
+
+    def settled():
+        return tuples(settled_demand.settled_hours(workspace).drop("respondent"))
+
+    stream = Stream(workspace, partial(settled_demand.settle_demand, workspace), "feed_pages")
+    poll(1, EARLY, {"18T01": 5, "18T02": 6, "31T00": 1})
+    poll(2, "2025-12-20 02:10", {"18T01": 7, "20T02": 1})
+    assert settled() == [(at(HOUR), 2, 0, 5.0, 7.0)]
+    files = {file: file.read_bytes() for file in Path(workspace.root.path, settled_demand.SETTLED).glob("*.parquet")}
+
+    stream.repeat_last_batch()
+    poll(3, "2025-12-20 03:10", {"17T00": 3, "18T01": 99, "18T02": 0, "20T03": 2})
+    assert settled() == [(at(HOUR, -25), 0, 1, None, None), (at(HOUR), 2, 1, 5.0, 7.0), (at(HOUR, 1), 2, 0, 6.0, 0.0)]
+    assert files and all(file.read_bytes() == content for file, content in files.items())
+    assert [report.figures["late_readings"] for report in workspace.outputs("reports/late_readings")] == [0, 0, 2]
+    state = spark.read.format("statestore").load((workspace.root / "streams/open_hours/demand").path)
+    assert tuples(state, "key.window.start") == [(at("2025-12-20T02"),), (at("2025-12-20T03"),)]
+
+
 def test_late_hours_correct_features_even_across_a_long_gap(workspace, tmp_path):
     rows = history("a", "2025-01-01", 400) + history("a", "2025-06-01", 400, seed=1) + history("b", "2025-01-01", 200)
     late = [rows.pop(390), ("b", rows.pop(980)[1], 0.0), rows[5]]
