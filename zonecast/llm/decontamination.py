@@ -118,14 +118,18 @@ def _sketch_documents(texts: DataFrame, partitions: list[Row], rule: Containment
 
 
 def _verify(texts: DataFrame, candidates: Table, items: Table, rule: Containment, stage: Stage) -> DataFrame:
-    """Look each shingle of a suspect text up once, however many items it may hold, and count the hits per item."""
-    described = lookup(candidates.rows, items.select("item", "width"), "item")
+    """Join the shingles that a suspect text has with those that its own candidates have, and count them per item.
+
+    A text is shingled once however many items it may hold, and a phrase that many items share adds no pairs.
+    """
+    described = lookup(candidates.rows, items.select("item", "item_id", "width", "n_shingles", "shingles"), "item")
     widths = stage(described.select("row_key", "width").distinct(), at_most=candidates.count)
     suspects = stage(derive(screened_lookup(texts, widths, "row_key"), suspect="monotonically_increasing_id()"))
-    sought = items.rows.join(candidates.rows.select("item").distinct(), "item", "left_semi")
-    postings = stage(project(sought, "item", "item_id", "n_shingles", shingle="explode(shingles)"))
+    sought = project(described, "row_key", "item", "item_id", "n_shingles", shingle="explode(shingles)")
 
     worded = project(suspects.rows, "row_key", "suspect", "width", words=evaluated_once(_WORDS))
-    hits = screened_lookup(project(worded, "row_key", "suspect", shingle=f"explode({_SHINGLES})"), postings, "shingle")
+    own = project(worded, "row_key", "suspect", shingle=f"explode({_SHINGLES})")
+    relevant = screened_lookup(own, stage(sought.select("shingle").distinct()), "shingle")
+    hits = relevant.join(sought.hint("merge"), ["row_key", "shingle"])
     counted = aggregate(hits, ["row_key", "suspect", "item", "item_id", "n_shingles"], n_shared="count(1)")
     return derive(counted, n_shingles="bigint(n_shingles)").where(f"100 * n_shared >= {rule.percent} * n_shingles")
