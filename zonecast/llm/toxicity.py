@@ -65,7 +65,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
         }
         sums = {name: f"double(sum(if(toxic, 0, {amount})))" for name, amount in clean.items()}
         segments = stage(scanned.select("doc_id", "found.*"), **sums)
-        law = ExtremeValueLaw.from_sums(**segments.figures)
+        law = ExtremeValueLaw.from_sums(**{name: segments.figures[name] for name in sums})
         table = _example_evidence(segments.rows, law).toArrow().sort_by("doc_id")
     return ToxicityModel(lexicon, law, *fit_logistic(np.log1p(table["evidence"].to_numpy()), table["toxic"].to_numpy()))
 
