@@ -143,10 +143,10 @@ class TokenFiles:
 
     def _route(self, wanted: DataFrame) -> DataFrame:
         """Pair each wanted id with the files whose range holds it. The ranges take one row per file."""
-        ranges = self.manifest.where("first_id IS NOT NULL")
-        if ranges.count() > MAX_ROUTED_FILES:
+        with_ids = self.manifest.where("first_id IS NOT NULL")
+        if with_ids.count() > MAX_ROUTED_FILES:
             raise DataQualityError(f"single documents can be read from at most {MAX_ROUTED_FILES} token files")
-        files = ranges.toArrow().sort_by("start").combine_chunks()
+        files = with_ids.toArrow().sort_by("start").combine_chunks()
         shared = wanted.sparkSession.sparkContext.broadcast(files)
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
