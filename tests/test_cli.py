@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.helpers import tuples
+from tests.helpers import tuples, write_tables
+from tests.samples import history
 from zonecast import cli
 from zonecast.queries import catalog
 
@@ -46,3 +47,12 @@ def test_a_query_keeps_its_result(run, workspace, data_root):
     assert run("query", "--name", "feed_freshness", "--tables-dir", data_root / "sf0.001") == 0
     assert workspace.load("results/feed_freshness").figures["rows_written"] > 0
     assert run("query", "--name", "unknown") == 1
+
+
+def test_a_quoted_export_can_be_imported_and_worked_on(run, workspace, tmp_path):
+    tables = write_tables(tmp_path / "tables", hourly_snapshot=history("a, b", "2025-10-01", 30))
+    assert run("export-quoted", "--tables-dir", tables, "--folder", tmp_path / "csv") == 0
+    assert run("import-quoted", "--folder", tmp_path / "csv") == 0
+    assert run("demand-training-frame", "--imported") == 0
+    assert tuples(workspace.load("frames/demand_training").rows, "zone_id") == [("a, b",)] * 6
+    assert run("demand-training-frame", "--imported", "--exported") == 1

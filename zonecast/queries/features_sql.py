@@ -35,14 +35,17 @@ SELECT zone_id, ts, {split_name()} AS split_name, label_ts, {split_name("label_t
 FROM (SELECT zone_id, ts, lead(ts, 24) OVER series AS label_ts FROM hours {BY_ZONE})
 SEMI JOIN demand_training USING (zone_id, ts)"""
 
-FRACTION_SPLITS = f"""WITH {FRAMES}, numbered AS (
-    SELECT zone_id, ts, row_number() OVER series AS row_no, count(*) OVER (PARTITION BY zone_id) AS n
+SPLIT_PRICE_ROWS = f"""numbered AS (
+    SELECT *, row_number() OVER series AS row_no, count(*) OVER (PARTITION BY zone_id) AS n
     FROM price_model {BY_ZONE}
-)
-SELECT zone_id, ts, row_no,
-    CASE WHEN row_no > rest THEN 'test' WHEN row_no > rest - round_even(rest / 10, 0) THEN 'val' ELSE 'train' END
-        AS split_name
-FROM (SELECT *, n - round_even(n / 5, 0) AS rest FROM numbered)"""
+), split_rows AS (
+    SELECT *,
+        CASE WHEN row_no > rest THEN 'test' WHEN row_no > rest - round_even(rest / 10, 0) THEN 'val' ELSE 'train' END
+            AS split_name
+    FROM (SELECT *, n - round_even(n / 5, 0) AS rest FROM numbered)
+)"""
+
+FRACTION_SPLITS = f"WITH {FRAMES}, {SPLIT_PRICE_ROWS} SELECT zone_id, ts, row_no, split_name FROM split_rows"
 
 DAILY_ROLLUP = f"""WITH {FRAMES}
 SELECT zone_id, CAST({local("ts")} AS DATE) AS local_day, count(*) AS n_hours, count(demand_mw) AS demand_hours,

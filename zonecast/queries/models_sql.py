@@ -2,7 +2,7 @@
 
 from zonecast.queries.common_sql import BY_ZONE, FRAMES, PRICE_FEATURES, each, errors, rolling, split_name
 from zonecast.queries.decisions_sql import INSIGHT_THRESHOLDS
-from zonecast.queries.features_sql import FRACTION_SPLITS
+from zonecast.queries.features_sql import SPLIT_PRICE_ROWS
 
 _NAIVE_ERRORS = errors("demand_mw - target_demand_mw_t_plus_24h")
 _NAIVE = f"count(*) AS n_rows, count(demand_mw) AS eval_rows, n_rows - eval_rows AS dropped_rows, {_NAIVE_ERRORS}"
@@ -72,10 +72,10 @@ FROM windows w JOIN (
 ) r ON r.zone_id = w.zone_id AND ts BETWEEN test_start AND test_end
 GROUP BY ALL"""
 
-GAP_TOLERANT_PRICE_MODEL_FIGURES = f"""WITH {FRAMES}
+GAP_TOLERANT_PRICE_MODEL_FIGURES = f"""WITH {FRAMES}, {SPLIT_PRICE_ROWS}
 SELECT zone_id, ts, split_name, target_price_per_mwh_t_plus_1 AS y_true, price_per_mwh AS pred_persistence,
     list_sort(list_distinct([{each("CASE WHEN {0} IS NULL THEN '{0}' END", PRICE_FEATURES)}])) AS filled_features
-FROM price_model JOIN ({FRACTION_SPLITS}) USING (zone_id, ts) WHERE split_name != 'train'"""
+FROM split_rows WHERE split_name != 'train'"""
 
 DEMAND_MODEL_SELECTION_FIGURES = f"""WITH {FRAMES}
 SELECT zone_id, count(*) FILTER (split_name = 'val') AS val_rows, count(*) FILTER (split_name = 'test') AS test_rows,
@@ -93,5 +93,8 @@ BACKTEST_STANDINGS_FIGURES = f"""WITH {FRAMES}, tested AS (
     FROM tested QUALIFY model_name = 'naive' OR month > min(month) OVER (PARTITION BY zone_id, model_name)
 )
 SELECT month, model_name, count(*) AS n_zones, CAST(sum(n) AS BIGINT) AS eval_rows
-FROM (FROM fitted QUALIFY count(*) OVER (PARTITION BY zone_id, month) = 3)
+FROM (
+    FROM fitted
+    QUALIFY count(*) OVER (PARTITION BY zone_id, month) = count(DISTINCT model_name) OVER (PARTITION BY month)
+)
 WHERE month BETWEEN DATE '2024-07-01' AND DATE '2025-11-01' GROUP BY ALL"""
