@@ -89,8 +89,8 @@ def choose_demand_models(workspace: Workspace, frames: Frames) -> DataFrame:
 def winning_predictions(workspace: Workspace, zone_id: str) -> DataFrame:
     """Show the held-out predictions of the model that was chosen for a zone; the other candidates' stay unopened."""
     chosen = project(workspace.load(CHOICES).rows, "zone_id", model_name="chosen_model")
-    # Spark prunes partitions at run time only if this single row is the side that it broadcasts.
-    its_choice = chosen.where(f"zone_id = {text(zone_id)}").limit(1).hint("broadcast")
+    # Spark prunes partitions at run time only if the zone's single row is the side that it broadcasts.
+    its_choice = chosen.where(f"zone_id = {text(zone_id)}").hint("broadcast")
     return workspace.partitioned(HELD_OUT).read().join(its_choice, ["zone_id", "model_name"])
 
 
