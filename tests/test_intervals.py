@@ -1,6 +1,7 @@
 """Sums and backtests over arbitrary windows, against a brute-force range join."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from tests.helpers import at, frame, plan_of, records, to_pandas, tuples
 from tests.samples import history
 from zonecast.errors import DataQualityError
 from zonecast.jobs import evaluation
-from zonecast.operators.intervals import sums_per_interval
+from zonecast.operators.intervals import interval_join, sums_per_interval
 from zonecast.operators.series import ZONE
 from zonecast.plans.frames import DEMAND_TARGET, History
 from zonecast.plans.window_backtests import StressWindows
@@ -43,6 +44,33 @@ def test_sums_equal_a_range_join_but_need_only_equi_joins(spark):
     assert "NestedLoop" not in plan_of(summed) and "Cartesian" not in plan_of(summed)
 
 
+def test_the_interval_join_equals_a_range_join_but_needs_only_equi_joins(spark):
+    draw = random.Random(4)
+
+    def some_time():
+        return at("1969-12-25", draw.randrange(0, 12 * 24, 6))
+
+    rows = [(draw.choice("ab"), some_time()) for _ in range(150)] + [("a", None), (None, some_time()), ("c", None)]
+    windows = [(draw.choice(["a", "b", "c", None]), some_time(), some_time()) for _ in range(60)] * 2
+    windows += [("a", None, at("1970-01-05")), ("b", at("1900-01-01"), at("9999-01-01"))]
+    joined = interval_join(
+        frame(spark, "zone_id string, ts timestamp", rows),
+        frame(spark, "zone_id string, opens timestamp, closes timestamp", windows),
+        ZONE,
+        "opens",
+        "closes",
+    )
+
+    expected = [
+        (zone, ts, opens, closes)
+        for zone, ts in rows
+        for zone_id, opens, closes in windows
+        if zone and zone == zone_id and ts and opens and opens <= ts <= closes
+    ]
+    assert Counter(tuples(joined)) == Counter(expected)
+    assert "NestedLoop" not in plan_of(joined) and "Cartesian" not in plan_of(joined)
+
+
 def test_overlapping_fortnights_equal_a_brute_force_backtest(spark, workspace):
     rows = history("north", "2024-06-20", 1100) + history("south", "2024-07-20", 200, seed=1)
     frames = History(frame(spark, "hourly_snapshot", rows[:400] + rows[460:]))

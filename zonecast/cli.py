@@ -162,6 +162,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "backtest-boosted": evaluation.backtest_boosted,
     "backtest-windows": evaluation.backtest_windows,
     "backtest-stress": evaluation.backtest_stress,
+    "refit-windows": evaluation.refit_windows,
+    "refit-stress": evaluation.refit_stress,
     "compare-backtests": evaluation.compare_backtests,
     "archive-backtests": archive.archive_backtests,
     "extend-archive": archive.extend_archive,

@@ -63,6 +63,11 @@ def plus_hours(ts: str, hours: int) -> str:
     return f"timestamp_micros(unix_micros({ts}) + {hours * HOUR_MICROS}L)"
 
 
+def plus_micros(ts: str, micros: int) -> str:
+    """``ts`` moved by microseconds, the finest step of a timestamp."""
+    return f"timestamp_micros(unix_micros({ts}) + {micros}L)"
+
+
 def hours_between(earlier: str, later: str) -> str:
     """Elapsed time in fractional hours."""
     return f"((unix_micros({later}) - unix_micros({earlier})) / {HOUR_MICROS}L)"

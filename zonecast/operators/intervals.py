@@ -1,8 +1,8 @@
-"""Sums over arbitrary time intervals, by equi-joins on day bins instead of a range join.
+"""Joins with arbitrary time intervals and sums over them, by equi-joins on day bins instead of a range join.
 
-The days inside an interval come from one total per series and day; only its first and last day are
-joined row by row. So the work grows with the days that intervals cover, not with their rows, and a
-long series is spread over its days.
+A long series is thus spread over its days. For sums, the days inside an interval come from one total per
+series and day; only its first and last day are joined row by row. So that work grows with the days that
+intervals cover, not with their rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,23 @@ from zonecast.functions.clock import day_number
 from zonecast.functions.expressions import aggregate, derive, project
 
 
+def interval_join(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Pair each row with every interval of its series that holds its ``ts``, from ``start`` through ``end``.
+
+    Intervals may overlap, repeat and have any length; a null key, time or bound matches nothing. A row
+    meets only the intervals that touch its day. ``rows`` is read twice and should be stored.
+    """
+    dated = derive(rows, _day=day_number("ts"))
+    ranges = aggregate(dated.dropna(subset="ts"), keys, _first="min(_day)", _last="max(_day)")
+    cut = derive(
+        intervals.where(f"{start} <= {end}").join(ranges, list(keys)),
+        _first=f"greatest(_first, {day_number(start)})",
+        _last=f"least(_last, {day_number(end)})",
+    )
+    days = project(cut.where("_first <= _last"), *intervals.columns, _day="explode(sequence(_first, _last))")
+    return dated.join(days, [*keys, "_day"]).where(f"ts BETWEEN {start} AND {end}").drop("_day")
+
+
 def sums_per_interval(
     rows: DataFrame, intervals: DataFrame, keys: Sequence[str], start: str, end: str, /, **amounts: str
 ) -> DataFrame:

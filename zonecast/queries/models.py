@@ -97,6 +97,11 @@ def stress_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest_stress(Workspace.scratch(spark), read_history(spark, data_dir))
 
 
+def stress_ridge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of a ridge model of demand, refitted before each spike episode and fortnight, and the naive ones."""
+    return evaluation.refit_stress(Workspace.scratch(spark), read_history(spark, data_dir))
+
+
 def backtest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's monthly backtest windows, with a partial last month marked."""
     return backtests.zone_windows(read_history(spark, data_dir).demand_model)

@@ -49,7 +49,7 @@ SELECT zone_id, test_start, test_end, train_end, count(*) FILTER (ts < test_star
     count(*) FILTER (date_trunc('month', ts) = test_start) AS test_rows, max(ts) >= test_end AS full_month
 FROM windows JOIN demand_model USING (zone_id) GROUP BY zone_id, test_start, test_end, train_end"""
 
-STRESS_WINDOW_BACKTEST = f"""WITH {FRAMES}, spikes AS (
+_STRESS_WINDOWS = f"""spikes AS (
     SELECT zone_id, ts, coalesce(ts > lag(ts) OVER series + INTERVAL 1 HOUR, true) AS opens
     FROM hours JOIN ({INSIGHT_THRESHOLDS}) USING (zone_id) WHERE price_per_mwh > price_p99 {BY_ZONE}
 ), windows AS (
@@ -61,7 +61,9 @@ STRESS_WINDOW_BACKTEST = f"""WITH {FRAMES}, spikes AS (
         SELECT zone_id, unnest(generate_series(TIMESTAMP '2024-07-01', max(ts), INTERVAL 168 HOUR)) AS test_start
         FROM hours GROUP BY zone_id
     )
-)
+)"""
+
+STRESS_WINDOW_BACKTEST = f"""WITH {FRAMES}, {_STRESS_WINDOWS}
 SELECT w.*, count(*) AS test_rows, count(demand_error) AS eval_rows, avg(abs(demand_error)) AS demand_mae,
     sqrt(avg(pow(demand_error, 2))) AS demand_rmse, count(price_error) AS price_rows,
     avg(abs(price_error)) AS price_mae, sqrt(avg(pow(price_error, 2))) AS price_rmse
@@ -72,6 +74,15 @@ FROM windows w JOIN (
 ) r ON r.zone_id = w.zone_id AND ts BETWEEN test_start AND test_end
 GROUP BY ALL"""
 
+STRESS_RIDGE_BACKTEST_FIGURES = f"""WITH {FRAMES}, {_STRESS_WINDOWS}
+SELECT zone_id, window_kind, test_start, test_end, cutoff, count(*) FILTER (ts < cutoff) AS train_rows,
+    count(*) FILTER (tested) AS test_rows, avg(abs(error)) AS naive_mae, sqrt(avg(error * error)) AS naive_rmse
+FROM (
+    SELECT *, test_start - INTERVAL 24 HOUR AS cutoff, ts BETWEEN test_start AND test_end AS tested,
+        CASE WHEN tested THEN demand_mw - target_demand_mw_t_plus_24h END AS error
+    FROM windows JOIN demand_model USING (zone_id)
+) GROUP BY zone_id, window_kind, test_start, test_end, cutoff HAVING train_rows > 0 AND test_rows > 0"""
+
 GAP_TOLERANT_PRICE_MODEL_FIGURES = f"""WITH {FRAMES}, {SPLIT_PRICE_ROWS}
 SELECT zone_id, ts, split_name, target_price_per_mwh_t_plus_1 AS y_true, price_per_mwh AS pred_persistence,
     list_sort(list_distinct([{each("CASE WHEN {0} IS NULL THEN '{0}' END", PRICE_FEATURES)}])) AS filled_features
