@@ -2,8 +2,9 @@
 
 import hashlib
 import heapq
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -104,3 +105,62 @@ def pivotal_outcomes(sizes, rate):
     for masses, _, chance in branches:
         outcomes[tuple(int(2 * mass >= size) for mass, size in zip(masses, sizes))] += chance
     return {outcome: chance for outcome, chance in outcomes.items() if chance}
+
+
+def path_templates(pages, min_support=3, z=1.96, strength=2.0):
+    """Each (host, path, unwanted) page's template and purity, by recursion over lists of pages instead of counts."""
+
+    def tally(labels):
+        known = [label for label in labels if label is not None]
+        return len(known), sum(known)
+
+    def sides(members, below=()):
+        """How each member's rate at a node compares with that of the others which have labels there."""
+        there = {
+            name: tally(label for _, rest, label in rows if (*rest, None)[: len(below)] == below)
+            for name, rows in members.items()
+        }
+        total, bad = map(sum, zip(*there.values()))
+        found = dict.fromkeys(members, 0)
+        for name, (n, k) in there.items():
+            if 0 < n < total:
+                gap, rate = k / n - (bad - k) / (total - n), bad / total
+                if abs(gap) > z * math.sqrt(rate * (1 - rate) * (1 / n + 1 / (total - n))):
+                    found[name] = math.copysign(1, gap)
+        return found
+
+    def alike(members):
+        side = sides(members)
+        if len(set(side.values())) > 1:
+            parts = ({name: members[name] for name in members if side[name] == one} for one in set(side.values()))
+            return [group for part in parts for group in alike(part)]
+        nodes = {(*rest, None)[:n] for rows in members.values() for _, rest, _ in rows for n in range(len(rest) + 2)}
+        while members and (odd := {name for node in nodes for name, off in sides(members, node).items() if off}):
+            members = {name: rows for name, rows in members.items() if name not in odd}
+        return [sorted(members)] if len(members) > 1 else []
+
+    def descend(rows, template, prior):
+        children = defaultdict(list)
+        for number, rest, label in rows:
+            children[rest[0] if rest else None].append((number, rest[1:], label))
+        labelled = {name: own for name, own in children.items() if name and any(row[2] is not None for row in own)}
+        for group in alike(labelled) if labelled else []:
+            name = "|".join(group) if len(group) <= 8 else f"{group[0]}|?{len(group) - 1} more"
+            children[f"(?:{name})"] = [row for member in group for row in children.pop(member)]
+        total, bad = tally(row[2] for row in rows)
+        for name, own in children.items():
+            n, k = tally(row[2] for row in own)
+            relatives = (bad - k + strength * prior) / (total - n + strength)
+            if name is None:
+                yield from ((row[0], template or "/", (k + strength * relatives) / (n + strength)) for row in own)
+            else:
+                yield from descend(own, f"{template}/{name}", relatives)
+
+    split = [(host, re.findall("[^/]+", re.sub("[0-9]+", "{n}", path)), label) for host, path, label in pages]
+    support = Counter((host, *step) for host, parts, _ in split for step in enumerate(parts))
+    hosts = defaultdict(list)
+    for number, (host, parts, label) in enumerate(split):
+        kept = (part if part == "{n}" or support[host, i, part] >= min_support else "*" for i, part in enumerate(parts))
+        hosts[host].append((number, tuple(kept), label))
+    total, bad = tally(label for *_, label in pages)
+    return sorted(row for rows in hosts.values() for row in descend(rows, "", bad / (total + strength)))

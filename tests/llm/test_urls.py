@@ -7,6 +7,7 @@ from dataclasses import astuple
 import pytest
 
 from tests.helpers import frame, records, tuples
+from tests.llm import plain
 from tests.llm.samples import prose, with_clashing_columns
 from zonecast.errors import DataQualityError
 from zonecast.llm.templates import grow, merge_similar, rate_templates
@@ -146,6 +147,29 @@ def test_a_host_too_large_for_one_task_gets_the_same_templates(spark, setting):
     assert tuples(filter_urls(pages), *columns) == whole and len(whole) == len(rows) + 1
 
 
+@pytest.mark.parametrize("task_rows", [200_000, 60])
+def test_templates_equal_a_plain_recursion_over_the_pages(spark, setting, task_rows):
+    draw, pages = random.Random(5), []
+    for host, sections in {"hot.test": 40, "calm.test": 6, "tiny.test": 1}.items():
+        for section in range(sections):
+            name, rates = prose(section, 3).replace(" ", ""), draw.choice([(0.05, 0.05), (0.9, 0.9), (1, 0), (0, 1)])
+            for tail, rate in zip(("/x", "/y/p{}", "/{}/", ""), (*rates, *rates)):
+                for n in range(draw.randrange(10)):
+                    path = f"/{name}{tail.format(n)}" + draw.choice([""] * 9 + ["/" + "z" * draw.randrange(1, 60)])
+                    pages.append((host, path, None if draw.random() < 0.2 else draw.random() < rate))
+    pages += [("hot.test", "", True), ("unlabelled.test", "/a", None)]
+    rows = [(n, f"http://{host}{path}", label) for n, (host, path, label) in enumerate(pages)]
+
+    setting(MAX_GROUP_ROWS, task_rows)
+    judged = tuples(filter_urls(frame(spark, PAGES, rows)), "page_id", "template", "purity", "verdict")
+    assert judged == [
+        (n, template, pytest.approx(purity), "block" if purity >= 0.7 else "allow")
+        for n, template, purity in plain.path_templates(pages)
+    ]
+    assert all(any(mark in template for _, template, *_ in judged) for mark in ("*", "{n}", "|"))
+    assert {verdict for n, *_, verdict in judged if pages[n][0] == "hot.test"} == {"allow", "block"}
+
+
 def test_branches_with_equal_totals_stay_apart_if_they_differ_below():
     leaves = [("a/x", 50, 50), ("a/y", 50, 0), ("b/x", 50, 0), ("b/y", 50, 50), ("c/x", 0, 0), ("", 2, 1)]
     rated = {row["template"]: row["purity"] for row in rate_templates(merge_similar(grow(leaves), 1.96), 0.5, 2.0)}
