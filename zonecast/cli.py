@@ -19,6 +19,7 @@ from zonecast.errors import MissingInput, ZonecastError
 from zonecast.functions.clock import as_utc
 from zonecast.jobs import (
     archive,
+    boosters,
     dashboard,
     evaluation,
     exchange,
@@ -79,7 +80,13 @@ def _windows(spark: SparkSession, windows_path: str) -> DataFrame:
     return spark.read.parquet(windows_path)
 
 
-def _saved_models(workspace: Workspace, tables: Tables, trained: bool = False) -> DataFrame:
+def _saved_models(
+    workspace: Workspace, tables: Tables, trained: bool = False, imported_boosters: bool = False
+) -> DataFrame:
+    if trained and imported_boosters:
+        raise ValueError("choose either the trained or the imported models")
+    if imported_boosters:
+        return boosters.imported_models(workspace)
     return training.trained_models(workspace) if trained else tables["saved_models"]
 
 
@@ -173,6 +180,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "train-pooled-ridge": training.train_pooled_ridge,
     "train-gap-tolerant-price": training.train_gap_tolerant_price,
     "validation-curves": training.report_validation_curves,
+    "export-boosters": boosters.export_boosters,
+    "import-boosters": boosters.import_boosters,
+    "audit-boosters": boosters.audit_boosters,
     "select-demand-models": selection.select_demand_models,
     "refit-candidate": selection.refit_candidate,
     "choose-demand-models": selection.choose_demand_models,

@@ -22,8 +22,8 @@ def score(
     """For each row that has a model: the series key, the ``keep`` columns of row or model, and ``y_pred``.
 
     A prediction is ``base_score`` plus the leaf reached in each tree through ``best_iteration``.
-    Features are looked up by name. A null feature goes right at a split, or with ``complete_only``
-    leaves the row out.
+    Features are looked up by name. A null feature goes right at a split unless that is marked
+    ``missing_left``, or with ``complete_only`` leaves the row out.
 
     Rows and model meet as the two sides of a group, so the trees are never copied onto each row.
     """

@@ -184,6 +184,10 @@ def sum_of_leaves(trees: pa.ListArray, values: np.ndarray) -> np.ndarray:
         nodes.field(name).cast(pa.float64()).to_numpy(zero_copy_only=False)
         for name in ("feature_index", "threshold", "left_child", "right_child", "leaf_value")
     )
+    if nodes.type.get_field_index("missing_left") >= 0:
+        # Such splits of an imported model test a copy of their feature, in which a missing value is the lowest.
+        feature = feature + len(values) * nodes.field("missing_left").to_numpy(zero_copy_only=False)
+        values = np.concatenate([values, np.where(np.isnan(values), -np.inf, values)])
     is_split = ~np.isnan(feature)
     # A leaf is its own child, so that all rows can take the same number of steps.
     children = np.where(is_split, np.repeat(roots, sizes) + [right, left], np.arange(len(nodes)))

@@ -164,8 +164,11 @@ current_models AS (
 )"""
 
 
-def scored(rows: str, target: str, features: tuple[str, ...]) -> str:
-    """A subquery with ``zone_id``, ``ts``, ``model_id`` and ``y_pred``, from walking every tree for every row."""
+def scored(rows: str, target: str, features: tuple[str, ...], precision: str = "DOUBLE") -> str:
+    """A subquery with ``zone_id``, ``ts``, ``model_id`` and ``y_pred``, from walking every tree for every row.
+
+    Features and the model's numbers are first rounded to the type ``precision``.
+    """
     return f"""(
     WITH RECURSIVE feature_values AS (
         UNPIVOT (SELECT zone_id, ts, {each("CAST({0} AS DOUBLE) AS {0}", features)} FROM {rows})
@@ -179,12 +182,13 @@ def scored(rows: str, target: str, features: tuple[str, ...]) -> str:
         SELECT zone_id, ts, model_id, tree_no, node_no FROM accepted JOIN nodes USING (model_id)
         WHERE node_no = 0 AND tree_no <= last_tree
         UNION ALL
-        SELECT zone_id, ts, model_id, tree_no, IF(feature_value < threshold, left_child, right_child)
+        SELECT zone_id, ts, model_id, tree_no,
+            IF(feature_value::{precision} < threshold::{precision}, left_child, right_child)
         FROM walk JOIN nodes USING (model_id, tree_no, node_no) JOIN feature_values USING (zone_id, ts, feature_name)
     )
-    SELECT zone_id, ts, model_id, base_score + coalesce(leaves, 0) AS y_pred
+    SELECT zone_id, ts, model_id, base_score::{precision} + coalesce(leaves, 0) AS y_pred
     FROM accepted LEFT JOIN (
-        SELECT zone_id, ts, sum(leaf_value ORDER BY tree_no) AS leaves
+        SELECT zone_id, ts, sum(leaf_value::{precision} ORDER BY tree_no) AS leaves
         FROM walk JOIN nodes USING (model_id, tree_no, node_no) GROUP BY ALL
     ) USING (zone_id, ts)
 )"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.jobs import evaluation
+from zonecast.jobs import boosters, evaluation
 from zonecast.plans import diagnostics, forecasts
 from zonecast.queries.features import read_history
 from zonecast.sources.tables import read_table
@@ -63,3 +63,9 @@ def inspection_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_features_by_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve features that contribute most to each current model."""
     return forecasts.feature_gains(read_table(spark, data_dir, "saved_models"))
+
+
+def model_exchange_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each current model's predictions over its zone's history change on the way through an XGBoost JSON file."""
+    workspace, models = Workspace.scratch(spark), read_table(spark, data_dir, "saved_models")
+    return boosters.verify_export(workspace, read_history(spark, data_dir), models, (workspace.root / "exports").path)

@@ -5,6 +5,7 @@ from zonecast.queries.common_sql import (
     DEMAND_FEATURES,
     FRAMES,
     PREDICTIONS,
+    PRICE_FEATURES,
     each,
     errors,
     regime,
@@ -103,3 +104,20 @@ TOP_FEATURES_BY_GAIN = f"""WITH {CURRENT_MODELS}, gains AS (
 SELECT zone_id, target_name,
     CAST(row_number() OVER (PARTITION BY model_id ORDER BY gain DESC, feature_name) AS INTEGER) AS gain_rank, gains.*
 FROM gains JOIN current_models USING (model_id) WHERE feature_names IS NOT NULL QUALIFY gain_rank <= 12"""
+
+
+def _in_both_precisions(rows: str, target: str, label: str, features: tuple[str, ...]) -> str:
+    return f"""SELECT zone_id, '{target}' AS target_name, {label} AS y_true, d.y_pred AS exact, f.y_pred AS rounded
+    FROM {rows} JOIN {scored(rows, target, features)} d USING (zone_id, ts)
+    JOIN {scored(rows, target, features, "FLOAT")} f USING (zone_id, ts)"""
+
+
+MODEL_EXCHANGE_AUDIT = f"""WITH {FRAMES}, {CURRENT_MODELS}
+SELECT zone_id, target_name, count(*) AS n_rows,
+    count(*) FILTER (abs(rounded - exact) > 1e-5 * greatest(abs(exact), 1)) AS n_changed,
+    max(abs(rounded - exact)) AS max_change, avg(abs(exact - y_true)) AS current_mae,
+    avg(abs(rounded - y_true)) AS imported_mae
+FROM (
+    {_in_both_precisions("demand_model", "demand_24h", "target_demand_mw_t_plus_24h", DEMAND_FEATURES)}
+    UNION ALL {_in_both_precisions("price_model", "price_1h", "target_price_per_mwh_t_plus_1", PRICE_FEATURES)}
+) GROUP BY ALL"""
