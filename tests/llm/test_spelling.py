@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import assert_same, frame, records, tuples
 from tests.llm import plain
 from tests.llm.samples import corpus, with_clashing_columns
-from zonecast.llm.spelling import Variants, group_variants, letter_runs
+from zonecast.llm.spelling import Variants, correct_spelling, group_variants, letter_runs
 
 
 def occurrences(spark, counts):
@@ -64,6 +64,30 @@ def test_odd_rows_and_an_empty_corpus(odd, nothing):
     assert group_variants(letter_runs(nothing)).isEmpty()
 
 
+def test_texts_are_corrected_in_whole_runs_and_keep_their_case(spark, either_join):
+    pairs = [("colur", "colour"), ("colur", "dolur"), ("colour", "colour"), ("naïv", "naïve"), (None, "x"), ("a", None)]
+    groups = frame(spark, "word string, root string", pairs)
+    rows = [(1, "🙂 Colur, COLUR_colurs a NAïV"), (1, "colour"), (None, "colur"), (None, "colur"), (2, None), (3, "")]
+    corrected = correct_spelling(frame(spark, "doc_id bigint, text string", rows), groups).collect()
+    assert Counter((doc_id, text, *map(tuple, corrections)) for doc_id, text, corrections in corrected) == {
+        (1, "🙂 Colour, COLOUR_colurs a NAïVE", (2, "Colur", "Colour"), (9, "COLUR", "COLOUR"), (24, "NAïV", "NAïVE")): 1,
+        (1, "colour"): 1,
+        (None, "colour", (0, "colur", "colour")): 2,
+        (2, None): 1,
+        (3, ""): 1,
+    }
+
+
+def test_correcting_keeps_odd_rows_and_their_columns(spark, odd, nothing):
+    long_word = "x" * 300_000
+    groups = frame(spark, "word string, root string", [(long_word, "y")])
+    documents = odd.selectExpr("*", "1 AS variants", "1 AS corrected")
+    corrected = correct_spelling(documents.selectExpr("*", "1 AS corrections"), groups).drop("corrections")
+    expected = [row | {"text": row["text"] and row["text"].replace(long_word, "y")} for row in records(documents)]
+    assert_same(corrected, expected)
+    assert correct_spelling(nothing, groups).isEmpty()
+
+
 def test_a_rule_that_would_let_forms_run_in_circles_is_refused():
     with pytest.raises(ValueError):
         Variants(dominance=1)

@@ -6,17 +6,22 @@ Words are counted before anything else, so a word that makes up a third of the c
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonecast.functions.expressions import aggregate, derive, project, record, unfold
 from zonecast.llm.partenum import near_pairs
-from zonecast.llm.staging import Stage, Table, lookup, staging
+from zonecast.llm.staging import ROW_KEY, Stage, Table, keyed, lasting, lookup, screened_lookup, staging
+from zonecast.llm.texts import arrow_schema
 from zonecast.storage.scratch import materialize
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
+_CORRECTED = "struct<text: string, corrections: array<struct<start: int, found: string, replacement: string>>>"
 
 
 @dataclass(frozen=True)
@@ -74,6 +79,51 @@ def group_variants(occurrences: DataFrame, rule: Variants = Variants()) -> DataF
         return materialize(filled.select("word", "form", "root", "n", "n_near", "form_n"))
 
 
+def correct_spelling(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents with every run of letters that is a ``word`` of ``groups`` replaced by its ``root``.
+
+    ``groups`` is the result of :func:`group_variants`, or the part of it that is trusted: a rare but sound word
+    may be grouped as well. A run in capitals, or with a first capital, stays so. The added ``corrections`` list
+    the ``start`` of each in code points of the old text, what was ``found``, and its ``replacement``.
+
+    There is a row per input row, so repeated rows stay and no rows give no rows. Ids may be null or repeat,
+    null and empty texts stay as they are, and texts may have any length. Other columns are kept, except one
+    named corrections. Of a word's several roots the smallest counts. Only texts with a variant reach Python.
+    """
+    with staging(documents.sparkSession) as stage:
+        variants = stage(aggregate(groups.where("root != word"), ["word"], root="min(root)"))
+        used = screened_lookup(letter_runs(project(documents, "text", doc_id=ROW_KEY)), variants, "word")
+        own_variants = f"collect_set({record('word', 'root')})"
+        due = lasting(aggregate(derive(used, row_key="doc_id"), ["row_key"], variants=own_variants))
+    (result,) = arrow_schema(f"result {_CORRECTED}")
+
+    def correct(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), lists.to_pylist())
+        return pa.array([_corrected(text, listed) if listed else None for text, listed in pairs], result.type)
+
+    affected = F.expr("if(variants IS NULL, NULL, make_valid_utf8(document.text))")
+    rows = screened_lookup(keyed(documents), due, "row_key", "left")
+    rows = rows.withColumn("corrected", F.arrow_udf(correct, _CORRECTED)(affected, "variants"))
+    document = F.col("document").withField("text", F.expr("coalesce(corrected.text, document.text)"))
+    listed = document.withField("corrections", F.expr("coalesce(corrected.corrections, array())"))
+    return rows.select(listed.alias("document")).select("document.*")
+
+
+def _corrected(text: str, variants: list[dict]) -> tuple[str, list[tuple]]:
+    roots, corrections = {variant["word"]: variant["root"] for variant in variants}, []
+
+    def respell(run: re.Match) -> str:
+        # The methods of bytes change the case of A to Z only.
+        found = run[0].encode()
+        if (root := roots.get(found.lower().decode())) is None:
+            return run[0]
+        cased = bytes.upper if found.isupper() else bytes.capitalize if found[:1].isupper() else bytes
+        corrections.append((run.start(), run[0], cased(root.encode()).decode()))
+        return corrections[-1][-1]
+
+    return re.sub(f"{_LETTER}+", respell, text), corrections
+
+
 def _roots(forms: Table, stage: Stage) -> DataFrame:
     """Replace each pointer by its target's until none moves. Counts multiply along a chain, so chains are short."""
     pointers = stage(project(forms.rows.where("form IS NOT NULL"), "word", root="form"), moved="count(1)")
