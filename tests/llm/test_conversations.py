@@ -1,5 +1,6 @@
 """Conversation repair against a search over all edit scripts. Every chat here is made up for the tests."""
 
+import hashlib
 import random
 from collections import defaultdict
 from dataclasses import asdict
@@ -9,7 +10,7 @@ import pytest
 from tests.helpers import assert_same, frame, records, tuples
 from tests.llm import plain
 from tests.llm.samples import with_clashing_columns
-from zonecast.llm.conversations import repair_conversations, repair_report
+from zonecast.llm.conversations import repair_conversations, repair_report, repaired_turns
 from zonecast.llm.edit_paths import Costs
 from zonecast.llm.tables import SCHEMAS
 from zonecast.operators.sizing import MAX_GROUP_ROWS
@@ -71,6 +72,22 @@ def test_the_repaired_turns_tell_where_they_came_from(spark):
     assert repaired == {"conv_id": 7, "part": 0, "split": False, "audit": "KKDIKDR", **counts}
 
 
+def test_the_table_of_turns_is_numbered_through_all_parts(spark, setting):
+    setting(MAX_GROUP_ROWS, 4)
+    rows, found = random_rows(4, [40, 30, 5, 1]) + [(99, 1, "user", " ")], defaultdict(dict)
+    turns = repaired_turns(repair_conversations(chats(spark, rows), part_rows=12)).collect()
+    for conv_id, turn, role, text, _ in turns:
+        found[conv_id][turn] = f"{role}:{text}"
+    assert sum(map(len, found.values())) == len(turns)
+    for expected in searched(rows, Costs()):
+        lines = found[expected["conv_id"]]
+        transcript = "\n".join(lines[turn] for turn in range(len(lines)))
+        assert hashlib.sha256(transcript.encode()).hexdigest() == expected["repaired_sha256"]
+    said = {(conv_id, turn, text) for conv_id, turn, _, text in rows}
+    assert all((row.conv_id, row.original_turn, row.text) in said for row in turns if row.text)
+    assert repaired_turns(repair_conversations(chats(spark, []))).isEmpty()
+
+
 def test_very_long_texts_extreme_turns_and_no_rows(spark):
     rows = [(1, -(2**63), "user", "word " * 200_000 + "." + " " * 200_000), (1, 2**63 - 1, "assistant", ". " * 200_000)]
     (expected,) = searched(rows, Costs())

@@ -102,6 +102,27 @@ def repair_report(repaired: DataFrame) -> DataFrame:
     return whole.union(in_order.mapInArrow(join_parts, whole.schema))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as a table to train on: conv_id, turn, role, text, original_turn.
+
+    Turns count from 0 without gaps, also across the parts of a split conversation, which is never gathered.
+    An inserted turn has an empty text and no original turn. A conversation that lost all its rows has none.
+    """
+    own = project(repaired, "part", "split", "turns", chat=record("conv_id"))
+    parts = lasting(own, n_split="count_if(split)")
+    placed = derive(parts.rows.where("NOT split"), first_turn="0L")
+    if parts.figures["n_split"]:
+        split = parts.rows.where("split")
+        with staging(repaired.sparkSession) as stage:
+            sizes = stage(project(split, "chat", "part", n="size(turns)"))
+            totals = derive(running_totals(sizes, ["chat", "part"], stage, through="n"), before="through - n")
+            rebased = lookup(totals, stage(aggregate(totals, ["chat"], base="min(before)")), "chat")
+            firsts = materialize(project(rebased, "chat", "part", first_turn="before - base"))
+        placed = placed.unionByName(split.join(firsts, ["chat", "part"]))
+    turns = placed.selectExpr("chat.conv_id", "first_turn", "posexplode(turns) AS (place, said)")
+    return project(turns, "conv_id", "first_turn + place AS turn", "said.role", "said.text", original_turn="said.turn")
+
+
 def _in_one_part(rows: DataFrame) -> DataFrame:
     said_before = "row_number() OVER (PARTITION BY chat, role, text ORDER BY turn) > 1"
     parts = _gathered(derive(rows.repartition("chat"), part="0L", said_before=said_before))
