@@ -15,7 +15,7 @@ from tests.helpers import frame, tuples
 from tests.llm.samples import ODD_ROWS, prose
 from zonecast.llm import merges
 from zonecast.llm.piece_model import PieceModel
-from zonecast.llm.pieces import decode_ids, encode_texts, round_trip
+from zonecast.llm.pieces import decode_ids, encode_texts, encode_with_spans, round_trip
 from zonecast.llm.ragged import Ragged, offsets_of
 from zonecast.llm.tables import tokenizer_file
 
@@ -106,3 +106,20 @@ def test_null_ids_are_skipped_and_unknown_ones_fail(spark, model, nothing):
     assert decode_ids(encode_texts(nothing, model), model).isEmpty()
     with pytest.raises(Exception, match="ids must be from 0 to 31999"):
         decode_ids(frame(spark, schema, [(1, [32000])]), model).collect()
+
+
+@given(TEXTS)
+@settings(deadline=None, database=None, max_examples=300)
+def test_any_text_gets_the_spans_of_the_library(model, library, texts):
+    starts, ends = model.spans(model.encode(pa.array(texts, pa.string())))
+    found = [list(zip(first.tolist(), last.tolist())) for first, last in zip(starts, ends)]
+    assert found == [library.encode_as_offset_mapping(text)["offsets"] for text in texts]
+
+
+def test_spans_cover_odd_rows_without_gaps(model, odd, nothing):
+    rows = encode_with_spans(odd, model, ["text AS original"]).toArrow().to_pylist()
+    assert len(rows) == len(ODD_ROWS)
+    for row in rows:
+        assert [*row["starts"], len(row["original"] or "")] == [0, *row["ends"]]
+        assert len(row["ids"]) == len(row["ends"])
+    assert encode_with_spans(nothing, model).isEmpty()

@@ -110,6 +110,19 @@ class PieceModel:
         offsets = stretches.offsets[np.searchsorted(breaks, shown.offsets)].astype(np.int32)
         return pa.StringArray.from_buffers(len(ids), pa.py_buffer(offsets), pa.py_buffer(stretches.values))
 
+    def spans(self, ids: Ragged) -> tuple[Ragged, Ragged]:
+        """For the result of :meth:`encode`, where each id starts and ends in its text, in code points.
+
+        A character that is spelled in bytes belongs to the last of them, so the others span nothing.
+        """
+        firsts, shown = ids.offsets[:-1][ids.lengths > 0], ids.values.copy()
+        shown[firsts] += len(self._types)
+        spelled = utf8(self._surfaces.take(shown))
+        ends_character = np.append(spelled.values & 0xC0 != 0x80, True)[1:]
+        borders = np.append(0, np.cumsum(ends_character))[spelled.offsets]
+        origins = np.repeat(borders[ids.offsets[:-1]], ids.lengths)
+        return Ragged(borders[:-1] - origins, ids.offsets), Ragged(borders[1:] - origins, ids.offsets)
+
     def _marked(self, texts: Ragged) -> Ragged:
         prefixed = (texts.lengths > 0) & self.dummy_prefix
         values = np.insert(texts.values, texts.offsets[:-1][prefixed], ord(" "))

@@ -34,6 +34,21 @@ def encode_texts(documents: DataFrame, model: PieceModel, carried: Sequence[str]
     return map_texts(documents, carried, encode, "ids array<int>", _ENCODING_BYTES)
 
 
+def encode_with_spans(documents: DataFrame, model: PieceModel, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``ids`` of :func:`encode_texts`, and the code points of the text at which each ``starts`` and ``ends``.
+
+    The spans follow each other without gaps, so a marked passage can be turned into a mask over the ids.
+    Of the ids that spell one character in bytes, the last spans it and the others nothing.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def encode(texts: pa.StringArray) -> dict:
+        ids = shared.value.encode(texts)
+        return dict(zip(("ids", "starts", "ends"), map(_lists, (ids, *shared.value.spans(ids)))))
+
+    return map_texts(documents, carried, encode, "ids array<int>, starts array<int>, ends array<int>", _ENCODING_BYTES)
+
+
 def decode_ids(encoded: DataFrame, model: PieceModel, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``text`` of every list of ``ids``, which need not come from :func:`encode_texts`.
 
