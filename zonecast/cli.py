@@ -204,6 +204,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "forecast-accuracy": reviews.report_forecast_accuracy,
     "newest-bundles": dashboard.report_newest_bundles,
     "dashboard": dashboard.report_zone_figures,
+    "dashboard-history": dashboard.report_daily_figures,
+    "question-contexts": dashboard.report_question_contexts,
     "stream-feeds": feed_upserts.upsert_feeds,
     "stream-hourly-prices": hourly_prices.roll_up_prices,
     "stream-readings": readings.deduplicate_readings,

@@ -1,36 +1,79 @@
-"""Refreshing what a dashboard shows, from a folder of bundle files or from the workspace's own runs.
+"""What a dashboard shows or once showed, from a folder of bundle files or from the workspace's own runs.
 
-Either way only the newest bundles are opened, so a refresh does not slow down as old ones pile up.
+Either way only the bundles that a report is about are opened, so it does not slow down as old ones pile up.
 """
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
 
-from zonecast.plans import dashboard
-from zonecast.sources.bundles import BUNDLE_PATTERN, read_newest_bundles, require_bundles
+from zonecast.plans import bundle_history, dashboard
+from zonecast.sources.bundles import BUNDLE_PATTERN, BundleFolder, BundleSource, read_newest_bundles, require_bundles
+from zonecast.sources.tables import Tables
 from zonecast.storage.bundle_store import BundleStore
+from zonecast.storage.scratch import staged
 from zonecast.storage.workspace import Workspace
 
 
 def report_newest_bundles(
-    workspace: Workspace, folder: str | None = None, pattern: str = BUNDLE_PATTERN, zone_id: str | None = None
+    workspace: Workspace,
+    folder: str | None = None,
+    pattern: str = BUNDLE_PATTERN,
+    zone_id: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Report the newest bundle of one or every zone, and the times that it speaks about."""
-    newest = _newest_bundles(workspace, folder, pattern, zone_id)
-    return workspace.report("newest_bundles", dashboard.newest_bundle_times(newest)).rows
+    """Report the newest bundle of one or every zone, now or at a past moment, and the times that it speaks about."""
+    newest = _newest_bundles(workspace, folder, pattern, zone_id, as_of)
+    name = "newest_bundles_as_of" if as_of else "newest_bundles"
+    return workspace.report(name, dashboard.newest_bundle_times(newest)).rows
 
 
 def report_zone_figures(
-    workspace: Workspace, folder: str | None = None, pattern: str = BUNDLE_PATTERN, zone_id: str | None = None
+    workspace: Workspace,
+    folder: str | None = None,
+    pattern: str = BUNDLE_PATTERN,
+    zone_id: str | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Report the dashboard's figures from the newest bundle of one or every zone, now or at a past moment."""
+    newest = _newest_bundles(workspace, folder, pattern, zone_id, as_of)
+    return workspace.report("dashboard_as_of" if as_of else "dashboard", dashboard.zone_figures(newest)).rows
+
+
+def report_daily_figures(
+    workspace: Workspace,
+    folder: str | None = None,
+    pattern: str = BUNDLE_PATTERN,
+    zone_id: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Report the dashboard's figures as they stood at the end of each day with a bundle, and how they moved."""
+    days = bundle_history.daily_figures(_source(workspace, folder, pattern), first_day, last_day, zone_id)
+    return workspace.report("dashboard_history", days, "parquet").rows
+
+
+def report_question_contexts(
+    workspace: Workspace, tables: Tables, folder: str | None = None, pattern: str = BUNDLE_PATTERN
 ) -> DataFrame:
-    """Report the dashboard's figures from the newest bundle of one or every zone."""
-    newest = _newest_bundles(workspace, folder, pattern, zone_id)
-    return workspace.report("dashboard", dashboard.zone_figures(newest)).rows
+    """Attach to each question the parts that it calls for, from the bundle that was current when it was asked."""
+    with staged(bundle_history.asked_about(_source(workspace, folder, pattern), tables["questions"])) as (files, _):
+        contexts = dashboard.question_contexts(tables["questions"], files)
+        return workspace.report("question_contexts", contexts, "parquet").rows
+
 
+def _source(workspace: Workspace, folder: str | None, pattern: str) -> BundleSource:
+    return BundleStore(workspace) if folder is None else BundleFolder(workspace.spark, folder, pattern)
 
-def _newest_bundles(workspace: Workspace, folder: str | None, pattern: str, zone_id: str | None) -> DataFrame:
+
+def _newest_bundles(
+    workspace: Workspace, folder: str | None, pattern: str, zone_id: str | None, as_of: datetime | None
+) -> DataFrame:
     """Fails if the folder is absent or there is no bundle."""
+    if as_of is not None:
+        return require_bundles(bundle_history.current_at(_source(workspace, folder, pattern), as_of, zone_id))
     if folder is None:
         return require_bundles(BundleStore(workspace).newest(zone_id))
     return require_bundles(read_newest_bundles(workspace.spark, folder, pattern, zone_id))

@@ -66,8 +66,9 @@ FROM newest"""
 BUNDLE_DEMAND_POINTS = f"WITH {_BUNDLES} SELECT * FROM points"
 HEADLINE_RECOMMENDATION = f"WITH {_BUNDLES} SELECT * FROM headlines"
 
-DECISION_VIEW = f"""WITH {_BUNDLES}
-SELECT zone_id, file_name, {_time_at("generated_at_utc")} AS last_updated,
+
+def _figures(chosen: str) -> str:
+    return f"""SELECT zone_id, file_name, {_time_at("generated_at_utc")} AS last_updated,
     {_time_at("as_of.price_forecast_ts_utc")} AS price_forecast_ts, {number("price")} / 1000 AS price_per_kwh,
     peak_demand_mw, avg_demand_mw,
     CASE WHEN json_type(doc, '$.insights.demand.peak_hours') = 'ARRAY'
@@ -78,13 +79,26 @@ FROM (
         WHEN 'ARRAY' THEN doc ->> '$.forecasts.price_1h[0].yhat_price_per_mwh'
         WHEN 'OBJECT' THEN doc ->> '$.forecasts.price_1h.yhat_price_per_mwh'
         ELSE doc ->> '$.forecasts.price_1h' END AS price
-    FROM newest
+    FROM {chosen}
 )
 LEFT JOIN (
     SELECT zone_id, file_name, max(demand) AS peak_demand_mw, avg(demand) AS avg_demand_mw FROM points GROUP BY ALL
 ) USING (zone_id, file_name)
 LEFT JOIN headlines USING (zone_id, file_name)"""
 
+
+DECISION_VIEW = f"WITH {_BUNDLES} {_figures('newest')}"
+
+DAILY_DECISION_VIEW = f"""WITH {_BUNDLES}, closing AS (
+    SELECT *, CAST(modified_at AS DATE) AS day FROM files
+    QUALIFY row_number() OVER (PARTITION BY zone_id, day ORDER BY modified_at DESC, file_name DESC) = 1
+)
+SELECT *, lag(day) OVER days AS previous_day, price_per_kwh - lag(price_per_kwh) OVER days AS price_change_per_kwh,
+    peak_demand_mw - lag(peak_demand_mw) OVER days AS peak_change_mw,
+    CASE WHEN previous_day IS NOT NULL THEN headline IS DISTINCT FROM lag(headline) OVER days END AS headline_changed
+FROM ({_figures("closing")}) JOIN (SELECT zone_id, file_name, day FROM closing) USING (zone_id, file_name)
+WINDOW days AS (PARTITION BY zone_id ORDER BY day)"""
+
 QUESTION_CONTEXT_FIGURES = f"""WITH {_BUNDLES}
 SELECT question_id, coalesce(regexp_matches(lower(question), 'price|spike'), false) AS wants_price,
     coalesce(regexp_matches(lower(question), 'demand'), false) AS wants_demand, file_name,
