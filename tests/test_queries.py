@@ -64,6 +64,7 @@ def test_query_equals_its_sql(spark, odd_dir, name):
         "fraction_splits",
         "inspection_slices",
         "location_price_regimes",
+        "model_exchange_audit",
         "price_error_diagnostics",
         "price_signal_history",
         "regional_load_report",
