@@ -69,8 +69,9 @@ def test_texts_are_corrected_in_whole_runs_and_keep_their_case(spark, either_joi
     groups = frame(spark, "word string, root string", pairs)
     rows = [(1, "🙂 Colur, COLUR_colurs a NAïV"), (1, "colour"), (None, "colur"), (None, "colur"), (2, None), (3, "")]
     corrected = correct_spelling(frame(spark, "doc_id bigint, text string", rows), groups).collect()
+    in_three_cases = (2, "Colur", "Colour"), (9, "COLUR", "COLOUR"), (24, "NAïV", "NAïVE")
     assert Counter((doc_id, text, *map(tuple, corrections)) for doc_id, text, corrections in corrected) == {
-        (1, "🙂 Colour, COLOUR_colurs a NAïVE", (2, "Colur", "Colour"), (9, "COLUR", "COLOUR"), (24, "NAïV", "NAïVE")): 1,
+        (1, "🙂 Colour, COLOUR_colurs a NAïVE", *in_three_cases): 1,
         (1, "colour"): 1,
         (None, "colour", (0, "colur", "colour")): 2,
         (2, None): 1,
