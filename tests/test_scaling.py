@@ -1,9 +1,15 @@
 """Large panels take more tasks and fewer passes, and give the same rows."""
 
+import re
+
 import numpy as np
 import pytest
 
+from tests.helpers import assert_same, plan_of, run_sql, write_tables
+from tests.samples import history
 from zonecast.operators import trees
+from zonecast.operators.sizing import TASK_ROWS
+from zonecast.queries import features, features_sql
 
 
 @pytest.mark.parametrize(("depth", "in_bytes"), [(1, True), (6, True), (9, False)])
@@ -19,3 +25,17 @@ def test_rows_descend_shallow_trees_as_bytes_and_reach_the_saved_leaves(depth, i
     nodes = tree.route(codes)
     assert (nodes.itemsize == 1) == in_bytes and nodes.max() >= 2 ** (depth - 1)
     assert np.array_equal(trees.sum_of_leaves(trees.stored_trees([tree], edges), values), tree.leaves[nodes])
+
+
+def steps(rows, operator):
+    return len(re.findall(rf"^\(\d+\) {operator}\b", plan_of(rows), re.MULTILINE))
+
+
+def test_the_tasks_of_a_panel_grow_with_its_rows_and_share_one_shuffle(spark, setting, tmp_path):
+    rows = [row for zone in range(40) for row in history(f"zone {zone}", "2025-01-01", 30, seed=zone)]
+    data_dir = write_tables(tmp_path, hourly_snapshot=rows + rows[:30])
+    setting(TASK_ROWS, 60)
+    days = features.daily_rollup(spark, data_dir)
+    assert days.rdd.getNumPartitions() >= len(rows) / 60
+    assert_same(days, run_sql(data_dir, features_sql.DAILY_ROLLUP))
+    assert steps(features.read_history(spark, data_dir).price_model, "Exchange") == 1

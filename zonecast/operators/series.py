@@ -3,7 +3,8 @@
 A panel is measured once. Series that fit one task are partitioned by their key, so that a whole
 chain of windows shares a single shuffle and sort. Longer ones are cut into blocks of whole days.
 Each block also gets copies of the neighbouring days that its windows reach into, and drops them
-afterwards, so both ways give the same rows.
+afterwards, so both ways give the same rows. The number of tasks follows the number of rows, so a
+task's memory does not grow with the panel.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from zonecast.functions.clock import day_number
 from zonecast.functions.expressions import aggregate, derive, project
-from zonecast.operators.sizing import max_group_rows, oversized_groups, shuffle_partitions
+from zonecast.operators.sizing import max_group_rows, shuffle_partitions, tasks_for
 from zonecast.operators.windows import Step, lag
 from zonecast.storage.scratch import materialize
 
@@ -28,24 +29,35 @@ _BLOCKS_PER_TASK = 8
 
 @dataclass(frozen=True)
 class Series:
-    """The key of a panel ordered by ``ts``, and the condition that selects its too long series, if any."""
+    """The key of a panel ordered by ``ts``, and the condition that selects its too long series, if any.
+
+    ``tasks`` is set for a panel that needs more tasks than the session would give it.
+    """
 
     keys: tuple[str, ...] = ZONE
     too_long: str | None = None
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ZONE) -> Series:
         """Measure ``rows``. The result also holds for every frame made from them without adding rows."""
-        return cls.listing(oversized_groups(rows, keys, max_group_rows(rows.sparkSession)), keys)
+        return cls.of_sizes(aggregate(rows, keys, n_rows="count(*)"), keys)
+
+    @classmethod
+    def of_sizes(cls, sizes: DataFrame, keys: Sequence[str] = ZONE) -> Series:
+        """The layout of a panel whose ``n_rows`` per series are known."""
+        spark = sizes.sparkSession
+        marked = derive(sizes, _long=f"IF(n_rows > {max_group_rows(spark)}, {_fingerprint(keys)}, NULL)")
+        # All short series add up to one row, which sorts first.
+        totals = aggregate(marked, ["_long"], n_rows="sum(n_rows)").orderBy("_long").take(MAX_LISTED_SERIES + 2)
+        too_long = _among(keys, [long for long, _ in totals if long is not None])
+        return cls(tuple(keys), too_long, tasks_for(spark, sum(n_rows for _, n_rows in totals)))
 
     @classmethod
     def listing(cls, long_series: DataFrame, keys: Sequence[str] = ZONE) -> Series:
         """The layout of a panel whose too long series are known."""
-        fingerprint = f"xxhash64({', '.join(keys)})"
-        listed = long_series.selectExpr(fingerprint).take(MAX_LISTED_SERIES + 1)
-        if len(listed) > MAX_LISTED_SERIES:
-            return cls(tuple(keys), "true")
-        return cls(tuple(keys), f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in listed)})" if listed else None)
+        listed = long_series.selectExpr(_fingerprint(keys)).take(MAX_LISTED_SERIES + 1)
+        return cls(tuple(keys), _among(keys, [row[0] for row in listed]))
 
     @classmethod
     def of_distinct(cls, rows: DataFrame, keys: Sequence[str] = ZONE) -> tuple[DataFrame, Series]:
@@ -73,16 +85,25 @@ class Series:
         """Compute rows of long series once, without Catalyst losing sight of which series they are."""
         return materialize(long_rows).where(self.too_long)
 
+    def spread(self, rows: DataFrame, *within: str) -> DataFrame:
+        """Deal a large panel to its ``tasks`` by series and the columns ``within``.
+
+        Spark leaves the shuffle out if the rows lie that way already.
+        """
+        return rows.repartition(self.tasks, *self.keys, *within) if self.tasks else rows
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each series together if all fit a task, so that later steps need no shuffle."""
-        return rows if self.too_long else rows.repartition(*self.keys)
+        if self.too_long:
+            return rows
+        return self.spread(rows) if self.tasks else rows.repartition(*self.keys)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """One row per series and instant, for rows whose repeats are exact copies."""
 
         def by_sorting(short: DataFrame) -> DataFrame:
             # Uses the sort that the windows after it need anyway.
-            ordered = _apply(short, self.keys, [{"_previous": lag("ts")}])
+            ordered = _apply(self.spread(short), self.keys, [{"_previous": lag("ts")}])
             return ordered.where("NOT ts <=> _previous").drop("_previous")
 
         return self.by_length(by_sorting, self._drop_repeats, rows)
@@ -100,7 +121,7 @@ class Series:
             blocks = _apply(self._overlapping_blocks(long, before, after), (*self.keys, "_block"), steps)
             return blocks.where("_block = _home").drop("_block", "_home")
 
-        derived = self.by_length(lambda short: _apply(short, self.keys, steps), in_blocks, rows)
+        derived = self.by_length(lambda short: _apply(self.spread(short), self.keys, steps), in_blocks, rows)
         return derived.drop(*(name for step in steps for name in step if name.startswith("_")))
 
     def numbered(self, rows: DataFrame) -> DataFrame:
@@ -110,7 +131,8 @@ class Series:
         def at_once(short: DataFrame) -> DataFrame:
             everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
             row_no = f"CAST(row_number() OVER ({series} ORDER BY ts) AS BIGINT)"
-            return derive(short, row_no=row_no, series_rows=f"count(*) OVER ({series} ORDER BY ts {everything})")
+            series_rows = f"count(*) OVER ({series} ORDER BY ts {everything})"
+            return derive(self.spread(short), row_no=row_no, series_rows=series_rows)
 
         def day_by_day(long: DataFrame) -> DataFrame:
             row_no = f"_rows_before + row_number() OVER ({series}, _day ORDER BY ts)"
@@ -123,7 +145,7 @@ class Series:
         return self._overlapping_blocks(long_rows, 0, 0).drop("_home")
 
     def _drop_repeats(self, rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates([*self.keys, "ts"])
+        return self.spread(rows, "ts").dropDuplicates([*self.keys, "ts"])
 
     def _located(self, rows: DataFrame) -> DataFrame:
         """Tell each row where its day lies in its series, from one count per series and day."""
@@ -147,7 +169,17 @@ class Series:
         last = f"(_rows_before + _day_rows + {before} - 1) DIV {size}" if before else home
         copies = project(self._located(rows), *rows.columns, _home=home, _block=f"explode(sequence({first}, {last}))")
         # A stated number keeps adaptive execution from packing the blocks together again by their bytes.
-        return copies.repartition(shuffle_partitions(rows.sparkSession), *self.keys, "_block")
+        return copies.repartition(max(self.tasks or 0, shuffle_partitions(rows.sparkSession)), *self.keys, "_block")
+
+
+def _fingerprint(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _among(keys: Sequence[str], fingerprints: Sequence[int]) -> str | None:
+    if len(fingerprints) > MAX_LISTED_SERIES:
+        return "true"
+    return f"{_fingerprint(keys)} IN ({', '.join(f'{value}L' for value in fingerprints)})" if fingerprints else None
 
 
 def _apply(rows: DataFrame, partition: Sequence[str], steps: Sequence[Step]) -> DataFrame:
