@@ -5,9 +5,10 @@ import re
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same, plan_of, run_sql, write_tables
-from tests.samples import history
-from zonecast.operators import trees
+from tests.helpers import assert_same, at, frame, plan_of, run_sql, tuples, write_tables
+from tests.samples import history, model, stump
+from zonecast.operators import scoring, trees
+from zonecast.operators.series import Series
 from zonecast.operators.sizing import TASK_ROWS
 from zonecast.queries import features, features_sql
 
@@ -39,3 +40,15 @@ def test_the_tasks_of_a_panel_grow_with_its_rows_and_share_one_shuffle(spark, se
     assert days.rdd.getNumPartitions() >= len(rows) / 60
     assert_same(days, run_sql(data_dir, features_sql.DAILY_ROLLUP))
     assert steps(features.read_history(spark, data_dir).price_model, "Exchange") == 1
+
+
+def test_rival_models_score_the_rows_they_share_in_one_pass(spark):
+    hours = [("a", at("2025-01-01", n), *values) for n, values in enumerate([(0.0, 2.0), (2.0, 0.0), (2.0, None)])]
+    rows = frame(spark, "zone_id string, ts timestamp, x double, y double", [*hours, ("b", *hours[0][1:])])
+    first = [model(n, zone_id, "price_1h", ["x"], [stump(0, 1.0, 10.0, 20.0)]) for n, zone_id in enumerate("ab")]
+    second = [model(2, "a", "price_1h", ["y"], [stump(0, 1.0, 30.0, 40.0)])]
+    rivals = {"one": frame(spark, "saved_models", first), "other": frame(spark, "saved_models", second)}
+
+    scored = scoring.score_side_by_side(rows, rivals, Series(), ["x"], complete_only=True)
+    assert steps(scored, "FlatMapCoGroupsInArrow") == 1
+    assert sorted(tuples(scored, "zone_id", "x", "one", "other")) == [("a", 0, 10, 40), ("a", 2, 20, 30)]

@@ -11,7 +11,7 @@ from zonecast.functions.expressions import aggregate, array_of, derive, project,
 from zonecast.functions.numbers import mean_absolute
 from zonecast.functions.parsing import readable_time
 from zonecast.jobs.features import Frames
-from zonecast.operators.scoring import score
+from zonecast.operators.scoring import score_side_by_side
 from zonecast.operators.series import ZONE, Series
 from zonecast.plans.forecasts import accepted_models, current_models
 from zonecast.plans.targets import DEMAND, TARGETS, Target
@@ -100,12 +100,10 @@ def _audit(workspace: Workspace, frames: Frames, saved_models: DataFrame, import
 
 
 def _differences(frame: DataFrame, series: Series, target: Target, current: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows pass through one model after the other, so that no join has to pair their predictions."""
-    kept = ["ts", "y_true", *target.task.features]
-    rows = derive(frame, y_true=target.task.label).select("zone_id", *kept)
-    for name, models in (("y_current", current), ("y_imported", other)):
-        scored = score(rows, accepted_models(models, target), series, kept, complete_only=True)
-        rows, kept = scored.withColumnRenamed("y_pred", name), ["y_true", name]
+    """Both models score the rows in the same pass, so that their predictions are paired without a shuffle."""
+    examples = project(frame, "zone_id", "ts", *target.task.features, y_true=target.task.label)
+    rivals = {"y_current": accepted_models(current, target), "y_imported": accepted_models(other, target)}
+    rows = score_side_by_side(examples, rivals, series, ["y_true"], complete_only=True)
     change = "abs(y_imported - y_current)"
     return aggregate(
         derive(rows, target_name=text(target.name)),

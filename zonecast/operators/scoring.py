@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,12 @@ from zonecast.operators.arrays import matrix
 from zonecast.operators.series import Series
 from zonecast.operators.trees import sum_of_leaves
 
+_MODEL = {
+    "feature_names": "feature_names",
+    "base_score": "base_score",
+    "trees": "slice(trees, 1, greatest(coalesce(best_iteration + 1, array_size(trees)), 0))",
+}
+
 
 def score(
     rows: DataFrame, models: DataFrame, series: Series, keep: Sequence[str], complete_only: bool = False
@@ -27,27 +34,37 @@ def score(
 
     Rows and model meet as the two sides of a group, so the trees are never copied onto each row.
     """
-    from_model = [name for name in keep if name not in rows.columns]
-    models = project(
-        models,
-        "feature_names",
-        "base_score",
-        *from_model,
-        **{key: key for key in series.keys},
-        trees="slice(trees, 1, greatest(coalesce(best_iteration + 1, array_size(trees)), 0))",
-    )
+    return score_side_by_side(rows, {"y_pred": models}, series, keep, complete_only)
+
+
+def score_side_by_side(
+    rows: DataFrame, rivals: Mapping[str, DataFrame], series: Series, keep: Sequence[str], complete_only: bool = False
+) -> DataFrame:
+    """As :func:`score` in one pass for several tables of models, each giving the prediction column of its name.
+
+    A row must have a model in all of them. Columns of a model are kept from the first.
+    """
+    outputs, from_model = list(rivals), [name for name in keep if name not in rows.columns]
+
+    def renamed(output: str) -> DataFrame:
+        parts = {key: key for key in series.keys} | {f"{output}_{part}": sql for part, sql in _MODEL.items()}
+        return project(rivals[output], *(from_model if output == outputs[0] else ()), **parts)
+
+    models = reduce(lambda left, right: left.join(right, list(series.keys)), map(renamed, outputs))
     kept = [*series.keys, *keep]
     fields = [(models if name in from_model else rows).schema[name] for name in kept]
-    schema = StructType([*fields, StructField("y_pred", DoubleType())])
+    schema = StructType([*fields, *(StructField(output, DoubleType()) for output in outputs)])
     arrow_schema = to_arrow_schema(schema)
 
     def apply_model(scored: pa.Table, model: pa.Table) -> pa.Table:
         if not scored.num_rows or not model.num_rows:
             return arrow_schema.empty_table()
+        each = [pa.table({part: model[f"{output}_{part}"] for part in _MODEL}) for output in outputs]
         if complete_only:
-            scored = scored.filter(~np.isnan(matrix(scored, model["feature_names"][0].as_py())).any(axis=0))
+            needed = {name for one in each for name in one["feature_names"][0].as_py()}
+            scored = scored.filter(~np.isnan(matrix(scored, list(needed))).any(axis=0))
         columns = [pa.repeat(model[name][0], scored.num_rows) if name in from_model else scored[name] for name in kept]
-        return pa.table([*columns, predictions(scored, model)], schema=arrow_schema)
+        return pa.table([*columns, *(predictions(scored, one) for one in each)], schema=arrow_schema)
 
     def in_groups(scored: DataFrame, their_models: DataFrame, group: Sequence[str] = series.keys) -> DataFrame:
         return scored.groupBy(*group).cogroup(their_models.groupBy(*group)).applyInArrow(apply_model, schema)
@@ -57,7 +74,7 @@ def score(
         names = project(blocks, **{name: name for name in group}).distinct()
         return in_groups(blocks, their_models.join(names, list(series.keys)), group)
 
-    return series.by_length(in_groups, in_blocks, rows, models)
+    return series.by_length(lambda *sides: in_groups(*map(series.spread, sides)), in_blocks, rows, models)
 
 
 def predictions(rows: pa.Table, model: pa.Table) -> pa.Array:
