@@ -11,6 +11,8 @@ from zonecast.operators import scoring, trees
 from zonecast.operators.series import Series
 from zonecast.operators.sizing import TASK_ROWS
 from zonecast.queries import features, features_sql
+from zonecast.sources import quoted_csv
+from zonecast.storage import scratch
 
 
 @pytest.mark.parametrize(("depth", "in_bytes"), [(1, True), (6, True), (9, False)])
@@ -52,3 +54,17 @@ def test_rival_models_score_the_rows_they_share_in_one_pass(spark):
     scored = scoring.score_side_by_side(rows, rivals, Series(), ["x"], complete_only=True)
     assert steps(scored, "FlatMapCoGroupsInArrow") == 1
     assert sorted(tuples(scored, "zone_id", "x", "one", "other")) == [("a", 0, 10, 40), ("a", 2, 20, 30)]
+
+
+def test_a_csv_import_sorts_no_texts_and_parses_all_numbers_in_one_step(spark, tmp_path):
+    # The unreadable numbers are made up for the test.
+    (tmp_path / "numbers.csv").write_bytes(b'c,b,a\r\n1," 2.5 ",-3e1\r\n\r\n1e999,,4\r\n5d,NaN,6\r\n')
+
+    def store(rows):
+        assert steps(rows, "SortAggregate") == 0
+        return scratch.materialize(rows)
+
+    read = quoted_csv.read_records(spark, tmp_path, "*.csv", "a double, b double, c double", store)
+    assert plan_of(read).count("try_cast(") == 1
+    expected = [(-30, 2.5, 1, None), (4, None, None, "bad_number"), (6, None, None, "bad_number")]
+    assert sorted(tuples(read, "a", "b", "c", "fault")) == expected

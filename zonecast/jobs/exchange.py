@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from zonecast.functions.clock import ISO_FORMAT
+from zonecast.functions.expressions import derive
 from zonecast.parallel import concurrently
 from zonecast.plans.frames import History
 from zonecast.sources import quoted_csv, snapshot_csv
@@ -42,7 +43,8 @@ def import_quoted(
 ) -> Import:
     """Import a folder of CSV files, quoted or not: store the sound records, and quarantine and count the others."""
     with materializing(workspace.spark) as store:
-        records = store(quoted_csv.read_records(workspace.spark, folder, pattern, schema, store))
+        read = quoted_csv.read_records(workspace.spark, folder, pattern, schema, store)
+        records = store(derive(read, **{name: f"IF(fault IS NULL, NULL, {name})" for name in ("file", "raw_text")}))
         accepted, quarantined = concurrently(
             workspace.spark,
             lambda: workspace.save(ACCEPTED, records.where("fault IS NULL").drop("file", "raw_text", "fault")),
