@@ -10,9 +10,11 @@ from tests.samples import history, model, stump
 from zonecast.operators import scoring, trees
 from zonecast.operators.series import Series
 from zonecast.operators.sizing import TASK_ROWS
-from zonecast.queries import features, features_sql
+from zonecast.queries import features, features_sql, streams_sql
 from zonecast.sources import quoted_csv
-from zonecast.storage import scratch
+from zonecast.storage import keyed_table, scratch
+from zonecast.storage.formats import write_rows
+from zonecast.streaming import demand_features
 
 
 @pytest.mark.parametrize(("depth", "in_bytes"), [(1, True), (6, True), (9, False)])
@@ -68,3 +70,28 @@ def test_a_csv_import_sorts_no_texts_and_parses_all_numbers_in_one_step(spark, t
     assert plan_of(read).count("try_cast(") == 1
     expected = [(-30, 2.5, 1, None), (4, None, None, "bad_number"), (6, None, None, "bad_number")]
     assert sorted(tuples(read, "a", "b", "c", "fault")) == expected
+
+
+def writes_of(module, monkeypatch):
+    """The DataFrames that a module writes from now on."""
+    written = []
+
+    def noting(rows, *args, **options):
+        written.append(rows)
+        return write_rows(rows, *args, **options)
+
+    monkeypatch.setattr(module, "write_rows", noting)
+    return written
+
+
+def test_late_hours_replace_their_zone_s_days_without_a_merge_of_features(spark, workspace, monkeypatch, tmp_path):
+    rows = history("a", "2025-01-01", 200) + history("b", "2025-01-01", 200, seed=1)
+    written = writes_of(keyed_table, monkeypatch)
+    for batch in (rows[:20] + rows[21:], rows[19:21]):
+        hours = frame(spark, "zone_id string, ts timestamp, demand_mw double", [row[:3] for row in batch])
+        demand_features.absorb_hours(workspace, hours)
+
+    assert ["FullOuter" in plan_of(version) for version in written if "demand_mw" in version.columns] == [False, False]
+    expected = run_sql(write_tables(tmp_path / "all", hourly_snapshot=rows), streams_sql.STREAM_DEMAND_FEATURES)
+    assert len(expected) == 2 * (200 - 168)
+    assert_same(demand_features.stored_features(workspace), expected)

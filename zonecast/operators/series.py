@@ -98,6 +98,11 @@ class Series:
             return rows
         return self.spread(rows) if self.tasks else rows.repartition(*self.keys)
 
+    def per_instant(self, rows: DataFrame, /, **aggregates: str) -> DataFrame:
+        """One row per series and instant with the named aggregates, placed as the windows after it need them."""
+        placed = self.spread(rows, "ts") if self.too_long else self.gather(rows)
+        return aggregate(placed, [*self.keys, "ts"], **aggregates)
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         """One row per series and instant, for rows whose repeats are exact copies."""
 

@@ -132,6 +132,26 @@ class KeyedTable:
         stored_size = state["rows"] * len(slices) // max(len(slices), len(state["slices"]))
         return self._commit(base, upsert(stored, batch, self.layout.keys, rules), size + stored_size, batch_id)
 
+    def upsert_parts(self, batch: DataFrame, parts: DataFrame, slices: Collection[int]) -> Upserted:
+        """Upsert a batch that supersedes whole ``parts`` of its slices, such as some zones' days.
+
+        A part is given by some key columns and its ``slice``. The batch must hold every old and new key of these
+        parts once, with the new ones marked as ``inserted``. So neither it nor the rows it replaces are shuffled.
+        The version has no subfolders at any size; its files are sorted by slice, and readers skip by Parquet's index.
+        """
+        base = self._versions.current()
+        if not slices:
+            return Upserted(0, 0, _manifest(base)["rows"], None)
+        stored, parts = self._read_slices(base, slices), parts.withColumnRenamed("slice", "_slice")
+        rows = project(batch, *self.layout.columns, **{OUTCOME: "IF(inserted, 'inserted', 'merged')"})
+        untouched = stored.select(parts.columns).distinct().join(parts, parts.columns, "left_anti")
+        with staged(untouched, size="count(*)") as (others, extent):
+            if extent["size"]:
+                kept = stored.join(others, [stored[name].eqNullSafe(others[name]) for name in parts.columns], "semi")
+                kept = project(kept, *self.layout.columns, *self.layout.origins, **{OUTCOME: "'kept'"})
+                rows = rows.unionByName(kept, allowMissingColumns=True)
+            return self._commit(base, rows, 0, None)
+
     def obsolete_folders(self) -> list[str]:
         """Older versions that the current table no longer reads, for a retention policy to clear."""
         current = self._versions.current()

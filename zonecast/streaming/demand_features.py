@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from zonecast.functions.clock import day_number
 from zonecast.functions.expressions import aggregate, derive, project
 from zonecast.operators.series import ZONE, Series
-from zonecast.operators.sizing import max_group_rows
 from zonecast.plans import frames
 from zonecast.storage.keyed_table import TableLayout
 from zonecast.storage.scratch import staged
@@ -42,14 +41,18 @@ def absorb_hours(workspace: Workspace, arrived: DataFrame) -> None:
     """Add hours to the feature table and correct the rows that they affect; doing so twice is harmless."""
     table, index = workspace.table(FEATURES), workspace.table(DAY_INDEX)
     needed = _needed_days(_dated(arrived), index.read())
-    figures = {"days": "collect_set(day)", "affected": "collect_set(IF(affected, day, NULL))", "size": "sum(n_rows)"}
+    figures = {"days": "collect_set(day)", "affected": "collect_set(IF(affected, day, NULL))"}
     with staged(needed, **figures) as (days, extent):
-        stored = _dated(table.read(extent["days"]).select(*arrived.columns))
-        sizes = aggregate(days, ZONE, n_rows="sum(n_rows)")
-        series = Series.listing(sizes.where(f"n_rows > {max_group_rows(workspace.spark)}"))
-        rows = series.distinct(stored.unionByName(_dated(arrived)).join(days.drop("n_rows"), _DAY))
-        corrected = frames.with_demand_history(rows, series).where("affected").select(*FEATURES.columns)
-        done = table.upsert_measured(corrected, extent["affected"], extent["size"])
+        series = Series.of_sizes(aggregate(days, ZONE, n_rows="sum(n_rows)"))
+        stored = project(table.read(extent["days"]), *arrived.columns, inserted="false")
+        rows = series.per_instant(
+            _dated(stored.unionByName(derive(arrived, inserted="true"))).join(days.drop("n_rows"), _DAY),
+            demand_mw="min_by(demand_mw, inserted)",
+            inserted="min(inserted)",
+            affected="max(affected)",
+        )
+        corrected = frames.with_demand_history(rows, series).where("affected")
+        done = table.upsert_parts(corrected, project(days.where("affected"), *ZONE, slice="day"), extent["affected"])
     # Written last: if it lags behind after a stop, the replayed batch only reads more days than it must.
     index.upsert(aggregate(_dated(table.written_by(done)), _DAY, n_rows="count(*)"))
 
