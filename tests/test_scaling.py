@@ -95,3 +95,12 @@ def test_late_hours_replace_their_zone_s_days_without_a_merge_of_features(spark,
     expected = run_sql(write_tables(tmp_path / "all", hourly_snapshot=rows), streams_sql.STREAM_DEMAND_FEATURES)
     assert len(expected) == 2 * (200 - 168)
     assert_same(demand_features.stored_features(workspace), expected)
+
+
+def test_the_tasks_of_a_grid_grow_with_its_hours_however_few_are_observed(spark, setting, tmp_path, either_layout):
+    rows = [(f"zone {zone}", at("2025-01-01", hour), 1.0 + hour) for zone in range(20) for hour in (0, 1, 60)]
+    data_dir = write_tables(tmp_path, hourly_snapshot=rows)
+    setting(TASK_ROWS, 60)
+    grid = features.clock_aligned_features(spark, data_dir)
+    assert grid.rdd.getNumPartitions() >= 20
+    assert_same(grid, run_sql(data_dir, features_sql.CLOCK_ALIGNED_FEATURES))

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from zonecast.functions.clock import floor_hour, hour_number, hour_start
-from zonecast.functions.expressions import aggregate, project
+from zonecast.functions.expressions import aggregate, derive, project
 from zonecast.operators.series import Series
-from zonecast.operators.sizing import max_group_rows, shuffle_partitions
+from zonecast.operators.sizing import shuffle_partitions
 
 _STRETCH_HOURS = 1024
 
@@ -27,13 +27,11 @@ def hourly_grid(rows: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Se
         last_hour=hour_number("max(ts)"),
         n_rows="count(*)",
     ).where("first_hour <= last_hour")
-    too_long = spans.where(f"greatest(n_rows, last_hour - first_hour) > {max_group_rows(rows.sparkSession)}")
-    series = Series.listing(too_long)
+    series = Series.of_sizes(derive(spans, n_rows="greatest(n_rows, last_hour - first_hour)"))
 
     observed = project(rows.where(f"ts = {floor_hour('ts')}"), "zone_id", "ts", *measures, observed="true")
-    grid = aggregate(
-        series.gather(observed.unionByName(_empty_hours(spans), allowMissingColumns=True)),
-        ["zone_id", "ts"],
+    grid = series.per_instant(
+        observed.unionByName(_empty_hours(spans), allowMissingColumns=True),
         observed="max(observed)",
         **{measure: f"max({measure})" for measure in measures},
     )
