@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_same, at, frame, plan_of, run_sql, tuples, write_tables
 from tests.samples import history, model, stump
-from zonecast.operators import scoring, trees
+from zonecast.operators import ridge, scoring, trees
 from zonecast.operators.series import Series
 from zonecast.operators.sizing import TASK_ROWS
 from zonecast.queries import features, features_sql, streams_sql
@@ -104,3 +104,17 @@ def test_the_tasks_of_a_grid_grow_with_its_hours_however_few_are_observed(spark,
     grid = features.clock_aligned_features(spark, data_dir)
     assert grid.rdd.getNumPartitions() >= 20
     assert_same(grid, run_sql(data_dir, features_sql.CLOCK_ALIGNED_FEATURES))
+
+
+@pytest.fixture
+def line(spark):
+    """Points of y = 2x, a week apart, in periods of four."""
+    rows = [("a", at("2025-01-01", 168 * x), x // 4, float(x), 2.0 * x) for x in range(12)]
+    return frame(spark, "zone_id string, ts timestamp, period int, x double, y double", rows)
+
+
+def test_all_cutoffs_of_a_short_series_are_fitted_in_one_pass(spark, line):
+    cutoffs = frame(spark, "zone_id string, cutoff timestamp", [("a", at("2025-01-01", 168 * x)) for x in (0, 3, 10)])
+    models = ridge.fit_ridge_before(line, cutoffs, Series(), "y", ["x"])
+    assert steps(models, r"\w+InArrow") == 1
+    assert_same(models.select("train_rows", "intercept"), [{"train_rows": n, "intercept": n - 1.0} for n in (3, 10)])

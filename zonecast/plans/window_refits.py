@@ -20,7 +20,7 @@ from zonecast.functions.numbers import error_measures, improvement_pct
 from zonecast.operators.boosting import predict_windows
 from zonecast.operators.intervals import interval_join
 from zonecast.operators.joins import as_of_join
-from zonecast.operators.ridge import fit_ridge_before, linear_prediction
+from zonecast.operators.ridge import fit_ridge_before, unpacked
 from zonecast.operators.series import ZONE, Series
 from zonecast.plans.backtests import MIN_FIT_ROWS, MIN_VALIDATION_ROWS, VALIDATION_HOURS
 from zonecast.plans.baselines import NAIVE_ERROR
@@ -40,9 +40,9 @@ def ridge_errors(
 ) -> DataFrame:
     """Per window the errors of a refitted ridge model, beside the naive forecast's on the same rows."""
     tests = _with_cutoffs(windows, embargo_hours)
-    models = fit_ridge_before(frame, tests, series, DEMAND_TARGET, features)
+    models, prediction = unpacked(fit_ridge_before(frame, tests, series, DEMAND_TARGET, features), features)
     tested = interval_join(frame, tests.join(models, _FIT), ZONE, "test_start", "test_end")
-    return _errors(derive(tested, y_pred=linear_prediction(features)))
+    return _errors(derive(tested, y_pred=prediction))
 
 
 def boosted_errors(
