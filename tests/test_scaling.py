@@ -5,11 +5,13 @@ import re
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same, at, frame, plan_of, run_sql, tuples, write_tables
+from tests.helpers import assert_same, at, frame, plan_of, records, run_sql, tuples, write_tables
 from tests.samples import history, model, stump
+from zonecast.jobs import reviews
 from zonecast.operators import ridge, scoring, trees
 from zonecast.operators.series import Series
 from zonecast.operators.sizing import TASK_ROWS
+from zonecast.plans.frames import History
 from zonecast.queries import features, features_sql, streams_sql
 from zonecast.sources import quoted_csv
 from zonecast.storage import keyed_table, scratch
@@ -118,3 +120,11 @@ def test_all_cutoffs_of_a_short_series_are_fitted_in_one_pass(spark, line):
     models = ridge.fit_ridge_before(line, cutoffs, Series(), "y", ["x"])
     assert steps(models, r"\w+InArrow") == 1
     assert_same(models.select("train_rows", "intercept"), [{"train_rows": n, "intercept": n - 1.0} for n in (3, 10)])
+
+
+def test_replaying_decisions_stores_no_feature_frame(spark, workspace, monkeypatch):
+    frames = History(frame(spark, "hourly_snapshot", history("a", "2025-01-01", 240)))
+    written = writes_of(scratch, monkeypatch)
+    assert records(reviews.backtest_decisions(workspace, frames, frame(spark, "saved_models", []))) == []
+    hourly = [rows.columns for rows in written if "run_day" not in rows.columns]
+    assert hourly == [["zone_id", "demand_lag_1", "day"], ["zone_id", "price_per_mwh", "day"]]

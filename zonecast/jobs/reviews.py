@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from zonecast.jobs import ingest
 from zonecast.jobs.features import Frames
 from zonecast.jobs.publishing import published_bundles
-from zonecast.parallel import concurrently
 from zonecast.plans import dashboard, reviews
 from zonecast.plans.frames import ModelFrames
 from zonecast.plans.insights import ALERTS, Alerts
@@ -25,10 +24,8 @@ def backtest_decisions(
     Thresholds come from the history up to each day only. Zones and days without a decision are reported.
     """
     with materializing(workspace.spark) as store:
-        demand, price = concurrently(
-            workspace.spark, lambda: store(frames.demand_model), lambda: store(frames.price_model)
-        )
-        days = store(reviews.replayed_decisions(ModelFrames(demand, price, frames.series), saved_models, alerts))
+        model_frames = ModelFrames(frames.demand_model, frames.price_model, frames.series)
+        days = store(reviews.replayed_decisions(model_frames, saved_models, alerts, store))
         without_days = frames.zone_ids.join(days, "zone_id", "left_anti").selectExpr("*", "'no_rows' AS skipped")
         skipped = days.where("skipped IS NOT NULL").select("zone_id", "run_day", "skipped")
         workspace.report("decision_backtest/skipped", skipped.unionByName(without_days, allowMissingColumns=True))

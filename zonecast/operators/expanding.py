@@ -28,10 +28,10 @@ def expanding_percentiles(rows: DataFrame, series: Series, value: str, levels: M
     def in_bands(long: DataFrame) -> DataFrame:
         edges = aggregate(long, keys, edges=sketched_percentiles("value", (n / BANDS for n in range(1, BANDS))))
         banded = derive(attach(long, edges, series, keys), band="size(filter(edges, edge -> edge < value))")
-        return series.stored(banded.drop("edges"))
+        return series.stored(aggregate(banded, [*keys, "band", "day", "value"], n="count(*)"))
 
-    banded = series.by_length(lambda short: derive(short, band="0"), in_bands, values)
-    counts = aggregate(banded, [*keys, "band", "day", "value"], n="count(*)")
+    # Only a long series can hold more equal values than fit a task, so only its values are counted first.
+    counts = series.by_length(lambda short: derive(short, band="0", n="1L"), in_bands, values)
     requests = _requests(counts, keys, levels)
 
     def answer(asked: pa.Table, band: pa.Table) -> pa.Table:
@@ -44,7 +44,7 @@ def expanding_percentiles(rows: DataFrame, series: Series, value: str, levels: M
             places[that_day] = np.searchsorted(np.cumsum(sizes * (days <= day)), ranks[that_day], "right")
         return asked.append_column("value", band["value"].take(places))
 
-    bands = project(counts, **{name: name for name in counts.columns}).groupBy(*keys, "band")
+    bands = series.spread(project(counts, **{name: name for name in counts.columns}), "band").groupBy(*keys, "band")
     schema = derive(requests, value="double(NULL)").schema
     found = requests.groupBy(*keys, "band").cogroup(bands).applyInArrow(answer, schema)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from zonecast.functions.clock import day_number, plus_hours, utc_day
@@ -17,20 +19,28 @@ from zonecast.plans.forecasts import accepted_models
 from zonecast.plans.frames import KNOWN_DEMAND, ModelFrames
 from zonecast.plans.insights import ALERTS, Alerts
 from zonecast.plans.targets import DEMAND, PRICE, Target
+from zonecast.storage.scratch import materialize
 
 _DAY = ["zone_id", "day"]
 
 
-def replayed_decisions(frames: ModelFrames, saved_models: DataFrame, alerts: Alerts = ALERTS) -> DataFrame:
+def replayed_decisions(
+    frames: ModelFrames,
+    saved_models: DataFrame,
+    alerts: Alerts = ALERTS,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Per zone and UTC day with a frame row, what a decision run on the history through that day would have said.
 
-    ``skipped`` is null, or tells why there would have been no bundle. The frames are read several
-    times and should be stored.
+    ``skipped`` is null, or tells why there would have been no bundle. The frames are scored in the tasks that
+    build them. Only the one column that each threshold rests on is read repeatedly, and goes through ``store``.
     """
-    demand_days, price_days = (
-        expanding_percentiles(derive(frame, day=day_number("ts")), frames.series, target.history, target.levels)
-        for frame, target in ((frames.demand, DEMAND), (frames.price, PRICE))
-    )
+
+    def thresholds(frame: DataFrame, target: Target) -> DataFrame:
+        history = store(project(frame, "zone_id", target.history, day=day_number("ts")))
+        return expanding_percentiles(history, frames.series, target.history, target.levels)
+
+    demand_days, price_days = thresholds(frames.demand, DEMAND), thresholds(frames.price, PRICE)
     days = (
         demand_days.withColumnRenamed("history_rows", "demand_rows")
         .join(price_days.withColumnRenamed("history_rows", "price_rows"), _DAY, "full")
