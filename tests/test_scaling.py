@@ -128,3 +128,10 @@ def test_replaying_decisions_stores_no_feature_frame(spark, workspace, monkeypat
     assert records(reviews.backtest_decisions(workspace, frames, frame(spark, "saved_models", []))) == []
     hourly = [rows.columns for rows in written if "run_day" not in rows.columns]
     assert hourly == [["zone_id", "demand_lag_1", "day"], ["zone_id", "price_per_mwh", "day"]]
+
+
+def test_rows_look_up_the_model_of_their_period_without_being_sorted(line, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    predicted = ridge.predict_from_earlier_periods(line, Series(), "period", "y", ["x"], penalty=0)
+    assert (steps(predicted, "ShuffledHashJoin"), steps(predicted, "SortMergeJoin")) == (1, 0)
+    assert_same(predicted.select("x", "y_pred"), [{"x": float(x), "y_pred": 2.0 * x} for x in range(4, 12)])
