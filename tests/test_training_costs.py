@@ -1,10 +1,14 @@
 """Training many zones takes bounded tasks, and moves rows and trees no more often than needed."""
 
 import re
+from timeit import repeat
+
+import numpy as np
 
 from tests.helpers import frame, plan_of
 from tests.samples import history
 from zonecast.operators.sizing import TASK_ROWS
+from zonecast.operators.trees import bin_edges, bin_levels
 from zonecast.plans import backtests
 from zonecast.plans.frames import History
 from zonecast.storage.scratch import materialize
@@ -19,3 +23,14 @@ def test_the_tasks_of_a_boosted_backtest_grow_with_its_rows(spark, setting):
         return int(re.search(r"hashpartitioning\(zone_id#\d+, _lane#\d+, (\d+)\)", plan)[1])
 
     assert tasks(rows.union(rows.replace("a", "b"))) > 1.8 * tasks(rows)
+
+
+def test_bin_edges_are_the_quantiles_but_cost_less_than_selecting_them():
+    values = np.random.default_rng(0).normal(size=(17, 3000))
+    values[0], values[1, ::3], values[2, 1:] = values[0].round(), np.nan, np.nan
+
+    def selected():
+        return [np.unique(np.quantile(column[~np.isnan(column)], bin_levels(64), method="higher")) for column in values]
+
+    assert [list(edges[edges < np.inf]) for edges in bin_edges(values, 64)] == list(map(list, selected()))
+    assert min(repeat(lambda: bin_edges(values, 64), number=1, repeat=20)) < 0.8 * min(repeat(selected, number=1))
