@@ -91,6 +91,21 @@ def test_feeds_merge_by_download_whatever_the_order_of_arrival(spark, workspace)
     assert tuples(workspace.run_log.read().where("step_name = 'price'"), "attempted") == [(0,), (1,), (1,)]
 
 
+def test_the_pages_of_both_feeds_take_one_pass_over_a_batch(spark, workspace):
+    tables = {"zones": frame(spark, "zones", ZONES[:1])}
+    stream = Stream(workspace, partial(feed_upserts.upsert_feeds, workspace, tables), "feed_pages", "price_quotes")
+    # The cut-off bodies are made up for this test.
+    broken = [(page_id, feed, "X", at(LATE), '{"hourly":') for page_id, feed in enumerate(["load", "weather", "other"])]
+    pages = [*broken, load_page(5, LATE, [(HOUR, "D", 55)]), weather_page(6, LATE, [HOUR], temperature_2m=[4])]
+    query = stream.deliver(feed_pages=pages, price_quotes=[quote(LATE, HOUR, 10.0)])
+
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * (len(pages) + 1)
+    assert tuples(workspace.table(GRID_LOAD).read(), "demand_mw", "price_per_mwh") == [(55.0, 10.0)]
+    assert tuples(workspace.table(WEATHER).read(), "temp_c") == [(4.0,)]
+    rejected = workspace.load("reports/rejected_pages/batch_0").rows
+    assert tuples(rejected, "page_id", "reason") == [(0, "invalid_json"), (1, "invalid_json")]
+
+
 def test_batch_jobs_and_the_stream_keep_each_other_s_revisions(spark, workspace):
     def downloads(page_id, fetched_at, hours, value):
         pages = [

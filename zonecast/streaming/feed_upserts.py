@@ -20,6 +20,7 @@ from zonecast.operators.upsert import MergeRule, greatest
 from zonecast.parallel import concurrently
 from zonecast.plans.feed_batches import PRICE_TOTALS, for_zones, weather_batch
 from zonecast.sources import load_feed, price_feed, weather_feed
+from zonecast.sources.json_bodies import open_together
 from zonecast.sources.tables import WEATHER_MEASURES, Tables
 from zonecast.storage.scratch import staged
 from zonecast.storage.workspace import Workspace
@@ -66,10 +67,9 @@ def upsert_feeds(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         quotes = batch.where("zone_id IS NOT NULL")
-        with (
-            staged(load_feed.PAGES.open(batch)) as (load, _),
-            staged(weather_feed.PAGES.open(batch)) as (weather, _),
-        ):
+        # No filter on a batch reaches its files, so every pass over its pages also decodes all its quotes.
+        with staged(open_together(batch, load_feed.PAGES, weather_feed.PAGES)) as (opened, _):
+            load, weather = load_feed.PAGES.among(opened), weather_feed.PAGES.among(opened)
             rejected = load_feed.PAGES.rejected(load).unionByName(weather_feed.PAGES.rejected(weather))
             concurrently(
                 spark,
