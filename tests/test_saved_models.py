@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import at, frame, plain_ridge, records, to_pandas, tuples, write_tables
 from tests.samples import history
@@ -91,3 +92,15 @@ def test_a_model_that_cannot_be_used_is_a_clear_error(spark, workspace, frames):
 def test_a_history_without_training_rows_gives_no_forecasts(spark, tmp_path):
     data_dir = write_tables(tmp_path / "tables", hourly_snapshot=history("new", "2025-10-01", 20))
     assert decisions.saved_model_forecasts(spark, data_dir).isEmpty()
+
+
+def test_training_and_forecasting_compute_the_price_features_once(spark, monkeypatch):
+    frames = History(frame(spark, "hourly_snapshot", history("a", "2025-06-18", 300)))
+    rows, computed = frames.price_model, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: computed.add(1) or True, "boolean").asNondeterministic()
+    frames.price_model = rows.where(counted("price_lag_1"))
+    monkeypatch.setattr(decisions, "read_history", lambda *_: frames)
+
+    kinds = sorted(kind for (kind,) in tuples(decisions.saved_model_forecasts(spark, "unused"), "model_kind"))
+    assert kinds == ["linear"] * 24 + ["trees"]
+    assert computed.value == rows.count()
